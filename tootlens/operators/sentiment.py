@@ -4,15 +4,19 @@ Text is split into tokens (maximal runs of Unicode letters, digits and
 apostrophes), looked up lower-cased in a lexicon table of ``term``,
 ``modifier`` and ``negator`` words.  A token ending in "n't" is a negator too.
 
-Physical shape, the same for both scorers:
+Physical shape, the same for both scorers, in a single scan of the posts:
 
 1. every post's tokens are generated together with the one to three tokens
-   before each (array look-behind, no window and no sort);
-2. an inner broadcast join with the lexicon's terms keeps only term hits;
+   before each (array look-behind, no window and no sort), plus one sentinel
+   row per post so that posts without any term keep a row;
+2. a broadcast join with the lexicon's terms keeps only term hits and the
+   sentinels;
 3. left broadcast joins attach the kind and intensity of the preceding tokens;
-4. per-post sums are aggregated (partial aggregation first, so only one small
-   row per post and task is shuffled);
-5. the sums are joined back to the posts, which keeps posts without terms.
+4. per-post sums are hash-aggregated by the post key together with the
+   columns the caller wants to keep (they depend on the key, so the grouping
+   is still one group per post).  A post's rows sit next to each other in one
+   task, so partial aggregation leaves one row per post before the only
+   shuffle, and no join back to the posts is needed.
 
 The lexicon is a dimension table of fixed size; it is broadcast only after
 its row count has been checked, and joined with a shuffle otherwise.
@@ -116,34 +120,74 @@ def _clamp(c: Column, lo: float, hi: float) -> Column:
     return F.least(F.greatest(c, F.lit(lo)), F.lit(hi))
 
 
-def _token_windows(posts: DataFrame, key: list, text: Column, depth: int, extra=()) -> DataFrame:
-    """One row per token: key columns, per-post ``extra`` columns, ``pos``,
-    ``word`` (lower case), ``orig`` (as written) and ``prev1..prev{depth}``."""
-    staged = posts.select(*key, tokens(text).alias("_orig"), *extra).withColumn(
+def _token_windows(posts: DataFrame, key: list, carry: list, text: Column, depth: int, extra=()) -> DataFrame:
+    """One row per token plus one sentinel row (``pos`` = -1) per post.
+
+    Columns: key and carried columns, per-post ``extra`` columns, ``pos``,
+    ``word`` (lower case), ``orig`` (as written) and ``prev1..prev{depth}``.
+    """
+    staged = posts.select(*key, *carry, tokens(text).alias("_orig"), *extra).withColumn(
         "_toks", F.transform("_orig", lambda t: F.lower(t))
     )
-    extra_names = [c for c in staged.columns if c not in key and c not in ("_orig", "_toks")]
+    extra_names = [c for c in staged.columns if c not in key and c not in carry and c not in ("_orig", "_toks")]
+    names = ["pos", "word", "orig"] + [f"prev{k}" for k in range(1, depth + 1)]
 
     def window(t, i):
-        fields = [i.alias("pos"), t.alias("word"), F.get(F.col("_orig"), i).alias("orig")]
-        fields += [F.get(F.col("_toks"), i - k).alias(f"prev{k}") for k in range(1, depth + 1)]
-        return F.struct(*fields)
+        values = [i, t, F.get(F.col("_orig"), i)] + [F.get(F.col("_toks"), i - k) for k in range(1, depth + 1)]
+        return F.struct(*[v.alias(n) for v, n in zip(values, names)])
+
+    none = F.lit(None).cast("string")
+    sentinel = F.struct(*[v.alias(n) for v, n in zip([F.lit(-1)] + [none] * (len(names) - 1), names)])
+    rows = F.concat(F.array(sentinel), F.transform("_toks", window))
+    return staged.select(*key, *carry, *extra_names, F.inline(rows))
+
+
+def _split_columns(posts: DataFrame, key, carry):
+    key = [key] if isinstance(key, str) else list(key)
+    if carry is None:
+        carry = [c for c in posts.columns if c not in key]
+    return key, list(carry)
+
 
-    return staged.select(*key, *extra_names, F.inline(F.transform("_toks", window)))
+def _score_rows(toks: DataFrame, terms: DataFrame, value_col: str) -> DataFrame:
+    """Term hits and sentinels: the terms join keeps every sentinel and drops
+    tokens that are not terms."""
+    return toks.join(terms, "word", "left").where((F.col("pos") == -1) | F.col(value_col).isNotNull())
 
 
-def mean_sums(posts: DataFrame, key: list, text: Column, lex: Lexicon) -> DataFrame:
-    """Per post with at least one term: ``_sum_p``, ``_sum_s``, ``_n_terms``."""
-    toks = _token_windows(posts, key, text, 2)
-    hits = toks.join(lex.mean_terms, "word")
-    hits = hits.join(lex.context_for(1), "prev1", "left").join(lex.context_for(2), "prev2", "left")
+def mean_scores(
+    posts: DataFrame,
+    key,
+    text,
+    lexicon: "Lexicon",
+    carry=None,
+    polarity_col: str = "polarity",
+    subjectivity_col: str = "subjectivity",
+) -> DataFrame:
+    """Mean polarity and subjectivity of ``text`` per post, 0.0 without terms.
+
+    Returns the key, the ``carry`` columns (default: every other column of
+    ``posts``) and the two scores, one row per post.
+    """
+    key, carry = _split_columns(posts, key, carry)
+    text = F.col(text) if isinstance(text, str) else text
+    toks = _token_windows(posts, key, carry, text, 2)
+    hits = _score_rows(toks, lexicon.mean_terms, "polarity")
+    hits = hits.join(lexicon.context_for(1), "prev1", "left").join(lexicon.context_for(2), "prev2", "left")
     mod = _is_modifier(1)
     p = F.when(mod, _clamp(F.col("polarity") * F.col("int1"), -1.0, 1.0)).otherwise(F.col("polarity"))
     s = F.when(mod, _clamp(F.col("subjectivity") * F.col("int1"), 0.0, 1.0)).otherwise(F.col("subjectivity"))
     negated = _is_negator(1) | (mod & _is_negator(2))
     p = F.when(negated, p * MEAN_NEGATION_FACTOR).otherwise(p)
-    return hits.groupBy(*key).agg(
-        F.sum(p).alias("_sum_p"), F.sum(s).alias("_sum_s"), F.count(F.lit(1)).alias("_n_terms")
+    sums = hits.groupBy(*key, *carry).agg(
+        F.sum(p).alias("_sum_p"), F.sum(s).alias("_sum_s"), F.count("polarity").alias("_n")
+    )
+    n = F.col("_n")
+    return sums.select(
+        *key,
+        *carry,
+        F.when(n > 0, F.col("_sum_p") / n).otherwise(F.lit(0.0)).alias(polarity_col),
+        F.when(n > 0, F.col("_sum_s") / n).otherwise(F.lit(0.0)).alias(subjectivity_col),
     )
 
 
@@ -151,36 +195,40 @@ def with_mean_scores(
     posts: DataFrame,
     key,
     text,
-    lexicon: Lexicon,
+    lexicon: "Lexicon",
     polarity_col: str = "polarity",
     subjectivity_col: str = "subjectivity",
 ) -> DataFrame:
-    """``posts`` plus mean polarity and subjectivity of ``text`` (0.0 without terms)."""
-    key = [key] if isinstance(key, str) else list(key)
-    text = F.col(text) if isinstance(text, str) else text
-    sums = mean_sums(posts, key, text, lexicon)
-    joined = posts.join(sums, key, "left")
-    n = F.col("_n_terms")
-    return joined.withColumn(polarity_col, F.coalesce(F.col("_sum_p") / n, F.lit(0.0))).withColumn(
-        subjectivity_col, F.coalesce(F.col("_sum_s") / n, F.lit(0.0))
-    ).drop("_sum_p", "_sum_s", "_n_terms")
+    """``posts`` (every column kept) plus mean polarity and subjectivity of ``text``."""
+    return mean_scores(posts, key, text, lexicon, None, polarity_col, subjectivity_col)
 
 
 def _is_upper(t: Column) -> Column:
     return (t == F.upper(t)) & (t != F.lower(t))
 
 
-def valence_sums(posts: DataFrame, key: list, text: Column, lex: Lexicon) -> DataFrame:
-    """Per post with at least one valence term: ``_sum_v``, ``_sum_abs1``, ``_n_val``."""
+def valence_scores(
+    posts: DataFrame, key, text, lexicon: "Lexicon", carry=None, compound_col: str = "compound", neu_col: str = "neu"
+) -> DataFrame:
+    """Valence compound score and neutral share of ``text`` per post.
+
+    Returns the key, the ``carry`` columns (default: every other column of
+    ``posts``) and the two scores, one row per post.
+    """
+    key, carry = _split_columns(posts, key, carry)
+    text = F.col(text) if isinstance(text, str) else text
     orig = tokens(text)
+    t = F.coalesce(text, F.lit(""))
     extra = [
-        F.exists(orig, lambda t: ~_is_upper(t)).alias("_any_not_upper"),
-        (F.array_position(F.transform(orig, lambda t: F.lower(t)), "but") - 1).alias("_but_pos"),
+        F.exists(orig, lambda x: ~_is_upper(x)).alias("_any_not_upper"),
+        (F.array_position(F.transform(orig, lambda x: F.lower(x)), "but") - 1).alias("_but_pos"),
+        F.size(orig).alias("_n_tok"),
+        F.least(F.length(t) - F.length(F.replace(t, F.lit("!"), F.lit(""))), F.lit(MAX_EXCLAMATIONS)).alias("_excl"),
     ]
-    toks = _token_windows(posts, key, text, 3, extra=extra)
-    hits = toks.join(lex.valence_terms, "word")
+    toks = _token_windows(posts, key, carry, text, 3, extra=extra)
+    hits = _score_rows(toks, lexicon.valence_terms, "valence")
     for i in (1, 2, 3):
-        hits = hits.join(lex.context_for(i), f"prev{i}", "left")
+        hits = hits.join(lexicon.context_for(i), f"prev{i}", "left")
     v = F.col("valence")
     sign = F.signum(v)
     caps = _is_upper(F.col("orig")) & F.col("_any_not_upper")
@@ -199,55 +247,54 @@ def valence_sums(posts: DataFrame, key: list, text: Column, lex: Lexicon) -> Dat
         .when(F.col("pos") > but, v * AFTER_BUT)
         .otherwise(v)
     )
-    return hits.groupBy(*key).agg(
-        F.sum(v).alias("_sum_v"), F.sum(F.abs(v) + 1).alias("_sum_abs1"), F.count(F.lit(1)).alias("_n_val")
-    )
-
-
-def with_valence_scores(
-    posts: DataFrame, key, text, lexicon: Lexicon, compound_col: str = "compound", neu_col: str = "neu"
-) -> DataFrame:
-    """``posts`` plus the valence compound score and neutral share of ``text``."""
-    key = [key] if isinstance(key, str) else list(key)
-    text = F.col(text) if isinstance(text, str) else text
-    sums = valence_sums(posts, key, text, lexicon)
-    t = F.coalesce(text, F.lit(""))
-    staged = posts.withColumn("_n_tok", F.size(tokens(text))).withColumn(
-        "_excl", F.least(F.length(t) - F.length(F.replace(t, F.lit("!"), F.lit(""))), F.lit(MAX_EXCLAMATIONS))
+    sums = hits.groupBy(*key, *carry).agg(
+        F.sum(v).alias("_sum_v"),
+        F.sum(F.abs(v) + 1).alias("_sum_abs1"),
+        F.count("valence").alias("_n_val"),
+        F.max("_n_tok").alias("_n_tok"),
+        F.max("_excl").alias("_excl"),
     )
-    joined = staged.join(sums, key, "left")
     s = F.coalesce(F.col("_sum_v"), F.lit(0.0))
     e = F.when(s != 0, F.col("_excl") * EXCLAMATION_STEP).otherwise(F.lit(0.0))
     s2 = s + F.signum(s) * e
-    z = F.col("_n_tok") - F.coalesce(F.col("_n_val"), F.lit(0))
+    z = F.col("_n_tok") - F.col("_n_val")
     none = F.col("_n_tok") == 0
     compound = F.when(none, 0.0).otherwise(s2 / F.sqrt(s2 * s2 + COMPOUND_ALPHA))
     neu = F.when(none, 0.0).otherwise(z / (z + F.coalesce(F.col("_sum_abs1"), F.lit(0.0)) + e))
-    return (
-        joined.withColumn(compound_col, compound.cast("double"))
-        .withColumn(neu_col, neu.cast("double"))
-        .drop("_sum_v", "_sum_abs1", "_n_val", "_n_tok", "_excl")
+    return sums.select(
+        *key, *carry, compound.cast("double").alias(compound_col), neu.cast("double").alias(neu_col)
     )
 
 
-def analyze_sentiment(posts: DataFrame, key, text, lexicon: Lexicon, scorer: str = "mean") -> DataFrame:
+def with_valence_scores(
+    posts: DataFrame, key, text, lexicon: "Lexicon", compound_col: str = "compound", neu_col: str = "neu"
+) -> DataFrame:
+    """``posts`` (every column kept) plus the valence compound score and neutral share."""
+    return valence_scores(posts, key, text, lexicon, None, compound_col, neu_col)
+
+
+def analyze_sentiment(posts: DataFrame, key, text, lexicon: "Lexicon", scorer: str = "mean", carry=None) -> DataFrame:
     """``posts`` plus ``polarity``, ``subjectivity`` and a banded ``label``.
 
     ``scorer='mean'`` uses the mean lexicon scores; ``scorer='valence'`` reports
     the compound score as polarity and the neutral share as subjectivity.
     Null or empty text gives (0.0, 0.0, 'neutral') under either scorer.
+    Keeps the key and ``carry`` (default: every other column of ``posts``).
     """
+    key, carry = _split_columns(posts, key, carry)
     text = F.col(text) if isinstance(text, str) else text
+    staged = posts.withColumn("_empty", text.isNull() | (text == ""))
+    kept = carry + ["_empty"]
     if scorer == "mean":
-        scored = with_mean_scores(posts, key, text, lexicon, "_pol", "_subj")
+        scored = mean_scores(staged, key, text, lexicon, kept, "_pol", "_subj")
     elif scorer == "valence":
-        scored = with_valence_scores(posts, key, text, lexicon, "_pol", "_subj")
+        scored = valence_scores(staged, key, text, lexicon, kept, "_pol", "_subj")
     else:
         raise ValueError(f"unknown scorer {scorer!r}; use 'mean' or 'valence'")
-    empty = text.isNull() | (text == "")
+    empty = F.col("_empty")
     return (
         scored.withColumn("polarity", F.when(empty, 0.0).otherwise(F.col("_pol")))
         .withColumn("subjectivity", F.when(empty, 0.0).otherwise(F.col("_subj")))
         .withColumn("label", label_banded("polarity"))
-        .drop("_pol", "_subj")
+        .drop("_pol", "_subj", "_empty")
     )

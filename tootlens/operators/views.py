@@ -10,13 +10,22 @@ from tootlens.operators import sentiment as S
 from tootlens.operators.messages import decode_messages
 
 
-def with_content_polarity(df: DataFrame, key, content: str, lexicon: S.Lexicon, out: str = "polarity") -> DataFrame:
+def with_content_polarity(
+    df: DataFrame, key, content: str, lexicon: S.Lexicon, out: str = "polarity", carry=None
+) -> DataFrame:
     """Polarity of raw HTML: 0.0 for null or '' content, else the mean lexicon
-    polarity of the tag-stripped text (entities stay encoded)."""
+    polarity of the tag-stripped text (entities stay encoded).
+
+    Keeps the key and ``carry`` (default: every other column of ``df``).
+    """
+    key = [key] if isinstance(key, str) else list(key)
+    if carry is None:
+        carry = [c for c in df.columns if c not in key]
     c = F.col(content)
-    scored = S.with_mean_scores(df, key, H.strip_tags(c), lexicon, "_pol", "_subj")
-    return scored.withColumn(out, F.when(c.isNull() | (c == ""), 0.0).otherwise(F.col("_pol"))).drop(
-        "_pol", "_subj"
+    staged = df.withColumn("_empty", c.isNull() | (c == ""))
+    scored = S.mean_scores(staged, key, H.strip_tags(c), lexicon, list(carry) + ["_empty"], "_pol", "_subj")
+    return scored.withColumn(out, F.when(F.col("_empty"), 0.0).otherwise(F.col("_pol"))).drop(
+        "_pol", "_subj", "_empty"
     )
 
 
@@ -56,9 +65,8 @@ def dashboard_post_labels(objects: DataFrame, lexicon: S.Lexicon) -> DataFrame:
     tag-stripped content; it is scored with the mean scorer and labelled by sign.
     """
     content = M.decode_compact("text")["content"]
-    posts = objects.select("offset", H.display_text(content).alias("display"))
-    scored = S.with_mean_scores(posts, "offset", "display", lexicon)
-    return scored.select("offset", "display", L.label_sign("polarity").alias("label"))
+    scored = S.mean_scores(objects, "offset", H.display_text(content), lexicon, carry=[])
+    return scored.select("offset", L.label_sign("polarity").alias("label"))
 
 
 def label_counts(labelled: DataFrame, label_col: str = "label") -> DataFrame:

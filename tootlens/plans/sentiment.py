@@ -34,17 +34,17 @@ def _status_text(spark, data_dir) -> DataFrame:
 
 
 def polarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = S.with_mean_scores(_status_text(spark, data_dir), "seq", "text", lexicon(spark, data_dir))
+    scored = S.mean_scores(_status_text(spark, data_dir), "seq", "text", lexicon(spark, data_dir), carry=[])
     return scored.select("seq", "polarity")
 
 
 def subjectivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = S.with_mean_scores(_status_text(spark, data_dir), "seq", "text", lexicon(spark, data_dir))
+    scored = S.mean_scores(_status_text(spark, data_dir), "seq", "text", lexicon(spark, data_dir), carry=[])
     return scored.select("seq", "subjectivity")
 
 
 def valence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = S.with_valence_scores(_status_text(spark, data_dir), "seq", "text", lexicon(spark, data_dir))
+    scored = S.valence_scores(_status_text(spark, data_dir), "seq", "text", lexicon(spark, data_dir), carry=[])
     return scored.select("seq", "compound", "neu")
 
 
@@ -61,13 +61,13 @@ def label_sign(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyze_sentiment(spark: SparkSession, data_dir: str, scorer: str = "mean", tag: str = TRACKED_TAG) -> DataFrame:
     """Rich records' plain text scored and labelled (no HTML stripping)."""
     rich = FD.rich_records(_feed(spark, data_dir), tag).select("seq", "content_text")
-    scored = S.analyze_sentiment(rich, "seq", "content_text", lexicon(spark, data_dir), scorer)
+    scored = S.analyze_sentiment(rich, "seq", "content_text", lexicon(spark, data_dir), scorer, carry=[])
     return scored.select("seq", "polarity", "subjectivity", "label")
 
 
 def _content_polarity(spark, data_dir) -> DataFrame:
     posts = FD.statuses(_feed(spark, data_dir)).select("seq", F.col("status.content").alias("content"))
-    return V.with_content_polarity(posts, "seq", "content", lexicon(spark, data_dir))
+    return V.with_content_polarity(posts, "seq", "content", lexicon(spark, data_dir), carry=[])
 
 
 def content_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def sentiment_trend(spark: SparkSession, data_dir: str, width: str = HOUR) -> Da
     posts = FD.statuses(_feed(spark, data_dir)).select(
         "seq", F.col("status.content").alias("content"), R.parse_instant("status.created_at").alias("event_time")
     ).where(F.col("event_time").isNotNull())
-    scored = V.with_content_polarity(posts, "seq", "content", lexicon(spark, data_dir))
+    scored = V.with_content_polarity(posts, "seq", "content", lexicon(spark, data_dir), carry=["event_time"])
     labelled = scored.select("event_time", L.label_sign("polarity").alias("label"))
     return windowed_counts(labelled, "event_time", width, groups=("label",))
 
@@ -108,7 +108,7 @@ def tracked_sentiment_end_to_end(spark: SparkSession, data_dir: str, tag: str =
 
 def tracked_sentiment_distribution(spark: SparkSession, data_dir: str, tag: str = TRACKED_TAG) -> DataFrame:
     rich = FD.tracked_rich_records(_feed(spark, data_dir), tag).select("seq", "content_text")
-    scored = S.analyze_sentiment(rich, "seq", "content_text", lexicon(spark, data_dir), "mean")
+    scored = S.analyze_sentiment(rich, "seq", "content_text", lexicon(spark, data_dir), "mean", carry=[])
     return V.label_counts(scored)
 
 
@@ -120,7 +120,7 @@ def rich_sentiment_report_batch(spark: SparkSession, data_dir: str, scorer: str
 
 def valence_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     rich = MS.rich_messages(_topic(spark, data_dir)).select("offset", "content_text")
-    scored = S.analyze_sentiment(rich, "offset", "content_text", lexicon(spark, data_dir), "valence")
+    scored = S.analyze_sentiment(rich, "offset", "content_text", lexicon(spark, data_dir), "valence", carry=[])
     return V.label_counts(scored)
 
 
