@@ -68,37 +68,39 @@ def tokens(text) -> Column:
     return F.regexp_extract_all(F.coalesce(t, F.lit("")), F.lit(TOKEN), 0)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_LEXICON_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_LEXICON_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
 
     Counting stops after ``max_rows + 1`` rows, so the check is cheap even on
     an unexpectedly large input.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 class Lexicon:
     """Lookup tables derived from a lexicon DataFrame (word, kind, polarity,
-    subjectivity, intensity, valence), each size-checked for broadcasting."""
+    subjectivity, intensity, valence).
+
+    The lexicon's row count is checked once; the derived tables are subsets
+    of it, so they are broadcast when the whole lexicon is within
+    ``max_broadcast_rows`` and joined by shuffle otherwise.
+    """
 
     def __init__(self, lexicon: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_LEXICON_ROWS):
         lex = lexicon.select(
             F.lower("word").alias("word"), "kind", "polarity", "subjectivity", "intensity", "valence"
         ).where(F.col("word").isNotNull())
-        limit = max_broadcast_rows
-        self.mean_terms = sized_broadcast(
+        self.broadcast = fits_broadcast(lexicon, max_broadcast_rows)
+        hint = F.broadcast if self.broadcast else (lambda d: d)
+        self.mean_terms = hint(
             lex.where((F.col("kind") == "term") & F.col("polarity").isNotNull()).select(
                 "word", "polarity", F.coalesce("subjectivity", F.lit(0.0)).alias("subjectivity")
-            ),
-            limit,
-        )
-        self.valence_terms = sized_broadcast(
-            lex.where((F.col("kind") == "term") & F.col("valence").isNotNull()).select("word", "valence"), limit
+            )
         )
-        self.context = sized_broadcast(
-            lex.where(F.col("kind").isin("modifier", "negator")).select("word", "kind", "intensity"), limit
+        self.valence_terms = hint(
+            lex.where((F.col("kind") == "term") & F.col("valence").isNotNull()).select("word", "valence")
         )
+        self.context = hint(lex.where(F.col("kind").isin("modifier", "negator")).select("word", "kind", "intensity"))
 
     def context_for(self, i: int) -> DataFrame:
         return self.context.select(

@@ -22,13 +22,36 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of ``<data_dir>/<name>.parquet`` (a file or a folder of files)."""
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a scan at least ``min_partitions`` tasks (default: the session's
+    parallelism).
+
+    A large table already splits into at least that many row-group ranges and
+    is returned unchanged, so no shuffle is added at scale.  A table stored as
+    a few large row groups would otherwise put all text work on a few cores;
+    it is spread round-robin, which only moves the rows once.
+    """
+    spark = df.sparkSession
+    want = int(min_partitions or spark.sparkContext.defaultParallelism)
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Batch read of ``<data_dir>/<name>.parquet`` (a file or a folder of files).
+
+    Fact tables (everything but the lexicon) are spread over the session's
+    cores when the files hold fewer splits than that.
+    """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    if spread_rows and name != LEXICON:
+        df = spread(df)
+    return df
 
 
 def _stream_path(path: str) -> str:
