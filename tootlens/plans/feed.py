@@ -122,3 +122,141 @@ def post_trend(spark: SparkSession, data_dir: str, width: str = HOUR) -> DataFra
     """Posts per tumbling window of creation time (late posts included)."""
     posts = FD.statuses(_feed(spark, data_dir)).select(R.parse_instant("status.created_at").alias("event_time"))
     return windowed_counts(posts, "event_time", width, count_col="posts")
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used by the tests to
+# check the queries above independently of Spark.
+
+ROUTE_FEED_EVENTS_SQL = """
+SELECT seq, event,
+       CASE event WHEN 'update' THEN 'downstream' WHEN 'delete' THEN 'deleted' ELSE 'ignored' END AS route,
+       CASE WHEN event = 'delete' THEN deleted_id END AS deleted_id
+FROM feed_events
+"""
+
+WITH_HASHTAGS_SQL = """
+SELECT seq, status.id AS id, CAST(len(status.tags) AS INTEGER) AS n_tags
+FROM feed_events
+WHERE event = 'update' AND status.tags IS NOT NULL AND len(status.tags) > 0
+"""
+
+TRACK_HASHTAG_SQL = """
+SELECT seq, status.id AS id, list_transform(status.tags, lambda t: t.name) AS tags
+FROM feed_events
+WHERE event = 'update'
+  AND len(list_filter(status.tags, lambda t: lower(t.name) = lower('Science'))) > 0
+"""
+
+TAG_NAMES_SQL = """
+SELECT seq, coalesce(list_transform(status.tags, lambda t: t.name), []) AS tags
+FROM feed_events WHERE event = 'update' AND status IS NOT NULL
+"""
+
+NORMALIZE_LANGUAGE_SQL = """
+SELECT seq, lower(coalesce(status.language, '')) AS lang
+FROM feed_events WHERE event = 'update' AND status IS NOT NULL
+"""
+
+STATUS_FLAGS_SQL = """
+SELECT seq,
+       coalesce(status.reblog IS NOT NULL AND regexp_replace(status.reblog, '\\s', '', 'g') <> '{}', false) AS reblog,
+       coalesce(status.sensitive, false) AS sensitive
+FROM feed_events WHERE event = 'update' AND status IS NOT NULL
+"""
+
+ACCOUNT_FIELDS_SQL = """
+SELECT seq, status.account.acct AS acct, status.account.username AS username,
+       status.account.display_name AS display_name
+FROM feed_events WHERE event = 'update' AND status IS NOT NULL
+"""
+
+MESSAGE_KEY_SQL = """
+SELECT seq, encode(status.id) AS key
+FROM feed_events WHERE event = 'update' AND status IS NOT NULL
+"""
+
+REJECT_BAD_STATUSES_SQL = """
+SELECT seq, reason FROM (
+  SELECT seq,
+         CASE WHEN status.id IS NULL THEN 'null_id'
+              WHEN status.account IS NULL THEN 'null_account'
+              WHEN status.tags IS NULL THEN 'null_tags'
+              WHEN len(list_filter(status.tags, lambda t: t IS NULL)) > 0 THEN 'null_tag_element'
+         END AS reason
+  FROM feed_events WHERE event = 'update')
+WHERE reason IS NOT NULL
+"""
+
+STRIP_TAGS_SQL = """
+SELECT seq, regexp_replace(status.content, '<[^<]+?>', '', 'g') AS text
+FROM feed_events WHERE event = 'update' AND status IS NOT NULL
+"""
+
+DISPLAY_TEXT_SQL = """
+SELECT seq,
+       CASE WHEN status.content IS NULL OR status.content = '' THEN '[No text]'
+            ELSE regexp_replace(status.content, '<[^<]+?>', '', 'g') END AS text
+FROM feed_events WHERE event = 'update' AND status IS NOT NULL
+"""
+
+LATEST_POST_SQL = """
+SELECT seq,
+       substr(CASE WHEN status.content IS NULL OR status.content = '' THEN '[No text]'
+                   ELSE regexp_replace(status.content, '<[^<]+?>', '', 'g') END, 1, 200) || '...' AS preview
+FROM feed_events WHERE event = 'update' AND status IS NOT NULL
+ORDER BY seq DESC LIMIT 1
+"""
+
+# created_at read as an instant: ISO date-time with Z or an offset, or a date.
+_CREATED_AT_SQL = """
+CASE WHEN regexp_full_match(status.created_at,
+            '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,9})?)?(Z|[+-]\\d{2}(:?\\d{2})?)')
+       OR regexp_full_match(status.created_at, '\\d{4}-\\d{2}-\\d{2}')
+     THEN try_cast(CASE WHEN length(status.created_at) = 10 THEN status.created_at || 'T00:00:00Z'
+                        ELSE status.created_at END AS TIMESTAMPTZ) END
+"""
+
+
+def _utc_text_sql(ts: str, sep: str) -> str:
+    return (
+        f"strftime(timezone('UTC', {ts}), '%Y-%m-%d{sep}%H:%M:%S')"
+        f" || CASE WHEN microsecond({ts}) % 1000000 = 0 THEN ''"
+        f" ELSE '.' || lpad(CAST(microsecond({ts}) % 1000000 AS VARCHAR), 6, '0') END || '+00:00'"
+    )
+
+
+RENDER_TIMESTAMP_SQL = f"""
+SELECT seq, coalesce({_utc_text_sql('ts', ' ')}, 'None') AS rich_time, {_utc_text_sql('ts', 'T')} AS compact_time
+FROM (SELECT seq, {_CREATED_AT_SQL} AS ts FROM feed_events WHERE event = 'update' AND status IS NOT NULL)
+"""
+
+PUBLIC_FEED_TO_COMPACT_TOPIC_SQL = f"""
+SELECT seq, status.account.username AS "user", status.content AS content,
+       list_transform(status.tags, lambda t: t.name) AS hashtags, {_utc_text_sql('ts', 'T')} AS "timestamp"
+FROM (SELECT *, {_CREATED_AT_SQL} AS ts FROM feed_events)
+WHERE event = 'update' AND status.account IS NOT NULL AND status.tags IS NOT NULL AND len(status.tags) > 0
+  AND len(list_filter(status.tags, lambda t: t IS NULL)) = 0
+"""
+
+POST_TREND_SQL = f"""
+SELECT date_trunc('hour', timezone('UTC', ts)) AT TIME ZONE 'UTC' AS window_start,
+       (date_trunc('hour', timezone('UTC', ts)) + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS window_end,
+       count(*) AS posts
+FROM (SELECT {_CREATED_AT_SQL} AS ts FROM feed_events WHERE event = 'update' AND status IS NOT NULL)
+WHERE ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+RECENT_POSTS_FOR_TAG_SQL = f"""
+WITH versions AS (
+  SELECT seq, status, row_number() OVER (PARTITION BY status.id ORDER BY seq DESC) AS rn
+  FROM feed_events WHERE event IN ('update', 'status.update') AND status.id IS NOT NULL),
+tagged AS (
+  SELECT seq, status, {_CREATED_AT_SQL} AS ts FROM versions
+  WHERE rn = 1 AND len(list_filter(status.tags, lambda t: lower(t.name) = lower('Science'))) > 0)
+SELECT CAST(row_number() OVER (ORDER BY ts DESC NULLS LAST, seq DESC) AS INTEGER) AS rank,
+       status.id AS id, status.created_at AS created_at, status.content AS content
+FROM tagged
+ORDER BY ts DESC NULLS LAST, seq DESC
+LIMIT 40
+"""

@@ -106,3 +106,148 @@ def dashboard_latest_post(spark: SparkSession, data_dir: str, n: int = 200) -> D
     last = MS.object_messages(_topic(spark, data_dir)).orderBy(F.col("offset").desc()).limit(1)
     content = M.decode_compact("text")["content"]
     return last.select("offset", H.preview(H.display_text(content), n).alias("preview"))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used by the tests to
+# check the queries above independently of Spark.
+
+
+def _text_field_sql(doc: str, key: str) -> str:
+    path = f"'$.{key}'"
+    return (
+        f"CASE json_type({doc}, {path}) WHEN 'VARCHAR' THEN json_extract_string({doc}, {path}) "
+        f"WHEN 'NULL' THEN NULL ELSE CAST(json_extract({doc}, {path}) AS VARCHAR) END"
+    )
+
+
+# Topic messages with their JSON text when it is an object (else null).
+_TOPIC_OBJECTS_SQL = """
+SELECT "offset", CASE WHEN json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS t
+FROM (SELECT "offset", try(decode(value)) AS s FROM topic_messages)
+"""
+
+DECODE_MESSAGES_SQL = f"""
+SELECT "offset",
+       {_text_field_sql('t', 'user')} AS "user",
+       {_text_field_sql('t', 'content')} AS content,
+       CASE WHEN json_type(t, '$.hashtags') = 'ARRAY' THEN json_extract_string(t, '$.hashtags[*]') END AS hashtags,
+       {_text_field_sql('t', 'timestamp')} AS "timestamp"
+FROM ({_TOPIC_OBJECTS_SQL})
+"""
+
+_TAGGED_SQL = f"""
+SELECT "offset", CAST(i - 1 AS INTEGER) AS tag_pos, "user", content, hashtags, "timestamp", hashtags[i] AS hashtag
+FROM (SELECT *, generate_subscripts(hashtags, 1) AS i FROM ({DECODE_MESSAGES_SQL}) WHERE len(hashtags) > 0)
+"""
+
+LATEST_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY "offset", tag_pos) AS INTEGER) AS rank, *
+FROM (SELECT * FROM ({_TAGGED_SQL}) ORDER BY "offset" DESC, tag_pos DESC LIMIT 20)
+"""
+
+HASHTAG_COUNTS_SQL = f"""
+SELECT hashtag, count(*) AS count, arg_min("offset", ("offset", tag_pos)) AS first_offset,
+       arg_min(tag_pos, ("offset", tag_pos)) AS first_pos
+FROM ({_TAGGED_SQL}) WHERE hashtag IS NOT NULL
+GROUP BY hashtag
+"""
+
+TOP_HASHTAGS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, first_offset, first_pos) AS INTEGER) AS rank,
+       hashtag AS "Hashtag", count AS "Count"
+FROM ({HASHTAG_COUNTS_SQL})
+ORDER BY count DESC, first_offset, first_pos LIMIT 10
+"""
+
+TOP_HASHTAGS_LOWER_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, f) AS INTEGER) AS rank, hashtag, count
+FROM (SELECT lower(hashtag) AS hashtag, count(*) AS count, min(("offset", tag_pos)) AS f
+      FROM ({_TAGGED_SQL}) WHERE hashtag IS NOT NULL GROUP BY 1)
+ORDER BY count DESC, f LIMIT 10
+"""
+
+DISTINCT_HASHTAGS_SQL = f"""
+SELECT count(DISTINCT hashtag) AS n_exact, count(DISTINCT lower(hashtag)) AS n_lower
+FROM ({_TAGGED_SQL})
+"""
+
+_TIMED_TAGGED_SQL = f"""
+SELECT *, CASE WHEN regexp_full_match("timestamp",
+                 '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}(:?\\d{{2}})?)')
+          THEN try_cast("timestamp" AS TIMESTAMPTZ) END AS ts
+FROM ({_TAGGED_SQL}) WHERE hashtag IS NOT NULL
+"""
+
+HASHTAG_TREND_SQL = f"""
+SELECT date_trunc('hour', timezone('UTC', ts)) AT TIME ZONE 'UTC' AS window_start,
+       (date_trunc('hour', timezone('UTC', ts)) + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS window_end,
+       hashtag, count(*) AS count
+FROM ({_TIMED_TAGGED_SQL}) WHERE ts IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+TOP_HASHTAGS_PER_WINDOW_SQL = f"""
+SELECT window_start, CAST(rank AS INTEGER) AS rank, hashtag, count FROM (
+  SELECT window_start, hashtag, count,
+         row_number() OVER (PARTITION BY window_start ORDER BY count DESC, f) AS rank
+  FROM (SELECT date_trunc('day', timezone('UTC', ts)) AT TIME ZONE 'UTC' AS window_start, hashtag,
+               count(*) AS count, min(("offset", tag_pos)) AS f
+        FROM ({_TIMED_TAGGED_SQL}) WHERE ts IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 5
+"""
+
+MESSAGE_SHAPE_COUNTS_SQL = f"""
+SELECT CASE WHEN t IS NULL THEN 'undecodable'
+            WHEN json_exists(t, '$.content_text') THEN 'rich'
+            WHEN json_exists(t, '$.hashtags') THEN 'compact'
+            ELSE 'other' END AS shape,
+       count(*) AS count
+FROM ({_TOPIC_OBJECTS_SQL})
+GROUP BY 1
+"""
+
+UNDECODABLE_MESSAGES_SQL = """
+SELECT "offset", reason FROM (
+  SELECT "offset",
+         CASE WHEN value IS NULL THEN 'null'
+              WHEN s IS NULL THEN 'malformed'
+              WHEN trim(s, ' ' || chr(9) || chr(10) || chr(13)) = '' THEN 'empty'
+              WHEN NOT json_valid(s) THEN 'malformed'
+              WHEN json_type(s) <> 'OBJECT' THEN 'not_object'
+         END AS reason
+  FROM (SELECT "offset", value, try(decode(value)) AS s FROM topic_messages))
+WHERE reason IS NOT NULL
+"""
+
+# Processed messages with every key the dashboard reads.
+_DASHBOARD_SQL = f"""
+SELECT "offset",
+       {_text_field_sql('t', 'user')} AS "user",
+       {_text_field_sql('t', 'content')} AS content,
+       CASE WHEN json_type(t, '$.hashtags') = 'ARRAY' THEN json_extract_string(t, '$.hashtags[*]') END AS hashtags,
+       {_text_field_sql('t', 'timestamp')} AS "timestamp",
+       {_text_field_sql('t', 'hashtag')} AS hashtag
+FROM (SELECT "offset", CASE WHEN json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS t
+      FROM (SELECT "offset", try(decode(value)) AS s FROM processed_messages))
+WHERE t IS NOT NULL AND json_exists(t, '$.user') AND json_exists(t, '$.content')
+  AND json_exists(t, '$.hashtag') AND json_exists(t, '$.timestamp')
+"""
+
+COMPLETE_ROWS_SQL = f"""
+SELECT "offset", CAST(len(json_keys(t)) AS INTEGER) AS n_keys
+FROM (SELECT "offset", CASE WHEN json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS t
+      FROM (SELECT "offset", try(decode(value)) AS s FROM processed_messages))
+WHERE t IS NOT NULL AND json_exists(t, '$.user') AND json_exists(t, '$.content')
+  AND json_exists(t, '$.hashtag') AND json_exists(t, '$.timestamp')
+"""
+
+DASHBOARD_TOP_HASHTAGS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, f) AS INTEGER) AS rank, hashtag AS "Hashtag", count AS "Count"
+FROM (SELECT hashtag, count(*) AS count, min("offset") AS f FROM ({_DASHBOARD_SQL}) GROUP BY hashtag)
+ORDER BY count DESC, f LIMIT 10
+"""
+
+DASHBOARD_LATEST_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY "offset") AS INTEGER) AS rank, *
+FROM (SELECT * FROM ({_DASHBOARD_SQL}) ORDER BY "offset" DESC LIMIT 20)
+"""
