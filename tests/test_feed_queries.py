@@ -202,3 +202,12 @@ def test_post_trend(spark, data_dir):
         {"window_start": h, "window_end": h + timedelta(hours=1), "posts": c} for h, c in counts.items()
     ]
     assert_same_rows(spark_rows(Q.post_trend(spark, data_dir)), model_rows(expected, ["window_start", "window_end", "posts"]))
+
+
+def test_deletion_log_and_skips(spark, data_dir):
+    feed = m.load(data_dir, "feed_events")
+    dels = [{"seq": r["seq"], "received_at": r["received_at"], "deleted_id": r["deleted_id"]} for r in feed if r["event"] == "delete"]
+    assert_same_rows(spark_rows(Q.deletion_log(spark, data_dir)), model_rows(dels, ["seq", "received_at", "deleted_id"]))
+    kept = {r["seq"] for r in m.compact(feed)}
+    skipped = {r["seq"] for r in spark_rows(Q.skipped_compact_statuses(spark, data_dir))}
+    assert skipped == {r["seq"] for r in feed if r["event"] == "update"} - kept

@@ -284,3 +284,13 @@ def test_public_top_hashtags_end_to_end(spark, data_dir):
     agg = m.counts_first(rows, lambda r: r["h"], order=("seq", "pos"))
     expected = [{"rank": a, "Hashtag": b, "Count": c} for a, b, c in m.top_k(agg, 10)]
     assert_same_rows(spark_rows(Q.public_top_hashtags_end_to_end(spark, data_dir)), expected)
+
+
+def test_valence_sentiment_report(spark, data_dir):
+    lex = m.lexicon(data_dir)
+    expected = []
+    for off, acct, text in _rich_messages(data_dir):
+        p, s, lab = m.analyze(text, lex, "valence")
+        expected.append({"offset": off, "label": lab, "report": m.report(acct, text, lab, p)})
+    got = spark_rows(Q.valence_sentiment_report(spark, data_dir).select("offset", "label", "report"))
+    assert_same_rows(got, expected)

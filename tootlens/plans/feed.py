@@ -260,3 +260,14 @@ FROM tagged
 ORDER BY ts DESC NULLS LAST, seq DESC
 LIMIT 40
 """
+
+
+def deletion_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete events as a side log: they are recorded, never applied downstream."""
+    return FD.deleted_ids(_feed(spark, data_dir))
+
+
+def skipped_compact_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates the compact producer leaves out, with the reason (missing
+    status, account or tags, or a null tag element)."""
+    return FD.skipped_compact(_feed(spark, data_dir))

@@ -118,6 +118,12 @@ def rich_sentiment_report_batch(spark: SparkSession, data_dir: str, scorer: str
     return V.sentiment_report(rich, "offset", lexicon(spark, data_dir), scorer)
 
 
+def valence_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report line of every rich message scored by the valence rules, the
+    scorer the tracked-feed consumer falls back to."""
+    return rich_sentiment_report_batch(spark, data_dir, "valence")
+
+
 def valence_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     rich = MS.rich_messages(_topic(spark, data_dir)).select("offset", "content_text")
     scored = S.analyze_sentiment(rich, "offset", "content_text", lexicon(spark, data_dir), "valence", carry=[])
