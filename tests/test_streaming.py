@@ -67,7 +67,7 @@ def test_top_hashtags_stream_restart(spark, sf_small, topic_parts, scratch):
     run_in_two_legs(spark, parts, live, lambda s: J.top_hashtags_stream(s, out, ck, 10, NOW))
     ids = W.snapshot_ids(spark, out)
     assert len(ids) == 3
-    got = spark_rows(spark.read.parquet(W.snapshot_path(out, ids[-1])))
+    got = spark_rows(spark.read.parquet(W.snapshot_path(out, ids[-1])).select("rank", "Hashtag", "Count"))
     assert_same_rows(got, spark_rows(QT.top_hashtags(spark, sf_small)))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tootlens.functions import html as H
 from tootlens.functions import messages as M
@@ -13,17 +13,34 @@ from tootlens.operators import hashtags as HT
 from tootlens.operators import messages as MS
 from tootlens.operators import sentiment as S
 from tootlens.operators import views as V
+from tootlens.operators.ranking import top_k
 from tootlens.operators.trends import HOUR
+from tootlens.sources.tables import spread
 from tootlens.sinks import writers as W
 
 ALLOWED_LATENESS = "10 minutes"
 
 LABEL_COUNTS = StructType([StructField("label", StringType()), StructField("count", LongType())])
 LATEST_POST = StructType([StructField("offset", LongType()), StructField("preview", StringType())])
+TOP_HASHTAGS = StructType(
+    [
+        StructField("Hashtag", StringType()),
+        StructField("Count", LongType()),
+        StructField("first_offset", LongType()),
+        StructField("first_pos", IntegerType()),
+        StructField("rank", IntegerType()),
+    ]
+)
 
 
 def _start_batches(df: DataFrame, fn, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
-    w = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).outputMode(mode)
+    """Run ``fn(batch, batch_id)`` per micro-batch; batches from a source with
+    few splits are spread over the session's cores first."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        fn(spread(batch), batch_id)
+
+    w = df.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).outputMode(mode)
     if trigger:
         w = w.trigger(**trigger)
     return w.start()
@@ -108,16 +125,29 @@ def top_hashtags_stream(topic: DataFrame, out: str, checkpoint: str, k: int = 10
     """Running top ``k`` exact hashtags over all history.
 
     Counts and first sightings live in Spark's state store (one row per
-    distinct hashtag, never expired, restored from the checkpoint); after each
-    micro-batch the top ``k`` snapshot is written to ``out/batch_id=N``.
+    distinct hashtag, never expired, restored from the checkpoint) and only the
+    hashtags a micro-batch touched leave it (update mode).  Counts never fall
+    and first sightings never change, so a hashtag outside the previous top
+    ``k`` that was not touched cannot enter it: the new top ``k`` is the top
+    ``k`` of the previous snapshot and the touched hashtags.  Each snapshot
+    (``out/batch_id=N``) keeps the counts and first sightings it ranked by.
     """
     rows = MS.topic_tagged_rows(topic).where(F.col("hashtag").isNotNull())
     counts = HT.counts_with_first_seen(rows, "hashtag", "offset", "tag_pos", "hashtags")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        W.write_snapshot(HT.rank_counts(batch, k, "Hashtag", "Count"), out, batch_id)
+        spark = batch.sparkSession
+        touched = batch.select(
+            F.col("_item").alias("Hashtag"), F.col("count").alias("Count"), "first_offset", "first_pos"
+        )
+        if batch_id > 0:
+            prev = W.read_snapshot(spark, out, batch_id - 1, TOP_HASHTAGS).drop("rank")
+            kept = prev.join(touched.select("Hashtag"), "Hashtag", "left_anti")
+            touched = touched.unionByName(kept)
+        order = [F.col("Count").desc(), F.col("first_offset").asc(), F.col("first_pos").asc()]
+        W.write_snapshot(top_k(touched, order, k).withColumn("rank", F.col("rank").cast("int")), out, batch_id)
 
-    return _start_batches(counts, handle, checkpoint, trigger, mode="complete")
+    return _start_batches(counts, handle, checkpoint, trigger, mode="update")
 
 
 def sentiment_distribution_stream(
