@@ -9,6 +9,8 @@ Two cleaners are offered because the jobs built on them give different answers:
   trims each piece and joins them with one space.  Rich records use it.
 """
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,7 +30,11 @@ MARKUP = (
 # Leading or trailing Unicode white space (Java's UNICODE_CHARACTER_CLASS).
 EDGE_SPACE = r"(?U)^\s+|\s+$"
 
-_ENTITY_DECODER = "org.apache.commons.text.StringEscapeUtils"
+# A character reference: decimal, hexadecimal or named, ending in ';'.
+ENTITY = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,31});"
+
+# Named references: the HTML 4 names of Python's standard library plus apos.
+NAMED_ENTITIES = {**name2codepoint, "apos": 39}
 
 
 def _col(c) -> Column:
@@ -40,16 +46,45 @@ def strip_tags(content) -> Column:
     return F.regexp_replace(_col(content), TAG_LIKE, "")
 
 
+def _named_codes() -> Column:
+    pairs = []
+    for name, code in sorted(NAMED_ENTITIES.items()):
+        pairs += [F.lit(name), F.lit(code)]
+    return F.create_map(*pairs)
+
+
+def _reference_text(ref: Column, named: Column) -> Column:
+    """Text of one character reference (the part between '&' and ';')."""
+    hex_code = F.conv(F.substring(ref, 3, 6), 16, 10).cast("long")
+    dec_code = F.substring(ref, 2, 7).cast("long")
+    code = (
+        F.when(ref.startswith("#x") | ref.startswith("#X"), hex_code)
+        .when(ref.startswith("#"), dec_code)
+        .otherwise(F.try_element_at(named, ref).cast("long"))
+    )
+    char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    invalid = (code == 0) | code.between(0xD800, 0xDFFF) | (code > 0x10FFFF)
+    return (
+        F.when(code.isNull(), F.concat(F.lit("&"), ref, F.lit(";")))
+        .when(invalid, F.lit("\ufffd"))
+        .otherwise(char)
+    )
+
+
 def decode_entities(text) -> Column:
-    """Decode named and numeric HTML entities (HTML 4 names plus ``&apos;``).
+    """Decode character references: decimal, hexadecimal and the named ones in
+    ``NAMED_ENTITIES``; an unknown name stays as written.
 
-    Decoding runs on the JVM through commons-text, which ships with Spark; it is
-    only invoked for pieces that contain an ampersand.
+    The text is split around the references, each reference is turned into
+    its character, and the pieces are glued back; text without '&' is
+    returned as it is.
     """
     text = _col(text)
-    apos = F.replace(text, F.lit("&apos;"), F.lit("'"))
-    decoded = F.try_reflect(F.lit(_ENTITY_DECODER), F.lit("unescapeHtml4"), apos)
-    return F.when(F.instr(text, "&") > 0, decoded).otherwise(text)
+    named = _named_codes()
+    parts = F.split(text, ENTITY)
+    refs = F.transform(F.regexp_extract_all(text, F.lit(ENTITY), 1), lambda r: _reference_text(r, named))
+    glued = F.zip_with(parts, F.concat(refs, F.array(F.lit(""))), lambda a, b: F.concat(a, b))
+    return F.when(F.instr(text, "&") > 0, F.array_join(glued, "")).otherwise(text)
 
 
 def html_to_text(content) -> Column:
