@@ -101,6 +101,10 @@ ISO_DT = re.compile(r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})
 ISO_D = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
 
+def parse_datetime(t):
+    return parse_instant(t) if t is not None and ISO_DT.match(t) else None
+
+
 def parse_instant(t):
     if t is None:
         return None

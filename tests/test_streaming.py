@@ -120,7 +120,7 @@ def test_hashtag_trend_stream_bounds(spark, sf_small, topic_parts, scratch):
     from datetime import timedelta
 
     for r in rows:
-        d = m.parse_instant(r["timestamp"])
+        d = m.parse_datetime(r["timestamp"])
         if d is None:
             continue
         k = (m.hour_start(d), r["hashtag"])

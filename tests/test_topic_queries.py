@@ -145,7 +145,7 @@ def test_latest_rows(spark, data_dir):
 def _timed(data_dir):
     out = []
     for r in m.tagged_rows(m.load(data_dir, "topic_messages")):
-        d = m.parse_instant(r["timestamp"])
+        d = m.parse_datetime(r["timestamp"])
         if r["hashtag"] is not None and d is not None:
             out.append((r, d))
     return out

@@ -42,9 +42,9 @@ _ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
-def parse_instant(text) -> Column:
-    """Read an ISO-8601 date-time with 'Z' or an offset, or a bare date at
-    midnight UTC, as a timestamp.  Anything else gives null.
+def parse_instant(text, dates: bool = True) -> Column:
+    """Read an ISO-8601 date-time with 'Z' or an offset, or (when ``dates``) a
+    bare date at midnight UTC, as a timestamp.  Anything else gives null.
 
     The result does not depend on the session time zone: the zone is always
     taken from the text.
@@ -67,11 +67,15 @@ def parse_instant(text) -> Column:
     pattern = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
     from_datetime = F.try_to_timestamp(normalized, F.lit(pattern))
     from_date = F.try_to_timestamp(F.concat(text, F.lit("T00:00:00+00:00")), F.lit(pattern))
-    return (
-        F.when(text.rlike(_ISO_DATETIME), from_datetime)
-        .when(text.rlike(_ISO_DATE), from_date)
-        .cast(TimestampType())
-    )
+    parsed = F.when(text.rlike(_ISO_DATETIME), from_datetime)
+    if dates:
+        parsed = parsed.when(text.rlike(_ISO_DATE), from_date)
+    return parsed.cast(TimestampType())
+
+
+def parse_datetime(text) -> Column:
+    """Read an ISO-8601 date-time with 'Z' or an offset (a bare date is not one)."""
+    return parse_instant(text, dates=False)
 
 
 def _utc_text(ts: Column, separator: str) -> Column:

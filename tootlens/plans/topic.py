@@ -80,7 +80,7 @@ def latest_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 def _timed_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged(spark, data_dir).where(F.col("hashtag").isNotNull()).withColumn(
-        "event_time", R.parse_instant("timestamp")
+        "event_time", R.parse_datetime("timestamp")
     )
 
 

@@ -237,7 +237,7 @@ def hashtag_trend_stream(
     rows = (
         MS.topic_tagged_rows(topic)
         .where(F.col("hashtag").isNotNull())
-        .select("hashtag", R.parse_instant("timestamp").alias("event_time"))
+        .select("hashtag", R.parse_datetime("timestamp").alias("event_time"))
         .where(F.col("event_time").isNotNull())
     )
     agg = _windowed_updates(rows, "event_time", width, lateness, ("hashtag",), "count")
