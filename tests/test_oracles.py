@@ -7,6 +7,8 @@ import pytest
 
 from tests.compare import assert_same_rows, norm, spark_rows
 from tootlens.plans import feed as F
+from tootlens.plans import sentiment as S
+from tootlens.plans import streams as ST
 from tootlens.plans import topic as T
 
 CASES = {
@@ -39,6 +41,12 @@ CASES = {
     "complete_rows": (T.complete_rows, T.COMPLETE_ROWS_SQL),
     "dashboard_top_hashtags": (T.dashboard_top_hashtags, T.DASHBOARD_TOP_HASHTAGS_SQL),
     "dashboard_latest_rows": (T.dashboard_latest_rows, T.DASHBOARD_LATEST_ROWS_SQL),
+    "content_polarity": (S.content_polarity, S.CONTENT_POLARITY_SQL),
+    "sentiment_distribution": (S.sentiment_distribution, S.SENTIMENT_DISTRIBUTION_SQL),
+    "sentiment_trend": (S.sentiment_trend, S.SENTIMENT_TREND_SQL),
+    "dashboard_sentiment_distribution": (S.dashboard_sentiment_distribution, S.DASHBOARD_SENTIMENT_DISTRIBUTION_SQL),
+    "hashtag_polarity": (S.hashtag_polarity, S.HASHTAG_POLARITY_SQL),
+    "rich_sentiment_report": (ST.rich_sentiment_report, S.RICH_SENTIMENT_REPORT_SQL),
 }
 
 TABLES = ["feed_events", "topic_messages", "processed_messages", "lexicon"]

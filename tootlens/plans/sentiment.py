@@ -150,3 +150,135 @@ def public_top_hashtags_end_to_end(spark: SparkSession, data_dir: str, k: int =
     )
     counts = counts_with_first_seen(rows, "hashtag", "seq", "tag_pos", "hashtags")
     return rank_counts(counts, k, "Hashtag", "Count")
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used by the tests to
+# check the queries above independently of Spark.
+
+
+def _mean_scores_sql(posts_sql: str) -> str:
+    """Mean lexicon polarity and subjectivity per row of ``posts_sql`` (columns
+    ``k`` and ``text``), written with list indexing for the look-behind."""
+    neg1 = "(coalesce(m1.kind = 'negator', false) OR coalesce(u.p1 LIKE '%n''t', false))"
+    neg2 = "(coalesce(m2.kind = 'negator', false) OR coalesce(u.p2 LIKE '%n''t', false))"
+    mod1 = "coalesce(m1.kind = 'modifier', false)"
+    return f"""
+WITH posts AS ({posts_sql}),
+t AS (SELECT k, list_transform(regexp_extract_all(coalesce(text, ''), '[\\p{{L}}\\p{{N}}'']+'), lambda x: lower(x)) AS l
+      FROM posts),
+u AS (SELECT k, l[i] AS w, CASE WHEN i > 1 THEN l[i - 1] END AS p1, CASE WHEN i > 2 THEN l[i - 2] END AS p2
+      FROM (SELECT k, l, generate_subscripts(l, 1) AS i FROM t WHERE len(l) > 0)),
+h AS (
+  SELECT u.k,
+         CASE WHEN {mod1} THEN greatest(-1.0, least(1.0, x.polarity * m1.intensity)) ELSE x.polarity END
+           * CASE WHEN {neg1} OR ({mod1} AND {neg2}) THEN -0.5 ELSE 1.0 END AS p,
+         CASE WHEN {mod1} THEN greatest(0.0, least(1.0, coalesce(x.subjectivity, 0.0) * m1.intensity))
+              ELSE coalesce(x.subjectivity, 0.0) END AS s
+  FROM u JOIN lexicon x ON x.word = u.w AND x.kind = 'term' AND x.polarity IS NOT NULL
+  LEFT JOIN lexicon m1 ON m1.word = u.p1 AND m1.kind IN ('modifier', 'negator')
+  LEFT JOIN lexicon m2 ON m2.word = u.p2 AND m2.kind IN ('modifier', 'negator'))
+SELECT posts.k, posts.text, coalesce(avg(h.p), 0.0) AS polarity, coalesce(avg(h.s), 0.0) AS subjectivity
+FROM posts LEFT JOIN h ON h.k = posts.k
+GROUP BY posts.k, posts.text
+"""
+
+
+def _sign_label_sql(p: str) -> str:
+    return (
+        f"CASE WHEN round({p}, 9) > 0 THEN 'positive' WHEN round({p}, 9) < 0 THEN 'negative' ELSE 'neutral' END"
+    )
+
+
+def _banded_label_sql(p: str) -> str:
+    return (
+        f"CASE WHEN round({p}, 9) > 0.1 THEN 'positive' WHEN round({p}, 9) < -0.1 THEN 'negative' "
+        "ELSE 'neutral' END"
+    )
+
+
+_STATUS_CONTENT_SQL = """
+SELECT seq AS k, status.content AS content, regexp_replace(status.content, '<[^<]+?>', '', 'g') AS text,
+       status.created_at AS created_at
+FROM feed_events WHERE event = 'update' AND status IS NOT NULL
+"""
+
+_CONTENT_SCORES_SQL = f"""
+SELECT s.k, c.content, c.created_at,
+       CASE WHEN c.content IS NULL OR c.content = '' THEN 0.0 ELSE s.polarity END AS polarity
+FROM ({_mean_scores_sql("SELECT k, text FROM (" + _STATUS_CONTENT_SQL + ")")}) s
+JOIN ({_STATUS_CONTENT_SQL}) c ON c.k = s.k
+"""
+
+CONTENT_POLARITY_SQL = f"SELECT k AS seq, polarity FROM ({_CONTENT_SCORES_SQL})"
+
+SENTIMENT_DISTRIBUTION_SQL = f"""
+SELECT {_sign_label_sql('polarity')} AS label, count(*) AS count FROM ({_CONTENT_SCORES_SQL}) GROUP BY 1
+"""
+
+SENTIMENT_TREND_SQL = f"""
+SELECT date_trunc('hour', timezone('UTC', ts)) AT TIME ZONE 'UTC' AS window_start,
+       (date_trunc('hour', timezone('UTC', ts)) + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS window_end,
+       {_sign_label_sql('polarity')} AS label, count(*) AS count
+FROM (SELECT polarity,
+             CASE WHEN regexp_full_match(created_at,
+                         '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}(:?\\d{{2}})?)')
+                    OR regexp_full_match(created_at, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                  THEN try_cast(CASE WHEN length(created_at) = 10 THEN created_at || 'T00:00:00Z'
+                                     ELSE created_at END AS TIMESTAMPTZ) END AS ts
+      FROM ({_CONTENT_SCORES_SQL}))
+WHERE ts IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+# Raw-topic objects with their content and plain-text fields.
+_TOPIC_OBJECT_FIELDS_SQL = """
+SELECT "offset" AS k, t,
+       CASE json_type(t, '$.content') WHEN 'VARCHAR' THEN json_extract_string(t, '$.content') WHEN 'NULL' THEN NULL
+            ELSE CAST(json_extract(t, '$.content') AS VARCHAR) END AS content,
+       CASE json_type(t, '$.content_text') WHEN 'VARCHAR' THEN json_extract_string(t, '$.content_text')
+            WHEN 'NULL' THEN NULL ELSE CAST(json_extract(t, '$.content_text') AS VARCHAR) END AS content_text,
+       CASE json_type(t, '$.account_acct') WHEN 'VARCHAR' THEN json_extract_string(t, '$.account_acct')
+            WHEN 'NULL' THEN NULL ELSE CAST(json_extract(t, '$.account_acct') AS VARCHAR) END AS account_acct,
+       CASE WHEN json_type(t, '$.hashtags') = 'ARRAY' THEN json_extract_string(t, '$.hashtags[*]') END AS hashtags
+FROM (SELECT "offset", CASE WHEN json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS t
+      FROM (SELECT "offset", try(decode(value)) AS s FROM topic_messages))
+WHERE t IS NOT NULL
+"""
+
+DASHBOARD_SENTIMENT_DISTRIBUTION_SQL = f"""
+SELECT {_sign_label_sql('polarity')} AS label, count(*) AS count
+FROM ({_mean_scores_sql(
+    "SELECT k, CASE WHEN content IS NULL OR content = '' THEN '[No text]' "
+    "ELSE regexp_replace(content, '<[^<]+?>', '', 'g') END AS text FROM (" + _TOPIC_OBJECT_FIELDS_SQL + ")")})
+GROUP BY 1
+"""
+
+HASHTAG_POLARITY_SQL = f"""
+WITH scored AS (
+  SELECT o.k, o.hashtags,
+         CASE WHEN o.content IS NULL OR o.content = '' THEN 0.0 ELSE s.polarity END AS polarity
+  FROM ({_TOPIC_OBJECT_FIELDS_SQL}) o
+  JOIN ({_mean_scores_sql(
+      "SELECT k, regexp_replace(content, '<[^<]+?>', '', 'g') AS text FROM (" + _TOPIC_OBJECT_FIELDS_SQL + ")")}) s
+    ON s.k = o.k)
+SELECT hashtag, count(*) AS n_rows, avg(polarity) AS mean_polarity
+FROM (SELECT unnest(hashtags) AS hashtag, polarity FROM scored WHERE len(hashtags) > 0)
+WHERE hashtag IS NOT NULL
+GROUP BY hashtag
+"""
+
+_RICH_SCORES_SQL = f"""
+SELECT o.k AS "offset", o.account_acct, o.content_text,
+       CASE WHEN o.content_text IS NULL OR o.content_text = '' THEN 0.0 ELSE s.polarity END AS polarity,
+       CASE WHEN o.content_text IS NULL OR o.content_text = '' THEN 0.0 ELSE s.subjectivity END AS subjectivity
+FROM ({_TOPIC_OBJECT_FIELDS_SQL}) o
+JOIN ({_mean_scores_sql("SELECT k, content_text AS text FROM (" + _TOPIC_OBJECT_FIELDS_SQL + ")")}) s ON s.k = o.k
+WHERE json_exists(o.t, '$.content_text')
+"""
+
+RICH_SENTIMENT_REPORT_SQL = f"""
+SELECT "offset", account_acct, content_text, polarity, subjectivity, {_banded_label_sql('polarity')} AS label,
+       '👤 ' || coalesce(account_acct, 'None') || ' | 📝 ' || coalesce(substr(content_text, 1, 60), 'None')
+         || '... | 📊 Sentiment: ' || {_banded_label_sql('polarity')} || ' (' || printf('%.2f', polarity) || ')' AS report
+FROM ({_RICH_SCORES_SQL})
+"""
