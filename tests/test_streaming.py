@@ -151,3 +151,76 @@ def test_post_trend_stream_bounds(spark, sf_small, scratch):
     assert set(got) <= set(batch)
     assert all(got[k] <= batch[k] for k in got)
     assert sum(got.values()) >= 0.5 * sum(batch.values())
+
+
+def test_feed_publishers(spark, sf_small, scratch):
+    import json
+
+    staging = os.path.join(scratch, "staging")
+    os.makedirs(staging)
+    live = os.path.join(scratch, "feed")
+    os.makedirs(live)
+    for p in split_table(sf_small, "feed_events", staging, "seq", parts=2):
+        os.link(p, os.path.join(live, os.path.basename(p)))
+    feed = m.load(sf_small, "feed_events")
+
+    out, ck = os.path.join(scratch, "rich"), os.path.join(scratch, "ck1")
+    q = J.tracked_feed_to_rich_topic(read_table_stream(spark, live, FEED_EVENT, 1), "Science", out, ck, NOW)
+    q.awaitTermination()
+    assert q.exception() is None
+    msgs = spark.read.parquet(os.path.join(out, "messages")).collect()
+    expected = {r["seq"]: r for r in m.tracked(feed)}
+    assert {r["seq"] for r in msgs} == set(expected)
+    for r in msgs:
+        e = expected[r["seq"]]
+        assert bytes(r["key"]) == e["id"].encode()
+        obj = json.loads(r["value"])
+        assert list(obj) == ["id", "created_at", "lang", "account_acct", "account_display_name", "reblog",
+                             "sensitive", "tags", "content_text", "hashtag_tracked"]
+        assert all(obj[k] == e[k] for k in obj)
+    deleted = spark.read.parquet(os.path.join(out, "deleted")).count()
+    assert deleted == sum(1 for r in feed if r["event"] == "delete")
+
+    out2, ck2 = os.path.join(scratch, "compact"), os.path.join(scratch, "ck2")
+    q = J.public_feed_to_compact_topic(read_table_stream(spark, live, FEED_EVENT, 1), out2, ck2, NOW)
+    q.awaitTermination()
+    assert q.exception() is None
+    msgs = spark.read.parquet(os.path.join(out2, "messages")).collect()
+    expected = {r["seq"]: r for r in m.compact(feed)}
+    assert {r["seq"] for r in msgs} == set(expected)
+    for r in msgs:
+        assert r["key"] is None
+        assert r["value"].isascii()
+        obj = json.loads(r["value"])
+        assert list(obj) == ["user", "content", "hashtags", "timestamp"]
+        assert all(obj[k] == expected[r["seq"]][k] for k in obj)
+
+
+def test_dashboard_streams(spark, sf_small, scratch):
+    from tootlens.schemas import PROCESSED_MESSAGE
+
+    staging = os.path.join(scratch, "staging")
+    os.makedirs(staging)
+    live = os.path.join(scratch, "processed")
+    os.makedirs(live)
+    parts = split_table(sf_small, "processed_messages", staging, "offset")
+    for p in parts[:2]:
+        os.link(p, os.path.join(live, os.path.basename(p)))
+
+    def run(job, out, ck):
+        q = job(read_table_stream(spark, live, PROCESSED_MESSAGE, 1), out, ck, trigger=NOW)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    top_out, top_ck = os.path.join(scratch, "top"), os.path.join(scratch, "ck1")
+    rows_out, rows_ck = os.path.join(scratch, "rows"), os.path.join(scratch, "ck2")
+    run(J.dashboard_top_hashtags_stream, top_out, top_ck)
+    run(J.dashboard_latest_rows_stream, rows_out, rows_ck)
+    os.link(parts[2], os.path.join(live, os.path.basename(parts[2])))
+    run(J.dashboard_top_hashtags_stream, top_out, top_ck)
+    run(J.dashboard_latest_rows_stream, rows_out, rows_ck)
+    top = spark_rows(W.latest_snapshot(spark, top_out, J.DASHBOARD_TOP).select("rank", "Hashtag", "Count"))
+    assert_same_rows(top, spark_rows(QT.dashboard_top_hashtags(spark, sf_small)))
+    ids = W.snapshot_ids(spark, rows_out)
+    rows = spark_rows(spark.read.parquet(W.snapshot_path(rows_out, ids[-1])))
+    assert_same_rows(rows, spark_rows(QT.dashboard_latest_rows(spark, sf_small)))

@@ -168,3 +168,24 @@ def recent_posts_for_tag(feed: DataFrame, tag: str, n: int) -> DataFrame:
     )
     ranked = top_k(rows, [F.col("_ts").desc_nulls_last(), F.col("seq").desc()], n)
     return ranked.select("rank", "id", "created_at", "content")
+
+
+def rich_messages(records: DataFrame) -> DataFrame:
+    """Rich records as keyed topic messages: key = UTF-8 id, value = JSON with
+    every field (nulls written as null, non-ASCII characters as they are)."""
+    from tootlens.functions import messages as M
+
+    fields = [c for c in records.columns if c != "seq"]
+    return records.select("seq", R.message_key("id").alias("key"), M.encode(*fields, keep_nulls=True).alias("value"))
+
+
+def compact_messages(records: DataFrame) -> DataFrame:
+    """Compact records as unkeyed topic messages: value = JSON with all four
+    keys (nulls written as null, non-ASCII characters escaped)."""
+    from tootlens.functions import messages as M
+
+    return records.select(
+        "seq",
+        F.lit(None).cast("binary").alias("key"),
+        M.encode("user", "content", "hashtags", "timestamp", keep_nulls=True, ascii_only=True).alias("value"),
+    )

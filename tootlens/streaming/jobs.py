@@ -1,5 +1,7 @@
 """Long-running stream jobs over the raw topic, the processed topic and the feed."""
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,6 +48,48 @@ def _start_batches(df: DataFrame, fn, checkpoint: str, trigger: dict | None, mod
     return w.start()
 
 
+def _publish(messages: DataFrame, out: str, batch_id: int, kafka: dict | None) -> None:
+    W.write_snapshot(messages, os.path.join(out, "messages"), batch_id)
+    if kafka:
+        W.write_kafka_batch(messages.select("key", "value"), kafka["bootstrap_servers"], kafka["topic"], **kafka.get("producer", {}))
+
+
+def tracked_feed_to_rich_topic(
+    feed: DataFrame, tag: str, out: str, checkpoint: str, trigger=None, kafka: dict | None = None
+) -> StreamingQuery:
+    """Publish rich records of updates carrying ``tag`` as keyed JSON messages.
+
+    Per micro-batch: messages go to ``out/messages`` (and to Kafka when
+    ``kafka`` names ``bootstrap_servers``, ``topic`` and optional ``producer``
+    settings such as ``{"acks": "all", "enable_idempotence": "true",
+    "compression_type": "gzip"}``); delete events are logged to
+    ``out/deleted``; statuses that fail conversion are quarantined with the
+    reason in ``out/rejected``.  Each output is overwritten when a batch is
+    replayed, so a restart loses and repeats nothing.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tracked = FD.updates(batch).where(FD.has_tag(tag))
+        _publish(FD.rich_messages(FD.rich_records(tracked, tag)), out, batch_id, kafka)
+        W.write_snapshot(FD.deleted_ids(batch), os.path.join(out, "deleted"), batch_id)
+        W.write_snapshot(FD.reject_bad_statuses(tracked), os.path.join(out, "rejected"), batch_id)
+
+    return _start_batches(feed, handle, checkpoint, trigger)
+
+
+def public_feed_to_compact_topic(
+    feed: DataFrame, out: str, checkpoint: str, trigger=None, kafka: dict | None = None
+) -> StreamingQuery:
+    """Publish compact records of every tagged update as unkeyed JSON messages;
+    skipped updates are logged with the reason in ``out/skipped``."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _publish(FD.compact_messages(FD.compact_records(batch)), out, batch_id, kafka)
+        W.write_snapshot(FD.skipped_compact(batch), os.path.join(out, "skipped"), batch_id)
+
+    return _start_batches(feed, handle, checkpoint, trigger)
+
+
 def processed_rows(topic: DataFrame, lower: bool = False) -> DataFrame:
     """Tagged rows of raw-topic messages with their processed-topic JSON value."""
     rows = MS.topic_tagged_rows(topic)
@@ -150,6 +194,58 @@ def top_hashtags_stream(topic: DataFrame, out: str, checkpoint: str, k: int = 10
     return _start_batches(counts, handle, checkpoint, trigger, mode="update")
 
 
+DASHBOARD_TOP = StructType(
+    [
+        StructField("Hashtag", StringType()),
+        StructField("Count", LongType()),
+        StructField("first_offset", LongType()),
+        StructField("rank", IntegerType()),
+    ]
+)
+DASHBOARD_REFRESH = {"processingTime": "2 seconds"}
+
+
+def dashboard_top_hashtags_stream(
+    processed: DataFrame, out: str, checkpoint: str, k: int = 10, trigger=DASHBOARD_REFRESH
+) -> StreamingQuery:
+    """Top ``k`` hashtag values of complete processed messages since the start.
+
+    Counts and first offsets are kept in the state store and only updated
+    values leave it; the snapshot chain merges them with the previous top ``k``
+    (exact, because counts never fall).  A null hashtag is a value of its own.
+    """
+    counts = MS.dashboard_messages(processed).groupBy(F.col("hashtag").alias("Hashtag")).agg(
+        F.count(F.lit(1)).alias("Count"), F.min("offset").alias("first_offset")
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        touched = batch
+        if batch_id > 0:
+            prev = W.read_snapshot(spark, out, batch_id - 1, DASHBOARD_TOP).drop("rank")
+            kept = prev.join(touched.select("Hashtag"), prev["Hashtag"].eqNullSafe(touched["Hashtag"]), "left_anti")
+            touched = touched.unionByName(kept)
+        order = [F.col("Count").desc(), F.col("first_offset").asc()]
+        W.write_snapshot(top_k(touched, order, k).withColumn("rank", F.col("rank").cast("int")), out, batch_id)
+
+    return _start_batches(counts, handle, checkpoint, trigger, mode="update")
+
+
+def dashboard_latest_rows_stream(
+    processed: DataFrame, out: str, checkpoint: str, n: int = 20, trigger=DASHBOARD_REFRESH
+) -> StreamingQuery:
+    """The ``n`` newest complete processed messages, kept by a snapshot chain."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = MS.dashboard_messages(batch)
+        if batch_id > 0:
+            rows = rows.unionByName(spark.read.parquet(W.snapshot_path(out, batch_id - 1)).drop("rank"))
+        W.write_snapshot(HT.dashboard_latest_rows(rows, n), out, batch_id)
+
+    return _start_batches(processed, handle, checkpoint, trigger)
+
+
 def sentiment_distribution_stream(
     topic: DataFrame, lexicon: DataFrame, out: str, checkpoint: str, trigger=None
 ) -> StreamingQuery:
