@@ -33,7 +33,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     want = int(min_partitions or spark.sparkContext.defaultParallelism)
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) plan partitions themselves.
+        return df
+    if have >= want:
         return df
     return df.repartition(want)
 
