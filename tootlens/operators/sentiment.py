@@ -122,20 +122,24 @@ def _clamp(c: Column, lo: float, hi: float) -> Column:
     return F.least(F.greatest(c, F.lit(lo)), F.lit(hi))
 
 
-def _token_windows(posts: DataFrame, key: list, carry: list, text: Column, depth: int, extra=()) -> DataFrame:
+def _token_windows(
+    posts: DataFrame, key: list, carry: list, text: Column, depth: int, extra=(), with_orig: bool = False
+) -> DataFrame:
     """One row per token plus one sentinel row (``pos`` = -1) per post.
 
     Columns: key and carried columns, per-post ``extra`` columns, ``pos``,
-    ``word`` (lower case), ``orig`` (as written) and ``prev1..prev{depth}``.
+    ``word`` (lower case), ``prev1..prev{depth}`` and, with ``with_orig``,
+    ``orig`` (the token as written).
     """
     staged = posts.select(*key, *carry, tokens(text).alias("_orig"), *extra).withColumn(
         "_toks", F.transform("_orig", lambda t: F.lower(t))
     )
     extra_names = [c for c in staged.columns if c not in key and c not in carry and c not in ("_orig", "_toks")]
-    names = ["pos", "word", "orig"] + [f"prev{k}" for k in range(1, depth + 1)]
+    names = ["pos", "word"] + (["orig"] if with_orig else []) + [f"prev{k}" for k in range(1, depth + 1)]
 
     def window(t, i):
-        values = [i, t, F.get(F.col("_orig"), i)] + [F.get(F.col("_toks"), i - k) for k in range(1, depth + 1)]
+        values = [i, t] + ([F.get(F.col("_orig"), i)] if with_orig else [])
+        values += [F.get(F.col("_toks"), i - k) for k in range(1, depth + 1)]
         return F.struct(*[v.alias(n) for v, n in zip(values, names)])
 
     none = F.lit(None).cast("string")
@@ -227,7 +231,7 @@ def valence_scores(
         F.size(orig).alias("_n_tok"),
         F.least(F.length(t) - F.length(F.replace(t, F.lit("!"), F.lit(""))), F.lit(MAX_EXCLAMATIONS)).alias("_excl"),
     ]
-    toks = _token_windows(posts, key, carry, text, 3, extra=extra)
+    toks = _token_windows(posts, key, carry, text, 3, extra=extra, with_orig=True)
     hits = _score_rows(toks, lexicon.valence_terms, "valence")
     for i in (1, 2, 3):
         hits = hits.join(lexicon.context_for(i), f"prev{i}", "left")
