@@ -149,6 +149,7 @@ def test_complete_rows_presence(spark):
 
 
 def status(i, **kw):
+    # A made-up post for the test.
     s = {"id": str(i), "created_at": "2026-03-05T10:00:00Z", "language": "en",
          "account": {"acct": "a", "username": "a", "display_name": "A"}, "reblog": None, "sensitive": None,
          "visibility": "public", "tags": [{"name": "Science"}], "content": "<p>x</p>"}
