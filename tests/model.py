@@ -246,7 +246,7 @@ def undecodable_reason(value):
         text = value.decode("utf-8")
     except UnicodeDecodeError:
         return "malformed"
-    if text.strip() == "":
+    if text.strip(" \t\r\n") == "":
         return "empty"
     try:
         o = json.loads(text)

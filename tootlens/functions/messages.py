@@ -59,14 +59,14 @@ def is_object(text) -> Column:
 def undecodable_reason(value) -> Column:
     """Why a message value is not a JSON object, or null when it is one.
 
-    'null' for a null value, 'empty' for zero bytes or white space only,
+    'null' for a null value, 'empty' for zero bytes or JSON white space only,
     'malformed' for text that is not valid UTF-8 JSON, 'not_object' for valid
     JSON that is not an object (null, an array, a string, a number).
     """
     text = value_text(value)
     return (
         F.when(_col(value).isNull(), F.lit("null"))
-        .when(text.rlike(r"^\s*$"), F.lit("empty"))
+        .when(text.rlike(r"^[ \t\r\n]*$"), F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("malformed"))
         .when(object_keys(text).isNotNull(), F.lit(None).cast("string"))
         .when(F.try_parse_json(text).isNotNull(), F.lit("not_object"))

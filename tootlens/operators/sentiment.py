@@ -103,8 +103,11 @@ class Lexicon:
         self.context = hint(lex.where(F.col("kind").isin("modifier", "negator")).select("word", "kind", "intensity"))
 
     def context_for(self, i: int) -> DataFrame:
+        """Kind and intensity of the token ``i`` places back (a missing intensity counts as 1)."""
         return self.context.select(
-            F.col("word").alias(f"prev{i}"), F.col("kind").alias(f"kind{i}"), F.col("intensity").alias(f"int{i}")
+            F.col("word").alias(f"prev{i}"),
+            F.col("kind").alias(f"kind{i}"),
+            F.coalesce(F.col("intensity"), F.lit(1.0)).alias(f"int{i}"),
         )
 
 
