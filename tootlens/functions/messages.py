@@ -21,9 +21,11 @@ def value_text(value) -> Column:
     return _col(value).cast("string")
 
 
-def decode(text, schema) -> Column:
-    """Struct of ``schema``'s fields parsed from JSON text (all null when undecodable)."""
-    return F.from_json(_col(text), schema)
+def decode(text, schema, strict: bool = False) -> Column:
+    """Struct of ``schema``'s fields parsed from JSON text (all null when
+    undecodable).  With ``strict`` a malformed record fails the query instead."""
+    options = {"mode": "FAILFAST"} if strict else {}
+    return F.from_json(_col(text), schema, options)
 
 
 def decode_compact(text) -> Column:

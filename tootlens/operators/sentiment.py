@@ -307,3 +307,25 @@ def analyze_sentiment(posts: DataFrame, key, text, lexicon: "Lexicon", scorer: s
         .withColumn("label", label_banded("polarity"))
         .drop("_pol", "_subj", "_empty")
     )
+
+
+def python_scorer(score):
+    """Wrap a caller's scorer ``score(text) -> float`` as an Arrow-batched pandas UDF.
+
+    This is the extension point for an external sentiment library: the text
+    column travels to Python workers in Arrow batches and the scores come back
+    as doubles.  Null text is passed as None.
+    """
+    import pandas as pd
+
+    @F.pandas_udf("double")
+    def scored(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if t is None else float(score(t))).astype("float64")
+
+    return scored
+
+
+def with_python_scores(posts: DataFrame, text, score, out: str = "polarity", empty_score: float = 0.0) -> DataFrame:
+    """``posts`` plus ``out`` = ``score(text)``, with ``empty_score`` for null or '' text."""
+    t = F.col(text) if isinstance(text, str) else text
+    return posts.withColumn(out, F.when(t.isNull() | (t == ""), F.lit(empty_score)).otherwise(python_scorer(score)(t)))
