@@ -94,3 +94,26 @@ def test_scores_stay_in_range_and_labels_sum(spark, texts):
     assert all(-1 <= r["compound"] <= 1 and 0 <= r["neu"] <= 1 for r in val)
     labelled = S.mean_scores(posts, "id", "text", lexicon).select(L.label_sign("polarity").alias("label"))
     assert sum(r["count"] for r in labelled.groupBy("label").count().collect()) == len(texts)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.sampled_from("abcdefghij"), min_size=1, max_size=15), min_size=1, max_size=5), st.integers(1, 4))
+def test_snapshot_chain_top_k_is_exact(spark, batches, k):
+    from tootlens.streaming.jobs import merge_top_k
+
+    order = [F.col("Count").desc(), F.col("first_offset").asc()]
+    counts, first, offset, prev = {}, {}, 0, None
+    for batch in batches:
+        touched = set()
+        for h in batch:
+            counts[h] = counts.get(h, 0) + 1
+            first.setdefault(h, offset)
+            offset += 1
+            touched.add(h)
+        rows = [(h, counts[h], first[h]) for h in sorted(touched)]
+        df = spark.createDataFrame(rows, "Hashtag string, Count long, first_offset long")
+        snap = merge_top_k(df, prev, "Hashtag", order, k).collect()
+        prev = spark.createDataFrame([(r["Hashtag"], r["Count"], r["first_offset"]) for r in snap],
+                                     "Hashtag string, Count long, first_offset long")
+        exact = sorted(counts, key=lambda h: (-counts[h], first[h]))[:k]
+        assert [r["Hashtag"] for r in sorted(snap, key=lambda r: r["rank"])] == exact

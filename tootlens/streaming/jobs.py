@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -165,6 +165,22 @@ def rich_sentiment_reports(
     return _start_batches(topic, handle, checkpoint, trigger)
 
 
+def merge_top_k(touched: DataFrame, previous: DataFrame | None, key: str, order, k: int) -> DataFrame:
+    """Top ``k`` after a micro-batch, from the rows it touched and the previous top ``k``.
+
+    Counts never fall, so an untouched row outside the previous top ``k``
+    cannot enter it.  Previous rows of touched keys are stale (at most ``k``
+    of them), so every row of the new top ``k`` ranks within the first ``2k``
+    of the union: those are taken per task without shuffling the touched
+    rows, the freshest row per key is kept, and the first ``k`` are ranked.
+    """
+    rows = touched if previous is None else touched.unionByName(previous)
+    head = rows.orderBy(*order).limit(2 * k)
+    freshest = Window.partitionBy(key).orderBy(*order)
+    dedup = head.withColumn("_r", F.row_number().over(freshest)).where(F.col("_r") == 1).drop("_r")
+    return top_k(dedup, order, k).withColumn("rank", F.col("rank").cast("int"))
+
+
 def top_hashtags_stream(topic: DataFrame, out: str, checkpoint: str, k: int = 10, trigger=None) -> StreamingQuery:
     """Running top ``k`` exact hashtags over all history.
 
@@ -184,12 +200,9 @@ def top_hashtags_stream(topic: DataFrame, out: str, checkpoint: str, k: int = 10
         touched = batch.select(
             F.col("_item").alias("Hashtag"), F.col("count").alias("Count"), "first_offset", "first_pos"
         )
-        if batch_id > 0:
-            prev = W.read_snapshot(spark, out, batch_id - 1, TOP_HASHTAGS).drop("rank")
-            kept = prev.join(touched.select("Hashtag"), "Hashtag", "left_anti")
-            touched = touched.unionByName(kept)
+        prev = W.read_snapshot(spark, out, batch_id - 1, TOP_HASHTAGS).drop("rank") if batch_id > 0 else None
         order = [F.col("Count").desc(), F.col("first_offset").asc(), F.col("first_pos").asc()]
-        W.write_snapshot(top_k(touched, order, k).withColumn("rank", F.col("rank").cast("int")), out, batch_id)
+        W.write_snapshot(merge_top_k(touched, prev, "Hashtag", order, k), out, batch_id)
 
     return _start_batches(counts, handle, checkpoint, trigger, mode="update")
 
@@ -220,13 +233,9 @@ def dashboard_top_hashtags_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = batch
-        if batch_id > 0:
-            prev = W.read_snapshot(spark, out, batch_id - 1, DASHBOARD_TOP).drop("rank")
-            kept = prev.join(touched.select("Hashtag"), prev["Hashtag"].eqNullSafe(touched["Hashtag"]), "left_anti")
-            touched = touched.unionByName(kept)
+        prev = W.read_snapshot(spark, out, batch_id - 1, DASHBOARD_TOP).drop("rank") if batch_id > 0 else None
         order = [F.col("Count").desc(), F.col("first_offset").asc()]
-        W.write_snapshot(top_k(touched, order, k).withColumn("rank", F.col("rank").cast("int")), out, batch_id)
+        W.write_snapshot(merge_top_k(batch, prev, "Hashtag", order, k), out, batch_id)
 
     return _start_batches(counts, handle, checkpoint, trigger, mode="update")
 
