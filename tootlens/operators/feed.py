@@ -143,21 +143,34 @@ def track_hashtag(feed: DataFrame, tag: str) -> DataFrame:
     )
 
 
-def latest_versions(feed: DataFrame) -> DataFrame:
-    """The newest version (largest seq) of each post id among updates and edits.
+def post_versions(feed: DataFrame) -> DataFrame:
+    """Updates and edits that carry a post id."""
+    return feed.where(F.col("event").isin(UPDATE, EDIT) & F.col("status.id").isNotNull())
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The newest version (largest seq) of each post id.
 
     Only ``(id, seq)`` pairs travel through the aggregation; the winning rows
-    are then picked with a join on both keys, so wide columns are shuffled once.
+    are then picked with a semi join on both keys, so wide columns are
+    shuffled once.
     """
-    posts = feed.where(F.col("event").isin(UPDATE, EDIT) & F.col("status.id").isNotNull())
-    newest = posts.groupBy(F.col("status.id").alias("_id")).agg(F.max("seq").alias("_seq"))
-    return posts.join(newest, (F.col("status.id") == F.col("_id")) & (F.col("seq") == F.col("_seq")), "left_semi")
+    newest = versions.groupBy(F.col("status.id").alias("_id")).agg(F.max("seq").alias("_seq"))
+    return versions.join(
+        newest, (F.col("status.id") == F.col("_id")) & (F.col("seq") == F.col("_seq")), "left_semi"
+    )
 
 
 def recent_posts_for_tag(feed: DataFrame, tag: str, n: int) -> DataFrame:
     from tootlens.operators.ranking import top_k
 
-    latest = latest_versions(feed).where(has_tag(tag))
+    versions = post_versions(feed)
+    # Only posts that carry the tag in some version can qualify; narrowing to
+    # them first keeps the newest-version search off all other posts.  The id
+    # set is small for most tags, and adaptive execution broadcasts it then.
+    tagged_ids = versions.where(has_tag(tag)).select(F.col("status.id").alias("_tid")).distinct()
+    candidates = versions.join(tagged_ids, F.col("status.id") == F.col("_tid"), "left_semi")
+    latest = latest_versions(candidates).where(has_tag(tag))
     ts = R.parse_instant(F.col("status.created_at"))
     rows = latest.select(
         "seq",
