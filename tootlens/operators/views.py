@@ -48,13 +48,14 @@ def scored_tagged_rows(topic: DataFrame, lexicon: S.Lexicon) -> DataFrame:
     ).select("offset", "tag_pos", "user", "content", "timestamp", "hashtag", "sentiment_polarity")
 
 
+def scored_value():
+    """JSON value of a scored row as published (null fields omitted)."""
+    return M.encode("user", "content", "timestamp", "hashtag", "sentiment_polarity")
+
+
 def encode_scored(scored: DataFrame) -> DataFrame:
-    """JSON value of each scored row (null fields omitted)."""
-    return scored.select(
-        "offset",
-        "tag_pos",
-        M.encode("user", "content", "timestamp", "hashtag", "sentiment_polarity").alias("value"),
-    )
+    """Scored rows as processed-topic messages: offset, tag_pos and the JSON value."""
+    return scored.select("offset", "tag_pos", scored_value().alias("value"))
 
 
 def dashboard_post_labels(objects: DataFrame, lexicon: S.Lexicon) -> DataFrame:

@@ -135,9 +135,7 @@ def score_topic_to_processed(
     def handle(batch: DataFrame, batch_id: int) -> None:
         lex = S.Lexicon(lexicon)
         scored = V.scored_tagged_rows(batch, lex)
-        encoded = scored.withColumn(
-            "value", M.encode("user", "content", "timestamp", "hashtag", "sentiment_polarity")
-        )
+        encoded = scored.withColumn("value", V.scored_value())
         W.write_snapshot(encoded, out, batch_id)
         if kafka:
             W.write_kafka_batch(encoded.select("value"), kafka["bootstrap_servers"], kafka["topic"])
