@@ -132,8 +132,9 @@ def score_topic_to_processed(
     (``bootstrap_servers``, ``topic``) the encoded rows also go to Kafka.
     """
 
+    lex = S.Lexicon(lexicon)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lex = S.Lexicon(lexicon)
         scored = V.scored_tagged_rows(batch, lex)
         encoded = scored.withColumn("value", V.scored_value())
         W.write_snapshot(encoded, out, batch_id)
@@ -154,8 +155,10 @@ def rich_sentiment_reports(
     prints up to that many report lines per micro-batch.
     """
 
+    lex = S.Lexicon(lexicon)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        reports = V.sentiment_report(MS.rich_messages(batch), "offset", S.Lexicon(lexicon), scorer)
+        reports = V.sentiment_report(MS.rich_messages(batch), "offset", lex, scorer)
         W.write_snapshot(reports, out, batch_id)
         if print_rows:
             reports.select("report").show(print_rows, truncate=False)
@@ -262,9 +265,11 @@ def sentiment_distribution_stream(
     of batch N's posts.
     """
 
+    lex = S.Lexicon(lexicon)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = V.label_counts(V.dashboard_post_labels(MS.object_messages(batch), S.Lexicon(lexicon)))
+        fresh = V.label_counts(V.dashboard_post_labels(MS.object_messages(batch), lex))
         if batch_id > 0:
             fresh = fresh.unionByName(W.read_snapshot(spark, out, batch_id - 1, LABEL_COUNTS))
         total = fresh.groupBy("label").agg(F.sum("count").cast("long").alias("count"))
