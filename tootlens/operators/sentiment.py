@@ -9,9 +9,9 @@ Physical shape, the same for both scorers, in a single scan of the posts:
 1. every post's tokens are generated together with the one to three tokens
    before each (array look-behind, no window and no sort), plus one sentinel
    row per post so that posts without any term keep a row;
-2. a broadcast join with the lexicon's terms keeps only term hits and the
-   sentinels;
-3. left broadcast joins attach the kind and intensity of the preceding tokens;
+2. a broadcast join with the lexicon keeps only term hits and the sentinels;
+3. left joins with the same broadcast attach the kind and intensity of the
+   preceding tokens;
 4. per-post sums are hash-aggregated by the post key together with the
    columns the caller wants to keep (they depend on the key, so the grouping
    is still one group per post).  A post's rows sit next to each other in one
@@ -78,12 +78,13 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_LEXICON_ROWS) ->
 
 
 class Lexicon:
-    """Lookup tables derived from a lexicon DataFrame (word, kind, polarity,
-    subjectivity, intensity, valence).
+    """Lookups into a lexicon DataFrame (word, kind, polarity, subjectivity,
+    intensity, valence).
 
-    The lexicon's row count is checked once; the derived tables are subsets
-    of it, so they are broadcast when the whole lexicon is within
-    ``max_broadcast_rows`` and joined by shuffle otherwise.
+    Every lookup joins the same lower-cased table, so a query broadcasts it
+    once and reuses that broadcast for the term and the context joins.  The
+    row count is checked first; a lexicon above ``max_broadcast_rows`` is
+    joined by shuffle instead.
     """
 
     def __init__(self, lexicon: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_LEXICON_ROWS):
@@ -91,23 +92,33 @@ class Lexicon:
             F.lower("word").alias("word"), "kind", "polarity", "subjectivity", "intensity", "valence"
         ).where(F.col("word").isNotNull())
         self.broadcast = fits_broadcast(lexicon, max_broadcast_rows)
-        hint = F.broadcast if self.broadcast else (lambda d: d)
-        self.mean_terms = hint(
-            lex.where((F.col("kind") == "term") & F.col("polarity").isNotNull()).select(
-                "word", "polarity", F.coalesce("subjectivity", F.lit(0.0)).alias("subjectivity")
-            )
-        )
-        self.valence_terms = hint(
-            lex.where((F.col("kind") == "term") & F.col("valence").isNotNull()).select("word", "valence")
-        )
-        self.context = hint(lex.where(F.col("kind").isin("modifier", "negator")).select("word", "kind", "intensity"))
-
-    def context_for(self, i: int) -> DataFrame:
-        """Kind and intensity of the token ``i`` places back (a missing intensity counts as 1)."""
-        return self.context.select(
-            F.col("word").alias(f"prev{i}"),
-            F.col("kind").alias(f"kind{i}"),
-            F.coalesce(F.col("intensity"), F.lit(1.0)).alias(f"int{i}"),
+        self.table = F.broadcast(lex) if self.broadcast else lex
+
+    def attach_terms(self, toks: DataFrame, value: str) -> DataFrame:
+        """Term hits and sentinel rows of ``toks``, with the term's ``value``
+        (and its subjectivity, null as 0.0, for the polarity value).
+
+        The left join keeps every sentinel; tokens that are not terms with a
+        non-null ``value`` are dropped right after it.
+        """
+        t = self.table.alias("_lt")
+        joined = toks.join(t, toks["word"] == F.col("_lt.word"), "left")
+        values = [F.col(f"_lt.{value}").alias(value)]
+        if value == "polarity":
+            values.append(F.coalesce(F.col("_lt.subjectivity"), F.lit(0.0)).alias("subjectivity"))
+        is_term = (F.col("_lt.kind") == "term") & F.col(f"_lt.{value}").isNotNull()
+        kept = joined.where((toks["pos"] == -1) | F.coalesce(is_term, F.lit(False)))
+        return kept.select(*[toks[c] for c in toks.columns], *values)
+
+    def attach_context(self, rows: DataFrame, i: int) -> DataFrame:
+        """Kind and intensity (missing counts as 1) of the token ``i`` places back."""
+        name = f"_lc{i}"
+        c = self.table.alias(name)
+        joined = rows.join(c, rows[f"prev{i}"] == F.col(f"{name}.word"), "left")
+        return joined.select(
+            *[rows[x] for x in rows.columns],
+            F.col(f"{name}.kind").alias(f"kind{i}"),
+            F.coalesce(F.col(f"{name}.intensity"), F.lit(1.0)).alias(f"int{i}"),
         )
 
 
@@ -158,12 +169,6 @@ def _split_columns(posts: DataFrame, key, carry):
     return key, list(carry)
 
 
-def _score_rows(toks: DataFrame, terms: DataFrame, value_col: str) -> DataFrame:
-    """Term hits and sentinels: the terms join keeps every sentinel and drops
-    tokens that are not terms."""
-    return toks.join(terms, "word", "left").where((F.col("pos") == -1) | F.col(value_col).isNotNull())
-
-
 def mean_scores(
     posts: DataFrame,
     key,
@@ -181,8 +186,8 @@ def mean_scores(
     key, carry = _split_columns(posts, key, carry)
     text = F.col(text) if isinstance(text, str) else text
     toks = _token_windows(posts, key, carry, text, 2)
-    hits = _score_rows(toks, lexicon.mean_terms, "polarity")
-    hits = hits.join(lexicon.context_for(1), "prev1", "left").join(lexicon.context_for(2), "prev2", "left")
+    hits = lexicon.attach_terms(toks, "polarity")
+    hits = lexicon.attach_context(lexicon.attach_context(hits, 1), 2)
     mod = _is_modifier(1)
     p = F.when(mod, _clamp(F.col("polarity") * F.col("int1"), -1.0, 1.0)).otherwise(F.col("polarity"))
     s = F.when(mod, _clamp(F.col("subjectivity") * F.col("int1"), 0.0, 1.0)).otherwise(F.col("subjectivity"))
@@ -235,9 +240,9 @@ def valence_scores(
         F.least(F.length(t) - F.length(F.replace(t, F.lit("!"), F.lit(""))), F.lit(MAX_EXCLAMATIONS)).alias("_excl"),
     ]
     toks = _token_windows(posts, key, carry, text, 3, extra=extra, with_orig=True)
-    hits = _score_rows(toks, lexicon.valence_terms, "valence")
+    hits = lexicon.attach_terms(toks, "valence")
     for i in (1, 2, 3):
-        hits = hits.join(lexicon.context_for(i), f"prev{i}", "left")
+        hits = lexicon.attach_context(hits, i)
     v = F.col("valence")
     sign = F.signum(v)
     caps = _is_upper(F.col("orig")) & F.col("_any_not_upper")
