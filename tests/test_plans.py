@@ -55,3 +55,4 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(event), EqualTo(event,update)" in text
     assert "ReadSchema: struct<seq:bigint,event:string,status:struct<content:string>>" in text
+

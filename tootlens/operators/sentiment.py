@@ -10,7 +10,7 @@ Physical shape, the same for both scorers, in a single scan of the posts:
    before each (array look-behind, no window and no sort), plus one sentinel
    row per post so that posts without any term keep a row;
 2. a broadcast join with the lexicon keeps only term hits and the sentinels;
-3. left joins with the same broadcast attach the kind and intensity of the
+3. left broadcast joins with the lexicon attach the kind and intensity of the
    preceding tokens;
 4. per-post sums are hash-aggregated by the post key together with the
    columns the caller wants to keep (they depend on the key, so the grouping
@@ -81,10 +81,10 @@ class Lexicon:
     """Lookups into a lexicon DataFrame (word, kind, polarity, subjectivity,
     intensity, valence).
 
-    Every lookup joins the same lower-cased table, so a query broadcasts it
-    once and reuses that broadcast for the term and the context joins.  The
-    row count is checked first; a lexicon above ``max_broadcast_rows`` is
-    joined by shuffle instead.
+    Every lookup joins the same lower-cased table, broadcast to the tasks
+    (each join ships only the columns it reads; adaptive execution builds the
+    broadcasts in parallel).  The row count is checked once, first; a lexicon
+    above ``max_broadcast_rows`` is joined by shuffle instead.
     """
 
     def __init__(self, lexicon: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_LEXICON_ROWS):
