@@ -294,3 +294,21 @@ def test_valence_sentiment_report(spark, data_dir):
         expected.append({"offset": off, "label": lab, "report": m.report(acct, text, lab, p)})
     got = spark_rows(Q.valence_sentiment_report(spark, data_dir).select("offset", "label", "report"))
     assert_same_rows(got, expected)
+
+
+def test_hashtag_sentiment_trend(spark, data_dir):
+    from datetime import timedelta
+
+    groups = {}
+    for r in _scored_rows(data_dir):
+        d = m.parse_datetime(r["timestamp"])
+        if r["hashtag"] is None or d is None:
+            continue
+        groups.setdefault((m.hour_start(d), r["hashtag"]), []).append(r["sentiment_polarity"])
+    expected = [
+        {"window_start": h, "window_end": h + timedelta(hours=1), "hashtag": t, "n_rows": len(v), "mean_polarity": sum(v) / len(v)}
+        for (h, t), v in groups.items()
+    ]
+    got = spark_rows(Q.hashtag_sentiment_trend(spark, data_dir))
+    cols = ["window_start", "window_end", "hashtag", "n_rows", "mean_polarity"]
+    assert_close_rows(got, model_rows(expected, cols), ["window_start", "hashtag"])

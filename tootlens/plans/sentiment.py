@@ -100,6 +100,20 @@ def hashtag_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hashtag_sentiment_trend(spark: SparkSession, data_dir: str, width: str = HOUR) -> DataFrame:
+    """Scored hashtag rows per tumbling window of post time and exact hashtag:
+    the number of rows and their mean post polarity."""
+    rows = V.scored_tagged_rows(_topic(spark, data_dir), lexicon(spark, data_dir))
+    timed = rows.where(F.col("hashtag").isNotNull()).withColumn("event_time", R.parse_datetime("timestamp"))
+    timed = timed.where(F.col("event_time").isNotNull())
+    agg = timed.groupBy(F.window("event_time", width).alias("w"), "hashtag").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("sentiment_polarity").alias("mean_polarity")
+    )
+    return agg.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "hashtag", "n_rows", "mean_polarity"
+    )
+
+
 def tracked_sentiment_end_to_end(spark: SparkSession, data_dir: str, tag: str = TRACKED_TAG) -> DataFrame:
     """Report lines of the tracked hashtag's rich records, scored by the mean scorer."""
     rich = FD.tracked_rich_records(_feed(spark, data_dir), tag)
