@@ -29,23 +29,25 @@ def with_content_polarity(
     )
 
 
-def scored_tagged_rows(topic: DataFrame, lexicon: S.Lexicon) -> DataFrame:
+SCORED_FIELDS = ["user", "content", "timestamp"]
+
+
+def scored_tagged_rows(topic: DataFrame, lexicon: S.Lexicon, fields=SCORED_FIELDS) -> DataFrame:
     """Compact messages scored once each, then fanned out to one row per hashtag.
 
-    Columns: offset, tag_pos, user, content, timestamp, hashtag, sentiment_polarity.
-    Scoring happens before the fan-out, so a post is scored once whatever its
-    number of hashtags.
+    Columns: offset, tag_pos, the compact ``fields`` (default user, content,
+    timestamp), hashtag and sentiment_polarity.  Scoring happens before the
+    fan-out, so a post is scored once whatever its number of hashtags; only
+    the requested fields travel through the scoring shuffle.
     """
+    fields = list(fields)
     decoded = decode_messages(topic)
-    scored = with_content_polarity(decoded, "offset", "content", lexicon, "sentiment_polarity")
+    scored = with_content_polarity(
+        decoded, "offset", "content", lexicon, "sentiment_polarity", carry=["hashtags"] + fields
+    )
     return scored.select(
-        "offset",
-        F.posexplode("hashtags").alias("tag_pos", "hashtag"),
-        "user",
-        "content",
-        "timestamp",
-        "sentiment_polarity",
-    ).select("offset", "tag_pos", "user", "content", "timestamp", "hashtag", "sentiment_polarity")
+        "offset", F.posexplode("hashtags").alias("tag_pos", "hashtag"), *fields, "sentiment_polarity"
+    ).select("offset", "tag_pos", *fields, "hashtag", "sentiment_polarity")
 
 
 def scored_value():

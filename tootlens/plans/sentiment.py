@@ -92,7 +92,7 @@ def sentiment_trend(spark: SparkSession, data_dir: str, width: str = HOUR) -> Da
 
 def hashtag_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and mean post polarity per exact hashtag of the scored fan-out."""
-    rows = V.scored_tagged_rows(_topic(spark, data_dir), lexicon(spark, data_dir))
+    rows = V.scored_tagged_rows(_topic(spark, data_dir), lexicon(spark, data_dir), fields=[])
     return (
         rows.where(F.col("hashtag").isNotNull())
         .groupBy("hashtag")
@@ -103,7 +103,7 @@ def hashtag_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_sentiment_trend(spark: SparkSession, data_dir: str, width: str = HOUR) -> DataFrame:
     """Scored hashtag rows per tumbling window of post time and exact hashtag:
     the number of rows and their mean post polarity."""
-    rows = V.scored_tagged_rows(_topic(spark, data_dir), lexicon(spark, data_dir))
+    rows = V.scored_tagged_rows(_topic(spark, data_dir), lexicon(spark, data_dir), fields=["timestamp"])
     timed = rows.where(F.col("hashtag").isNotNull()).withColumn("event_time", R.parse_datetime("timestamp"))
     timed = timed.where(F.col("event_time").isNotNull())
     agg = timed.groupBy(F.window("event_time", width).alias("w"), "hashtag").agg(
