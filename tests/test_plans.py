@@ -56,3 +56,8 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
     assert "PushedFilters: [IsNotNull(event), EqualTo(event,update)" in text
     assert "ReadSchema: struct<seq:bigint,event:string,status:struct<content:string>>" in text
 
+
+
+def test_per_window_top_k_limits_before_the_shuffle(spark, sf_small):
+    p = plan(T.top_hashtags_per_window(spark, sf_small))
+    assert "WindowGroupLimit" in p and "Partial" in p

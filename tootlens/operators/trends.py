@@ -25,9 +25,7 @@ def windowed_counts(df: DataFrame, ts_col: str, width: str, groups=(), count_col
     )
 
 
-def top_per_window(
-    tagged: DataFrame, ts_col: str, width: str, k: int, buckets: int = 64
-) -> DataFrame:
+def top_per_window(tagged: DataFrame, ts_col: str, width: str, k: int) -> DataFrame:
     """The ``k`` most used exact hashtags of each window; ties go to the
     hashtag whose first row in that window comes first by offset, then tag_pos."""
     rows = tagged.where(F.col("hashtag").isNotNull() & F.col(ts_col).isNotNull()).withColumn(
@@ -35,7 +33,7 @@ def top_per_window(
     )
     counts = counts_with_first_seen(rows, "hashtag", "offset", "tag_pos", "hashtags", extra_groups=("_w",))
     order = [F.col("count").desc(), F.col("first_offset").asc(), F.col("first_pos").asc()]
-    ranked = top_k_per_group(counts, ["_w"], "_item", order, k, buckets=buckets)
+    ranked = top_k_per_group(counts, ["_w"], order, k)
     return ranked.select(
         F.col("_w").alias("window_start"),
         F.col("rank").cast("int").alias("rank"),
