@@ -117,3 +117,25 @@ def test_snapshot_chain_top_k_is_exact(spark, batches, k):
                                      "Hashtag string, Count long, first_offset long")
         exact = sorted(counts, key=lambda h: (-counts[h], first[h]))[:k]
         assert [r["Hashtag"] for r in sorted(snap, key=lambda r: r["rank"])] == exact
+
+
+FRAGMENTS = [
+    "<p>", "</p>", "<br/>", '<a href="x>y">', "<a title='q'>", "</a>", "<", ">", " < ", "&amp;", "&#39;", "&nbsp;",
+    "&#x27;", "&bogus;", "&", "<!--", "-->", "<!-- c -->", "<script>", "</script>", "<STYLE>", "</style>",
+    "<!DOCTYPE html>", "<?xml ?>", "text", "two words", " ", "\n", "'", '"', "é", "😀", "<3", "a<b", "<span class=\"x\">",
+]
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=20))
+def test_html_cleaners_match_the_scanner(spark, docs):
+    import re
+
+    from tests import model as m
+    from tootlens.functions import html as H
+
+    df = spark.createDataFrame(list(enumerate(docs)), "id int, h string")
+    got = {r["id"]: (r["t"], r["s"]) for r in df.select("id", H.html_to_text("h").alias("t"), H.strip_tags("h").alias("s")).collect()}
+    for i, doc in enumerate(docs):
+        assert got[i][0] == m.html_to_text(doc), doc
+        assert got[i][1] == re.sub(r"<[^<]+?>", "", doc), doc
