@@ -1,6 +1,8 @@
 """Sentiment scorers: worked cases with a small test lexicon, and every
 sentiment query against the plain-Python model."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -312,3 +314,16 @@ def test_hashtag_sentiment_trend(spark, data_dir):
     got = spark_rows(Q.hashtag_sentiment_trend(spark, data_dir))
     cols = ["window_start", "window_end", "hashtag", "n_rows", "mean_polarity"]
     assert_close_rows(got, model_rows(expected, cols), ["window_start", "hashtag"])
+
+
+def test_messages_of_different_partitions_are_scored_apart(spark, lexicon_df):
+    from tootlens.operators import views as V
+    from tootlens.schemas import TOPIC_MESSAGE
+
+    msgs = [
+        (0, 5, None, None, json.dumps({"content": "<p>good</p>", "hashtags": ["x"]}).encode()),
+        (1, 5, None, None, json.dumps({"content": "<p>awful</p>", "hashtags": ["y"]}).encode()),
+    ]
+    topic = spark.createDataFrame([(o, p, t, k, v) for p, o, t, k, v in msgs], TOPIC_MESSAGE)
+    rows = {r["hashtag"]: r["sentiment_polarity"] for r in V.scored_tagged_rows(topic, S.Lexicon(lexicon_df)).collect()}
+    assert rows == {"x": 0.5, "y": -1.0}

@@ -25,10 +25,21 @@ RICH_FIELDS = [
 DASHBOARD_KEYS = ("user", "content", "hashtag", "timestamp")
 
 
-def decode_messages(topic: DataFrame) -> DataFrame:
-    """Every message as a compact record (all null when undecodable)."""
+def message_id(df: DataFrame) -> list[str]:
+    """Columns that identify a message: offsets are unique only within a topic
+    partition, so ``partition`` joins ``offset`` whenever the frame has it."""
+    return ["partition", "offset"] if "partition" in df.columns else ["offset"]
+
+
+def decode_messages(topic: DataFrame, keep_partition: bool = False) -> DataFrame:
+    """Every message as a compact record (all null when undecodable).
+
+    ``keep_partition`` also keeps the topic partition, for steps that must
+    tell apart messages of different partitions.
+    """
     d = M.decode_compact(M.value_text("value"))
-    return topic.select("offset", *[d[f].alias(f) for f in COMPACT_FIELDS])
+    ids = message_id(topic) if keep_partition else ["offset"]
+    return topic.select(*ids, *[d[f].alias(f) for f in COMPACT_FIELDS])
 
 
 def decode_rich_messages(topic: DataFrame) -> DataFrame:
@@ -49,16 +60,18 @@ def message_shape_counts(topic: DataFrame) -> DataFrame:
 
 
 def object_messages(topic: DataFrame) -> DataFrame:
-    """Messages whose value is a JSON object, rich and compact alike, as ``offset, text``."""
+    """Messages whose value is a JSON object, rich and compact alike: the
+    message id columns and ``text``."""
     text = M.value_text("value")
-    return topic.select("offset", text.alias("text")).where(M.is_object("text"))
+    return topic.select(*message_id(topic), text.alias("text")).where(M.is_object("text"))
 
 
 def rich_messages(topic: DataFrame) -> DataFrame:
-    """Objects holding a ``content_text`` key, decoded as rich records."""
+    """Objects holding a ``content_text`` key, decoded as rich records (with
+    the message id columns)."""
     objs = object_messages(topic).where(F.array_contains(M.object_keys("text"), "content_text"))
     d = M.decode_rich("text")
-    return objs.select("offset", *[d[f].alias(f) for f in RICH_FIELDS])
+    return objs.select(*message_id(topic), *[d[f].alias(f) for f in RICH_FIELDS])
 
 
 def tagged_rows(decoded: DataFrame, key: str = "offset", array_col: str = "hashtags") -> DataFrame:

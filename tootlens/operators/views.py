@@ -7,7 +7,7 @@ from tootlens.functions import html as H
 from tootlens.functions import labels as L
 from tootlens.functions import messages as M
 from tootlens.operators import sentiment as S
-from tootlens.operators.messages import decode_messages
+from tootlens.operators.messages import decode_messages, message_id
 
 
 def with_content_polarity(
@@ -41,9 +41,9 @@ def scored_tagged_rows(topic: DataFrame, lexicon: S.Lexicon, fields=SCORED_FIELD
     the requested fields travel through the scoring shuffle.
     """
     fields = list(fields)
-    decoded = decode_messages(topic)
+    decoded = decode_messages(topic, keep_partition=True)
     scored = with_content_polarity(
-        decoded, "offset", "content", lexicon, "sentiment_polarity", carry=["hashtags"] + fields
+        decoded, message_id(topic), "content", lexicon, "sentiment_polarity", carry=["hashtags"] + fields
     )
     return scored.select(
         "offset", F.posexplode("hashtags").alias("tag_pos", "hashtag"), *fields, "sentiment_polarity"
@@ -68,7 +68,7 @@ def dashboard_post_labels(objects: DataFrame, lexicon: S.Lexicon) -> DataFrame:
     tag-stripped content; it is scored with the mean scorer and labelled by sign.
     """
     content = M.decode_compact("text")["content"]
-    scored = S.mean_scores(objects, "offset", H.display_text(content), lexicon, carry=[])
+    scored = S.mean_scores(objects, message_id(objects), H.display_text(content), lexicon, carry=[])
     return scored.select("offset", L.label_sign("polarity").alias("label"))
 
 
@@ -76,15 +76,16 @@ def label_counts(labelled: DataFrame, label_col: str = "label") -> DataFrame:
     return labelled.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("count"))
 
 
-def sentiment_report(rich: DataFrame, key: str, lexicon: S.Lexicon, scorer: str = "mean") -> DataFrame:
+def sentiment_report(rich: DataFrame, key, lexicon: S.Lexicon, scorer: str = "mean") -> DataFrame:
     """Scored, labelled rich records with one printable report line each.
 
-    ``rich`` has ``key``, ``account_acct`` and ``content_text``; the text is
-    scored as it is, without HTML stripping.
+    ``rich`` has the ``key`` column(s), ``account_acct`` and ``content_text``;
+    the text is scored as it is, without HTML stripping.
     """
-    scored = S.analyze_sentiment(rich.select(key, "account_acct", "content_text"), key, "content_text", lexicon, scorer)
+    key = [key] if isinstance(key, str) else list(key)
+    scored = S.analyze_sentiment(rich.select(*key, "account_acct", "content_text"), key, "content_text", lexicon, scorer)
     return scored.select(
-        key,
+        *key,
         "account_acct",
         "content_text",
         "polarity",

@@ -128,8 +128,9 @@ def tracked_sentiment_distribution(spark: SparkSession, data_dir: str, tag: str
 
 def rich_sentiment_report_batch(spark: SparkSession, data_dir: str, scorer: str = "mean") -> DataFrame:
     """Report line of every rich message on the raw topic (batch form)."""
-    rich = MS.rich_messages(_topic(spark, data_dir))
-    return V.sentiment_report(rich, "offset", lexicon(spark, data_dir), scorer)
+    topic = _topic(spark, data_dir)
+    reports = V.sentiment_report(MS.rich_messages(topic), MS.message_id(topic), lexicon(spark, data_dir), scorer)
+    return reports.select("offset", "account_acct", "content_text", "polarity", "subjectivity", "label", "report")
 
 
 def valence_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +140,10 @@ def valence_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valence_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    rich = MS.rich_messages(_topic(spark, data_dir)).select("offset", "content_text")
-    scored = S.analyze_sentiment(rich, "offset", "content_text", lexicon(spark, data_dir), "valence", carry=[])
+    topic = _topic(spark, data_dir)
+    ids = MS.message_id(topic)
+    rich = MS.rich_messages(topic).select(*ids, "content_text")
+    scored = S.analyze_sentiment(rich, ids, "content_text", lexicon(spark, data_dir), "valence", carry=[])
     return V.label_counts(scored)
 
 

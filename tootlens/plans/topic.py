@@ -103,7 +103,7 @@ def dashboard_latest_rows(spark: SparkSession, data_dir: str, n: int = 20) -> Da
 
 def dashboard_latest_post(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
     """Preview of the display text of the newest JSON-object message."""
-    last = MS.object_messages(_topic(spark, data_dir)).orderBy(F.col("offset").desc()).limit(1)
+    last = MS.object_messages(_topic(spark, data_dir)).select("offset", "text").orderBy(F.col("offset").desc()).limit(1)
     content = M.decode_compact("text")["content"]
     return last.select("offset", H.preview(H.display_text(content), n).alias("preview"))
 

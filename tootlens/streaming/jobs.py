@@ -158,7 +158,7 @@ def rich_sentiment_reports(
     lex = S.Lexicon(lexicon)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        reports = V.sentiment_report(MS.rich_messages(batch), "offset", lex, scorer)
+        reports = V.sentiment_report(MS.rich_messages(batch), MS.message_id(batch), lex, scorer).drop("partition")
         W.write_snapshot(reports, out, batch_id)
         if print_rows:
             reports.select("report").show(print_rows, truncate=False)
@@ -297,7 +297,7 @@ def latest_post_stream(topic: DataFrame, out: str, checkpoint: str, n: int = 200
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        last = MS.object_messages(batch).orderBy(F.col("offset").desc()).limit(1)
+        last = MS.object_messages(batch).select("offset", "text").orderBy(F.col("offset").desc()).limit(1)
         content = M.decode_compact("text")["content"]
         fresh = last.select("offset", H.preview(H.display_text(content), n).alias("preview"))
         if batch_id > 0:
