@@ -63,7 +63,7 @@ def encode_scored(scored: DataFrame) -> DataFrame:
 def dashboard_post_labels(objects: DataFrame, lexicon: S.Lexicon) -> DataFrame:
     """Sign label of each JSON-object message's display text.
 
-    ``objects`` has ``offset`` and ``text`` (the message JSON).  The display
+    ``objects`` has the message id columns and ``text`` (the message JSON).  The display
     text is '[No text]' when the content key is absent, null or '', else the
     tag-stripped content; it is scored with the mean scorer and labelled by sign.
     """

@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,12 +36,24 @@ TOP_HASHTAGS = StructType(
 )
 
 
-def _start_batches(df: DataFrame, fn, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
+def _start_batches(
+    df: DataFrame, fn, checkpoint: str, trigger: dict | None, mode: str = "append", reuse: bool = False
+) -> StreamingQuery:
     """Run ``fn(batch, batch_id)`` per micro-batch; batches from a source with
-    few splits are spread over the session's cores first."""
+    few splits are spread over the session's cores first.  With ``reuse`` the
+    batch is persisted (memory, then disk) while ``fn`` writes several
+    outputs from it, and released afterwards."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        fn(spread(batch), batch_id)
+        rows = spread(batch)
+        if not reuse:
+            fn(rows, batch_id)
+            return
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fn(rows, batch_id)
+        finally:
+            rows.unpersist()
 
     w = df.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).outputMode(mode)
     if trigger:
@@ -64,8 +77,9 @@ def tracked_feed_to_rich_topic(
     settings such as ``{"acks": "all", "enable_idempotence": "true",
     "compression_type": "gzip"}``); delete events are logged to
     ``out/deleted``; statuses that fail conversion are quarantined with the
-    reason in ``out/rejected``.  Each output is overwritten when a batch is
-    replayed, so a restart loses and repeats nothing.
+    reason in ``out/rejected``.  Folder outputs are overwritten when a batch is
+    replayed, so a restart loses and repeats nothing there; Kafka delivery is
+    at least once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -74,7 +88,7 @@ def tracked_feed_to_rich_topic(
         W.write_snapshot(FD.deleted_ids(batch), os.path.join(out, "deleted"), batch_id)
         W.write_snapshot(FD.reject_bad_statuses(tracked), os.path.join(out, "rejected"), batch_id)
 
-    return _start_batches(feed, handle, checkpoint, trigger)
+    return _start_batches(feed, handle, checkpoint, trigger, reuse=True)
 
 
 def public_feed_to_compact_topic(
@@ -87,7 +101,7 @@ def public_feed_to_compact_topic(
         _publish(FD.compact_messages(FD.compact_records(batch)), out, batch_id, kafka)
         W.write_snapshot(FD.skipped_compact(batch), os.path.join(out, "skipped"), batch_id)
 
-    return _start_batches(feed, handle, checkpoint, trigger)
+    return _start_batches(feed, handle, checkpoint, trigger, reuse=True)
 
 
 def processed_rows(topic: DataFrame, lower: bool = False) -> DataFrame:
@@ -141,7 +155,7 @@ def score_topic_to_processed(
         if kafka:
             W.write_kafka_batch(encoded.select("value"), kafka["bootstrap_servers"], kafka["topic"])
 
-    return _start_batches(topic, handle, checkpoint, trigger)
+    return _start_batches(topic, handle, checkpoint, trigger, reuse=bool(kafka))
 
 
 def rich_sentiment_reports(
@@ -163,7 +177,7 @@ def rich_sentiment_reports(
         if print_rows:
             reports.select("report").show(print_rows, truncate=False)
 
-    return _start_batches(topic, handle, checkpoint, trigger)
+    return _start_batches(topic, handle, checkpoint, trigger, reuse=bool(print_rows))
 
 
 def merge_top_k(touched: DataFrame, previous: DataFrame | None, key: str, order, k: int) -> DataFrame:
