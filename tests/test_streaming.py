@@ -224,3 +224,19 @@ def test_dashboard_streams(spark, sf_small, scratch):
     ids = W.snapshot_ids(spark, rows_out)
     rows = spark_rows(spark.read.parquet(W.snapshot_path(rows_out, ids[-1])))
     assert_same_rows(rows, spark_rows(QT.dashboard_latest_rows(spark, sf_small)))
+
+
+def test_console_paths_run(spark, sf_small, scratch, capsys):
+    from tootlens.sources.tables import table_path
+
+    lexicon = read_table(spark, sf_small, "lexicon")
+    src = read_table_stream(spark, table_path(sf_small, "topic_messages"), TOPIC_MESSAGE)
+    out, ck = os.path.join(scratch, "reports"), os.path.join(scratch, "ck1")
+    q = J.rich_sentiment_reports(src, lexicon, out, ck, print_rows=3, trigger=NOW)
+    q.awaitTermination()
+    assert q.exception() is None
+    assert "Sentiment:" in capsys.readouterr().out
+    q = J.print_lower_tags(read_table_stream(spark, table_path(sf_small, "topic_messages"), TOPIC_MESSAGE),
+                           os.path.join(scratch, "ck2"), num_rows=2, trigger=NOW)
+    q.awaitTermination()
+    assert q.exception() is None
