@@ -240,3 +240,13 @@ def test_console_paths_run(spark, sf_small, scratch, capsys):
                            os.path.join(scratch, "ck2"), num_rows=2, trigger=NOW)
     q.awaitTermination()
     assert q.exception() is None
+
+
+def test_rich_reports_stream_restart(spark, sf_small, topic_parts, scratch):
+    parts, live = topic_parts
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    lexicon = read_table(spark, sf_small, "lexicon")
+    run_in_two_legs(spark, parts, live, lambda s: J.rich_sentiment_reports(s, lexicon, out, ck, trigger=NOW))
+    got = spark_rows(spark.read.parquet(out).select("offset", "label", "report"))
+    expected = spark_rows(QS.rich_sentiment_report_batch(spark, sf_small).select("offset", "label", "report"))
+    assert_same_rows(got, expected)
