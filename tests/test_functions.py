@@ -104,11 +104,12 @@ def test_decode_edge_cases(spark):
         '{"user":7,"content":{"k":1},"hashtags":["a"]}',
         '{"user":"a","hashtags":"x","timestamp":"t"}',
         '{"id":"1","tags":["a"]}',
+        '{"user":"a","hashtags":["z"]} trailing',
     ]
     t = topic(spark, values)
     decoded = {r["offset"]: r for r in MS.decode_messages(t).collect()}
     assert decoded[0]["hashtags"] == ["X", None, "X"] and decoded[0]["user"] == "a"
-    for i in (1, 2, 3, 4, 5, 8):
+    for i in (1, 2, 3, 4, 5, 8, 9):
         assert all(decoded[i][c] is None for c in ("user", "content", "hashtags", "timestamp")), i
     assert decoded[6]["user"] == "7" and decoded[6]["content"] == '{"k":1}'
     assert decoded[7]["hashtags"] is None and decoded[7]["timestamp"] == "t"
@@ -117,7 +118,7 @@ def test_decode_edge_cases(spark):
     encoded = {(r["offset"], r["tag_pos"]): json.loads(r["value"]) for r in MS.encode_tagged(MS.topic_tagged_rows(t)).collect()}
     assert "hashtag" not in encoded[(0, 1)] and encoded[(0, 1)]["hashtags"] == ["X", None, "X"]
     reasons = {r["offset"]: r["reason"] for r in MS.undecodable_messages(t).collect()}
-    assert reasons == {1: "malformed", 2: "not_object", 3: "not_object", 4: "empty", 5: "null"}
+    assert reasons == {1: "malformed", 2: "not_object", 3: "not_object", 4: "empty", 5: "null", 9: "malformed"}
 
 
 def test_ties_go_to_first_seen(spark):
@@ -171,3 +172,13 @@ def test_feed_routing_and_rejects(spark):
     assert {(r["seq"], r["reason"]) for r in FD.reject_bad_statuses(feed).collect()} == {(2, "null_id"), (5, "null_tag_element")}
     routes = {r["seq"]: r["route"] for r in FD.route_feed_events(feed).collect()}
     assert routes == {1: "downstream", 2: "downstream", 3: "downstream", 4: "deleted", 5: "downstream", 6: "ignored"}
+
+
+@pytest.mark.parametrize(
+    "value,reason",
+    [("[1] x", "malformed"), ('"s"', "not_object"), ("123", "not_object"), ("true", "not_object"),
+     (" \t\n", "empty"), ('{"a": 1}  ', None), ("\f", "malformed")],
+)
+def test_undecodable_reasons(spark, value, reason):
+    got = MS.undecodable_messages(topic(spark, [value])).collect()
+    assert (got[0]["reason"] if got else None) == reason

@@ -21,11 +21,20 @@ def value_text(value) -> Column:
     return _col(value).cast("string")
 
 
+# An object's text ends with '}' (then only JSON white space); anything after
+# a complete object makes the whole text malformed.
+_OBJECT_END = r"\}[ \t\r\n]*$"
+
+
 def decode(text, schema, strict: bool = False) -> Column:
     """Struct of ``schema``'s fields parsed from JSON text (all null when
     undecodable).  With ``strict`` a malformed record fails the query instead."""
+    text = _col(text)
     options = {"mode": "FAILFAST"} if strict else {}
-    return F.from_json(_col(text), schema, options)
+    parsed = F.from_json(text, schema, options)
+    if strict:
+        return parsed
+    return F.when(text.rlike(_OBJECT_END), parsed)
 
 
 def decode_compact(text) -> Column:
@@ -42,7 +51,8 @@ def decode_rich(text) -> Column:
 
 def object_keys(text) -> Column:
     """Top-level keys of a JSON object, or null when the text is not an object."""
-    return F.json_object_keys(_col(text))
+    text = _col(text)
+    return F.when(text.rlike(_OBJECT_END), F.json_object_keys(text))
 
 
 def has_keys(text, *keys: str) -> Column:
@@ -58,12 +68,17 @@ def is_object(text) -> Column:
     return object_keys(text).isNotNull() & F.is_valid_utf8(_col(text))
 
 
+# Last characters of a complete JSON value other than an object.
+_VALUE_END = r"(\]|\"|true|false|null|[0-9])[ \t\r\n]*$"
+
+
 def undecodable_reason(value) -> Column:
     """Why a message value is not a JSON object, or null when it is one.
 
     'null' for a null value, 'empty' for zero bytes or JSON white space only,
-    'malformed' for text that is not valid UTF-8 JSON, 'not_object' for valid
-    JSON that is not an object (null, an array, a string, a number).
+    'malformed' for text that is not valid UTF-8 JSON (including a complete
+    value followed by other characters), 'not_object' for valid JSON that is
+    not an object (null, an array, a string, a number).
     """
     text = value_text(value)
     return (
@@ -71,7 +86,8 @@ def undecodable_reason(value) -> Column:
         .when(text.rlike(r"^[ \t\r\n]*$"), F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("malformed"))
         .when(object_keys(text).isNotNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json(text).isNotNull(), F.lit("not_object"))
+        .when(F.json_object_keys(text).isNotNull(), F.lit("malformed"))
+        .when(F.try_parse_json(text).isNotNull() & text.rlike(_VALUE_END), F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )
 
