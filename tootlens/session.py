@@ -7,18 +7,24 @@ the jobs are designed for at scale.
 from pyspark.sql import SparkSession
 
 
-def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
+def recommended_conf(shuffle_partitions: int = 2000, split_bytes: str = "128m") -> dict[str, str]:
     """Settings for large runs.
 
-    Adaptive execution coalesces small shuffle partitions, splits skewed join
-    partitions and may switch joins at run time; the RocksDB state store keeps
-    streaming state (one row per distinct hashtag, open trend windows) off the
-    JVM heap; times render in UTC.
+    Scans split at ``split_bytes`` so a task holds a bounded slice of post
+    text; adaptive execution coalesces small shuffle partitions toward the
+    same size, splits skewed join partitions and may switch joins at run
+    time.  ``shuffle_partitions`` is the upper bound adaptive execution starts
+    from; a streaming query keeps the number it started with for the life of
+    its checkpoint, so size it for the largest state (one row per distinct
+    hashtag).  The RocksDB state store keeps that state off the JVM heap;
+    times render in UTC.
     """
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": split_bytes,
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": split_bytes,
         "spark.sql.shuffle.partitions": str(int(shuffle_partitions)),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.stateStore.providerClass": (
