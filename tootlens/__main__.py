@@ -17,6 +17,7 @@ MODULES = ("feed", "topic", "sentiment", "streams")
 
 
 def resolve(name: str):
+    """The query function named ``<module>.<function>``."""
     module, _, func = name.partition(".")
     if module not in MODULES or not func:
         raise SystemExit(f"query must be one of {MODULES} followed by '.<name>', got {name!r}")
@@ -27,6 +28,7 @@ def resolve(name: str):
 
 
 def parse_params(fn, pairs):
+    """Parameters given as name=value, converted to the types of the defaults."""
     sig = inspect.signature(fn)
     params = {}
     for pair in pairs:
@@ -39,6 +41,7 @@ def parse_params(fn, pairs):
 
 
 def main(argv=None):
+    """Run one query and print or write its result."""
     ap = argparse.ArgumentParser(prog="python -m tootlens", description="Run a tootlens query.")
     ap.add_argument("query", help="e.g. topic.top_hashtags")
     ap.add_argument("data_dir", help="folder holding the landed Parquet tables")

@@ -25,10 +25,12 @@ def label(polarity, threshold: float) -> Column:
 
 
 def label_banded(polarity) -> Column:
+    """Label with a dead band of 0.1 around zero."""
     return label(polarity, BANDED_THRESHOLD)
 
 
 def label_sign(polarity) -> Column:
+    """Label by the sign of the polarity."""
     return label(polarity, SIGN_THRESHOLD)
 
 

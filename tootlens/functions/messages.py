@@ -38,14 +38,17 @@ def decode(text, schema, strict: bool = False) -> Column:
 
 
 def decode_compact(text) -> Column:
+    """Compact record fields of JSON text."""
     return decode(text, COMPACT)
 
 
 def decode_processed(text) -> Column:
+    """Processed-topic fields (compact fields plus hashtag) of JSON text."""
     return decode(text, PROCESSED)
 
 
 def decode_rich(text) -> Column:
+    """Rich record fields of JSON text."""
     return decode(text, RICH)
 
 
@@ -65,6 +68,7 @@ def has_keys(text, *keys: str) -> Column:
 
 
 def is_object(text) -> Column:
+    """True when the text is valid UTF-8 holding one JSON object."""
     return object_keys(text).isNotNull() & F.is_valid_utf8(_col(text))
 
 

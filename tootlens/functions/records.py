@@ -28,6 +28,7 @@ def reblog_flag(reblog) -> Column:
 
 
 def sensitive_flag(sensitive) -> Column:
+    """Sensitive marker with null as false."""
     return F.coalesce(_col(sensitive), F.lit(False))
 
 

@@ -127,6 +127,7 @@ def skipped_compact(feed: DataFrame) -> DataFrame:
 
 
 def with_hashtags(feed: DataFrame) -> DataFrame:
+    """Updates with a non-empty tag list (a null element counts), with the number of tags."""
     tags = F.col("status.tags")
     return (
         updates(feed)
@@ -136,6 +137,7 @@ def with_hashtags(feed: DataFrame) -> DataFrame:
 
 
 def track_hashtag(feed: DataFrame, tag: str) -> DataFrame:
+    """Updates carrying ``tag`` (any case): seq, status id and tag names."""
     return (
         updates(feed)
         .where(has_tag(tag))
@@ -162,6 +164,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def recent_posts_for_tag(feed: DataFrame, tag: str, n: int) -> DataFrame:
+    """The ``n`` newest posts carrying ``tag``, by creation time (unreadable last), then seq."""
     from tootlens.operators.ranking import top_k
 
     versions = post_versions(feed)

@@ -62,6 +62,7 @@ def hashtag_counts(tagged: DataFrame) -> DataFrame:
 
 
 def rank_counts(counts: DataFrame, k: int, name_col: str, count_col: str) -> DataFrame:
+    """The ``k`` largest counts ranked 1 to ``k``; ties go to the earliest first sighting."""
     order = [F.col("count").desc(), F.col("first_offset").asc(), F.col("first_pos").asc()]
     return top_k(counts, order, k).select(
         F.col("rank").cast("int").alias("rank"),
@@ -154,6 +155,7 @@ def dashboard_top_hashtags(messages: DataFrame, k: int = 10) -> DataFrame:
 
 
 def dashboard_latest_rows(messages: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` newest processed messages, ranked 1 (oldest) to ``n``."""
     ranked = bottom_k_ascending(messages, [F.col("offset").desc()], [F.col("offset").asc()], n)
     return ranked.select(
         F.col("rank").cast("int").alias("rank"), "offset", "user", "content", "hashtags", "timestamp", "hashtag"

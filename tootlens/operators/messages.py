@@ -56,6 +56,7 @@ def undecodable_messages(topic: DataFrame) -> DataFrame:
 
 
 def message_shape_counts(topic: DataFrame) -> DataFrame:
+    """Messages per record shape."""
     return topic.groupBy(M.message_shape("value").alias("shape")).agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -73,6 +73,7 @@ def dashboard_post_labels(objects: DataFrame, lexicon: S.Lexicon) -> DataFrame:
 
 
 def label_counts(labelled: DataFrame, label_col: str = "label") -> DataFrame:
+    """Rows per label."""
     return labelled.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("count"))
 
 

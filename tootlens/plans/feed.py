@@ -31,14 +31,17 @@ def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag names of every status, in order; a null list gives an empty one."""
     return _per_status(spark, data_dir, R.tag_names("status.tags").alias("tags"))
 
 
 def normalize_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language code of every status, lower-cased, null as ''."""
     return _per_status(spark, data_dir, R.normalize_language("status.language").alias("lang"))
 
 
 def status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boost and sensitive flags of every status, never null."""
     return _per_status(
         spark,
         data_dir,
@@ -48,6 +51,7 @@ def status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account handle, user name and display name of every status."""
     return _per_status(
         spark,
         data_dir,
@@ -58,10 +62,12 @@ def account_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message key of every status: its id as UTF-8 bytes."""
     return _per_status(spark, data_dir, R.message_key("status.id").alias("key"))
 
 
 def render_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creation time of every status in the rich (space) and compact ('T') text forms, in UTC."""
     return _per_status(
         spark,
         data_dir,
@@ -71,30 +77,37 @@ def render_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = 80) -> DataFrame:
+    """First ``n`` characters of every status's readable text, followed by '...'."""
     return _per_status(spark, data_dir, H.preview(H.html_to_text("status.content"), n).alias("preview"))
 
 
 def display_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text the sentiment dashboard shows for every status: '[No text]' or the tag-stripped HTML."""
     return _per_status(spark, data_dir, H.display_text("status.content").alias("text"))
 
 
 def normalize_statuses(spark: SparkSession, data_dir: str, tag: str = TRACKED_TAG) -> DataFrame:
+    """Every convertible update as a rich record; statuses that fail conversion are left out."""
     return FD.rich_records(_feed(spark, data_dir), tag)
 
 
 def reject_bad_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update events that cannot become rich records, with the first reason that applies."""
     return FD.reject_bad_statuses(_feed(spark, data_dir))
 
 
 def route_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route of every feed event: downstream (updates), deleted (logged only) or ignored."""
     return FD.route_feed_events(_feed(spark, data_dir))
 
 
 def with_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates whose status carries at least one tag, with the number of tags."""
     return FD.with_hashtags(_feed(spark, data_dir))
 
 
 def track_hashtag(spark: SparkSession, data_dir: str, tag: str = TRACKED_TAG) -> DataFrame:
+    """Updates whose status carries ``tag`` (any case), with their tag names."""
     return FD.track_hashtag(_feed(spark, data_dir), tag)
 
 
@@ -109,6 +122,7 @@ def public_feed_to_compact_topic(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def recent_posts_for_tag(spark: SparkSession, data_dir: str, tag: str = TRACKED_TAG, n: int = 40) -> DataFrame:
+    """The ``n`` newest posts carrying ``tag`` (newest version of each post), with their raw HTML."""
     return FD.recent_posts_for_tag(_feed(spark, data_dir), tag, n)
 
 

@@ -18,6 +18,7 @@ from tootlens.sources.tables import FEED, LEXICON, TOPIC, read_table
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> S.Lexicon:
+    """Lookups into the lexicon table under ``data_dir``."""
     return S.Lexicon(read_table(spark, data_dir, LEXICON))
 
 
@@ -34,26 +35,31 @@ def _status_text(spark, data_dir) -> DataFrame:
 
 
 def polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean lexicon polarity of every status's readable text."""
     scored = S.mean_scores(_status_text(spark, data_dir), "seq", "text", lexicon(spark, data_dir), carry=[])
     return scored.select("seq", "polarity")
 
 
 def subjectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean lexicon subjectivity of every status's readable text."""
     scored = S.mean_scores(_status_text(spark, data_dir), "seq", "text", lexicon(spark, data_dir), carry=[])
     return scored.select("seq", "subjectivity")
 
 
 def valence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valence compound score and neutral share of every status's readable text."""
     scored = S.valence_scores(_status_text(spark, data_dir), "seq", "text", lexicon(spark, data_dir), carry=[])
     return scored.select("seq", "compound", "neu")
 
 
 def label_banded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polarity of every status with a label banded at 0.1."""
     p = polarity(spark, data_dir)
     return p.select("seq", "polarity", L.label_banded("polarity").alias("label"))
 
 
 def label_sign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polarity of every status with a label by its sign."""
     p = polarity(spark, data_dir)
     return p.select("seq", "polarity", L.label_sign("polarity").alias("label"))
 
@@ -71,6 +77,7 @@ def _content_polarity(spark, data_dir) -> DataFrame:
 
 
 def content_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polarity of every status's raw HTML: tags stripped, 0.0 for empty content."""
     return _content_polarity(spark, data_dir).select("seq", "polarity")
 
 
@@ -121,6 +128,7 @@ def tracked_sentiment_end_to_end(spark: SparkSession, data_dir: str, tag: str =
 
 
 def tracked_sentiment_distribution(spark: SparkSession, data_dir: str, tag: str = TRACKED_TAG) -> DataFrame:
+    """Rich records of the tracked hashtag per banded sentiment label."""
     rich = FD.tracked_rich_records(_feed(spark, data_dir), tag).select("seq", "content_text")
     scored = S.analyze_sentiment(rich, "seq", "content_text", lexicon(spark, data_dir), "mean", carry=[])
     return V.label_counts(scored)
@@ -140,6 +148,7 @@ def valence_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valence_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rich raw-topic messages per banded label of the valence scorer."""
     topic = _topic(spark, data_dir)
     ids = MS.message_id(topic)
     rich = MS.rich_messages(topic).select(*ids, "content_text")

@@ -31,6 +31,7 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def explode_topic_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagged rows of the raw topic as the stream job appended them to the processed folder."""
     out, ck = _dirs(spark, "explode_topic_to_processed")
     _run(J.explode_topic_to_processed(read_named_stream(spark, data_dir, TOPIC), out, ck, AVAILABLE_NOW))
     return spark.read.parquet(out).drop("value")
@@ -45,6 +46,7 @@ def explode_topic_lower_console(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def score_topic_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored tagged rows of the raw topic as the stream job published them."""
     out, ck = _dirs(spark, "score_topic_to_processed")
     lexicon = read_table(spark, data_dir, LEXICON)
     _run(J.score_topic_to_processed(read_named_stream(spark, data_dir, TOPIC), lexicon, out, ck, AVAILABLE_NOW))
@@ -54,6 +56,7 @@ def score_topic_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rich_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report line of every rich message, as the stream job wrote them replaying the topic."""
     out, ck = _dirs(spark, "rich_sentiment_report")
     lexicon = read_table(spark, data_dir, LEXICON)
     _run(J.rich_sentiment_reports(read_named_stream(spark, data_dir, TOPIC), lexicon, out, ck, trigger=AVAILABLE_NOW))
@@ -70,12 +73,14 @@ def _latest(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_top_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The newest top-ten snapshot of the running hashtag counts."""
     out, ck = _dirs(spark, "stream_top_hashtags")
     _run(J.top_hashtags_stream(read_named_stream(spark, data_dir, TOPIC), out, ck, k, AVAILABLE_NOW))
     return _latest(spark, out).select("rank", "Hashtag", "Count")
 
 
 def stream_sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest snapshot of the running sign-label distribution."""
     out, ck = _dirs(spark, "stream_sentiment_distribution")
     lexicon = read_table(spark, data_dir, LEXICON)
     _run(J.sentiment_distribution_stream(read_named_stream(spark, data_dir, TOPIC), lexicon, out, ck, AVAILABLE_NOW))
@@ -83,6 +88,7 @@ def stream_sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_latest_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The newest snapshot of the latest tagged rows."""
     out, ck = _dirs(spark, "stream_latest_rows")
     _run(J.latest_rows_stream(read_named_stream(spark, data_dir, TOPIC), out, ck, n, AVAILABLE_NOW))
     return _latest(spark, out).select(
@@ -91,12 +97,14 @@ def stream_latest_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
 
 
 def stream_latest_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest snapshot of the latest post's preview."""
     out, ck = _dirs(spark, "stream_latest_post")
     _run(J.latest_post_stream(read_named_stream(spark, data_dir, TOPIC), out, ck, trigger=AVAILABLE_NOW))
     return _latest(spark, out).select("offset", "preview")
 
 
 def stream_post_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per hour of creation time as counted by the watermarked stream."""
     out, ck = _dirs(spark, "stream_post_trend")
     _run(J.post_trend_stream(read_named_stream(spark, data_dir, FEED), out, ck, trigger=AVAILABLE_NOW))
     updates = spark.read.parquet(out)
@@ -104,6 +112,7 @@ def stream_post_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hashtag_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagged rows per hour and hashtag as counted by the watermarked stream."""
     out, ck = _dirs(spark, "stream_hashtag_trend")
     _run(J.hashtag_trend_stream(read_named_stream(spark, data_dir, TOPIC), out, ck, trigger=AVAILABLE_NOW))
     updates = spark.read.parquet(out)

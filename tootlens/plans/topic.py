@@ -27,54 +27,67 @@ def tagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw-topic message decoded as a compact record."""
     return MS.decode_messages(_topic(spark, data_dir))
 
 
 def decode_rich_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw-topic message decoded as a rich record, with its key as text."""
     return MS.decode_rich_messages(_topic(spark, data_dir))
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON value of every tagged row as written to the processed topic."""
     return MS.encode_tagged(tagged(spark, data_dir))
 
 
 def undecodable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw-topic messages whose value is not a JSON object, with the reason."""
     return MS.undecodable_messages(_topic(spark, data_dir))
 
 
 def message_shape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw-topic messages per record shape (rich, compact, other, undecodable)."""
     return MS.message_shape_counts(_topic(spark, data_dir))
 
 
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed-topic messages that hold every key the dashboard reads, with their key count."""
     return MS.complete_rows(_processed(spark, data_dir))
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagged rows per exact hashtag, with the offset and position of its first row."""
     return HT.hashtag_counts(tagged(spark, data_dir))
 
 
 def top_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent exact hashtags; ties go to the one seen first."""
     return HT.top_hashtags(tagged(spark, data_dir), k)
 
 
 def top_hashtags_lower(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent lower-cased hashtags; ties go to the one seen first."""
     return HT.top_hashtags_lower(tagged(spark, data_dir), k)
 
 
 def distinct_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct hashtags, exact and lower-cased."""
     return HT.distinct_hashtags(tagged(spark, data_dir))
 
 
 def approx_distinct_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of the number of distinct exact hashtags."""
     return HT.approx_distinct_hashtags(tagged(spark, data_dir))
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent exact hashtags estimated from a bounded frequent-items sketch."""
     return HT.approx_top_hashtags(tagged(spark, data_dir), k)
 
 
 def latest_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` most recent tagged rows, ranked 1 (oldest) to ``n``."""
     return HT.latest_rows(tagged(spark, data_dir), n)
 
 
@@ -90,14 +103,17 @@ def hashtag_trend(spark: SparkSession, data_dir: str, width: str = HOUR) -> Data
 
 
 def top_hashtags_per_window(spark: SparkSession, data_dir: str, width: str = DAY, k: int = 5) -> DataFrame:
+    """The ``k`` most used exact hashtags of each window (default one UTC day) of post time."""
     return top_per_window(_timed_tagged(spark, data_dir), "event_time", width, k)
 
 
 def dashboard_top_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent hashtag values among complete processed-topic messages."""
     return HT.dashboard_top_hashtags(MS.dashboard_messages(_processed(spark, data_dir)), k)
 
 
 def dashboard_latest_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` newest complete processed-topic messages, ranked 1 (oldest) to ``n``."""
     return HT.dashboard_latest_rows(MS.dashboard_messages(_processed(spark, data_dir)), n)
 
 

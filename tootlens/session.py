@@ -35,6 +35,7 @@ def recommended_conf(shuffle_partitions: int = 2000, split_bytes: str = "128m")
 
 
 def build_session(app_name: str = "tootlens", master: str | None = None, **overrides: str) -> SparkSession:
+    """A session with ``recommended_conf`` applied, plus any overrides."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

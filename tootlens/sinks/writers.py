@@ -61,6 +61,7 @@ def start_kafka_sink(
 
 
 def write_kafka_batch(df: DataFrame, bootstrap_servers: str, topic: str, **producer) -> None:
+    """Write ``key``/``value`` rows of a batch frame to a Kafka topic."""
     w = df.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
     for k, v in producer.items():
         w = w.option("kafka." + k.replace("_", "."), str(v))
@@ -84,6 +85,7 @@ def start_console_sink(
 
 
 def snapshot_path(root: str, batch_id: int) -> str:
+    """Folder of one micro-batch's snapshot."""
     return os.path.join(root, f"batch_id={int(batch_id)}")
 
 
@@ -93,6 +95,7 @@ def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_snapshot(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
+    """Read one micro-batch's snapshot with a fixed schema."""
     return spark.read.schema(schema).parquet(snapshot_path(root, batch_id))
 
 

@@ -19,6 +19,7 @@ LEXICON = "lexicon"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a named table under a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
@@ -78,4 +79,5 @@ def read_table_stream(
 
 
 def read_named_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None):
+    """Streaming read of a named table under a data folder."""
     return read_table_stream(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], max_files_per_trigger)

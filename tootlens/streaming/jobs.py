@@ -132,6 +132,7 @@ def print_lower_tags(topic: DataFrame, checkpoint: str, num_rows: int = 20, trig
 
 
 def lower_tags_to_folder(topic: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Lower-cased tagged rows appended to a folder (the console job's rows, kept)."""
     rows = processed_rows(topic, lower=True).drop("value")
     return W.start_folder_sink(rows, out, checkpoint, trigger)
 
