@@ -47,6 +47,19 @@ CASES = {
     "dashboard_sentiment_distribution": (S.dashboard_sentiment_distribution, S.DASHBOARD_SENTIMENT_DISTRIBUTION_SQL),
     "hashtag_polarity": (S.hashtag_polarity, S.HASHTAG_POLARITY_SQL),
     "rich_sentiment_report": (ST.rich_sentiment_report, S.RICH_SENTIMENT_REPORT_SQL),
+    "explode_topic_to_processed": (ST.explode_topic_to_processed, T.TAGGED_ROWS_SQL),
+    "explode_topic_lower_console": (ST.explode_topic_lower_console, T.LOWER_TAGGED_ROWS_SQL),
+    "decode_rich_messages": (T.decode_rich_messages, T.DECODE_RICH_MESSAGES_SQL),
+    "dashboard_latest_post": (T.dashboard_latest_post, T.DASHBOARD_LATEST_POST_SQL),
+    "deletion_log": (F.deletion_log, F.DELETION_LOG_SQL),
+    "skipped_compact_statuses": (F.skipped_compact_statuses, F.SKIPPED_COMPACT_STATUSES_SQL),
+    "public_top_hashtags_end_to_end": (S.public_top_hashtags_end_to_end, S.PUBLIC_TOP_HASHTAGS_END_TO_END_SQL),
+    "score_topic_to_processed": (ST.score_topic_to_processed, S.SCORE_TOPIC_TO_PROCESSED_SQL),
+    "hashtag_sentiment_trend": (S.hashtag_sentiment_trend, S.HASHTAG_SENTIMENT_TREND_SQL),
+    "stream_top_hashtags": (ST.stream_top_hashtags, T.TOP_HASHTAGS_SQL),
+    "stream_latest_rows": (ST.stream_latest_rows, T.LATEST_ROWS_SQL),
+    "stream_latest_post": (ST.stream_latest_post, T.DASHBOARD_LATEST_POST_SQL),
+    "stream_sentiment_distribution": (ST.stream_sentiment_distribution, S.DASHBOARD_SENTIMENT_DISTRIBUTION_SQL),
 }
 
 TABLES = ["feed_events", "topic_messages", "processed_messages", "lexicon"]

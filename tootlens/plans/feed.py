@@ -285,3 +285,19 @@ def skipped_compact_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates the compact producer leaves out, with the reason (missing
     status, account or tags, or a null tag element)."""
     return FD.skipped_compact(_feed(spark, data_dir))
+
+DELETION_LOG_SQL = """
+SELECT seq, received_at, deleted_id FROM feed_events WHERE event = 'delete'
+"""
+
+SKIPPED_COMPACT_STATUSES_SQL = """
+SELECT seq, reason FROM (
+  SELECT seq,
+         CASE WHEN status IS NULL THEN 'null_status'
+              WHEN status.account IS NULL THEN 'null_account'
+              WHEN status.tags IS NULL OR len(status.tags) = 0 THEN 'no_tags'
+              WHEN len(list_filter(status.tags, lambda t: t IS NULL)) > 0 THEN 'null_tag_element'
+         END AS reason
+  FROM feed_events WHERE event = 'update')
+WHERE reason IS NOT NULL
+"""

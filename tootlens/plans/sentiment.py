@@ -13,6 +13,8 @@ from tootlens.operators import views as V
 from tootlens.operators.hashtags import counts_with_first_seen
 from tootlens.operators.hashtags import rank_counts
 from tootlens.operators.trends import HOUR, windowed_counts
+from tootlens.plans import feed as feed_sql
+from tootlens.plans import topic as topic_sql
 from tootlens.plans.feed import TRACKED_TAG
 from tootlens.sources.tables import FEED, LEXICON, TOPIC, read_table
 
@@ -308,3 +310,40 @@ SELECT "offset", account_acct, content_text, polarity, subjectivity, {_banded_la
          || '... | 📊 Sentiment: ' || {_banded_label_sql('polarity')} || ' (' || printf('%.2f', polarity) || ')' AS report
 FROM ({_RICH_SCORES_SQL})
 """
+
+PUBLIC_TOP_HASHTAGS_END_TO_END_SQL = f"""
+WITH compact AS ({feed_sql.PUBLIC_FEED_TO_COMPACT_TOPIC_SQL}),
+rows AS (SELECT seq, i - 1 AS pos, hashtags[i] AS hashtag, "user", content, "timestamp"
+         FROM (SELECT *, generate_subscripts(hashtags, 1) AS i FROM compact))
+SELECT CAST(row_number() OVER (ORDER BY count DESC, f) AS INTEGER) AS rank, hashtag AS "Hashtag", count AS "Count"
+FROM (SELECT hashtag, count(*) AS count, min((seq, pos)) AS f FROM rows
+      WHERE "user" IS NOT NULL AND content IS NOT NULL AND "timestamp" IS NOT NULL AND hashtag IS NOT NULL
+      GROUP BY hashtag)
+ORDER BY count DESC, f LIMIT 10
+"""
+
+_SCORED_ROWS_SQL = f"""
+WITH msgs AS (SELECT "offset" AS k, "user", content, hashtags, "timestamp" FROM ({topic_sql.DECODE_MESSAGES_SQL})),
+scored AS (
+  SELECT m.*, CASE WHEN m.content IS NULL OR m.content = '' THEN 0.0 ELSE s.polarity END AS sentiment_polarity
+  FROM msgs m
+  JOIN ({_mean_scores_sql("SELECT k, regexp_replace(content, '<[^<]+?>', '', 'g') AS text FROM msgs")}) s ON s.k = m.k)
+SELECT k AS "offset", CAST(i - 1 AS INTEGER) AS tag_pos, "user", content, "timestamp", hashtags[i] AS hashtag,
+       sentiment_polarity
+FROM (SELECT *, generate_subscripts(hashtags, 1) AS i FROM scored WHERE len(hashtags) > 0)
+"""
+
+SCORE_TOPIC_TO_PROCESSED_SQL = _SCORED_ROWS_SQL
+
+HASHTAG_SENTIMENT_TREND_SQL = f"""
+SELECT date_trunc('hour', timezone('UTC', ts)) AT TIME ZONE 'UTC' AS window_start,
+       (date_trunc('hour', timezone('UTC', ts)) + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS window_end,
+       hashtag, count(*) AS n_rows, avg(sentiment_polarity) AS mean_polarity
+FROM (SELECT hashtag, sentiment_polarity,
+             CASE WHEN regexp_full_match("timestamp",
+                    '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}(:?\\d{{2}})?)')
+                  THEN try_cast("timestamp" AS TIMESTAMPTZ) END AS ts
+      FROM ({_SCORED_ROWS_SQL}) WHERE hashtag IS NOT NULL)
+WHERE ts IS NOT NULL
+GROUP BY 1, 2, 3
+"""

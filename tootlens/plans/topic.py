@@ -267,3 +267,35 @@ DASHBOARD_LATEST_ROWS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY "offset") AS INTEGER) AS rank, *
 FROM (SELECT * FROM ({_DASHBOARD_SQL}) ORDER BY "offset" DESC LIMIT 20)
 """
+
+TAGGED_ROWS_SQL = f"""
+SELECT "offset", tag_pos, "user", content, hashtags, "timestamp", hashtag FROM ({_TAGGED_SQL})
+"""
+
+LOWER_TAGGED_ROWS_SQL = f"""
+SELECT "offset", tag_pos, "user", content, hashtags, "timestamp", lower(hashtag) AS hashtag FROM ({_TAGGED_SQL})
+"""
+
+DECODE_RICH_MESSAGES_SQL = f"""
+SELECT m."offset", CAST(try(decode(m.key)) AS VARCHAR) AS message_key,
+       {_text_field_sql('t', 'id')} AS id,
+       {_text_field_sql('t', 'created_at')} AS created_at,
+       {_text_field_sql('t', 'lang')} AS lang,
+       {_text_field_sql('t', 'account_acct')} AS account_acct,
+       {_text_field_sql('t', 'account_display_name')} AS account_display_name,
+       CASE WHEN json_type(t, '$.reblog') = 'BOOLEAN' THEN CAST(json_extract(t, '$.reblog') AS BOOLEAN) END AS reblog,
+       CASE WHEN json_type(t, '$.sensitive') = 'BOOLEAN' THEN CAST(json_extract(t, '$.sensitive') AS BOOLEAN) END
+         AS sensitive,
+       CASE WHEN json_type(t, '$.tags') = 'ARRAY' THEN json_extract_string(t, '$.tags[*]') END AS tags,
+       {_text_field_sql('t', 'content_text')} AS content_text,
+       {_text_field_sql('t', 'hashtag_tracked')} AS hashtag_tracked
+FROM topic_messages m JOIN ({_TOPIC_OBJECTS_SQL}) o ON o."offset" = m."offset"
+"""
+
+DASHBOARD_LATEST_POST_SQL = f"""
+SELECT "offset",
+       substr(CASE WHEN c IS NULL OR c = '' THEN '[No text]' ELSE regexp_replace(c, '<[^<]+?>', '', 'g') END, 1, 200)
+         || '...' AS preview
+FROM (SELECT "offset", {_text_field_sql('t', 'content')} AS c FROM ({_TOPIC_OBJECTS_SQL}) WHERE t IS NOT NULL)
+ORDER BY "offset" DESC LIMIT 1
+"""
