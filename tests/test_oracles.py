@@ -56,6 +56,8 @@ CASES = {
     "public_top_hashtags_end_to_end": (S.public_top_hashtags_end_to_end, S.PUBLIC_TOP_HASHTAGS_END_TO_END_SQL),
     "score_topic_to_processed": (ST.score_topic_to_processed, S.SCORE_TOPIC_TO_PROCESSED_SQL),
     "hashtag_sentiment_trend": (S.hashtag_sentiment_trend, S.HASHTAG_SENTIMENT_TREND_SQL),
+    "valence_label_distribution": (S.valence_label_distribution, S.VALENCE_LABEL_DISTRIBUTION_SQL),
+    "valence_sentiment_report": (S.valence_sentiment_report, S.VALENCE_SENTIMENT_REPORT_SQL),
     "stream_top_hashtags": (ST.stream_top_hashtags, T.TOP_HASHTAGS_SQL),
     "stream_latest_rows": (ST.stream_latest_rows, T.LATEST_ROWS_SQL),
     "stream_latest_post": (ST.stream_latest_post, T.DASHBOARD_LATEST_POST_SQL),

@@ -347,3 +347,76 @@ FROM (SELECT hashtag, sentiment_polarity,
 WHERE ts IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def _valence_scores_sql(posts_sql: str) -> str:
+    """Valence compound score and neutral share per row of ``posts_sql``
+    (columns ``k`` and ``text``)."""
+    def neg(i: int) -> str:
+        return f"(coalesce(c{i}.kind = 'negator', false) OR coalesce(u.p{i} LIKE '%n''t', false))"
+
+    def step(i: int, w: float) -> str:
+        return (
+            f"CASE WHEN coalesce(c{i}.kind = 'modifier', false) THEN "
+            f"(CASE WHEN coalesce(c{i}.intensity, 1.0) < 1 THEN -0.293 ELSE 0.293 END) * {w} ELSE 0.0 END"
+        )
+
+    joins = "\n".join(
+        f"  LEFT JOIN lexicon c{i} ON c{i}.word = u.p{i} AND c{i}.kind IN ('modifier', 'negator')" for i in (1, 2, 3)
+    )
+    return f"""
+WITH posts AS ({posts_sql}),
+t AS (SELECT k, text, o, list_transform(o, lambda x: lower(x)) AS l,
+             len(list_filter(o, lambda x: NOT (x = upper(x) AND x <> lower(x)))) > 0 AS any_not_upper
+      FROM (SELECT k, text, regexp_extract_all(coalesce(text, ''), '[\\p{{L}}\\p{{N}}'']+') AS o FROM posts)),
+u AS (SELECT k, i, o[i] AS ow, l[i] AS w, any_not_upper, list_position(l, 'but') AS but,
+             CASE WHEN i > 1 THEN l[i - 1] END AS p1, CASE WHEN i > 2 THEN l[i - 2] END AS p2,
+             CASE WHEN i > 3 THEN l[i - 3] END AS p3
+      FROM (SELECT *, generate_subscripts(l, 1) AS i FROM t WHERE len(l) > 0)),
+v0 AS (
+  SELECT u.k, u.i, u.but, x.valence AS v, sign(x.valence) AS sg,
+         (u.ow = upper(u.ow) AND u.ow <> lower(u.ow) AND u.any_not_upper) AS caps,
+         {step(1, 1.0)} + {step(2, 0.95)} + {step(3, 0.9)} AS delta,
+         CAST({neg(1)} AS INTEGER) + CAST({neg(2)} AS INTEGER) + CAST({neg(3)} AS INTEGER) AS n_neg
+  FROM u JOIN lexicon x ON x.word = u.w AND x.kind = 'term' AND x.valence IS NOT NULL
+{joins}),
+v1 AS (
+  SELECT k, i, but,
+         ((v + CASE WHEN caps THEN sg * 0.733 ELSE 0.0 END + sg * delta) * pow(-0.74, n_neg)) AS v
+  FROM v0),
+v2 AS (
+  SELECT k, CASE WHEN but IS NULL OR but = 0 THEN v WHEN i < but THEN v * 0.5 WHEN i > but THEN v * 1.5 ELSE v END AS v
+  FROM v1),
+sums AS (SELECT k, sum(v) AS s, sum(abs(v) + 1) AS a, count(*) AS n_val FROM v2 GROUP BY k),
+post AS (
+  SELECT t.k, len(t.l) AS n_tok, least(length(coalesce(t.text, '')) - length(replace(coalesce(t.text, ''), '!', '')), 4) AS excl,
+         coalesce(sums.s, 0.0) AS s, coalesce(sums.a, 0.0) AS a, coalesce(sums.n_val, 0) AS n_val
+  FROM t LEFT JOIN sums ON sums.k = t.k),
+post2 AS (SELECT *, CASE WHEN s <> 0 THEN 0.292 * excl ELSE 0.0 END AS e FROM post)
+SELECT k,
+       CASE WHEN n_tok = 0 THEN 0.0 ELSE (s + sign(s) * e) / sqrt((s + sign(s) * e) * (s + sign(s) * e) + 15) END
+         AS compound,
+       CASE WHEN n_tok = 0 THEN 0.0 ELSE (n_tok - n_val) / ((n_tok - n_val) + a + e) END AS neu
+FROM post2
+"""
+
+
+_RICH_VALENCE_SQL = f"""
+SELECT o.k AS "offset", o.account_acct, o.content_text,
+       CASE WHEN o.content_text IS NULL OR o.content_text = '' THEN 0.0 ELSE s.compound END AS polarity,
+       CASE WHEN o.content_text IS NULL OR o.content_text = '' THEN 0.0 ELSE s.neu END AS subjectivity
+FROM ({_TOPIC_OBJECT_FIELDS_SQL}) o
+JOIN ({_valence_scores_sql("SELECT k, content_text AS text FROM (" + _TOPIC_OBJECT_FIELDS_SQL + ")")}) s ON s.k = o.k
+WHERE json_exists(o.t, '$.content_text')
+"""
+
+VALENCE_LABEL_DISTRIBUTION_SQL = f"""
+SELECT {_banded_label_sql('polarity')} AS label, count(*) AS count FROM ({_RICH_VALENCE_SQL}) GROUP BY 1
+"""
+
+VALENCE_SENTIMENT_REPORT_SQL = f"""
+SELECT "offset", account_acct, content_text, polarity, subjectivity, {_banded_label_sql('polarity')} AS label,
+       '👤 ' || coalesce(account_acct, 'None') || ' | 📝 ' || coalesce(substr(content_text, 1, 60), 'None')
+         || '... | 📊 Sentiment: ' || {_banded_label_sql('polarity')} || ' (' || printf('%.2f', polarity) || ')' AS report
+FROM ({_RICH_VALENCE_SQL})
+"""
