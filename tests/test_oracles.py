@@ -56,6 +56,18 @@ CASES = {
     "public_top_hashtags_end_to_end": (S.public_top_hashtags_end_to_end, S.PUBLIC_TOP_HASHTAGS_END_TO_END_SQL),
     "score_topic_to_processed": (ST.score_topic_to_processed, S.SCORE_TOPIC_TO_PROCESSED_SQL),
     "hashtag_sentiment_trend": (S.hashtag_sentiment_trend, S.HASHTAG_SENTIMENT_TREND_SQL),
+    "html_to_text": (F.html_to_text, F.HTML_TO_TEXT_SQL),
+    "preview": (F.preview, F.PREVIEW_SQL),
+    "normalize_statuses": (F.normalize_statuses, F.NORMALIZE_STATUSES_SQL),
+    "tracked_feed_to_rich_topic": (F.tracked_feed_to_rich_topic, F.TRACKED_FEED_TO_RICH_TOPIC_SQL),
+    "polarity": (S.polarity, S.POLARITY_SQL),
+    "subjectivity": (S.subjectivity, S.SUBJECTIVITY_SQL),
+    "label_banded": (S.label_banded, S.LABEL_BANDED_SQL),
+    "label_sign": (S.label_sign, S.LABEL_SIGN_SQL),
+    "valence_scores": (S.valence_scores, S.VALENCE_SCORES_SQL),
+    "analyze_sentiment": (S.analyze_sentiment, S.ANALYZE_SENTIMENT_SQL),
+    "tracked_sentiment_end_to_end": (S.tracked_sentiment_end_to_end, S.TRACKED_SENTIMENT_END_TO_END_SQL),
+    "tracked_sentiment_distribution": (S.tracked_sentiment_distribution, S.TRACKED_SENTIMENT_DISTRIBUTION_SQL),
     "valence_label_distribution": (S.valence_label_distribution, S.VALENCE_LABEL_DISTRIBUTION_SQL),
     "valence_sentiment_report": (S.valence_sentiment_report, S.VALENCE_SENTIMENT_REPORT_SQL),
     "stream_top_hashtags": (ST.stream_top_hashtags, T.TOP_HASHTAGS_SQL),

@@ -301,3 +301,77 @@ SELECT seq, reason FROM (
   FROM feed_events WHERE event = 'update')
 WHERE reason IS NOT NULL
 """
+
+
+# Unicode White_Space code points: tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+_WHITE_SPACE = [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+
+
+def _html_to_text_sql(expr: str) -> str:
+    """DuckDB expression for the readable text of the HTML in ``expr``."""
+    from tootlens.functions.html import ENTITY, MARKUP, NAMED_ENTITIES
+
+    markup = MARKUP.replace("*+>", "*>").replace("'", "''")
+    entity = ENTITY.replace("'", "''")
+    named = "MAP {" + ", ".join(f"'{k}': {v}" for k, v in sorted(NAMED_ENTITIES.items())) + "}"
+    ws = " || ".join(f"chr({c})" for c in _WHITE_SPACE)
+
+    def code(r: str) -> str:
+        return (
+            f"(CASE WHEN {r}[1:2] IN ('#x', '#X') THEN TRY_CAST('0x' || {r}[3:] AS BIGINT) "
+            f"WHEN {r}[1:1] = '#' THEN TRY_CAST({r}[2:] AS BIGINT) ELSE {named}[{r}] END)"
+        )
+
+    def ref(r: str) -> str:
+        c = code(r)
+        return (
+            f"CASE WHEN {r} IS NULL THEN '' WHEN {c} IS NULL THEN '&' || {r} || ';' "
+            f"WHEN {c} = 0 OR {c} BETWEEN 55296 AND 57343 OR {c} > 1114111 THEN chr(65533) ELSE chr(CAST({c} AS INTEGER)) END"
+        )
+
+    decoded = (
+        f"CASE WHEN strpos(p, '&') = 0 THEN p ELSE array_to_string(list_transform("
+        f"generate_series(1, len(regexp_split_to_array(p, '{entity}'))), "
+        f"lambda j: regexp_split_to_array(p, '{entity}')[j] || {ref(f'regexp_extract_all(p, {chr(39)}{entity}{chr(39)}, 1)[j]')}), '') END"
+    )
+    return (
+        f"array_to_string(list_filter(list_transform(regexp_split_to_array(coalesce({expr}, ''), '{markup}'), "
+        f"lambda p: trim({decoded}, {ws})), lambda q: length(q) > 0), ' ')"
+    )
+
+
+HTML_TO_TEXT_SQL = f"""
+SELECT seq, {_html_to_text_sql('status.content')} AS text
+FROM feed_events WHERE event = 'update' AND status IS NOT NULL
+"""
+
+PREVIEW_SQL = f"""
+SELECT seq, substr({_html_to_text_sql('status.content')}, 1, 80) || '...' AS preview
+FROM feed_events WHERE event = 'update' AND status IS NOT NULL
+"""
+
+
+def _rich_records_sql(tag: str, tracked_only: bool) -> str:
+    tracked = (
+        f"AND len(list_filter(status.tags, lambda t: lower(t.name) = lower('{tag}'))) > 0" if tracked_only else ""
+    )
+    return f"""
+SELECT seq, status.id AS id, coalesce({_utc_text_sql('ts', ' ')}, 'None') AS created_at,
+       lower(coalesce(status.language, '')) AS lang,
+       status.account.acct AS account_acct, status.account.display_name AS account_display_name,
+       coalesce(status.reblog IS NOT NULL AND regexp_replace(status.reblog, '\\s', '', 'g') <> '{{}}', false) AS reblog,
+       coalesce(status.sensitive, false) AS sensitive,
+       list_transform(status.tags, lambda t: t.name) AS tags,
+       {_html_to_text_sql('status.content')} AS content_text,
+       lower('{tag}') AS hashtag_tracked
+FROM (SELECT *, {_CREATED_AT_SQL} AS ts FROM feed_events)
+WHERE event = 'update' AND status.id IS NOT NULL AND status.account IS NOT NULL AND status.tags IS NOT NULL
+  AND len(list_filter(status.tags, lambda t: t IS NULL)) = 0 {tracked}
+"""
+
+
+NORMALIZE_STATUSES_SQL = _rich_records_sql(TRACKED_TAG, tracked_only=False)
+TRACKED_FEED_TO_RICH_TOPIC_SQL = _rich_records_sql(TRACKED_TAG, tracked_only=True)

@@ -420,3 +420,49 @@ SELECT "offset", account_acct, content_text, polarity, subjectivity, {_banded_la
          || '... | 📊 Sentiment: ' || {_banded_label_sql('polarity')} || ' (' || printf('%.2f', polarity) || ')' AS report
 FROM ({_RICH_VALENCE_SQL})
 """
+
+_STATUS_TEXT_SQL = f"""
+SELECT seq AS k, {feed_sql._html_to_text_sql('status.content')} AS text
+FROM feed_events WHERE event = 'update' AND status IS NOT NULL
+"""
+
+POLARITY_SQL = f"SELECT k AS seq, polarity FROM ({_mean_scores_sql(_STATUS_TEXT_SQL)})"
+SUBJECTIVITY_SQL = f"SELECT k AS seq, subjectivity FROM ({_mean_scores_sql(_STATUS_TEXT_SQL)})"
+LABEL_BANDED_SQL = (
+    f"SELECT k AS seq, polarity, {_banded_label_sql('polarity')} AS label FROM ({_mean_scores_sql(_STATUS_TEXT_SQL)})"
+)
+LABEL_SIGN_SQL = (
+    f"SELECT k AS seq, polarity, {_sign_label_sql('polarity')} AS label FROM ({_mean_scores_sql(_STATUS_TEXT_SQL)})"
+)
+VALENCE_SCORES_SQL = f"SELECT k AS seq, compound, neu FROM ({_valence_scores_sql(_STATUS_TEXT_SQL)})"
+
+
+def _analyzed_sql(rich_sql: str) -> str:
+    """Mean scores and banded label of rich records' plain text (0.0 and
+    neutral for empty text), with account and text kept."""
+    return f"""
+SELECT r.seq, r.account_acct, r.content_text,
+       CASE WHEN r.content_text IS NULL OR r.content_text = '' THEN 0.0 ELSE s.polarity END AS polarity,
+       CASE WHEN r.content_text IS NULL OR r.content_text = '' THEN 0.0 ELSE s.subjectivity END AS subjectivity
+FROM ({rich_sql}) r
+JOIN ({_mean_scores_sql("SELECT seq AS k, content_text AS text FROM (" + rich_sql + ")")}) s ON s.k = r.seq
+"""
+
+
+ANALYZE_SENTIMENT_SQL = f"""
+SELECT seq, polarity, subjectivity, {_banded_label_sql('polarity')} AS label
+FROM ({_analyzed_sql(feed_sql.NORMALIZE_STATUSES_SQL)})
+"""
+
+TRACKED_SENTIMENT_END_TO_END_SQL = f"""
+SELECT seq, account_acct, content_text, polarity, subjectivity, {_banded_label_sql('polarity')} AS label,
+       '👤 ' || coalesce(account_acct, 'None') || ' | 📝 ' || coalesce(substr(content_text, 1, 60), 'None')
+         || '... | 📊 Sentiment: ' || {_banded_label_sql('polarity')} || ' (' || printf('%.2f', polarity) || ')' AS report
+FROM ({_analyzed_sql(feed_sql.TRACKED_FEED_TO_RICH_TOPIC_SQL)})
+"""
+
+TRACKED_SENTIMENT_DISTRIBUTION_SQL = f"""
+SELECT {_banded_label_sql('polarity')} AS label, count(*) AS count
+FROM ({_analyzed_sql(feed_sql.TRACKED_FEED_TO_RICH_TOPIC_SQL)})
+GROUP BY 1
+"""
