@@ -67,7 +67,7 @@ def test_top_hashtags_stream_restart(spark, sf_small, topic_parts, scratch):
     run_in_two_legs(spark, parts, live, lambda s: J.top_hashtags_stream(s, out, ck, 10, NOW))
     ids = W.snapshot_ids(spark, out)
     assert len(ids) == 3
-    got = spark_rows(spark.read.parquet(W.snapshot_path(out, ids[-1])).select("rank", "Hashtag", "Count"))
+    got = spark_rows(spark.read.parquet(W.snapshot_file(spark, out, ids[-1])).select("rank", "Hashtag", "Count"))
     assert_same_rows(got, spark_rows(QT.top_hashtags(spark, sf_small)))
 
 
@@ -84,7 +84,7 @@ def test_latest_rows_and_post_streams(spark, sf_small, topic_parts, scratch):
     parts, live = topic_parts
     out1, ck1 = os.path.join(scratch, "rows"), os.path.join(scratch, "ck1")
     run_in_two_legs(spark, parts, live, lambda s: J.latest_rows_stream(s, out1, ck1, 20, NOW))
-    got = spark_rows(spark.read.parquet(W.snapshot_path(out1, W.snapshot_ids(spark, out1)[-1])))
+    got = spark_rows(spark.read.parquet(W.snapshot_file(spark, out1, W.snapshot_ids(spark, out1)[-1])))
     assert_same_rows(got, spark_rows(QT.latest_rows(spark, sf_small)))
     out2, ck2 = os.path.join(scratch, "post"), os.path.join(scratch, "ck2")
     q = J.latest_post_stream(read_table_stream(spark, live, TOPIC_MESSAGE, max_files_per_trigger=1), out2, ck2, trigger=NOW)
@@ -98,7 +98,7 @@ def test_scored_stream_restart(spark, sf_small, topic_parts, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     lexicon = read_table(spark, sf_small, "lexicon")
     run_in_two_legs(spark, parts, live, lambda s: J.score_topic_to_processed(s, lexicon, out, ck, NOW))
-    got = spark_rows(spark.read.parquet(out).drop("value", "batch_id"))
+    got = spark_rows(W.read_batches(spark, out).drop("value"))
     lex = QS.lexicon(spark, sf_small)
     expected = spark_rows(V.scored_tagged_rows(read_table(spark, sf_small, "topic_messages"), lex))
     assert_close_rows(got, expected, ["offset", "tag_pos"])
@@ -110,7 +110,7 @@ def test_hashtag_trend_stream_bounds(spark, sf_small, topic_parts, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     run_in_two_legs(spark, parts, live, lambda s: J.hashtag_trend_stream(s, out, ck, trigger=NOW))
     got = {(r["window_start"], r["hashtag"]): r["count"] for r in spark_rows(
-        J.newest_counts(spark.read.parquet(out), ["window_start", "hashtag"], "count"))}
+        J.newest_counts(W.read_batches(spark, out), ["window_start", "hashtag"], "count"))}
     batch = {(r["window_start"], r["hashtag"]): r["count"] for r in spark_rows(QT.hashtag_trend(spark, sf_small))}
     rows = sorted(
         (r for r in m.tagged_rows(m.load(sf_small, "topic_messages")) if r["hashtag"] is not None),
@@ -144,7 +144,7 @@ def test_post_trend_stream_bounds(spark, sf_small, scratch):
     q = J.post_trend_stream(read_table_stream(spark, live, FEED_EVENT, max_files_per_trigger=1), out, ck, trigger=NOW)
     q.awaitTermination()
     assert q.exception() is None
-    got = {r["window_start"]: r["posts"] for r in spark_rows(J.newest_counts(spark.read.parquet(out), ["window_start"], "posts"))}
+    got = {r["window_start"]: r["posts"] for r in spark_rows(J.newest_counts(W.read_batches(spark, out), ["window_start"], "posts"))}
     from tootlens.plans import feed as QF
 
     batch = {r["window_start"]: r["posts"] for r in spark_rows(QF.post_trend(spark, sf_small))}
@@ -168,7 +168,7 @@ def test_feed_publishers(spark, sf_small, scratch):
     q = J.tracked_feed_to_rich_topic(read_table_stream(spark, live, FEED_EVENT, 1), "Science", out, ck, NOW)
     q.awaitTermination()
     assert q.exception() is None
-    msgs = spark.read.parquet(os.path.join(out, "messages")).collect()
+    msgs = W.read_batches(spark, os.path.join(out, "messages")).collect()
     expected = {r["seq"]: r for r in m.tracked(feed)}
     assert {r["seq"] for r in msgs} == set(expected)
     for r in msgs:
@@ -178,14 +178,14 @@ def test_feed_publishers(spark, sf_small, scratch):
         assert list(obj) == ["id", "created_at", "lang", "account_acct", "account_display_name", "reblog",
                              "sensitive", "tags", "content_text", "hashtag_tracked"]
         assert all(obj[k] == e[k] for k in obj)
-    deleted = spark.read.parquet(os.path.join(out, "deleted")).count()
+    deleted = W.read_batches(spark, os.path.join(out, "deleted")).count()
     assert deleted == sum(1 for r in feed if r["event"] == "delete")
 
     out2, ck2 = os.path.join(scratch, "compact"), os.path.join(scratch, "ck2")
     q = J.public_feed_to_compact_topic(read_table_stream(spark, live, FEED_EVENT, 1), out2, ck2, NOW)
     q.awaitTermination()
     assert q.exception() is None
-    msgs = spark.read.parquet(os.path.join(out2, "messages")).collect()
+    msgs = W.read_batches(spark, os.path.join(out2, "messages")).collect()
     expected = {r["seq"]: r for r in m.compact(feed)}
     assert {r["seq"] for r in msgs} == set(expected)
     for r in msgs:
@@ -222,7 +222,7 @@ def test_dashboard_streams(spark, sf_small, scratch):
     top = spark_rows(W.latest_snapshot(spark, top_out, J.DASHBOARD_TOP).select("rank", "Hashtag", "Count"))
     assert_same_rows(top, spark_rows(QT.dashboard_top_hashtags(spark, sf_small)))
     ids = W.snapshot_ids(spark, rows_out)
-    rows = spark_rows(spark.read.parquet(W.snapshot_path(rows_out, ids[-1])))
+    rows = spark_rows(spark.read.parquet(W.snapshot_file(spark, rows_out, ids[-1])))
     assert_same_rows(rows, spark_rows(QT.dashboard_latest_rows(spark, sf_small)))
 
 
@@ -247,6 +247,18 @@ def test_rich_reports_stream_restart(spark, sf_small, topic_parts, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     lexicon = read_table(spark, sf_small, "lexicon")
     run_in_two_legs(spark, parts, live, lambda s: J.rich_sentiment_reports(s, lexicon, out, ck, trigger=NOW))
-    got = spark_rows(spark.read.parquet(out).select("offset", "label", "report"))
+    got = spark_rows(W.read_batches(spark, out).select("offset", "label", "report"))
     expected = spark_rows(QS.rich_sentiment_report_batch(spark, sf_small).select("offset", "label", "report"))
     assert_same_rows(got, expected)
+
+
+def test_replayed_batch_attempts_keep_the_newest(spark, scratch):
+    root = os.path.join(scratch, "snaps")
+    schema = "n long"
+    W.write_snapshot(spark.createDataFrame([(1,)], schema), root, 0)
+    W.write_snapshot(spark.createDataFrame([(2,)], schema), root, 1)
+    W.write_snapshot(spark.createDataFrame([(3,)], schema), root, 1)
+    assert W.snapshot_ids(spark, root) == [0, 1]
+    assert [r["n"] for r in W.read_snapshot(spark, root, 1, schema).collect()] == [3]
+    assert sorted(r["n"] for r in W.read_batches(spark, root).collect()) == [1, 3]
+    assert len(os.listdir(W.snapshot_path(root, 1))) == 2

@@ -45,7 +45,7 @@ def main(argv=None):
     ap = argparse.ArgumentParser(prog="python -m tootlens", description="Run a tootlens query.")
     ap.add_argument("query", help="e.g. topic.top_hashtags")
     ap.add_argument("data_dir", help="folder holding the landed Parquet tables")
-    ap.add_argument("--out", help="write the result as Parquet here instead of printing it")
+    ap.add_argument("--out", help="write the result as Parquet to this new path instead of printing it")
     ap.add_argument("--param", action="append", default=[], help="query parameter as name=value")
     ap.add_argument("--show", type=int, default=20, help="rows to print without --out")
     args = ap.parse_args(argv)
@@ -53,7 +53,7 @@ def main(argv=None):
     spark = build_session(f"tootlens {args.query}")
     df = fn(spark, args.data_dir, **parse_params(fn, args.param))
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
 

@@ -50,7 +50,7 @@ def score_topic_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "score_topic_to_processed")
     lexicon = read_table(spark, data_dir, LEXICON)
     _run(J.score_topic_to_processed(read_named_stream(spark, data_dir, TOPIC), lexicon, out, ck, AVAILABLE_NOW))
-    return spark.read.parquet(out).select(
+    return W.read_batches(spark, out).select(
         "offset", "tag_pos", "user", "content", "timestamp", "hashtag", "sentiment_polarity"
     )
 
@@ -60,7 +60,7 @@ def rich_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "rich_sentiment_report")
     lexicon = read_table(spark, data_dir, LEXICON)
     _run(J.rich_sentiment_reports(read_named_stream(spark, data_dir, TOPIC), lexicon, out, ck, trigger=AVAILABLE_NOW))
-    return spark.read.parquet(out).select(
+    return W.read_batches(spark, out).select(
         "offset", "account_acct", "content_text", "polarity", "subjectivity", "label", "report"
     )
 
@@ -69,7 +69,7 @@ def _latest(spark: SparkSession, out: str) -> DataFrame:
     ids = W.snapshot_ids(spark, out)
     if not ids:
         raise RuntimeError(f"no snapshot under {out}")
-    return spark.read.parquet(W.snapshot_path(out, ids[-1]))
+    return spark.read.parquet(W.snapshot_file(spark, out, ids[-1]))
 
 
 def stream_top_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -107,7 +107,7 @@ def stream_post_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per hour of creation time as counted by the watermarked stream."""
     out, ck = _dirs(spark, "stream_post_trend")
     _run(J.post_trend_stream(read_named_stream(spark, data_dir, FEED), out, ck, trigger=AVAILABLE_NOW))
-    updates = spark.read.parquet(out)
+    updates = W.read_batches(spark, out)
     return J.newest_counts(updates, ["window_start", "window_end"], "posts")
 
 
@@ -115,7 +115,7 @@ def stream_hashtag_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tagged rows per hour and hashtag as counted by the watermarked stream."""
     out, ck = _dirs(spark, "stream_hashtag_trend")
     _run(J.hashtag_trend_stream(read_named_stream(spark, data_dir, TOPIC), out, ck, trigger=AVAILABLE_NOW))
-    updates = spark.read.parquet(out)
+    updates = W.read_batches(spark, out)
     return J.newest_counts(updates, ["window_start", "window_end", "hashtag"], "count").select(
         "window_start", "window_end", "hashtag", F.col("count").cast("long").alias("count")
     )

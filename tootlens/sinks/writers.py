@@ -1,12 +1,14 @@
 """Stream and batch writers.
 
 Folder sinks use Spark's file sink, whose metadata log makes appends
-exactly-once across restarts.  Snapshot sinks write one folder per micro-batch
-id and overwrite it when a batch is replayed, so a reader of the newest
-snapshot never sees a half-counted batch.
+exactly-once across restarts.  Snapshot sinks write each micro-batch to a new
+attempt folder under its batch id and never overwrite or remove anything;
+readers take the newest completed attempt of each batch, so a replayed batch
+replaces its earlier output without a half-counted batch ever being read.
 """
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,36 +86,67 @@ def start_console_sink(
     return w.start()
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _subdirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    jvm, p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(
+        st.getPath().getName()
+        for st in fs.listStatus(p)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    )
+
+
+def _completed(spark: SparkSession, path: str) -> bool:
+    jvm, p, fs = _fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
 def snapshot_path(root: str, batch_id: int) -> str:
-    """Folder of one micro-batch's snapshot."""
+    """Folder holding the attempts of one micro-batch's snapshot."""
     return os.path.join(root, f"batch_id={int(batch_id)}")
 
 
 def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write (or, on replay, overwrite) the snapshot of one micro-batch."""
-    df.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
+    """Write one attempt of a micro-batch's snapshot to a new folder.
+
+    Nothing is overwritten or removed: a replayed batch writes another
+    attempt, and readers take the newest completed attempt of each batch.
+    Attempt names start with the write time in milliseconds, so they sort in
+    the order they were written.
+    """
+    attempt = f"attempt={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(os.path.join(snapshot_path(root, batch_id), attempt))
+
+
+def snapshot_file(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """Path of the newest completed attempt of a batch, or None."""
+    folder = snapshot_path(root, batch_id)
+    for name in reversed(_subdirs(spark, folder, "attempt=")):
+        path = os.path.join(folder, name)
+        if _completed(spark, path):
+            return path
+    return None
 
 
 def read_snapshot(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
-    """Read one micro-batch's snapshot with a fixed schema."""
-    return spark.read.schema(schema).parquet(snapshot_path(root, batch_id))
+    """Read a micro-batch's snapshot (its newest completed attempt) with a fixed schema."""
+    path = snapshot_file(spark, root, batch_id)
+    if path is None:
+        raise FileNotFoundError(f"no completed snapshot for batch {batch_id} under {root}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def snapshot_ids(spark: SparkSession, root: str) -> list[int]:
     """Batch ids with a completed snapshot under ``root`` (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    ids = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch_id="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    ids = [int(name.split("=", 1)[1]) for name in _subdirs(spark, root, "batch_id=")]
+    return sorted(i for i in ids if snapshot_file(spark, root, i) is not None)
 
 
 def latest_snapshot(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -122,3 +155,15 @@ def latest_snapshot(spark: SparkSession, root: str, schema) -> DataFrame:
     if not ids:
         return spark.createDataFrame([], schema)
     return read_snapshot(spark, root, ids[-1], schema)
+
+
+def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
+    """All micro-batch outputs under ``root``, one (the newest completed)
+    attempt per batch, as one frame."""
+    paths = [snapshot_file(spark, root, i) for i in snapshot_ids(spark, root)]
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    if not paths:
+        if schema is None:
+            raise FileNotFoundError(f"no completed batch under {root}")
+        return spark.createDataFrame([], schema)
+    return reader.parquet(*paths)

@@ -143,7 +143,7 @@ def score_topic_to_processed(
     """Score each compact post once, fan out per hashtag, and publish.
 
     Each micro-batch is scored with the batch scorer and written to
-    ``out/batch_id=N`` (overwritten on replay); with ``kafka`` set
+    ``out/batch_id=N`` (a replay writes a newer attempt); with ``kafka`` set
     (``bootstrap_servers``, ``topic``) the encoded rows also go to Kafka.
     """
 
@@ -265,7 +265,7 @@ def dashboard_latest_rows_stream(
         spark = batch.sparkSession
         rows = MS.dashboard_messages(batch)
         if batch_id > 0:
-            rows = rows.unionByName(spark.read.parquet(W.snapshot_path(out, batch_id - 1)).drop("rank"))
+            rows = rows.unionByName(spark.read.parquet(W.snapshot_file(spark, out, batch_id - 1)).drop("rank"))
         W.write_snapshot(HT.dashboard_latest_rows(rows, n), out, batch_id)
 
     return _start_batches(processed, handle, checkpoint, trigger)
@@ -300,7 +300,7 @@ def latest_rows_stream(topic: DataFrame, out: str, checkpoint: str, n: int = 20,
         spark = batch.sparkSession
         rows = MS.topic_tagged_rows(batch)
         if batch_id > 0:
-            prev = spark.read.parquet(W.snapshot_path(out, batch_id - 1)).drop("rank")
+            prev = spark.read.parquet(W.snapshot_file(spark, out, batch_id - 1)).drop("rank")
             rows = rows.unionByName(prev)
         W.write_snapshot(HT.latest_rows(rows, n), out, batch_id)
 
@@ -368,5 +368,6 @@ def hashtag_trend_stream(
 
 
 def newest_counts(updates: DataFrame, keys, count_col: str) -> DataFrame:
-    """Final counts from update-mode snapshots: the newest (largest) count per key."""
+    """Final counts from update-mode batch outputs (see ``writers.read_batches``):
+    the newest (largest) count per key."""
     return updates.groupBy(*keys).agg(F.max(count_col).alias(count_col))
