@@ -1,9 +1,10 @@
 """Streaming queries run to the end of the landed input.
 
-Each function reads a landed table as a stream, runs the job with an
-``availableNow`` trigger under a fresh folder inside the shared checkpoint
-folder (``spark.checkpoint.dir``), waits for it, and returns what the job
-wrote.  The same jobs run unbounded against Kafka in deployment.
+Each function reads a landed table as a stream (``max_files_per_trigger``
+files per micro-batch, all by default), runs the job with an ``availableNow``
+trigger under a fresh folder inside the shared checkpoint folder
+(``spark.checkpoint.dir``), waits for it, and returns what the job wrote.
+The same jobs run unbounded against Kafka in deployment.
 """
 
 import os
@@ -30,36 +31,48 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     return os.path.join(base, "out"), os.path.join(base, "checkpoint")
 
 
-def explode_topic_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+def explode_topic_to_processed(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Tagged rows of the raw topic as the stream job appended them to the processed folder."""
     out, ck = _dirs(spark, "explode_topic_to_processed")
-    _run(J.explode_topic_to_processed(read_named_stream(spark, data_dir, TOPIC), out, ck, AVAILABLE_NOW))
+    src = read_named_stream(spark, data_dir, TOPIC, max_files_per_trigger)
+    _run(J.explode_topic_to_processed(src, out, ck, AVAILABLE_NOW))
     return spark.read.parquet(out).drop("value")
 
 
-def explode_topic_lower_console(spark: SparkSession, data_dir: str) -> DataFrame:
+def explode_topic_lower_console(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Lower-cased fan-out of the raw topic; deployed with ``print_lower_tags``
     (console), run here into a folder so the rows can be returned."""
     out, ck = _dirs(spark, "explode_topic_lower")
-    _run(J.lower_tags_to_folder(read_named_stream(spark, data_dir, TOPIC), out, ck, AVAILABLE_NOW))
+    src = read_named_stream(spark, data_dir, TOPIC, max_files_per_trigger)
+    _run(J.lower_tags_to_folder(src, out, ck, AVAILABLE_NOW))
     return spark.read.parquet(out)
 
 
-def score_topic_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_topic_to_processed(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Scored tagged rows of the raw topic as the stream job published them."""
     out, ck = _dirs(spark, "score_topic_to_processed")
     lexicon = read_table(spark, data_dir, LEXICON)
-    _run(J.score_topic_to_processed(read_named_stream(spark, data_dir, TOPIC), lexicon, out, ck, AVAILABLE_NOW))
+    src = read_named_stream(spark, data_dir, TOPIC, max_files_per_trigger)
+    _run(J.score_topic_to_processed(src, lexicon, out, ck, AVAILABLE_NOW))
     return W.read_batches(spark, out).select(
         "offset", "tag_pos", "user", "content", "timestamp", "hashtag", "sentiment_polarity"
     )
 
 
-def rich_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def rich_sentiment_report(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Report line of every rich message, as the stream job wrote them replaying the topic."""
     out, ck = _dirs(spark, "rich_sentiment_report")
     lexicon = read_table(spark, data_dir, LEXICON)
-    _run(J.rich_sentiment_reports(read_named_stream(spark, data_dir, TOPIC), lexicon, out, ck, trigger=AVAILABLE_NOW))
+    src = read_named_stream(spark, data_dir, TOPIC, max_files_per_trigger)
+    _run(J.rich_sentiment_reports(src, lexicon, out, ck, trigger=AVAILABLE_NOW))
     return W.read_batches(spark, out).select(
         "offset", "account_acct", "content_text", "polarity", "subjectivity", "label", "report"
     )
@@ -72,49 +85,67 @@ def _latest(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(W.snapshot_file(spark, out, ids[-1]))
 
 
-def stream_top_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def stream_top_hashtags(
+    spark: SparkSession, data_dir: str, k: int = 10, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The newest top-ten snapshot of the running hashtag counts."""
     out, ck = _dirs(spark, "stream_top_hashtags")
-    _run(J.top_hashtags_stream(read_named_stream(spark, data_dir, TOPIC), out, ck, k, AVAILABLE_NOW))
+    src = read_named_stream(spark, data_dir, TOPIC, max_files_per_trigger)
+    _run(J.top_hashtags_stream(src, out, ck, k, AVAILABLE_NOW))
     return _latest(spark, out).select("rank", "Hashtag", "Count")
 
 
-def stream_sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sentiment_distribution(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The newest snapshot of the running sign-label distribution."""
     out, ck = _dirs(spark, "stream_sentiment_distribution")
     lexicon = read_table(spark, data_dir, LEXICON)
-    _run(J.sentiment_distribution_stream(read_named_stream(spark, data_dir, TOPIC), lexicon, out, ck, AVAILABLE_NOW))
+    src = read_named_stream(spark, data_dir, TOPIC, max_files_per_trigger)
+    _run(J.sentiment_distribution_stream(src, lexicon, out, ck, AVAILABLE_NOW))
     return _latest(spark, out).select("label", "count")
 
 
-def stream_latest_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def stream_latest_rows(
+    spark: SparkSession, data_dir: str, n: int = 20, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The newest snapshot of the latest tagged rows."""
     out, ck = _dirs(spark, "stream_latest_rows")
-    _run(J.latest_rows_stream(read_named_stream(spark, data_dir, TOPIC), out, ck, n, AVAILABLE_NOW))
+    src = read_named_stream(spark, data_dir, TOPIC, max_files_per_trigger)
+    _run(J.latest_rows_stream(src, out, ck, n, AVAILABLE_NOW))
     return _latest(spark, out).select(
         "rank", "offset", "tag_pos", "user", "content", "hashtags", "timestamp", "hashtag"
     )
 
 
-def stream_latest_post(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_post(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The newest snapshot of the latest post's preview."""
     out, ck = _dirs(spark, "stream_latest_post")
-    _run(J.latest_post_stream(read_named_stream(spark, data_dir, TOPIC), out, ck, trigger=AVAILABLE_NOW))
+    src = read_named_stream(spark, data_dir, TOPIC, max_files_per_trigger)
+    _run(J.latest_post_stream(src, out, ck, trigger=AVAILABLE_NOW))
     return _latest(spark, out).select("offset", "preview")
 
 
-def stream_post_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_post_trend(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Posts per hour of creation time as counted by the watermarked stream."""
     out, ck = _dirs(spark, "stream_post_trend")
-    _run(J.post_trend_stream(read_named_stream(spark, data_dir, FEED), out, ck, trigger=AVAILABLE_NOW))
+    src = read_named_stream(spark, data_dir, FEED, max_files_per_trigger)
+    _run(J.post_trend_stream(src, out, ck, trigger=AVAILABLE_NOW))
     updates = W.read_batches(spark, out)
     return J.newest_counts(updates, ["window_start", "window_end"], "posts")
 
 
-def stream_hashtag_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hashtag_trend(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Tagged rows per hour and hashtag as counted by the watermarked stream."""
     out, ck = _dirs(spark, "stream_hashtag_trend")
-    _run(J.hashtag_trend_stream(read_named_stream(spark, data_dir, TOPIC), out, ck, trigger=AVAILABLE_NOW))
+    src = read_named_stream(spark, data_dir, TOPIC, max_files_per_trigger)
+    _run(J.hashtag_trend_stream(src, out, ck, trigger=AVAILABLE_NOW))
     updates = W.read_batches(spark, out)
     return J.newest_counts(updates, ["window_start", "window_end", "hashtag"], "count").select(
         "window_start", "window_end", "hashtag", F.col("count").cast("long").alias("count")
