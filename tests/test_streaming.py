@@ -262,3 +262,15 @@ def test_replayed_batch_attempts_keep_the_newest(spark, scratch):
     assert [r["n"] for r in W.read_snapshot(spark, root, 1, schema).collect()] == [3]
     assert sorted(r["n"] for r in W.read_batches(spark, root).collect()) == [1, 3]
     assert len(os.listdir(W.snapshot_path(root, 1))) == 2
+
+
+def test_stream_query_over_several_micro_batches(spark, sf_small, scratch):
+    from tootlens.plans import streams as ST
+
+    data = os.path.join(scratch, "data")
+    table = os.path.join(data, "topic_messages.parquet")
+    os.makedirs(table)
+    split_table(sf_small, "topic_messages", table, "offset", parts=3)
+    got = spark_rows(ST.stream_top_hashtags(spark, data, max_files_per_trigger=1))
+    assert_same_rows(got, spark_rows(QT.top_hashtags(spark, data)))
+    assert_same_rows(got, spark_rows(QT.top_hashtags(spark, sf_small)))
