@@ -10,6 +10,8 @@ from tootlens.sources.tables import table_path
 
 #: A word: a run of characters other than space, tab, newline, vertical tab, form feed and return.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Setting that removes a statement's shuffle files when it ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPACE = r"[\x20\x09-\x0D]"
 
 
@@ -22,11 +24,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a step's rows to a new folder under the shared checkpoint folder and read them back.
 
     This cuts the lineage, so a lost executor never repeats earlier steps, and
-    it tells the planner the true size of what follows.
+    it tells the planner the true size of what follows.  The step's shuffle
+    files are no longer needed then and are removed at once.
     """
     spark = df.sparkSession
     path = os.path.join(run_dir(spark, name), "rows")
-    df.write.parquet(path)
+    before = spark.conf.get(CLEAN_UP, None)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEAN_UP)
+        else:
+            spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
