@@ -33,7 +33,7 @@ WINDOW = 50
 GRAM = 20
 #: Windows in a piece at most; runs with one anchor are longer only where a text repeats itself.
 RUN = 32
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 #: An anchor in more documents than this is common: its windows are dealt out one by one.
 COMMON = 5_000
 #: Bytes of pieces whose suffixes are sorted at a time.
@@ -60,6 +60,25 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - done)], values[width - done :]) if width > done else values
 
 
+def distinct_pieces(raw: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First of each distinct piece of ``counts`` windows from ``starts``, and the distinct piece of each one."""
+    width = RUN + WINDOW
+    keyed = np.zeros((len(starts), width), np.uint8)
+    keyed[:, 0] = counts
+    size = counts + WINDOW - 1
+    for column in range(width - 1):
+        has = size > column
+        keyed[has, column + 1] = raw[starts[has] + column]
+    _, first, of = np.unique(keyed.view(f"V{width}")[:, 0], return_index=True, return_inverse=True)
+    return first, of
+
+
+def ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each ``low`` up to its ``high``, and the range that each one comes from."""
+    n = high - low
+    return np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum()), np.repeat(np.arange(len(n)), n)
+
+
 class Block:
     """The texts of a block as one row of bytes, with the runs of windows that share an anchor."""
 
@@ -101,10 +120,8 @@ class Block:
         keep = np.isin(self.anchors, shared)
         starts, counts, anchors = self.starts[keep], self.counts[keep], self.anchors[keep]
         many = np.isin(anchors, common)
-        each = np.repeat(starts[many], counts[many])
+        each, _ = ranges(starts[many], starts[many] + counts[many])
         if len(each):
-            within = np.arange(len(each)) - np.repeat(np.cumsum(counts[many]) - counts[many], counts[many])
-            each = each + within
             blocks = [_mix(self._words(each + offset)) for offset in (0, 8, 16, 24, 32, 40, 42)]
             own = np.zeros(len(each), np.uint64)
             for value in blocks:
@@ -115,11 +132,7 @@ class Block:
         self.starts, self.counts, self.anchors = starts, counts, anchors
         self.docs = np.searchsorted(self.ends, starts, side="right")
         # Equal pieces are sent once, with the first document that has them.
-        width = RUN + WINDOW - 1
-        at = np.minimum(starts[:, None] + np.arange(width), max(0, len(self.raw) - 1))
-        text = np.where(np.arange(width) < (counts + WINDOW - 1)[:, None], self.raw[at] if len(self.raw) else 0, 0).astype(np.uint8)
-        keyed = np.concatenate([counts[:, None].astype(np.uint8), text], axis=1)
-        _, self.sent, self.piece = np.unique(keyed.view(f"V{width + 1}")[:, 0] if len(keyed) else np.zeros(0, f"V{width + 1}"), return_index=True, return_inverse=True)
+        self.sent, self.piece = distinct_pieces(self.raw, starts, counts)
         self.first_ids = np.full(len(self.sent), LAST)
         np.minimum.at(self.first_ids, self.piece, self.ids[self.docs])
 
@@ -201,7 +214,7 @@ def first_documents(blocks: DataFrame, shared: DataFrame, parts: int) -> DataFra
         for m in _messages(number, FIRST, owner, [pieces, counts.astype(np.uint8), block.first_ids, block.anchors[block.sent]]):
             own = np.frombuffer(m["data"][0], np.uint32)
             size = counts[own] + WINDOW - 1
-            at = np.repeat(starts[own] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+            at, _ = ranges(starts[own], starts[own] + size)
             m["data"].append(block.raw[at].tobytes())
             out.append(m)
         return _table(out)
@@ -241,25 +254,32 @@ def first_in_class(text: np.ndarray, at: np.ndarray, counts: np.ndarray, ids: np
     """Sort the suffixes of some pieces of ``text`` and find each window's lowest id.
 
     Returns runs of windows as (piece, first window, windows, lowest id).
+    Equal pieces, which copies of a text bring from many blocks, are sorted once.
     """
+    chosen, of = distinct_pieces(text, at, counts)
+    lows = np.full(len(chosen), LAST)
+    np.minimum.at(lows, of, ids)
+    at, counts = at[chosen], counts[chosen]
     size = counts + WINDOW - 1
     start = np.cumsum(size) - size
-    raw = text[np.repeat(at - start, size) + np.arange(size.sum())]
-    piece = np.repeat(np.arange(len(at)), counts)
-    window = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+    raw = text[ranges(at, at + size)[0]]
+    place, piece = ranges(start, start + counts)
     number = np.full(len(raw), -1)
-    number[start[piece] + window] = np.arange(len(piece))
+    number[place] = np.arange(len(piece))
     order = suffix_order(raw.astype(np.int64) + 1, WINDOW)
     order = order[number[order] >= 0]
     classes = equal_prefixes(raw, order, WINDOW)
     own = number[order]
-    low = np.minimum.reduceat(ids[piece[own]], np.flatnonzero(np.diff(classes, prepend=-1)))
+    low = np.minimum.reduceat(lows[piece[own]], np.flatnonzero(np.diff(classes, prepend=-1)))
     first = np.empty(len(piece), np.int64)
     first[own] = low[classes]
     new = np.ones(len(piece), bool)
     new[1:] = (piece[1:] != piece[:-1]) | (first[1:] != first[:-1])
     runs = np.flatnonzero(new)
-    return piece[runs], window[runs], np.diff(runs, append=len(piece)), first[runs]
+    length = np.diff(runs, append=len(piece))
+    run, which = ranges(np.searchsorted(piece[runs], of, side="left"), np.searchsorted(piece[runs], of, side="right"))
+    runs = runs[run]
+    return which, place[runs] - start[piece[runs]], length[run], first[runs]
 
 
 def cut(blocks: DataFrame, messages: DataFrame, with_text: bool) -> DataFrame:
@@ -274,9 +294,8 @@ def cut(blocks: DataFrame, messages: DataFrame, with_text: bool) -> DataFrame:
         pieces, offset, length, first = (_joined(answers, i, k) for i, k in enumerate((np.uint32, np.uint8, np.uint8, np.int64)))
         order = np.argsort(pieces, kind="stable")
         low, high = (np.searchsorted(pieces[order], block.piece, side=s) for s in ("left", "right"))
-        n = high - low
-        run = order[np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-        place = np.repeat(np.arange(len(n)), n)
+        run, place = ranges(low, high)
+        run = order[run]
         earlier = first[run] < block.ids[block.docs[place]]
         run, place = run[earlier], place[earlier]
         begin = block.starts[place] + offset[run]

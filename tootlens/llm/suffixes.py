@@ -10,7 +10,7 @@ def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     1 and 2 modulo 3 are a difference cover: they are sorted first, by naming
     their triples and recursing on the names.  A position 0 modulo 3 is then
     ordered by its symbol and the rank of the next position, and merged in.
-    Positions with fewer than ``depth`` symbols left come in any order.
+    Positions with equal symbols come in any order; the end counts as lowest.
     """
     n = len(symbols)
     bits = np.uint64(int(symbols.max(initial=1)).bit_length())
@@ -27,18 +27,20 @@ def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
 
     if depth <= 3 or n < 3:
         return np.argsort(triples(np.arange(n)), kind="stable")
-    ones, twos, rest = np.arange(1, n, 3), np.arange(2, n, 3), np.arange(0, n, 3)
+    # The first group of names must end in one that reaches past the end, or it would run on into the second.
+    ones, twos, rest = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3), np.arange(0, n, 3)
     sampled = np.concatenate([ones, twos])
     kinds, names = np.unique(triples(sampled), return_inverse=True)
     order = np.argsort(names) if len(kinds) == len(names) else suffix_order(names + 1, -(-depth // 3))
     rank = np.zeros(n + 3, np.uint64)
-    rank[sampled[order]] = np.arange(len(sampled), dtype=np.uint64)
+    rank[sampled[order]] = np.arange(1, len(sampled) + 1, dtype=np.uint64)
 
     next_one = lambda at: joined(padded[at], rank[at + 1])
     next_two = lambda at: joined(padded[at], padded[at + 1], rank[at + 2])
     rest = rest[np.argsort(next_one(rest), kind="stable")]
     before = np.searchsorted(np.sort(next_one(ones)), next_one(rest)) + np.searchsorted(np.sort(next_two(twos)), next_two(rest))
-    return np.insert(sampled[order], np.maximum.accumulate(before), rest)
+    merged = np.insert(sampled[order], np.maximum.accumulate(before), rest)
+    return merged[merged < n]
 
 
 def equal_prefixes(raw: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
