@@ -31,9 +31,11 @@ THRESHOLD = 80
 MISS = 1e-6
 #: Ids that are sent to every task; longer lists are joined by shuffling.
 MOST_SENT = 2_000_000
+#: Bytes of shingle sets that are sent to every task; more are joined by shuffling.
+MOST_SENT_BYTES = 1 << 25
 #: Rounds of hub comparisons go on while the pairs left outnumber the nodes by this.
 PAIRS_PER_NODE = 4
-MOST_ROUNDS = 6
+MOST_ROUNDS = 2
 
 FACTORS = np.random.default_rng(11).integers(1, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -141,28 +143,49 @@ def confirmed(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFram
     needed = stored(holders.join(nodes, "node"), "compared_nodes")
     keyed = docs.select(F.col("doc_id").alias("holder_"), F.xxhash64("text").alias("text_key"), "text")
     held = keyed.join(few(needed), "text_key").where(F.col("holder_").eqNullSafe(F.col("holder")))
-    texts = stored(held.select("node", "text").dropDuplicates(["node"]), "compared_texts")
+    texts = held.select("node", "text").dropDuplicates(["node"])
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for group in grouped([text.as_py().encode() for text in batch.column(1)]):
+                hashes, ends = shingle_sets(group)
+                sets = [part.tobytes() for part in np.split(hashes, ends[:-1])]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(group)), pa.array(sets, pa.binary())], names=["node", "shingles"])
+                done += len(group)
+
+    sets = stored(texts.mapInArrow(shingled, "node long, shingles binary"), "compared_sets")
+    size = sets.agg(F.sum(F.length("shingles"))).first()[0] or 0
+    sets = F.broadcast(sets) if size <= MOST_SENT_BYTES else sets
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
-            for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                hashes, ends = shingle_sets([left.as_py().encode(), right.as_py().encode()])
-                union = len(np.unique(hashes))
-                good.append(100 * (len(hashes) - union) >= THRESHOLD * union)
-            yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
+            if batch.num_rows:
+                left, right = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+                sizes = np.array([(len(x) // 8, len(y) // 8) for x, y in zip(left, right, strict=True)])
+                both = np.fromiter((common(x, y) for x, y in zip(left, right, strict=True)), np.int64, len(left))
+                yield batch.select([0, 1]).filter(pa.array(100 * both >= THRESHOLD * (sizes.sum(axis=1) - both)))
+
+    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
+    both = both.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
+    return both.select("a", "b", "sa", "sb").mapInArrow(check, "a long, b long")
 
-    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("ta")), "a")
-    both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("tb")), "b")
-    return both.select("a", "b", "ta", "tb").mapInArrow(check, "a long, b long")
+
+def common(left: bytes, right: bytes) -> int:
+    """Hashes that two sorted sets share."""
+    merged = np.sort(np.frombuffer(left + right, np.uint64))
+    return int(np.count_nonzero(merged[1:] == merged[:-1]))
 
 
 def link_nodes(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """Components of the nodes that have links: ``node`` and ``component``."""
     full = signed.where("node is not null")
     entries = full.select("node", "n_shingles", F.explode("bands").alias("band")).distinct()
-    shared = entries.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    entries = stored(entries.join(shared.select("band"), "band"), "shared_bands")
+    shared = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    entries = stored(entries.join(shared, "band"), "shared_bands")
+    # The original of many copies is closer to them than they are to each other, so it shares most bands.
+    known = entries.groupBy("node").agg(F.sum("n").alias("popularity"))
+    entries = stored(entries.drop("n").join(known, "node"), "ranked_bands")
     nodes = entries.select("node").distinct()
     holders = full.select("node", "text_key", F.col("doc_id").alias("holder"), "signature").join(nodes, "node")
     first = F.min(F.struct(F.col("holder").isNull(), "holder", "text_key")).alias("first")
@@ -183,12 +206,18 @@ def link_nodes(docs: DataFrame, signed: DataFrame) -> DataFrame:
         last = turn == MOST_ROUNDS or (turn > 0 and left <= PAIRS_PER_NODE * size)
         other = placed.select("band", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("n_shingles").alias("nb"))
         if not last:
-            # One hub per bucket, another one each round.
-            hub = F.min(F.struct(F.xxhash64(F.lit(turn), "node").alias("o"), "node", "component", "n_shingles")).alias("hub")
+            # The best-known node of each bucket is its hub; later rounds try others.
+            rank = F.col("popularity") if turn == 0 else F.xxhash64(F.lit(turn), "node")
+            hub = F.max(F.struct(rank.alias("rank"), "node", "component", "n_shingles")).alias("hub")
             other = placed.groupBy("band").agg(hub).select("band", F.col("hub.node").alias("b"), F.col("hub.component").alias("cb"), F.col("hub.n_shingles").alias("nb"))
         near = (100 * F.least("n_shingles", "nb") >= THRESHOLD * F.greatest("n_shingles", "nb")) & (F.col("component") != F.col("cb"))
-        pairs = placed.join(other, "band").where(near).select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "candidate_pairs")
+        met = placed.join(other, "band").where(near).groupBy("node", "b").agg(F.count("*").alias("bands"))
+        met = met.select("*", F.least("node", "b").alias("low"), F.greatest("node", "b").alias("high"))
+        met = met.join(tested.select(F.col("a").alias("low"), F.col("b").alias("high")), ["low", "high"], "left_anti")
+        if not last:
+            # The hub that a node shares most bands with; one link is enough to join its component.
+            met = met.groupBy("node").agg(F.max(F.struct("bands", "low", "high")).alias("best")).select("best.*")
+        pairs = stored(met.select(F.col("low").alias("a"), F.col("high").alias("b")).distinct(), "candidate_pairs")
         survivors = stored(plausible(pairs, marks), "plausible_pairs")
         found = stored(confirmed(survivors, docs, marks.drop("signature")), "links")
         links = links.union(found)
