@@ -163,7 +163,8 @@ def identify(
     top = F.array_max("_posterior")
     language = F.element_at(F.array(*map(F.lit, model.languages)), F.array_position("_posterior", top).cast("int"))
     share = 1 / F.aggregate(F.transform("_posterior", lambda x: F.exp(x - F.array_max("_posterior"))), F.lit(0.0), add)
-    joined = joined.withColumns({"language": language, "language_probability": share})
+    told_by_text = F.col("_scores").isNotNull()
+    joined = joined.withColumns({"language": F.when(told_by_text, language), "language_probability": F.when(told_by_text, share)})
     joined = joined.withColumn("language_kept", F.coalesce(F.col("language_probability") >= sure, F.lit(False)))
     return joined.select(*records.columns, "language", "language_probability", "language_kept")
 

@@ -17,17 +17,22 @@ from tootlens.llm.common import SPACE, let, stored, words
 
 #: What rules may test, as ratios of the counted columns.
 FEATURES = {
-    "n_words": F.col("n_words").cast("double"),
-    "word_length": F.col("word_chars") / F.col("n_words"),
-    "symbols": F.col("n_symbols") / F.col("word_chars"),
-    "repeated_words": F.col("n_repeat_words") / F.col("n_words"),
-    "repeated_lines": F.col("n_dup_lines") / F.col("n_lines"),
-    "distinct_words": F.col("n_distinct_words") / F.col("n_words"),
-    "words_per_line": F.col("n_words") / F.col("n_lines"),
-    "digits": F.col("n_digits") / F.col("word_chars"),
+    "n_words": "double(n_words)",
+    "word_length": "try_divide(word_chars, n_words)",
+    "symbols": "try_divide(n_symbols, word_chars)",
+    "repeated_words": "try_divide(n_repeat_words, n_words)",
+    "repeated_lines": "try_divide(n_dup_lines, n_lines)",
+    "distinct_words": "try_divide(n_distinct_words, n_words)",
+    "words_per_line": "try_divide(n_words, n_lines)",
+    "digits": "try_divide(n_digits, word_chars)",
 }
 
 
+def feature(name: str) -> Column:
+    """A feature's value; 0 where it is undefined."""
+    return F.coalesce(F.expr(FEATURES[name]), F.lit(0.0))
+
+
 def repeated_words(words_: Column) -> Column:
     """Words inside three-word windows that occur at least twice in the array.
 
@@ -83,8 +88,8 @@ class Condition:
     value: float
 
     def column(self) -> Column:
-        feature = F.coalesce(FEATURES[self.feature], F.lit(0.0))
-        return feature > self.value if self.above else feature <= self.value
+        value = feature(self.feature)
+        return value > self.value if self.above else value <= self.value
 
     def __str__(self):
         return f"{self.feature} {'>' if self.above else '<='} {self.value:g}"
@@ -129,7 +134,7 @@ def learn(labelled: DataFrame, bins: int = 64, most_rules: int = 8, most_conditi
     size.  A rule is accepted while at least ``support`` held-out rows match
     it and ``precision`` of them are bad.  Without bad rows the list is empty.
     """
-    values = {name: F.coalesce(column, F.lit(0.0)) for name, column in FEATURES.items()}
+    values = {name: feature(name) for name in FEATURES}
     steps = [i / bins for i in range(1, bins)]
     cut = labelled.agg(*(F.percentile_approx(v, steps, 10_000).alias(k) for k, v in values.items())).first()
     cuts = {k: sorted(set(cut[k] or [])) for k in values}
@@ -151,15 +156,15 @@ def learn(labelled: DataFrame, bins: int = 64, most_rules: int = 8, most_conditi
             for r in covered.select("bad", F.explode("cells").alias("c")).groupBy("c.feature", "c.bin").agg(bad, good).collect():
                 table.setdefault(r["feature"], []).append((r["bin"], r["bad"], r["good"]))
             best = (0.0, None)
-            for feature, counts in sorted(table.items()):
+            for name, counts in sorted(table.items()):
                 p, n = sum(c[1] for c in counts), sum(c[2] for c in counts)
                 low_p = low_n = 0
                 for place, dp, dn in sorted(counts):
                     low_p, low_n = low_p + dp, low_n + dn
-                    if place < len(cuts[feature]):
-                        value = cuts[feature][place]
+                    if place < len(cuts[name]):
+                        value = cuts[name][place]
                         for above, side in ((False, (low_p, low_n)), (True, (p - low_p, n - low_n))):
-                            best = max(best, (_gain((p, n), side), Condition(feature, above, value)), key=lambda x: x[0])
+                            best = max(best, (_gain((p, n), side), Condition(name, above, value)), key=lambda x: x[0])
             if best[1] is None or best[0] <= 0:
                 break
             rule.append(best[1])
