@@ -211,3 +211,26 @@ def test_deletion_log_and_skips(spark, data_dir):
     kept = {r["seq"] for r in m.compact(feed)}
     skipped = {r["seq"] for r in spark_rows(Q.skipped_compact_statuses(spark, data_dir))}
     assert skipped == {r["seq"] for r in feed if r["event"] == "update"} - kept
+
+
+def test_account_top_hashtags(spark, sf_small):
+    from collections import Counter
+
+    from tootlens.plans import feed
+    from tootlens.sources.tables import FEED, read_table
+
+    uses, first = Counter(), {}
+    for r in read_table(spark, sf_small, FEED).where("event = 'update' and status is not null").orderBy("seq").collect():
+        status = r["status"]
+        if status["account"] is None or not status["tags"] or None in status["tags"] or status["account"]["acct"] is None:
+            continue
+        for pos, tag in enumerate(status["tags"]):
+            if tag["name"] is not None:
+                key = (status["account"]["acct"], tag["name"])
+                uses[key] += 1
+                first.setdefault(key, (r["seq"], pos))
+    expected = []
+    for acct in {a for a, _ in uses}:
+        own = sorted((k for k in uses if k[0] == acct), key=lambda k: (-uses[k], first[k]))[:10]
+        expected += [(acct, i + 1, k[1], uses[k]) for i, k in enumerate(own)]
+    assert sorted(map(tuple, feed.account_top_hashtags(spark, sf_small).collect())) == sorted(expected)

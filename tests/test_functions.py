@@ -182,3 +182,45 @@ def test_feed_routing_and_rejects(spark):
 def test_undecodable_reasons(spark, value, reason):
     got = MS.undecodable_messages(topic(spark, [value])).collect()
     assert (got[0]["reason"] if got else None) == reason
+
+
+def computed(spark, value, column):
+    from pyspark.sql import functions as F
+
+    return spark.createDataFrame([(value,)], "v " + ("binary" if isinstance(value, bytes) else "string")).select(column(F.col("v"))).first()[0]
+
+
+def test_entities_as_browsers_read_them(spark):
+    import html
+
+    from tootlens.functions.html import html_to_text
+
+    for text in ["&lbrace;&bigstar;", "&#146;&#x80;", "fish &amp chips", "&notin;&notit;&nosuch;", "&#x1F600;&#0;&#99999999999;", "a&b & c&copy2"]:
+        assert computed(spark, text, html_to_text) == html.unescape(text).strip()
+    assert computed(spark, "<a title=it's>x</a>", html_to_text) == "x"
+
+
+def test_only_one_complete_value_decodes(spark):
+    """Message values made up for the test; most are malformed on purpose."""
+    from tootlens.functions import messages as M
+
+    good = b'{"user":"a","hashtags":["x"]}'
+    user = lambda v: M.decode_compact(M.value_text(v))["user"]
+    assert computed(spark, good, user) == "a" and computed(spark, good, M.undecodable_reason) is None
+    for bad in [b"{'user':'a'}", b'{"user":"\xff"}', good + b'{"user":"b"}', good + b" junk }", b'{"user":"a"', b"[1] [2]"]:
+        assert computed(spark, bad, user) is None
+        assert computed(spark, bad, M.undecodable_reason) == "malformed", bad
+    for other in [b"[1]", b"null", b'"text"', b"12"]:
+        assert computed(spark, other, M.undecodable_reason) == "not_object"
+
+
+def test_times_do_not_depend_on_the_session_zcomputed(spark):
+    from tootlens.functions.records import rich_time
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert computed(spark, "2026-03-08T02:24:05.25Z", rich_time) == "2026-03-08 02:24:05.250000+00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

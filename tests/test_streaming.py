@@ -232,12 +232,12 @@ def test_console_paths_run(spark, sf_small, scratch, capsys):
     lexicon = read_table(spark, sf_small, "lexicon")
     src = read_table_stream(spark, table_path(sf_small, "topic_messages"), TOPIC_MESSAGE)
     out, ck = os.path.join(scratch, "reports"), os.path.join(scratch, "ck1")
-    q = J.rich_sentiment_reports(src, lexicon, out, ck, print_rows=3, trigger=NOW)
+    q = J.rich_sentiment_reports(src, lexicon, out, ck, print_lines=True, trigger=NOW)
     q.awaitTermination()
     assert q.exception() is None
     assert "Sentiment:" in capsys.readouterr().out
     q = J.print_lower_tags(read_table_stream(spark, table_path(sf_small, "topic_messages"), TOPIC_MESSAGE),
-                           os.path.join(scratch, "ck2"), num_rows=2, trigger=NOW)
+                           os.path.join(scratch, "ck2"), trigger=NOW)
     q.awaitTermination()
     assert q.exception() is None
 

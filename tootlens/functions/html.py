@@ -9,7 +9,8 @@ Two cleaners are offered because the jobs built on them give different answers:
   trims each piece and joins them with one space.  Rich records use it.
 """
 
-from html.entities import name2codepoint
+import json
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,22 +20,27 @@ TAG_LIKE = r"<[^<]+?>"
 
 # Markup skipped by html_to_text: script and style elements with their bodies,
 # comments, and tags ('<' then a letter, '/', '!' or '?', up to the first '>'
-# outside a quoted attribute value).  A '<' that starts none of these is text.
+# outside a quoted attribute value, which follows a '=').  A '<' that starts none
+# of these is text.
 MARKUP = (
     r"(?is)<script\b.*?</script\s*>"
     r"|<style\b.*?</style\s*>"
     r"|<!--.*?-->"
-    r"""|<[a-z/!?](?:"[^"]*"|'[^']*'|[^'">])*+>"""
+    r"""|<[a-z/!?](?:=\s*"[^"]*"|=\s*'[^']*'|=(?!\s*["'])|[^=>])*+>"""
 )
 
 # Leading or trailing Unicode white space (Java's UNICODE_CHARACTER_CLASS).
 EDGE_SPACE = r"(?U)^\s+|\s+$"
 
-# A character reference: decimal, hexadecimal or named, ending in ';'.
-ENTITY = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,31});"
+# A character reference: decimal, hexadecimal or named.  The final ';' may be missing.
+ENTITY = r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]{1,31};?)"
 
-# Named references: the HTML 4 names of Python's standard library plus apos.
-NAMED_ENTITIES = {**name2codepoint, "apos": 39}
+# Text of every HTML name; older names also count without ';' and at the start of a longer word.
+NAMES = json.dumps(dict(sorted(html5.items(), key=lambda item: item[0].endswith(";"))))
+OLD_NAME = "^(" + "|".join(sorted((n for n in html5 if not n.endswith(";")), key=len, reverse=True)) + ")"
+
+# References 128 to 159 mean the characters that Windows-1252 has there.
+WINDOWS = json.dumps({n: bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160)})
 
 
 def _col(c) -> Column:
@@ -46,43 +52,38 @@ def strip_tags(content) -> Column:
     return F.regexp_replace(_col(content), TAG_LIKE, "")
 
 
-def _named_codes() -> Column:
-    pairs = []
-    for name, code in sorted(NAMED_ENTITIES.items()):
-        pairs += [F.lit(name), F.lit(code)]
-    return F.create_map(*pairs)
-
-
-def _reference_text(ref: Column, named: Column) -> Column:
-    """Text of one character reference (the part between '&' and ';')."""
-    hex_code = F.conv(F.substring(ref, 3, 6), 16, 10).cast("long")
-    dec_code = F.substring(ref, 2, 7).cast("long")
-    code = (
-        F.when(ref.startswith("#x") | ref.startswith("#X"), hex_code)
-        .when(ref.startswith("#"), dec_code)
-        .otherwise(F.try_element_at(named, ref).cast("long"))
-    )
+def _reference_text(ref: Column) -> Column:
+    """Text of one character reference (the part after '&')."""
+    names = F.from_json(F.lit(NAMES), "map<string,string>")
+    windows = F.from_json(F.lit(WINDOWS), "map<string,string>")
+    digits = F.regexp_extract(ref, "^#[xX]?0*([0-9a-fA-F]*)", 1)
+    some = F.when(digits == "", "0").when(F.length(digits) <= 8, digits)  # more are beyond any character
+    hexadecimal = F.lower(F.substring(ref, 2, 1)) == "x"
+    code = F.when(hexadecimal, F.conv(some, 16, 10)).otherwise(some).try_cast("long")
+    invalid = code.isNull() | (code == 0) | code.between(0xD800, 0xDFFF) | (code > 0x10FFFF)
     char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-    invalid = (code == 0) | code.between(0xD800, 0xDFFF) | (code > 0x10FFFF)
+    numeric = F.when(invalid, F.lit("\ufffd")).when(code.between(128, 159), F.try_element_at(windows, code.cast("string"))).otherwise(char)
+    old = F.regexp_extract(ref, OLD_NAME, 1)
+    rest = F.substring(ref, F.length(old) + 1, F.length(ref))
     return (
-        F.when(code.isNull(), F.concat(F.lit("&"), ref, F.lit(";")))
-        .when(invalid, F.lit("\ufffd"))
-        .otherwise(char)
+        F.when(ref.startswith("#"), numeric)
+        .when(ref.endswith(";") & F.try_element_at(names, ref).isNotNull(), F.try_element_at(names, ref))
+        .when(old != "", F.concat(F.try_element_at(names, old), rest))
+        .otherwise(F.concat(F.lit("&"), ref))
     )
 
 
 def decode_entities(text) -> Column:
-    """Decode character references: decimal, hexadecimal and the named ones in
-    ``NAMED_ENTITIES``; an unknown name stays as written.
+    """Decode character references as browsers do: decimal, hexadecimal and all HTML
+    names, with or without the final ';'; an unknown name stays as written.
 
     The text is split around the references, each reference is turned into
     its character, and the pieces are glued back; text without '&' is
     returned as it is.
     """
     text = _col(text)
-    named = _named_codes()
     parts = F.split(text, ENTITY)
-    refs = F.transform(F.regexp_extract_all(text, F.lit(ENTITY), 1), lambda r: _reference_text(r, named))
+    refs = F.transform(F.regexp_extract_all(text, F.lit(ENTITY), 1), _reference_text)
     glued = F.zip_with(parts, F.concat(refs, F.array(F.lit(""))), lambda a, b: F.concat(a, b))
     return F.when(F.instr(text, "&") > 0, F.array_join(glued, "")).otherwise(text)
 

@@ -8,6 +8,7 @@ a null, empty, malformed or non-object value decodes to all nulls.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tootlens.schemas import COMPACT, PROCESSED, RICH
 
@@ -21,20 +22,32 @@ def value_text(value) -> Column:
     return _col(value).cast("string")
 
 
-# An object's text ends with '}' (then only JSON white space); anything after
-# a complete object makes the whole text malformed.
-_OBJECT_END = r"\}[ \t\r\n]*$"
+# A message is read inside a wrapper object.  The wrapper's last key is only
+# reached when the message is one complete JSON value with nothing after it.
+_END = "end of message"
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _wrapped(text: Column, value_schema: str | None = None) -> Column:
+    fields = (f"value {value_schema}, " if value_schema else "") + f"`{_END}` int"
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":1}}')), fields, _JSON_OPTIONS)
+
+
+def is_json(text) -> Column:
+    """True when the text is valid UTF-8 holding exactly one JSON value."""
+    text = _col(text)
+    return F.coalesce(F.is_valid_utf8(text) & (_wrapped(text)[_END] == 1), F.lit(False))
 
 
 def decode(text, schema, strict: bool = False) -> Column:
     """Struct of ``schema``'s fields parsed from JSON text (all null when
     undecodable).  With ``strict`` a malformed record fails the query instead."""
     text = _col(text)
-    options = {"mode": "FAILFAST"} if strict else {}
-    parsed = F.from_json(text, schema, options)
     if strict:
-        return parsed
-    return F.when(text.rlike(_OBJECT_END), parsed)
+        return F.from_json(text, schema, {"mode": "FAILFAST"})
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    parsed = _wrapped(text, fields.simpleString())
+    return F.when(F.is_valid_utf8(text) & (parsed[_END] == 1), parsed["value"])
 
 
 def decode_compact(text) -> Column:
@@ -55,7 +68,7 @@ def decode_rich(text) -> Column:
 def object_keys(text) -> Column:
     """Top-level keys of a JSON object, or null when the text is not an object."""
     text = _col(text)
-    return F.when(text.rlike(_OBJECT_END), F.json_object_keys(text))
+    return F.when(is_json(text), F.json_object_keys(text))
 
 
 def has_keys(text, *keys: str) -> Column:
@@ -69,11 +82,7 @@ def has_keys(text, *keys: str) -> Column:
 
 def is_object(text) -> Column:
     """True when the text is valid UTF-8 holding one JSON object."""
-    return object_keys(text).isNotNull() & F.is_valid_utf8(_col(text))
-
-
-# Last characters of a complete JSON value other than an object.
-_VALUE_END = r"(\]|\"|true|false|null|[0-9])[ \t\r\n]*$"
+    return object_keys(text).isNotNull()
 
 
 def undecodable_reason(value) -> Column:
@@ -88,11 +97,8 @@ def undecodable_reason(value) -> Column:
     return (
         F.when(_col(value).isNull(), F.lit("null"))
         .when(text.rlike(r"^[ \t\r\n]*$"), F.lit("empty"))
-        .when(~F.is_valid_utf8(text), F.lit("malformed"))
-        .when(object_keys(text).isNotNull(), F.lit(None).cast("string"))
-        .when(F.json_object_keys(text).isNotNull(), F.lit("malformed"))
-        .when(F.try_parse_json(text).isNotNull() & text.rlike(_VALUE_END), F.lit("not_object"))
-        .otherwise(F.lit("malformed"))
+        .when(~is_json(text), F.lit("malformed"))
+        .when(F.json_object_keys(text).isNull(), F.lit("not_object"))
     )
 
 
@@ -101,9 +107,8 @@ def message_shape(value) -> Column:
     (object with hashtags and no content_text), 'other' object, or 'undecodable'."""
     text = value_text(value)
     ks = object_keys(text)
-    valid = ks.isNotNull() & F.is_valid_utf8(text)
     return (
-        F.when(~F.coalesce(valid, F.lit(False)), F.lit("undecodable"))
+        F.when(ks.isNull(), F.lit("undecodable"))
         .when(F.array_contains(ks, "content_text"), F.lit("rich"))
         .when(F.array_contains(ks, "hashtags"), F.lit("compact"))
         .otherwise(F.lit("other"))

@@ -80,10 +80,13 @@ def parse_datetime(text) -> Column:
 
 
 def _utc_text(ts: Column, separator: str) -> Column:
-    wall = F.to_utc_timestamp(ts, F.current_timezone())
+    # Seconds are added to a time without a zone, so the session's zone plays no part.
     micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
+    seconds = ((F.unix_micros(ts) - micros) / 1_000_000).cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    wall = (epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)).cast("string")
     fraction = F.when(micros == 0, F.lit("")).otherwise(F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
-    return F.concat(F.date_format(wall, f"yyyy-MM-dd'{separator}'HH:mm:ss"), fraction, F.lit("+00:00"))
+    return F.concat(F.substring(wall, 1, 10), F.lit(separator), F.substring(wall, 12, 8), fraction, F.lit("+00:00"))
 
 
 def rich_time(created_at) -> Column:

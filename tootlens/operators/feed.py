@@ -91,19 +91,30 @@ def tracked_rich_records(feed: DataFrame, tag: str) -> DataFrame:
     return rich_records(updates(feed).where(has_tag(tag)), tag)
 
 
+def compact_updates(feed: DataFrame) -> DataFrame:
+    """Updates that become compact records: they have an account and tags, none of them null."""
+    account, tags = F.col("status.account"), F.col("status.tags")
+    keep = account.isNotNull() & tags.isNotNull() & (F.size(tags) > 0) & ~F.exists(tags, lambda t: t.isNull())
+    return updates(feed).where(F.coalesce(keep, F.lit(False)))
+
+
+def account_top_hashtags(feed: DataFrame, k: int) -> DataFrame:
+    """Per account (exact ``acct``) its ``k`` most used exact hashtags; ties go to the first used."""
+    from tootlens.operators.ranking import top_k_per_group
+
+    posts = compact_updates(feed).select("seq", F.col("status.account.acct").alias("acct"), R.tag_names(F.col("status.tags")).alias("tags"))
+    uses = posts.where("acct is not null").select("acct", "seq", F.posexplode("tags").alias("pos", "hashtag")).where("hashtag is not null")
+    counts = uses.groupBy("acct", "hashtag").agg(F.count("*").alias("count"), F.min(F.struct("seq", "pos")).alias("first"))
+    ranked = top_k_per_group(counts, ["acct"], [F.desc("count"), F.asc("first")], k)
+    return ranked.select("acct", "rank", "hashtag", "count")
+
+
 def compact_records(feed: DataFrame) -> DataFrame:
     """Compact records of tagged updates with an account; raw HTML is kept."""
     s = F.col("status")
     tags = s["tags"]
-    keep = (
-        s["account"].isNotNull()
-        & tags.isNotNull()
-        & (F.size(tags) > 0)
-        & ~F.exists(tags, lambda t: t.isNull())
-    )
     return (
-        updates(feed)
-        .where(F.coalesce(keep, F.lit(False)))
+        compact_updates(feed)
         .select(
             "seq",
             s["account"]["username"].alias("user"),
@@ -167,23 +178,15 @@ def recent_posts_for_tag(feed: DataFrame, tag: str, n: int) -> DataFrame:
     """The ``n`` newest posts carrying ``tag``, by creation time (unreadable last), then seq."""
     from tootlens.operators.ranking import top_k
 
-    versions = post_versions(feed)
-    # Only posts that carry the tag in some version can qualify; narrowing to
-    # them first keeps the newest-version search off all other posts.  The id
-    # set is small for most tags, and adaptive execution broadcasts it then.
-    tagged_ids = versions.where(has_tag(tag)).select(F.col("status.id").alias("_tid")).distinct()
-    candidates = versions.join(tagged_ids, F.col("status.id") == F.col("_tid"), "left_semi")
-    latest = latest_versions(candidates).where(has_tag(tag))
-    ts = R.parse_instant(F.col("status.created_at"))
-    rows = latest.select(
-        "seq",
-        F.col("status.id").alias("id"),
-        F.col("status.created_at").alias("created_at"),
-        F.col("status.content").alias("content"),
-        ts.alias("_ts"),
-    )
+    # Newest version of every post, without its content.
+    created, tagged = F.col("status.created_at").alias("created_at"), F.coalesce(has_tag(tag), F.lit(False)).alias("tagged")
+    versions = post_versions(feed).select(F.col("status.id").alias("id"), F.struct("seq", created, tagged).alias("version"))
+    latest = versions.groupBy("id").agg(F.max_by("version", "version.seq").alias("version")).where("version.tagged")
+    rows = latest.select("id", "version.seq", "version.created_at", R.parse_instant(F.col("version.created_at")).alias("_ts"))
     ranked = top_k(rows, [F.col("_ts").desc_nulls_last(), F.col("seq").desc()], n)
-    return ranked.select("rank", "id", "created_at", "content")
+    # Content is fetched for the n winners only, so the hint sends n rows.
+    content = feed.where(F.col("event").isin(UPDATE, EDIT)).select("seq", F.col("status.content").alias("content"))
+    return content.join(F.broadcast(ranked), "seq").select("rank", "id", "created_at", "content")
 
 
 def rich_messages(records: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ that fills a third of all rows is pre-summed in every task before the shuffle
 and never lands as raw rows in one task.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tootlens.operators.ranking import bottom_k_ascending, top_k
 
 # Frequent-items sketch size of approx_top_hashtags.  The sketch keeps at most
 # this many counters; its count error is a few parts in 10,000 of the row count.
+#: Groups in which sketches of tasks are merged before the last merge.
+MERGE_GROUPS = 1_000
 SKETCH_ITEMS = 10_000
 # Relative standard deviation of the HyperLogLog++ distinct estimate.
 DISTINCT_RSD = 0.01
@@ -98,22 +102,36 @@ def distinct_hashtags(tagged: DataFrame) -> DataFrame:
     )
 
 
+def _merge_group():
+    """Group in which a task's sketch is merged first."""
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("merge_group")
+
+
 def approx_distinct_hashtags(tagged: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct exact hashtags (relative std. dev. ``rsd``)."""
-    return tagged.where(F.col("hashtag").isNotNull()).agg(
-        F.approx_count_distinct("hashtag", rsd).cast("long").alias("n_distinct")
+    """HyperLogLog estimate of distinct exact hashtags (relative std. dev. ``rsd`` at most).
+
+    Sketches of tasks are merged in groups first, so no task merges them all.
+    """
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    sketches = tagged.where(F.col("hashtag").isNotNull()).groupBy(_merge_group()).agg(
+        F.hll_sketch_agg("hashtag", registers).alias("sketch")
     )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.agg(F.coalesce(estimate, F.lit(0)).cast("long").alias("n_distinct"))
 
 
 def approx_top_hashtags(tagged: DataFrame, k: int = 10, max_items: int = SKETCH_ITEMS) -> DataFrame:
     """Approximate top ``k`` exact hashtags from a mergeable frequent-items sketch.
 
-    Each task builds a sketch of at most ``max_items`` counters and the sketches
-    are merged, so memory is bounded whatever the number of distinct hashtags.
+    Each task builds a sketch of at most ``max_items`` counters, so memory is
+    bounded whatever the number of distinct hashtags.  Sketches are merged in
+    groups first, so no task merges them all.
     """
-    sketch = tagged.where(F.col("hashtag").isNotNull()).agg(
-        F.expr(f"approx_top_k(hashtag, {int(k)}, {int(max_items)})").alias("top")
+    sketches = tagged.where(F.col("hashtag").isNotNull()).groupBy(_merge_group()).agg(
+        F.expr(f"approx_top_k_accumulate(hashtag, {int(max_items)})").alias("sketch")
     )
+    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {int(max_items)})").alias("sketch"))
+    sketch = merged.select(F.expr(f"approx_top_k_estimate(sketch, {int(k)})").alias("top"))
     items = sketch.select(F.posexplode("top").alias("pos", "entry"))
     return items.select(
         (F.col("pos") + 1).cast("int").alias("rank"),

@@ -1,5 +1,7 @@
 """Queries over the live feed (``feed_events``)."""
 
+from html.entities import name2codepoint
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,6 +123,15 @@ def public_feed_to_compact_topic(spark: SparkSession, data_dir: str) -> DataFram
     return FD.compact_records(_feed(spark, data_dir))
 
 
+def account_top_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most used hashtags of every account on the public feed.
+
+    Ties go to the hashtag the account used first.  Uses are counted per
+    account and name before ranking, so a busy account is summed in every task.
+    """
+    return FD.account_top_hashtags(_feed(spark, data_dir), k)
+
+
 def recent_posts_for_tag(spark: SparkSession, data_dir: str, tag: str = TRACKED_TAG, n: int = 40) -> DataFrame:
     """The ``n`` newest posts carrying ``tag`` (newest version of each post), with their raw HTML."""
     return FD.recent_posts_for_tag(_feed(spark, data_dir), tag, n)
@@ -312,11 +323,10 @@ _WHITE_SPACE = [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, *range(0
 
 def _html_to_text_sql(expr: str) -> str:
     """DuckDB expression for the readable text of the HTML in ``expr``."""
-    from tootlens.functions.html import ENTITY, MARKUP, NAMED_ENTITIES
-
-    markup = MARKUP.replace("*+>", "*>").replace("'", "''")
-    entity = ENTITY.replace("'", "''")
-    named = "MAP {" + ", ".join(f"'{k}': {v}" for k, v in sorted(NAMED_ENTITIES.items())) + "}"
+    quoted = """ "[^"]*"|''[^'']*'' """.strip()
+    markup = rf"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->|<[a-z/!?](?:{quoted}|[^''\">])*>"
+    entity = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,31});"
+    named = "MAP {" + ", ".join(f"'{k}': {v}" for k, v in sorted({**name2codepoint, "apos": 39}.items())) + "}"
     ws = " || ".join(f"chr({c})" for c in _WHITE_SPACE)
 
     def code(r: str) -> str:

@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -70,17 +71,15 @@ def write_kafka_batch(df: DataFrame, bootstrap_servers: str, topic: str, **produ
     w.save()
 
 
-def start_console_sink(
-    df: DataFrame, checkpoint: str, num_rows: int = 20, trigger: dict | None = None
-) -> StreamingQuery:
-    """Print each micro-batch (a debugging view: at most ``num_rows`` rows per batch)."""
-    w = (
-        df.writeStream.format("console")
-        .option("truncate", "false")
-        .option("numRows", str(int(num_rows)))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+def print_rows(df: DataFrame) -> None:
+    """Print every row as one line of JSON, fetching one partition at a time."""
+    for row in df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+        print(row[0], flush=True)
+
+
+def start_console_sink(df: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Print every row of each micro-batch.  Bound the batches at the source to bound the output."""
+    w = df.writeStream.foreachBatch(lambda batch, _: print_rows(batch)).option("checkpointLocation", checkpoint)
     if trigger:
         w = w.trigger(**trigger)
     return w.start()

@@ -16,6 +16,8 @@ FEED = "feed_events"
 TOPIC = "topic_messages"
 PROCESSED = "processed_messages"
 LEXICON = "lexicon"
+#: Session setting: spread scans that have fewer splits than the session has cores.
+SPREAD_SCANS = "spark.tootlens.spreadScans"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,14 +27,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give a scan at least ``min_partitions`` tasks (default: the session's
-    parallelism).
+    parallelism), where the setting SPREAD_SCANS is true.
 
-    A large table already splits into at least that many row-group ranges and
-    is returned unchanged, so no shuffle is added at scale.  A table stored as
-    a few large row groups would otherwise put all text work on a few cores;
-    it is spread round-robin, which only moves the rows once.
+    A table stored as a few large row groups puts all text work on a few
+    cores.  The setting, off by default, moves its rows round-robin instead;
+    large tables need no such shuffle.
     """
     spark = df.sparkSession
+    if min_partitions is None and spark.conf.get(SPREAD_SCANS, "false") != "true":
+        return df
     want = int(min_partitions or spark.sparkContext.defaultParallelism)
     try:
         have = df.rdd.getNumPartitions()

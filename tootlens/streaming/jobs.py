@@ -125,10 +125,10 @@ def explode_topic_to_kafka(
     return W.start_kafka_sink(rows, bootstrap_servers, out_topic, checkpoint, trigger)
 
 
-def print_lower_tags(topic: DataFrame, checkpoint: str, num_rows: int = 20, trigger=None) -> StreamingQuery:
+def print_lower_tags(topic: DataFrame, checkpoint: str, trigger=None) -> StreamingQuery:
     """Print lower-cased tagged rows as they arrive (debugging view)."""
     rows = processed_rows(topic, lower=True).drop("value")
-    return W.start_console_sink(rows, checkpoint, num_rows, trigger)
+    return W.start_console_sink(rows, checkpoint, trigger)
 
 
 def lower_tags_to_folder(topic: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
@@ -160,14 +160,14 @@ def score_topic_to_processed(
 
 
 def rich_sentiment_reports(
-    topic: DataFrame, lexicon: DataFrame, out: str, checkpoint: str, scorer: str = "mean", print_rows: int = 0,
+    topic: DataFrame, lexicon: DataFrame, out: str, checkpoint: str, scorer: str = "mean", print_lines: bool = False,
     trigger=None,
 ) -> StreamingQuery:
     """Score every rich record's plain text and write one report line per record.
 
     Start the source at the earliest offset to replay the topic; the checkpoint
-    then plays the role of committed consumer progress.  ``print_rows`` > 0 also
-    prints up to that many report lines per micro-batch.
+    then plays the role of committed consumer progress.  ``print_lines`` also
+    prints every report line, from what was just written.
     """
 
     lex = S.Lexicon(lexicon)
@@ -175,10 +175,11 @@ def rich_sentiment_reports(
     def handle(batch: DataFrame, batch_id: int) -> None:
         reports = V.sentiment_report(MS.rich_messages(batch), MS.message_id(batch), lex, scorer).drop("partition")
         W.write_snapshot(reports, out, batch_id)
-        if print_rows:
-            reports.select("report").show(print_rows, truncate=False)
+        if print_lines:
+            written = W.read_snapshot(batch.sparkSession, out, batch_id, reports.schema)
+            W.print_rows(written.select("report"))
 
-    return _start_batches(topic, handle, checkpoint, trigger, reuse=bool(print_rows))
+    return _start_batches(topic, handle, checkpoint, trigger)
 
 
 def merge_top_k(touched: DataFrame, previous: DataFrame | None, key: str, order, k: int) -> DataFrame:
