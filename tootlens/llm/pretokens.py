@@ -20,7 +20,7 @@ class IdMemo(dict):
     ``longest`` characters are encoded each time, which bounds the memory.
     """
 
-    def __init__(self, encode, entries: int = 1_000_000, longest: int = 64):
+    def __init__(self, encode, entries: int = 300_000, longest: int = 64):
         super().__init__()
         self.encode, self.entries, self.longest = encode, entries, longest
 

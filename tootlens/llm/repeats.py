@@ -33,7 +33,7 @@ WINDOW = 50
 GRAM = 20
 #: Windows in a piece at most; runs with one anchor are longer only where a text repeats itself.
 RUN = 32
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 #: An anchor in more documents than this is common: its windows are dealt out one by one.
 COMMON = 5_000
 #: Bytes of pieces whose suffixes are sorted at a time.
