@@ -34,6 +34,7 @@ CASES = {
     "top_hashtags": (T.top_hashtags, T.TOP_HASHTAGS_SQL),
     "top_hashtags_lower": (T.top_hashtags_lower, T.TOP_HASHTAGS_LOWER_SQL),
     "distinct_hashtags": (T.distinct_hashtags, T.DISTINCT_HASHTAGS_SQL),
+    "hashtag_pairs": (T.hashtag_pairs, T.HASHTAG_PAIRS_SQL),
     "hashtag_trend": (T.hashtag_trend, T.HASHTAG_TREND_SQL),
     "top_hashtags_per_window": (T.top_hashtags_per_window, T.TOP_HASHTAGS_PER_WINDOW_SQL),
     "message_shape_counts": (T.message_shape_counts, T.MESSAGE_SHAPE_COUNTS_SQL),

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tootlens.operators.ranking import bottom_k_ascending, top_k
 
-# Frequent-items sketch size of approx_top_hashtags.  The sketch keeps at most
-# this many counters; its count error is a few parts in 10,000 of the row count.
 #: Groups in which sketches of tasks are merged before the last merge.
 MERGE_GROUPS = 1_000
+# Frequent-items sketch size of approx_top_hashtags.  The sketch keeps at most
+# this many counters; its count error is a few parts in 10,000 of the row count.
 SKETCH_ITEMS = 10_000
 # Relative standard deviation of the HyperLogLog++ distinct estimate.
 DISTINCT_RSD = 0.01
@@ -102,6 +102,19 @@ def distinct_hashtags(tagged: DataFrame) -> DataFrame:
     )
 
 
+def hashtag_pairs(decoded: DataFrame) -> DataFrame:
+    """Posts that use each two different hashtags together.
+
+    A post counts once per pair; ``hashtag_a`` is the smaller by UTF-8 bytes.
+    Pairs leave a post one by one and are pre-summed in every task.
+    """
+    names = F.array_sort(F.array_distinct(F.array_compact("hashtags")))
+    firsts = decoded.select(names.alias("names")).select("names", F.posexplode("names").alias("pos", "hashtag_a"))
+    later = F.slice("names", F.col("pos") + 2, F.size("names"))
+    pairs = firsts.select("hashtag_a", F.explode(later).alias("hashtag_b"))
+    return pairs.groupBy("hashtag_a", "hashtag_b").agg(F.count(F.lit(1)).alias("posts"))
+
+
 def _merge_group():
     """Group in which a task's sketch is merged first."""
     return F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("merge_group")

@@ -76,6 +76,11 @@ def distinct_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return HT.distinct_hashtags(tagged(spark, data_dir))
 
 
+def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of posts that use each two different hashtags together."""
+    return HT.hashtag_pairs(decode_messages(spark, data_dir))
+
+
 def approx_distinct_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct exact hashtags."""
     return HT.approx_distinct_hashtags(tagged(spark, data_dir))
@@ -187,6 +192,13 @@ SELECT count(DISTINCT hashtag) AS n_exact, count(DISTINCT lower(hashtag)) AS n_l
 FROM ({_TAGGED_SQL})
 """
 
+HASHTAG_PAIRS_SQL = f"""
+WITH names AS (SELECT DISTINCT "offset", hashtag FROM ({_TAGGED_SQL}) WHERE hashtag IS NOT NULL)
+SELECT a.hashtag AS hashtag_a, b.hashtag AS hashtag_b, count(*) AS posts
+FROM names a JOIN names b ON a."offset" = b."offset" AND a.hashtag < b.hashtag
+GROUP BY 1, 2
+"""
+
 _TIMED_TAGGED_SQL = f"""
 SELECT *, CASE WHEN regexp_full_match("timestamp",
                  '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}(:?\\d{{2}})?)')

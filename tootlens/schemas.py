@@ -62,6 +62,9 @@ TOPIC_MESSAGE = StructType(
     ]
 )
 
+# A landed row of a raw topic with several partitions; a message may be landed twice.
+PARTITIONED_MESSAGE = StructType([StructField("row_id", LongType())] + TOPIC_MESSAGE.fields)
+
 # A message of the processed topic (one per post and hashtag).
 PROCESSED_MESSAGE = StructType(
     [
@@ -116,6 +119,7 @@ LEXICON = StructType(
 TABLE_SCHEMAS = {
     "feed_events": FEED_EVENT,
     "topic_messages": TOPIC_MESSAGE,
+    "partitioned_messages": PARTITIONED_MESSAGE,
     "processed_messages": PROCESSED_MESSAGE,
     "lexicon": LEXICON,
 }

@@ -14,6 +14,7 @@ from tootlens.schemas import TABLE_SCHEMAS
 
 FEED = "feed_events"
 TOPIC = "topic_messages"
+PARTITIONED = "partitioned_messages"
 PROCESSED = "processed_messages"
 LEXICON = "lexicon"
 #: Session setting: spread scans that have fewer splits than the session has cores.
