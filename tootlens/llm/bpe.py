@@ -131,6 +131,19 @@ def decode(ids: Column, vocabulary: bytes) -> Column:
     return raw(ids)
 
 
+def round_trip(text: Column, vocabulary: bytes) -> Column:
+    """``ids`` of each text and the bytes they ``decoded`` to, both from one Python worker."""
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = codec(vocabulary)
+        for texts in batches:
+            ids = texts.map(bpe.encode)
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(bpe.decode)})
+
+    return both(text)
+
+
 def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (binary) of every document.
 
@@ -144,10 +157,10 @@ def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 
 def round_trip_digests(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """Per document the number of ids and SHA-256 digests of the ids and of the decoded bytes."""
-    encoded = encode_documents(docs, vocabulary)
+    encoded = docs.select("doc_id", round_trip(docs["text"], vocabulary).alias("trip"))
     return encoded.select(
         "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        (F.length("trip.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
