@@ -79,10 +79,10 @@ def rich_sentiment_report(
 
 
 def _latest(spark: SparkSession, out: str) -> DataFrame:
-    ids = W.snapshot_ids(spark, out)
-    if not ids:
+    path = W.latest_snapshot_file(spark, out)
+    if path is None:
         raise RuntimeError(f"no snapshot under {out}")
-    return spark.read.parquet(W.snapshot_file(spark, out, ids[-1]))
+    return spark.read.parquet(path)
 
 
 def stream_top_hashtags(

@@ -142,18 +142,31 @@ def read_snapshot(spark: SparkSession, root: str, batch_id: int, schema) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
+def _batch_ids(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(name.split("=", 1)[1]) for name in _subdirs(spark, root, "batch_id="))
+
+
 def snapshot_ids(spark: SparkSession, root: str) -> list[int]:
     """Batch ids with a completed snapshot under ``root`` (any Hadoop file system)."""
-    ids = [int(name.split("=", 1)[1]) for name in _subdirs(spark, root, "batch_id=")]
-    return sorted(i for i in ids if snapshot_file(spark, root, i) is not None)
+    return [i for i in _batch_ids(spark, root) if snapshot_file(spark, root, i) is not None]
+
+
+def latest_snapshot_file(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest completed snapshot, or None.
+
+    The folder is listed once and searched from the newest batch back, so the
+    batches looked into do not grow with the length of the history.
+    """
+    found = (snapshot_file(spark, root, i) for i in reversed(_batch_ids(spark, root)))
+    return next((path for path in found if path is not None), None)
 
 
 def latest_snapshot(spark: SparkSession, root: str, schema) -> DataFrame:
     """The newest completed snapshot, or an empty frame when there is none."""
-    ids = snapshot_ids(spark, root)
-    if not ids:
+    path = latest_snapshot_file(spark, root)
+    if path is None:
         return spark.createDataFrame([], schema)
-    return read_snapshot(spark, root, ids[-1], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
