@@ -104,13 +104,15 @@ def test_perfect_hash():
     assert shard.get(4).tolist() == [7, 0] and shard.get(9).tolist() == [0] and shard.get(5) is None
 
 
-def test_near_duplicates(docs, rows, empty):
+def near_groups(texts):
+    """Shingle set of every text, and the lowest position of its group, by comparing all pairs."""
+
     def shingles(text):
         found = words((text or "").translate({c: c + 32 for c in range(65, 91)}))
         return {tuple(found[i : i + 2]) for i in range(max(1, len(found) - 1))} if found else set()
 
-    sets = [shingles(r[1]) for r in rows]
-    group = list(range(len(rows)))
+    sets = [shingles(text) for text in texts]
+    group = list(range(len(texts)))
 
     def root(i):
         while group[i] != i:
@@ -121,13 +123,35 @@ def test_near_duplicates(docs, rows, empty):
         for j, b in enumerate(sets[:i]):
             if a and 100 * len(a & b) >= 80 * len(a | b):
                 group[max(root(i), root(j))] = min(root(i), root(j))
+    return sets, [root(i) for i in range(len(texts))]
+
+
+def test_near_duplicates_that_share_a_passage(spark):
+    """Made-up texts just above and below the threshold: one passage with words of their own, or with changed words."""
+    rng = random.Random(7)
+    passage = [f"common{i}" for i in range(60)]
+    texts = [" ".join(passage + [f"own{i}x{k}" for k in range(rng.randrange(4, 14))]) for i in range(150)]
+    for i in range(150):
+        changed = list(passage)
+        for at in rng.sample(range(60), rng.randrange(1, 6)):
+            changed[at] = f"changed{rng.randrange(60)}"
+        texts.append(" ".join(changed[rng.randrange(3) :]))
+    sets, roots = near_groups(texts)
+    assert 2 < len(set(roots)) < len(texts)
+    docs = spark.createDataFrame([(i, text, "en", "a", len(text)) for i, text in enumerate(texts)], SCHEMA)
+    got = near_duplicates.group_documents(docs).select("doc_id", "n_shingles", "component_id", "kept")
+    same(got.collect(), [(i, len(sets[i]), low, i == low) for i, low in enumerate(roots)])
+
+
+def test_near_duplicates(docs, rows, empty):
+    sets, roots = near_groups([r[1] for r in rows])
     lows = defaultdict(list)
     for i, r in enumerate(rows):
         if r[0] is not None:
-            lows[root(i)].append(r[0])
+            lows[roots[i]].append(r[0])
     expected = []
     for i, r in enumerate(rows):
-        low = min(lows[root(i)], default=None)
+        low = min(lows[roots[i]], default=None)
         expected.append((r[0], len(sets[i]), low, r[0] == low))
     got = near_duplicates.group_documents(docs).select("doc_id", "n_shingles", "component_id", "kept")
     same(got.collect(), expected)
@@ -135,7 +159,7 @@ def test_near_duplicates(docs, rows, empty):
 
     left = near_duplicates.drop_near_duplicates(docs).collect()
     assert {len(r) for r in left} == {5}
-    groups = {root(i) for i, s in enumerate(sets) if s}
+    groups = {roots[i] for i, s in enumerate(sets) if s}
     assert len(left) == len(groups) + sum(not s for s in sets)
 
 

@@ -3,10 +3,11 @@
 1. Every text becomes its set of two-word shingles and a MinHash signature.
    Texts with equal sets are one node from here on.
 2. Nodes whose signatures agree in a whole band share a bucket.  In each
-   bucket the nodes are compared with a hub, and only while a bucket still
-   joins several components are more pairs compared.  A bucket of n copies
-   thus costs about n comparisons, yet no pair of different components goes
-   unexamined.
+   bucket the nodes are compared with a hub, so a bucket of n copies costs
+   about n comparisons.  In buckets that still hold several components after
+   that, the nodes that share one of their rarest shingles are compared; all
+   pairs that reach the threshold do, while texts with nothing in common but a
+   widespread passage do not.
 3. A pair is compared batch by batch of its signatures.  After each batch the
    posterior probability that it reaches the threshold is bounded; a pair is
    dropped once that is below the chosen miss probability.
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tootlens.llm.common import stored
@@ -134,12 +135,11 @@ def plausible(pairs: DataFrame, marks: DataFrame) -> DataFrame:
     return marked.select("a", "b", "sa", "sb").mapInArrow(keep, "a long, b long")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
-    """The ``pairs`` whose full shingle sets reach the threshold.
+def shingles_of(nodes: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """``node`` and ``shingles``, the sorted hashes of its full set, of the given nodes.
 
     ``holders`` names a document (``holder``, ``text_key``) for every node.
     """
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     needed = stored(holders.join(nodes, "node"), "compared_nodes")
     keyed = docs.select(F.col("doc_id").alias("holder_"), F.xxhash64("text").alias("text_key"), "text")
     held = keyed.join(few(needed), "text_key").where(F.col("holder_").eqNullSafe(F.col("holder")))
@@ -154,7 +154,48 @@ def confirmed(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFram
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(group)), pa.array(sets, pa.binary())], names=["node", "shingles"])
                 done += len(group)
 
-    sets = stored(texts.mapInArrow(shingled, "node long, shingles binary"), "compared_sets")
+    return stored(texts.mapInArrow(shingled, "node long, shingles binary"), "compared_sets")
+
+
+def rare_pairs(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (``low``, ``high``) of different components that share a bucket and can reach the threshold.
+
+    With the shingles of every set in one order, rarest first, two sets that
+    reach the threshold share one among the first of both: if ``n`` and ``m``
+    are the sizes, the shared one has at most ``(100 n - T m) / (100 + T)``
+    others before it in the first set, and likewise in the second.  Texts that
+    have only a widespread passage in common differ in those, so they never
+    meet, however many they are; no pair at the threshold is lost.
+    """
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, held in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                values = np.frombuffer(held, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), node)), pa.array(values)], names=["node", "shingle"])
+
+    each = sets.mapInArrow(single, "node long, shingle long")
+    # Shingles of one set only come first and lead to no pair, so they are counted, not carried.
+    counts = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = each.join(counts, "shingle")
+    nodes = placed.groupBy("node").agg(F.first("component").alias("component"), F.first("n_shingles").alias("size"), F.collect_set("band").alias("buckets"))
+    by_node = Window.partitionBy("node")
+    ranked = shared.withColumn("rank", F.row_number().over(by_node.orderBy("n", "shingle"))).withColumn("n_shared", F.count("*").over(by_node))
+    first = ranked.join(nodes, "node").withColumn("before", F.col("size") - F.col("n_shared") + F.col("rank") - 1)
+    first = first.where(100 * F.col("before") <= (100 - THRESHOLD) * F.col("size")).select("shingle", "node", "component", "size", "before", "buckets")
+    first = stored(first, "rare_shingles")
+    mixed = first.groupBy("shingle").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
+    first = first.join(mixed.select("shingle"), "shingle")
+    a, b = first.alias("a"), first.alias("b")
+    meet = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
+    for one, other in ("ab", "ba"):
+        meet &= (100 + THRESHOLD) * F.col(f"{one}.before") <= 100 * F.col(f"{one}.size") - THRESHOLD * F.col(f"{other}.size")
+    meet &= F.arrays_overlap("a.buckets", "b.buckets")
+    return a.join(b, meet).select(F.col("a.node").alias("low"), F.col("b.node").alias("high")).distinct()
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` whose full shingle ``sets`` reach the threshold."""
     size = sets.agg(F.sum(F.length("shingles"))).first()[0] or 0
     sets = F.broadcast(sets) if size <= MOST_SENT_BYTES else sets
 
@@ -204,22 +245,28 @@ def link_nodes(docs: DataFrame, signed: DataFrame) -> DataFrame:
         if not left:
             break
         last = turn == MOST_ROUNDS or (turn > 0 and left <= PAIRS_PER_NODE * size)
-        other = placed.select("band", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("n_shingles").alias("nb"))
-        if not last:
+        holders = marks.drop("signature")
+        if last:
+            sets = shingles_of(placed.select("node").distinct(), docs, holders)
+            met = rare_pairs(placed, sets)
+        else:
             # The best-known node of each bucket is its hub; later rounds try others.
             rank = F.col("popularity") if turn == 0 else F.xxhash64(F.lit(turn), "node")
             hub = F.max(F.struct(rank.alias("rank"), "node", "component", "n_shingles")).alias("hub")
-            other = placed.groupBy("band").agg(hub).select("band", F.col("hub.node").alias("b"), F.col("hub.component").alias("cb"), F.col("hub.n_shingles").alias("nb"))
-        near = (100 * F.least("n_shingles", "nb") >= THRESHOLD * F.greatest("n_shingles", "nb")) & (F.col("component") != F.col("cb"))
-        met = placed.join(other, "band").where(near).groupBy("node", "b").agg(F.count("*").alias("bands"))
-        met = met.select("*", F.least("node", "b").alias("low"), F.greatest("node", "b").alias("high"))
+            hubs = placed.groupBy("band").agg(hub).select("band", F.col("hub.node").alias("b"), F.col("hub.component").alias("cb"), F.col("hub.n_shingles").alias("nb"))
+            near = (100 * F.least("n_shingles", "nb") >= THRESHOLD * F.greatest("n_shingles", "nb")) & (F.col("component") != F.col("cb"))
+            met = placed.join(hubs, "band").where(near).groupBy("node", "b").agg(F.count("*").alias("bands"))
+            met = met.select("*", F.least("node", "b").alias("low"), F.greatest("node", "b").alias("high"))
         met = met.join(tested.select(F.col("a").alias("low"), F.col("b").alias("high")), ["low", "high"], "left_anti")
-        if not last:
+        if turn == 0:
             # The hub that a node shares most bands with; one link is enough to join its component.
+            # Later rounds have few nodes outside the large components, and try all their hubs.
             met = met.groupBy("node").agg(F.max(F.struct("bands", "low", "high")).alias("best")).select("best.*")
         pairs = stored(met.select(F.col("low").alias("a"), F.col("high").alias("b")).distinct(), "candidate_pairs")
         survivors = stored(plausible(pairs, marks), "plausible_pairs")
-        found = stored(confirmed(survivors, docs, marks.drop("signature")), "links")
+        if not last:
+            sets = shingles_of(survivors.select(F.col("a").alias("node")).union(survivors.select("b")).distinct(), docs, holders)
+        found = stored(confirmed(survivors, sets), "links")
         links = links.union(found)
         groups = stored(components(links), "node_components")
         if last:
