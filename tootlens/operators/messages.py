@@ -105,9 +105,10 @@ def complete_rows(processed: DataFrame) -> DataFrame:
 
 
 def dashboard_messages(processed: DataFrame) -> DataFrame:
-    """Complete processed messages decoded: offset, user, content, hashtags, timestamp, hashtag."""
+    """Complete processed messages decoded: offset, user, content, hashtags, timestamp, hashtag
+    (and ``tag_pos``, the order of messages that share an offset, where the input has it)."""
     text = M.value_text("value")
     d = M.decode_processed(text)
     return processed.where(M.has_keys(text, *DASHBOARD_KEYS)).select(
-        "offset", *[d[f].alias(f) for f in COMPACT_FIELDS + ["hashtag"]]
+        "offset", *[d[f].alias(f) for f in COMPACT_FIELDS + ["hashtag"]], *[c for c in processed.columns if c == "tag_pos"]
     )

@@ -12,11 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tootlens.operators import messages as MS
+from tootlens.plans.feed import TRACKED_TAG
 from tootlens.sinks import writers as W
-from tootlens.sources.tables import FEED, LEXICON, TOPIC, read_named_stream, read_table
+from tootlens.sources.tables import FEED, LEXICON, PROCESSED, TOPIC, read_named_stream, read_table, read_table_stream
 from tootlens.streaming import jobs as J
 
 AVAILABLE_NOW = {"availableNow": True}
+#: Columns of a folder that publishing jobs append messages to.
+PUBLISHED = "seq long, key binary, value string"
 
 
 def _run(query) -> None:
@@ -150,3 +154,100 @@ def stream_hashtag_trend(
     return J.newest_counts(updates, ["window_start", "window_end", "hashtag"], "count").select(
         "window_start", "window_end", "hashtag", F.col("count").cast("long").alias("count")
     )
+
+
+def tracked_feed_to_rich_topic(
+    spark: SparkSession, data_dir: str, tag: str = TRACKED_TAG, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Rich records of the tracked hashtag, decoded from the keyed messages that the job published.
+
+    The job also logs deleted ids and quarantines statuses that fail conversion.
+    """
+    out, ck = _dirs(spark, "tracked_feed_to_rich_topic")
+    _run(J.tracked_feed_to_rich_topic(read_named_stream(spark, data_dir, FEED, max_files_per_trigger), tag, out, ck, AVAILABLE_NOW))
+    messages = W.read_batches(spark, os.path.join(out, "messages")).withColumnRenamed("seq", "offset")
+    return MS.decode_rich_messages(messages).drop("message_key").withColumnRenamed("offset", "seq")
+
+
+def public_feed_to_compact_topic(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Compact records of tagged updates, decoded from the messages that the job published.
+
+    The job also logs the updates that it skips.
+    """
+    out, ck = _dirs(spark, "public_feed_to_compact_topic")
+    _run(J.public_feed_to_compact_topic(read_named_stream(spark, data_dir, FEED, max_files_per_trigger), out, ck, AVAILABLE_NOW))
+    messages = W.read_batches(spark, os.path.join(out, "messages")).withColumnRenamed("seq", "offset")
+    return MS.decode_messages(messages).withColumnRenamed("offset", "seq")
+
+
+def dashboard_top_hashtags(
+    spark: SparkSession, data_dir: str, k: int = 10, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The newest top-hashtag snapshot of the dashboard over the processed topic."""
+    out, ck = _dirs(spark, "dashboard_top_hashtags")
+    src = read_named_stream(spark, data_dir, PROCESSED, max_files_per_trigger)
+    _run(J.dashboard_top_hashtags_stream(src, out, ck, k, AVAILABLE_NOW))
+    return _latest(spark, out).select("rank", "Hashtag", "Count")
+
+
+def dashboard_latest_rows(
+    spark: SparkSession, data_dir: str, n: int = 20, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The newest latest-rows snapshot of the dashboard over the processed topic."""
+    out, ck = _dirs(spark, "dashboard_latest_rows")
+    src = read_named_stream(spark, data_dir, PROCESSED, max_files_per_trigger)
+    _run(J.dashboard_latest_rows_stream(src, out, ck, n, AVAILABLE_NOW))
+    return _latest(spark, out).select("rank", "offset", "user", "content", "hashtags", "timestamp", "hashtag")
+
+
+def _published(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
+    """Messages that a publishing job appended, as a topic whose offsets are the feed's sequence."""
+    return read_table_stream(spark, path, PUBLISHED, max_files).withColumnRenamed("seq", "offset")
+
+
+def public_top_hashtags_end_to_end(
+    spark: SparkSession, data_dir: str, k: int = 10, max_files_per_trigger: int | None = None, base: str | None = None
+) -> DataFrame:
+    """Top hashtags of the public feed through three chained streams: publish
+    compact messages, fan them out per hashtag, keep the dashboard's top ``k``.
+
+    Run again with the same ``base`` folder, every stream goes on from its checkpoint.
+    """
+    base = base or W.run_dir(spark, "public_top_hashtags")
+    compact, tagged, top = (os.path.join(base, name) for name in ("compact", "tagged", "top"))
+    feed = read_named_stream(spark, data_dir, FEED, max_files_per_trigger)
+    _run(J.compact_topic_to_folder(feed, compact, compact + "_checkpoint", AVAILABLE_NOW))
+    _run(J.explode_topic_to_processed(_published(spark, compact, max_files_per_trigger), tagged, tagged + "_checkpoint", AVAILABLE_NOW))
+    processed = read_table_stream(spark, tagged, "offset long, tag_pos int, value string", max_files_per_trigger)
+    _run(J.dashboard_top_hashtags_stream(processed, top, top + "_checkpoint", k, AVAILABLE_NOW))
+    return _latest(spark, top).select("rank", "Hashtag", "Count")
+
+
+def tracked_sentiment_end_to_end(
+    spark: SparkSession, data_dir: str, tag: str = TRACKED_TAG, print_lines: bool = False,
+    max_files_per_trigger: int | None = None, base: str | None = None,
+) -> DataFrame:
+    """Report lines of the tracked hashtag through chained streams: publish keyed
+    rich messages, then replay them from the start into report lines, a label
+    distribution and a preview of the latest post (under ``base``).
+
+    Run again with the same ``base`` folder, every stream goes on from its checkpoint.
+    """
+    base = base or W.run_dir(spark, "tracked_sentiment")
+    rich, reports, labels, latest = (os.path.join(base, name) for name in ("rich", "reports", "labels", "latest_post"))
+    feed = read_named_stream(spark, data_dir, FEED, max_files_per_trigger)
+    _run(J.rich_topic_to_folder(feed, tag, rich, rich + "_checkpoint", AVAILABLE_NOW))
+    lexicon = read_table(spark, data_dir, LEXICON)
+    topic = _published(spark, rich, max_files_per_trigger)
+    views = [
+        J.rich_sentiment_reports(topic, lexicon, reports, reports + "_checkpoint", print_lines=print_lines, trigger=AVAILABLE_NOW),
+        J.sentiment_distribution_stream(topic, lexicon, labels, labels + "_checkpoint", AVAILABLE_NOW),
+        J.latest_post_stream(topic, latest, latest + "_checkpoint", trigger=AVAILABLE_NOW),
+    ]
+    for view in views:
+        _run(view)
+    return W.read_batches(spark, reports).select(
+        F.col("offset").alias("seq"), "account_acct", "content_text", "polarity", "subjectivity", "label", "report"
+    )

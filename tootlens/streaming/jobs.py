@@ -104,6 +104,18 @@ def public_feed_to_compact_topic(
     return _start_batches(feed, handle, checkpoint, trigger, reuse=True)
 
 
+def rich_topic_to_folder(feed: DataFrame, tag: str, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Keyed rich messages of updates carrying ``tag``, appended to a folder (exactly-once)
+    that other streams can follow as a topic."""
+    return W.start_folder_sink(FD.rich_messages(FD.tracked_rich_records(feed, tag)), out, checkpoint, trigger)
+
+
+def compact_topic_to_folder(feed: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Unkeyed compact messages of tagged updates, appended to a folder (exactly-once)
+    that other streams can follow as a topic."""
+    return W.start_folder_sink(FD.compact_messages(FD.compact_records(feed)), out, checkpoint, trigger)
+
+
 def processed_rows(topic: DataFrame, lower: bool = False) -> DataFrame:
     """Tagged rows of raw-topic messages with their processed-topic JSON value."""
     rows = MS.topic_tagged_rows(topic)
@@ -229,6 +241,7 @@ DASHBOARD_TOP = StructType(
         StructField("Hashtag", StringType()),
         StructField("Count", LongType()),
         StructField("first_offset", LongType()),
+        StructField("first_pos", IntegerType()),
         StructField("rank", IntegerType()),
     ]
 )
@@ -244,14 +257,16 @@ def dashboard_top_hashtags_stream(
     values leave it; the snapshot chain merges them with the previous top ``k``
     (exact, because counts never fall).  A null hashtag is a value of its own.
     """
-    counts = MS.dashboard_messages(processed).groupBy(F.col("hashtag").alias("Hashtag")).agg(
-        F.count(F.lit(1)).alias("Count"), F.min("offset").alias("first_offset")
-    )
+    messages = MS.dashboard_messages(processed)
+    pos = F.col("tag_pos") if "tag_pos" in messages.columns else F.lit(0)
+    counts = messages.groupBy(F.col("hashtag").alias("Hashtag")).agg(
+        F.count(F.lit(1)).alias("Count"), F.min(F.struct("offset", pos.alias("pos"))).alias("first")
+    ).select("Hashtag", "Count", F.col("first.offset").alias("first_offset"), F.col("first.pos").alias("first_pos"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = W.read_snapshot(spark, out, batch_id - 1, DASHBOARD_TOP).drop("rank") if batch_id > 0 else None
-        order = [F.col("Count").desc(), F.col("first_offset").asc()]
+        order = [F.col("Count").desc(), F.col("first_offset").asc(), F.col("first_pos").asc()]
         W.write_snapshot(merge_top_k(batch, prev, "Hashtag", order, k), out, batch_id)
 
     return _start_batches(counts, handle, checkpoint, trigger, mode="update")
