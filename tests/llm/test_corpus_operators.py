@@ -104,12 +104,12 @@ def test_perfect_hash():
     assert shard.get(4).tolist() == [7, 0] and shard.get(9).tolist() == [0] and shard.get(5) is None
 
 
-def near_groups(texts):
+def near_groups(texts, length):
     """Shingle set of every text, and the lowest position of its group, by comparing all pairs."""
 
     def shingles(text):
         found = words((text or "").translate({c: c + 32 for c in range(65, 91)}))
-        return {tuple(found[i : i + 2]) for i in range(max(1, len(found) - 1))} if found else set()
+        return {tuple(found[i : i + length]) for i in range(max(1, len(found) - length + 1))} if found else set()
 
     sets = [shingles(text) for text in texts]
     group = list(range(len(texts)))
@@ -126,7 +126,8 @@ def near_groups(texts):
     return sets, [root(i) for i in range(len(texts))]
 
 
-def test_near_duplicates_that_share_a_passage(spark):
+@pytest.mark.parametrize("length", [2, 5])
+def test_near_duplicates_that_share_a_passage(spark, length):
     """Made-up texts just above and below the threshold: one passage with words of their own, or with changed words."""
     rng = random.Random(7)
     passage = [f"common{i}" for i in range(60)]
@@ -136,15 +137,16 @@ def test_near_duplicates_that_share_a_passage(spark):
         for at in rng.sample(range(60), rng.randrange(1, 6)):
             changed[at] = f"changed{rng.randrange(60)}"
         texts.append(" ".join(changed[rng.randrange(3) :]))
-    sets, roots = near_groups(texts)
+    sets, roots = near_groups(texts, length)
     assert 2 < len(set(roots)) < len(texts)
     docs = spark.createDataFrame([(i, text, "en", "a", len(text)) for i, text in enumerate(texts)], SCHEMA)
-    got = near_duplicates.group_documents(docs).select("doc_id", "n_shingles", "component_id", "kept")
+    got = near_duplicates.group_documents(docs, length).select("doc_id", "n_shingles", "component_id", "kept")
     same(got.collect(), [(i, len(sets[i]), low, i == low) for i, low in enumerate(roots)])
 
 
-def test_near_duplicates(docs, rows, empty):
-    sets, roots = near_groups([r[1] for r in rows])
+@pytest.mark.parametrize("length", [2, 5])
+def test_near_duplicates(docs, rows, empty, length):
+    sets, roots = near_groups([r[1] for r in rows], length)
     lows = defaultdict(list)
     for i, r in enumerate(rows):
         if r[0] is not None:
@@ -153,15 +155,24 @@ def test_near_duplicates(docs, rows, empty):
     for i, r in enumerate(rows):
         low = min(lows[roots[i]], default=None)
         expected.append((r[0], len(sets[i]), low, r[0] == low))
-    got = near_duplicates.group_documents(docs).select("doc_id", "n_shingles", "component_id", "kept")
+    got = near_duplicates.group_documents(docs, length).select("doc_id", "n_shingles", "component_id", "kept")
     same(got.collect(), expected)
-    assert near_duplicates.group_documents(empty).count() == 0
+    assert near_duplicates.group_documents(empty, length).count() == 0
 
+
+def test_drop_near_duplicates_by_five_words(docs, rows, spark):
+    sets, roots = near_groups([r[1] for r in rows], 5)
     left = near_duplicates.drop_near_duplicates(docs).collect()
     assert {len(r) for r in left} == {5}
     groups = {roots[i] for i, s in enumerate(sets) if s}
     assert len(left) == len(groups) + sum(not s for s in sets)
 
+    # Made-up texts: three changed words in 100 leave 0.89 of the two-word shingles, but 0.73 of the longer ones.
+    text = [f"word{i}" for i in range(100)]
+    changed = [f"new{i}" if i in (20, 50, 80) else w for i, w in enumerate(text)]
+    pair = spark.createDataFrame([(i, " ".join(t), "en", "a", None) for i, t in enumerate((text, changed))], SCHEMA)
+    assert near_duplicates.drop_near_duplicates(pair).count() == 2
+
 
 def test_repeated_passages(docs, rows, empty):
     data = [(2**63 - 1 if r[0] is None else r[0], (r[1] or "").encode(), r[0]) for r in rows]

@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash with sequential Bayesian verification.
 
-1. Every text becomes its set of two-word shingles and a MinHash signature.
+1. Every text becomes its set of word shingles and a MinHash signature.
    Texts with equal sets are one node from here on.
 2. Nodes whose signatures agree in a whole band share a bucket.  In each
    bucket the nodes are compared with a hub, so a bucket of n copies costs
@@ -77,7 +77,7 @@ def _fold(values: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def sign(docs: DataFrame) -> DataFrame:
+def sign(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_shingles``, ``node`` (a hash of the shingle set; null when it is
     empty), ``signature`` and ``bands`` of every document."""
     schema = "doc_id long, text_key long, n_shingles long, node long, signature binary, bands array<long>"
@@ -87,7 +87,7 @@ def sign(docs: DataFrame) -> DataFrame:
             texts = [(value.as_py() or "").encode() for value in batch.column(2)]
             done = 0
             for group in grouped(texts):
-                hashes, ends = shingle_sets(group)
+                hashes, ends = shingle_sets(group, length)
                 counts = np.diff(ends, prepend=0)
                 full = np.flatnonzero(counts)
                 node, marks, bands = ([None] * len(group) for _ in range(3))
@@ -135,7 +135,7 @@ def plausible(pairs: DataFrame, marks: DataFrame) -> DataFrame:
     return marked.select("a", "b", "sa", "sb").mapInArrow(keep, "a long, b long")
 
 
-def shingles_of(nodes: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
+def shingles_of(nodes: DataFrame, docs: DataFrame, holders: DataFrame, length: int) -> DataFrame:
     """``node`` and ``shingles``, the sorted hashes of its full set, of the given nodes.
 
     ``holders`` names a document (``holder``, ``text_key``) for every node.
@@ -149,7 +149,7 @@ def shingles_of(nodes: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFr
         for batch in batches:
             done = 0
             for group in grouped([text.as_py().encode() for text in batch.column(1)]):
-                hashes, ends = shingle_sets(group)
+                hashes, ends = shingle_sets(group, length)
                 sets = [part.tobytes() for part in np.split(hashes, ends[:-1])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(group)), pa.array(sets, pa.binary())], names=["node", "shingles"])
                 done += len(group)
@@ -218,7 +218,7 @@ def common(left: bytes, right: bytes) -> int:
     return int(np.count_nonzero(merged[1:] == merged[:-1]))
 
 
-def link_nodes(docs: DataFrame, signed: DataFrame) -> DataFrame:
+def link_nodes(docs: DataFrame, signed: DataFrame, length: int) -> DataFrame:
     """Components of the nodes that have links: ``node`` and ``component``."""
     full = signed.where("node is not null")
     entries = full.select("node", "n_shingles", F.explode("bands").alias("band")).distinct()
@@ -247,7 +247,7 @@ def link_nodes(docs: DataFrame, signed: DataFrame) -> DataFrame:
         last = turn == MOST_ROUNDS or (turn > 0 and left <= PAIRS_PER_NODE * size)
         holders = marks.drop("signature")
         if last:
-            sets = shingles_of(placed.select("node").distinct(), docs, holders)
+            sets = shingles_of(placed.select("node").distinct(), docs, holders, length)
             met = rare_pairs(placed, sets)
         else:
             # The best-known node of each bucket is its hub; later rounds try others.
@@ -265,7 +265,7 @@ def link_nodes(docs: DataFrame, signed: DataFrame) -> DataFrame:
         pairs = stored(met.select(F.col("low").alias("a"), F.col("high").alias("b")).distinct(), "candidate_pairs")
         survivors = stored(plausible(pairs, marks), "plausible_pairs")
         if not last:
-            sets = shingles_of(survivors.select(F.col("a").alias("node")).union(survivors.select("b")).distinct(), docs, holders)
+            sets = shingles_of(survivors.select(F.col("a").alias("node")).union(survivors.select("b")).distinct(), docs, holders, length)
         found = stored(confirmed(survivors, sets), "links")
         links = links.union(found)
         groups = stored(components(links), "node_components")
@@ -275,8 +275,9 @@ def link_nodes(docs: DataFrame, signed: DataFrame) -> DataFrame:
     return groups
 
 
-def group_documents(docs: DataFrame) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of at least 0.8, directly or through others.
+def group_documents(docs: DataFrame, length: int = 5) -> DataFrame:
+    """Group documents whose sets of ``length``-word shingles have a Jaccard similarity of at least 0.8, directly or
+    through others.
 
     Returns ``doc_id``, ``text_key`` (hash of the text), ``n_shingles``,
     ``component_id`` (the smallest ``doc_id`` of the group), ``kept``, true for
@@ -288,8 +289,8 @@ def group_documents(docs: DataFrame) -> DataFrame:
     them may be ``kept``.  A document without an id is kept only when its
     group has no id at all.
     """
-    signed = stored(sign(docs), "signatures")
-    groups = link_nodes(docs, signed)
+    signed = stored(sign(docs, length), "signatures")
+    groups = link_nodes(docs, signed, length)
     # Only nodes that stand for several documents need a common id.
     counts = signed.where("node is not null").groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"))
     named = counts.join(groups, "node", "left").where("n > 1 or component is not null").withColumn("component", F.coalesce("component", "node"))

@@ -70,8 +70,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of near-duplicate documents and the one that stays of each."""
-    return near_duplicates.group_documents(read_documents(spark, data_dir)).drop("text_key", "member_of")
+    """Groups of near-duplicate documents, by two-word shingles, and the one that stays of each."""
+    return near_duplicates.group_documents(read_documents(spark, data_dir), length=2).drop("text_key", "member_of")
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

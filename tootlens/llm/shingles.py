@@ -1,10 +1,10 @@
-"""Hashed two-word shingles of many texts at a time."""
+"""Hashed word shingles of many texts at a time."""
 
 import numpy as np
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 PAIR = np.uint64(0xD6E8FEB86659FD93)
-SINGLE = np.uint64(0xA0761D6478BD642F)
+SHORT = np.uint64(0xA0761D6478BD642F)
 #: Bits of a shingle's hash; the rest number the text within a group.
 HASH_BITS = 52
 #: Texts are hashed in groups of about this many bytes, which stay in the processor's cache.
@@ -51,10 +51,10 @@ def grouped(texts: list[bytes]) -> list[list[bytes]]:
     return out
 
 
-def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of each text, sorted, one text after the other, and where each text ends.
+def shingle_sets(texts: list[bytes], length: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of each text's shingles of ``length`` words, sorted, one text after the other, and where each text ends.
 
-    A text of one word has that word as its only shingle; one without words has none.
+    A text of fewer words has all of them as its only shingle; one without words has none.
     """
     raw = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
     space = IS_SPACE[raw]
@@ -66,12 +66,17 @@ def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words = _mix((total[ends] - total[starts]) * POWERS.down[starts])
     bounds = np.cumsum([len(text) + 1 for text in texts])
     of = np.searchsorted(bounds, starts, side="left")
-    same = of[:-1] == of[1:] if len(of) else np.zeros(0, bool)
-    pairs = _mix(words[:-1] * PAIR + words[1:])[same]
     counts = np.bincount(of, minlength=len(texts))
-    lone = (counts == 1)[of] if len(of) else np.zeros(0, bool)
-    hashes = np.concatenate([pairs, _mix(words[lone] ^ SINGLE)])
-    owner = np.concatenate([of[:-1][same], of[lone]]).astype(np.uint64)
+    first = np.cumsum(counts) - counts
+    hashes, owner, run = [], [], words
+    for size in range(1, length):
+        short = np.flatnonzero(counts == size)
+        hashes.append(_mix(run[first[short]] ^ SHORT))
+        owner.append(short)
+        run = _mix(run[:-1] * PAIR + words[size:])
+    same = of[: len(run)] == of[length - 1 :]
+    hashes = np.concatenate([*hashes, run[same]])
+    owner = np.concatenate([*owner, of[: len(run)][same]]).astype(np.uint64)
     keys = np.unique(owner << np.uint64(HASH_BITS) | hashes >> np.uint64(64 - HASH_BITS))
     ends = np.searchsorted(keys >> np.uint64(HASH_BITS), np.arange(len(texts), dtype=np.uint64), side="right")
     return keys & np.uint64((1 << HASH_BITS) - 1), ends
