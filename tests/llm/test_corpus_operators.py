@@ -204,6 +204,23 @@ def test_common_anchors_are_split(docs, monkeypatch):
     same(repeats.remove_repeats(docs).select(*columns).collect(), map(tuple, before))
 
 
+def test_field_in_many_contexts(spark):
+    """Two made-up logs: the second has the lines of the first in reverse order, so nothing of it is new."""
+    rng = np.random.default_rng(4)
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8)
+    draft = rng.choice(letters, 1_000_000)
+    # The field with the lowest hash is the anchor of every window that holds it.
+    at = int(np.argmin(repeats.gram_hashes(draft, repeats.GRAM)))
+    field = draft[at : at + repeats.GRAM].tobytes().decode()
+    lines = [line.tobytes().decode() + field for line in rng.choice(letters, (3_000, 32))]
+    logs = spark.createDataFrame([(1, "".join(lines)), (2, "".join(reversed(lines)))], "doc_id long, text string")
+    # Two documents hold the field, but so often that its windows are dealt out one by one.
+    found = repeats.shared_anchors(logs.selectExpr("int(doc_id) as block", "doc_id as id", "text"), 1).collect()
+    assert all(np.frombuffer(r["data"][1], bool).any() for r in found)
+    got = {r["id"]: (r["n_bytes"], r["n_removed"]) for r in repeats.remove_repeats(logs, with_text=False).collect()}
+    assert got == {1: (156_000, 0), 2: (156_000, 156_000)}
+
+
 def test_mix(docs, rows, empty):
     sizes = Counter()
     for r in rows:

@@ -29,3 +29,9 @@ def test_equal_prefixes():
     windows = [raw[i : i + 50].tobytes() for i in order]
     assert len(set(windows)) == classes[-1] + 1
     assert all((a == b) == (x == y) for a, b, x, y in zip(windows, windows[1:], classes, classes[1:]))
+
+
+def test_too_many_symbols_are_refused():
+    for symbols in (np.ones(1 << 21, np.int64), np.array([1, 1 << 21, 1])):
+        with pytest.raises(ValueError, match="must be below"):
+            suffix_order(symbols, 50)

@@ -34,7 +34,8 @@ GRAM = 20
 #: Windows in a piece at most; runs with one anchor are longer only where a text repeats itself.
 RUN = 32
 BLOCK_BYTES = 1 << 22
-#: An anchor in more documents than this is common: its windows are dealt out one by one.
+#: An anchor with more runs than this is common: its windows are dealt out one by one.
+#: The pieces of any other anchor stay well below SORT_BYTES.
 COMMON = 5_000
 #: Bytes of pieces whose suffixes are sorted at a time.
 SORT_BYTES = 1 << 20
@@ -176,18 +177,20 @@ def shared_anchors(blocks: DataFrame, parts: int) -> DataFrame:
         other = new.copy()
         other[1:] |= docs[1:] != docs[:-1]
         first = np.flatnonzero(new)
-        counts = np.add.reduceat(other.astype(np.int64), first) if len(first) else first
+        several = np.add.reduceat(other.astype(np.int64), first) > 1 if len(first) else np.zeros(0, bool)
+        # The number of runs, and in the lowest bit whether they lie in several documents.
+        counts = np.minimum(np.diff(first, append=len(anchors)), 32_767) << 1 | several
         number = table["block"][0].as_py()
-        return _table(list(_messages(number, SHARED, _part(anchors[first], parts), [anchors[first], np.minimum(counts, 65_535).astype(np.uint16)])))
+        return _table(list(_messages(number, SHARED, _part(anchors[first], parts), [anchors[first], counts.astype(np.uint16)])))
 
     def compared(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         anchors, counts = _joined(rows, 0, np.uint64), _joined(rows, 1, np.uint16)
         _, of = np.unique(anchors, return_inverse=True)
-        total = np.bincount(of, counts)[of]
+        runs = np.bincount(of, counts >> 1)[of]
         owner = np.repeat([r["block"] for r in rows], [len(r["data"][0]) // 8 for r in rows])
-        keep = total > 1
-        return _table([m | {"block": m["part"]} for m in _messages(0, SHARED, owner[keep], [anchors[keep], total[keep] > COMMON])])
+        keep = (np.bincount(of) + np.bincount(of, counts & 1) > 1)[of]
+        return _table([m | {"block": m["part"]} for m in _messages(0, SHARED, owner[keep], [anchors[keep], runs[keep] > COMMON])])
 
     return blocks.groupBy("block").applyInArrow(listed, MESSAGE).groupBy("part").applyInArrow(compared, MESSAGE)
 
@@ -226,8 +229,9 @@ def first_documents(blocks: DataFrame, shared: DataFrame, parts: int) -> DataFra
         owner = np.repeat([r["block"] for r in rows], [len(r["data"][1]) for r in rows])
         size = counts + WINDOW - 1
         at = np.cumsum(size) - size
-        order = np.argsort(anchors, kind="stable")
-        # Pieces of one anchor are sorted together, and as many anchors as fit at a time.
+        # Pieces of one anchor are sorted together, and as many anchors as fit at a time; those of single windows come first.
+        _, of = np.unique(anchors, return_inverse=True)
+        order = np.lexsort((anchors, np.bincount(of, counts > 1)[of] > 0))
         same = np.flatnonzero(np.diff(anchors[order], prepend=anchors[order][:1] + np.uint64(1)))
         ends = np.cumsum(size[order])
         cuts, filled = [0], 0
@@ -259,6 +263,9 @@ def first_in_class(text: np.ndarray, at: np.ndarray, counts: np.ndarray, ids: np
     chosen, of = distinct_pieces(text, at, counts)
     lows = np.full(len(chosen), LAST)
     np.minimum.at(lows, of, ids)
+    if counts.max(initial=1) == 1:
+        # Single windows are equal when their pieces are.
+        return np.arange(len(of)), np.zeros(len(of), np.int64), np.ones(len(of), np.int64), lows[of]
     at, counts = at[chosen], counts[chosen]
     size = counts + WINDOW - 1
     start = np.cumsum(size) - size

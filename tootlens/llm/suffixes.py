@@ -6,13 +6,16 @@ import numpy as np
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     """Positions of ``symbols`` in the order of the ``depth`` symbols that start there.
 
-    Symbols are at least 1 and below 2**21, as is their number.  Positions
+    Symbols are at least 1 and below 2**21, as is their number; more raise a
+    ValueError, as their ranks would run into the symbols.  Positions
     1 and 2 modulo 3 are a difference cover: they are sorted first, by naming
     their triples and recursing on the names.  A position 0 modulo 3 is then
     ordered by its symbol and the rank of the next position, and merged in.
     Positions with equal symbols come in any order; the end counts as lowest.
     """
     n = len(symbols)
+    if max(n, int(symbols.max(initial=1))) >= 1 << 21:
+        raise ValueError(f"{n} symbols up to {symbols.max()}; both must be below {1 << 21}")
     bits = np.uint64(int(symbols.max(initial=1)).bit_length())
     padded = np.concatenate([symbols, np.zeros(3, symbols.dtype)]).astype(np.uint64)
 
