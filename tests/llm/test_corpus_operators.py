@@ -317,6 +317,29 @@ def test_licenses(spark, docs, empty):
     assert licenses.scan(empty).count() == 0
 
 
+def found_licenses(spark, texts):
+    """Licences found in each text."""
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = defaultdict(set)
+    for r in licenses.scan(df).collect():
+        found[r["doc_id"]].add(r["license"])
+    return [found[i] for i in range(len(texts))]
+
+
+def test_licenses_that_differ_in_a_word(spark):
+    work = "This work is licensed under"
+    expected = {
+        f"{work} the GNU General Public License, version 3.": {"GPL-3.0"},
+        f"{work} a Creative Commons Attribution-ShareAlike 4.0 International License.": {"CC-BY-SA-4.0"},
+        f"{work} a Creative Commons Attribution 4.0 International License.": {"CC-BY-4.0"},
+        "Licensed under the Apache License, Version 2": {"Apache-2.0"},
+        "Released under the Ruby License.": set(),
+    }
+    assert found_licenses(spark, expected) == list(expected.values())
+    others = [f"{work} the GNU {name}, version {n}." for name, n in (("General Public License", 2), ("Lesser General Public License", 3), ("Affero General Public License", 3))]
+    assert all("GPL-3.0" not in found for found in found_licenses(spark, others))
+
+
 def test_alignment_finds_every_exact_notice():
     index = licenses.build_index([text for _, text in licenses.NOTICES])
     for number, ids in enumerate(index.notices):

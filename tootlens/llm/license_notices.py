@@ -1,5 +1,12 @@
 """Notices by which texts state their licence, as (licence, notice) pairs."""
 
+#: Names that a text must have where a notice has them; so must version numbers.
+NAMES = frozenset("mit apache mozilla bsd isc eclipse boost artistic eupl sil cc0".split())
+#: Words that turn the notice of one licence into that of another; a text must have the same ones.
+QUALIFIERS = frozenset(
+    "lesser affero nc sa nd noncommercial commercial sharealike share noderivatives noderivs derivative derivatives".split()
+)
+
 #: Published notice texts; where a licence has a short and a long notice, both are listed.
 NOTICES = [
     ("MIT", "Released under the MIT License."),

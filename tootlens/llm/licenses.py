@@ -4,6 +4,10 @@ Word triples of every notice are winnowed into an inverted index.  A triple
 of a document that is in the index proposes a notice and the place where it
 would start; a banded local alignment of words then tells how much of the
 notice is there and which part of the document it spans.
+
+Notices of different licences often differ in one word, so the names, version
+numbers and qualifiers of a notice must all be there, and of overlapping
+matches of different licences the closest one stays.
 """
 
 import re
@@ -15,9 +19,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tootlens.llm.license_notices import NOTICES
+from tootlens.llm.license_notices import NAMES, NOTICES, QUALIFIERS
 
 TOKEN = re.compile("[a-z0-9]+")
+#: A version number; a zero says nothing, as version 3 is version 3.0.
+NUMBER = re.compile("v?[1-9][0-9]*")
 GRAM = 3
 #: One triple is kept of every WINDOW neighbours, so any WINDOW + GRAM - 1 equal words share one.
 WINDOW = 4
@@ -33,9 +39,11 @@ def lowered(text: str) -> str:
 
 @dataclass(frozen=True)
 class Index:
-    """Notices as word ids, the ids of their words, and the winnowed triples with their places."""
+    """Notices as word ids, the words that each must have, the ids of all words, and the winnowed triples with their places."""
 
     notices: list[np.ndarray]
+    needed: list[list[int]]
+    qualifiers: frozenset[int]
     vocabulary: dict[str, int]
     grams: np.ndarray
     places: list[list[tuple[int, int]]]
@@ -52,8 +60,11 @@ def gram_codes(ids: np.ndarray, base: int) -> np.ndarray:
 def build_index(texts: list[str]) -> Index:
     """Index the winnowed triples of the notices."""
     split = [TOKEN.findall(lowered(text)) for text in texts]
-    vocabulary = {word: i + 1 for i, word in enumerate(sorted({w for words in split for w in words}))}
+    vocabulary = {word: i + 1 for i, word in enumerate(sorted(QUALIFIERS.union(*split)))}
     notices = [np.array([vocabulary[w] for w in words], np.int64) for words in split]
+    # A number that comes again, as in an address, is needed once.
+    tells = lambda word: word in NAMES or word in QUALIFIERS or NUMBER.fullmatch(word)
+    needed = [[vocabulary[w] for w in dict.fromkeys(words) if tells(w)] for words in split]
     found: dict[int, list[tuple[int, int]]] = {}
     for number, ids in enumerate(notices):
         codes = gram_codes(ids, len(vocabulary) + 1).tolist()
@@ -62,7 +73,7 @@ def build_index(texts: list[str]) -> Index:
         for at in sorted({min(range(s, min(s + WINDOW, len(codes))), key=order.__getitem__) for s in windows}):
             found.setdefault(codes[at], []).append((number, at))
     grams = np.array(sorted(found), np.int64)
-    return Index(notices, vocabulary, grams, [found[g] for g in grams.tolist()])
+    return Index(notices, needed, frozenset(vocabulary[w] for w in QUALIFIERS), vocabulary, grams, [found[g] for g in grams.tolist()])
 
 
 def align(notice: list[int], words: list[int], shift: int, band: int = BAND) -> tuple[int, int, int]:
@@ -90,10 +101,17 @@ def align(notice: list[int], words: list[int], shift: int, band: int = BAND) ->
     return best[1], best[2], best[3]
 
 
-def matches(index: Index, words: list[int], hits: list[tuple[int, int]], coverage: float) -> list[tuple[int, int, int, int]]:
-    """Notice, equal words, first and last word of every match; none overlaps another of its notice.
+def tells_same(index: Index, notice: int, span: list[int]) -> bool:
+    """Whether ``span`` has the needed words of a notice in order, and no qualifier that the notice lacks."""
+    rest = iter(span)
+    return all(word in rest for word in index.needed[notice]) and index.qualifiers.intersection(span) <= set(index.needed[notice])
+
+
+def matches(index: Index, names: list[str], words: list[int], hits: list[tuple[int, int]], coverage: float) -> list[tuple[int, int, int, int]]:
+    """Notice, equal words, first and last word of every match.
 
-    ``hits`` are (word position, index entry) pairs.
+    None overlaps another of its notice or of another licence.  ``names`` are
+    the licences of the notices, ``hits`` (word position, index entry) pairs.
     """
     tried, found = set(), []
     for at, gram in hits:
@@ -105,11 +123,17 @@ def matches(index: Index, words: list[int], hits: list[tuple[int, int]], coverag
             ids = index.notices[notice].tolist()
             low = max(0, shift - BAND)
             equal, start, end = align(ids, words[low : shift + len(ids) + BAND], shift - low)
-            if equal >= coverage * len(ids):
+            if equal >= coverage * len(ids) and tells_same(index, notice, words[low + start : low + end + 1]):
                 found.append((notice, equal, low + start, low + end))
+
+    def closeness(match: tuple[int, int, int, int]) -> int:
+        """Equal words, twice, less those that only the notice or only the text has."""
+        notice, equal, first, last = match
+        return 4 * equal - len(index.notices[notice]) - (last - first + 1)
+
     kept: list[tuple[int, int, int, int]] = []
-    for one in sorted(found, key=lambda m: (m[0], -m[1], m[2])):
-        if not any(k[0] == one[0] and k[2] <= one[3] and one[2] <= k[3] for k in kept):
+    for one in sorted(found, key=lambda m: (-closeness(m), m[0], m[2])):
+        if not any((k[0] == one[0] or names[k[0]] != names[one[0]]) and k[2] <= one[3] and one[2] <= k[3] for k in kept):
             kept.append(one)
     return sorted(kept, key=lambda m: (m[2], m[0]))
 
@@ -124,6 +148,7 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, coverage: fl
     repeated rows give repeated matches.
     """
     index = build_index([text for _, text in notices])
+    licenses = [name for name, _ in notices]
     schema = "doc_id long, license string, notice int, coverage double, matched_words int, span_start int, span_end int"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,11 +166,11 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, coverage: fl
                 start = int(ends[number - 1]) if number else 0
                 own = at[(at >= start) & (at < ends[number])]
                 hits = list(zip((own - start).tolist(), np.searchsorted(index.grams, codes[own]).tolist(), strict=True))
-                found = matches(index, ids[start : int(ends[number]) - 1].tolist(), hits, coverage)
+                found = matches(index, licenses, ids[start : int(ends[number]) - 1].tolist(), hits, coverage)
                 spans = [m.span() for m in TOKEN.finditer(texts[number])] if found else []
                 for notice, equal, first, last in found:
                     share = equal / len(index.notices[notice])
-                    rows.append((batch.column(0)[number].as_py(), notices[notice][0], notice, share, equal, spans[first][0], spans[last][1]))
+                    rows.append((batch.column(0)[number].as_py(), licenses[notice], notice, share, equal, spans[first][0], spans[last][1]))
             names = [field.split()[0] for field in schema.split(", ")]
             kinds = [pa.int64(), pa.string(), pa.int32(), pa.float64(), pa.int32(), pa.int32(), pa.int32()]
             columns = list(zip(*rows, strict=True)) if rows else [()] * len(names)
