@@ -340,6 +340,12 @@ def test_licenses_that_differ_in_a_word(spark):
     assert all("GPL-3.0" not in found for found in found_licenses(spark, others))
 
 
+def test_short_notices_with_a_changed_word(spark):
+    """Each text has another of the three word triples of the notice left."""
+    texts = ["Distributed under the MIT License", "Released with the MIT License", "Released under the MIT Licence"]
+    assert found_licenses(spark, texts) == [{"MIT"}] * 3
+
+
 def test_alignment_finds_every_exact_notice():
     index = licenses.build_index([text for _, text in licenses.NOTICES])
     for number, ids in enumerate(index.notices):

@@ -1,6 +1,6 @@
 """Find licence notices in texts, also when words were changed, added or left out.
 
-Word triples of every notice are winnowed into an inverted index.  A triple
+All word triples of every notice are in an inverted index.  A triple
 of a document that is in the index proposes a notice and the place where it
 would start; a banded local alignment of words then tells how much of the
 notice is there and which part of the document it spans.
@@ -11,7 +11,6 @@ matches of different licences the closest one stays.
 """
 
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,8 +24,6 @@ TOKEN = re.compile("[a-z0-9]+")
 #: A version number; a zero says nothing, as version 3 is version 3.0.
 NUMBER = re.compile("v?[1-9][0-9]*")
 GRAM = 3
-#: One triple is kept of every WINDOW neighbours, so any WINDOW + GRAM - 1 equal words share one.
-WINDOW = 4
 #: Words that a match may shift against its notice.
 BAND = 8
 MATCH, MISS = 2, -1
@@ -39,7 +36,7 @@ def lowered(text: str) -> str:
 
 @dataclass(frozen=True)
 class Index:
-    """Notices as word ids, the words that each must have, the ids of all words, and the winnowed triples with their places."""
+    """Notices as word ids, the words that each must have, the ids of all words, and the triples with their places."""
 
     notices: list[np.ndarray]
     needed: list[list[int]]
@@ -58,7 +55,7 @@ def gram_codes(ids: np.ndarray, base: int) -> np.ndarray:
 
 
 def build_index(texts: list[str]) -> Index:
-    """Index the winnowed triples of the notices."""
+    """Index the triples of the notices."""
     split = [TOKEN.findall(lowered(text)) for text in texts]
     vocabulary = {word: i + 1 for i, word in enumerate(sorted(QUALIFIERS.union(*split)))}
     notices = [np.array([vocabulary[w] for w in words], np.int64) for words in split]
@@ -67,11 +64,8 @@ def build_index(texts: list[str]) -> Index:
     needed = [[vocabulary[w] for w in dict.fromkeys(words) if tells(w)] for words in split]
     found: dict[int, list[tuple[int, int]]] = {}
     for number, ids in enumerate(notices):
-        codes = gram_codes(ids, len(vocabulary) + 1).tolist()
-        order = [zlib.crc32(code.to_bytes(8, "little")) for code in codes]
-        windows = range(max(1, len(codes) - WINDOW + 1)) if codes else ()
-        for at in sorted({min(range(s, min(s + WINDOW, len(codes))), key=order.__getitem__) for s in windows}):
-            found.setdefault(codes[at], []).append((number, at))
+        for at, code in enumerate(gram_codes(ids, len(vocabulary) + 1).tolist()):
+            found.setdefault(code, []).append((number, at))
     grams = np.array(sorted(found), np.int64)
     return Index(notices, needed, frozenset(vocabulary[w] for w in QUALIFIERS), vocabulary, grams, [found[g] for g in grams.tolist()])
 
@@ -122,7 +116,12 @@ def matches(index: Index, names: list[str], words: list[int], hits: list[tuple[i
             tried.add((notice, shift))
             ids = index.notices[notice].tolist()
             low = max(0, shift - BAND)
-            equal, start, end = align(ids, words[low : shift + len(ids) + BAND], shift - low)
+            near = words[low : shift + len(ids) + BAND]
+            # Most places share a triple and little else, which is seen without an alignment.
+            there = set(near)
+            if not there.issuperset(index.needed[notice]) or sum(word in there for word in ids) < coverage * len(ids):
+                continue
+            equal, start, end = align(ids, near, shift - low)
             if equal >= coverage * len(ids) and tells_same(index, notice, words[low + start : low + end + 1]):
                 found.append((notice, equal, low + start, low + end))
 
