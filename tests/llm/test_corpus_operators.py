@@ -336,12 +336,17 @@ def test_licenses_that_differ_in_a_word(spark):
         "Released under the Ruby License.": set(),
     }
     assert found_licenses(spark, expected) == list(expected.values())
-    others = [f"{work} the GNU {name}, version {n}." for name, n in (("General Public License", 2), ("Lesser General Public License", 3), ("Affero General Public License", 3))]
-    assert all("GPL-3.0" not in found for found in found_licenses(spark, others))
+    others = {"GPL-2.0": "General Public License, version 2", "LGPL-3.0": "Lesser General Public License, version 3", "AGPL-3.0": "Affero General Public License, version 3"}
+    assert found_licenses(spark, [f"{work} the GNU {name}." for name in others.values()]) == [{name} for name in others]
+
+
+def test_every_notice_gives_its_own_licence(spark):
+    assert {"ISC", "CC0-1.0", "Unlicense", "EPL-2.0", "CC-BY-3.0", "CC-BY-NC-SA-2.5", "LGPL-2.1"} <= {name for name, _ in licenses.NOTICES}
+    assert found_licenses(spark, [f"Intro. {text} Outro." for _, text in licenses.NOTICES]) == [{name} for name, _ in licenses.NOTICES]
 
 
 def test_short_notices_with_a_changed_word(spark):
-    """Each text has another of the three word triples of the notice left."""
+    """The texts have different word triples of the notice left."""
     texts = ["Distributed under the MIT License", "Released with the MIT License", "Released under the MIT Licence"]
     assert found_licenses(spark, texts) == [{"MIT"}] * 3
 
