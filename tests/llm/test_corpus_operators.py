@@ -374,6 +374,16 @@ def test_language_evidence(spark, docs, empty):
     assert language.keep_identified(docs).columns == docs.columns
 
 
+def test_texts_in_no_known_language(spark):
+    """Made-up texts in two letter sets that rows declare, and in others that none does."""
+    rng = random.Random(12)
+    say = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(20))
+    known = [(i, say("aeiourst") if i % 2 else say("bkgzwxyv"), ("en" if i % 2 else "pl") if i < 300 else None, "x.com", None) for i in range(400)]
+    strange = [(i, say("abcdefghijklmnopqrstuvwxyz" if i % 2 else "cdfhjlmnpq"), None, "x.com", None) for i in range(400, 440)]
+    kept = language.keep_identified(spark.createDataFrame(known + strange, SCHEMA)).collect()
+    assert sorted(r["doc_id"] for r in kept) == list(range(400))
+
+
 def test_tokenizer_folder_is_a_parameter():
     folder = os.environ["TOKENIZER_DIR"]
     assert tokenizer_file(folder, "byte_bpe_50k.tiktoken") == tokenizer_file(None, "byte_bpe_50k.tiktoken")

@@ -11,6 +11,10 @@ For a record r and language l the posterior is
   the domain toward its address suffix and the suffix toward the whole corpus.
 
 The last two come from grouped sums of what the text alone says.
+
+One more hypothesis stands for none of the known languages.  Under it all
+trigrams are equally likely, so it wins where a text has mostly trigrams that
+are rare in every known language.
 """
 
 from collections.abc import Iterator
@@ -27,6 +31,8 @@ from tootlens.llm.common import stored
 GRAM_BITS = 14
 #: Overlapping trigrams repeat each byte three times, so each one counts a third.
 GRAM_WEIGHT = 1 / 3
+#: Log-probability of a trigram in none of the known languages.
+UNKNOWN = -GRAM_BITS * float(np.log(2)) * GRAM_WEIGHT
 #: Languages a corpus may declare; the model has one column for each.
 MOST_LANGUAGES = 500
 #: ASCII letters in lower case; everything else in ASCII becomes a space.
@@ -83,7 +89,7 @@ def train(labelled: DataFrame) -> TextModel:
 
 
 def text_scores(text: Column, model: TextModel) -> Column:
-    """Log-likelihood of a text in each language, less the highest; null without letters."""
+    """Log-likelihood of a text in each language and, last, in none of them, less the highest; null without letters."""
     languages, weights = model.languages, model.weights
 
     @F.pandas_udf("array<double>")
@@ -92,7 +98,7 @@ def text_scores(text: Column, model: TextModel) -> Column:
             found = grams(text)
             if not len(found) or not languages:
                 return None
-            total = weights[found].sum(axis=0, dtype=np.float64)
+            total = np.append(weights[found].sum(axis=0, dtype=np.float64), UNKNOWN * len(found))
             return total - total.max()
 
         for texts in batches:
@@ -120,12 +126,13 @@ def identify(
 
     ``text``, ``declared`` (a language tag) and ``host`` are columns of
     ``records``; any of them may be null.  A record without letters has no
-    language.  ``language_kept`` is false for those and where no language
-    reaches the probability ``sure``.  Repeated rows get equal results.  The
+    language; others get the likeliest of the known ones, with a low probability
+    where it is likely none of them.  ``language_kept`` is false where no
+    language reaches the probability ``sure``.  Repeated rows get equal results.  The
     input must not have columns of the three added names.
     """
-    n = len(model.languages)
-    if n == 0:
+    n = len(model.languages) + 1  # the last is none of them
+    if n == 1:
         return records.withColumns({"language": F.lit(None).cast("string"), "language_probability": F.lit(None).cast("double"), "language_kept": F.lit(False)})
     host = F.lower(F.coalesce(host, F.lit("")))
     evidence = {"_host": host, "_declared": F.coalesce(primary_language(declared), F.lit("")), "_scores": text_scores(text, model)}
@@ -160,9 +167,10 @@ def identify(
     add = lambda a, b: a + b
     log_posterior = F.zip_with(F.zip_with("_scores", F.coalesce("_prior", zeros), add), told, add)
     joined = joined.withColumn("_posterior", log_posterior)
-    top = F.array_max("_posterior")
-    language = F.element_at(F.array(*map(F.lit, model.languages)), F.array_position("_posterior", top).cast("int"))
-    share = 1 / F.aggregate(F.transform("_posterior", lambda x: F.exp(x - F.array_max("_posterior"))), F.lit(0.0), add)
+    known = F.slice("_posterior", 1, n - 1)
+    top = F.array_max(known)
+    language = F.element_at(F.array(*map(F.lit, model.languages)), F.array_position(known, top).cast("int"))
+    share = F.exp(top - F.array_max("_posterior")) / F.aggregate(F.transform("_posterior", lambda x: F.exp(x - F.array_max("_posterior"))), F.lit(0.0), add)
     told_by_text = F.col("_scores").isNotNull()
     joined = joined.withColumns({"language": F.when(told_by_text, language), "language_probability": F.when(told_by_text, share)})
     joined = joined.withColumn("language_kept", F.coalesce(F.col("language_probability") >= sure, F.lit(False)))
