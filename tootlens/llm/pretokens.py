@@ -35,3 +35,28 @@ class IdMemo(dict):
     def ids(self, text: str | None) -> bytes:
         """Ids of a whole text (null counts as empty)."""
         return b"".join(map(self.__getitem__, split(text or "")))
+
+
+class Memo(dict):
+    """Results of ``make`` by key, in bounded memory.
+
+    When ``entries`` are held, they become the former ones, and a former one
+    that is asked for again is taken back; the others go at the next turn.  So
+    frequent keys stay.  Results of keys beyond ``longest`` characters are not kept.
+    """
+
+    def __init__(self, make, entries: int = 100_000, longest: int = 64):
+        super().__init__()
+        self.make, self.entries, self.longest = make, entries, longest
+        self.former: dict = {}
+
+    def __missing__(self, key: str):
+        value = self.former.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(key) <= self.longest:
+            if len(self) >= self.entries:
+                self.former = dict(self)
+                self.clear()
+            self[key] = value
+        return value

@@ -7,12 +7,13 @@ full result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tootlens.llm import bpe, language, licenses, mixing, near_duplicates, quality_rules, repeats, sharding, spelling, text_model, token_store, vector_search
+from tootlens.llm import alignment, bpe, language, licenses, mixing, near_duplicates, quality_rules, repeats, sharding, spelling, text_model, token_store, vector_search
 from tootlens.llm.common import read_documents, tokenizer_file
 from tootlens.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 SHARDS = 40
 
 
@@ -91,3 +92,9 @@ def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
     scored = text_model.score_documents(docs, ~held_out)
     return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document under two tokenizers, aligned, with how widespread their links are."""
+    files = [tokenizer_file(tokenizer_dir, name) for name in (TOKENIZER_FILE, PIECE_FILE)]
+    return alignment.align_documents(read_documents(spark, data_dir), *files)

@@ -35,7 +35,7 @@ BLOCK_BYTES = 1 << 23
 #: Text bytes whose contexts are listed at a time.
 SLICE = 1 << 20
 #: Text bytes for each part of the model.
-PART_BYTES = 1 << 26
+PART_BYTES = 1 << 24
 
 GRAMS, WORDS, TOTALS = 0, 1, 2
 ROWS = "block long, kind int, part int, data array<binary>"
@@ -77,7 +77,7 @@ def added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.diff(keys, prepend=keys[:1] + keys.dtype.type(1)))
-    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+    return keys[first], np.add.reduceat(counts[order], first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
 
 
 def string_counts(streams: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +163,7 @@ def _dealt(block: int, kind: int, parts: int, keys: np.ndarray, counts: np.ndarr
     order = np.argsort(part, kind="stable")
     which, first = np.unique(part[order], return_index=True)
     rows = zip(which.tolist(), np.split(order, first[1:]), strict=True)
-    return [{"block": block, "kind": kind, "part": p, "data": [keys[own].tobytes(), counts[own].tobytes()]} for p, own in rows]
+    return [{"block": block, "kind": kind, "part": p, "data": [keys[own].tobytes(), counts[own].astype(np.int32).tobytes()]} for p, own in rows]
 
 
 def word_keys(words) -> np.ndarray:
@@ -203,7 +203,7 @@ def short_contexts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, counts in batch.column(0).to_pylist():
-                counts = np.frombuffer(counts, np.int64)
+                counts = np.frombuffer(counts, np.int32).astype(np.int64)
                 keys, counts = added(cut_to(np.frombuffer(keys, np.uint64)[counts > 0], SHORT), counts[counts > 0])
                 yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], names=["string", "n"])
 
@@ -223,7 +223,7 @@ def answers(rows: DataFrame, short: tuple[np.ndarray, np.ndarray]) -> DataFrame:
         kind, part = table["kind"][0].as_py(), table["part"][0].as_py()
         data = table["data"].to_pylist()
         keys = [np.frombuffer(d[0], np.uint64) for d in data]
-        total, counts = added(np.concatenate(keys), np.concatenate([np.frombuffer(d[1], np.int64) for d in data]))
+        total, counts = added(np.concatenate(keys), np.concatenate([np.frombuffer(d[1], np.int32) for d in data]))
         if kind == GRAMS:
             values = log_probabilities(total, total[counts > 0], counts[counts > 0], short).astype(np.float32)
         else:
