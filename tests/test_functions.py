@@ -202,8 +202,6 @@ def test_entities_as_browsers_read_them(spark):
 
 def test_only_one_complete_value_decodes(spark):
     """Message values made up for the test; most are malformed on purpose."""
-    from tootlens.functions import messages as M
-
     good = b'{"user":"a","hashtags":["x"]}'
     user = lambda v: M.decode_compact(M.value_text(v))["user"]
     assert computed(spark, good, user) == "a" and computed(spark, good, M.undecodable_reason) is None
@@ -224,3 +222,15 @@ def test_times_do_not_depend_on_the_session_zcomputed(spark):
             assert computed(spark, "2026-03-08T02:24:05.25Z", rich_time) == "2026-03-08 02:24:05.250000+00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize(
+    "text",
+    ['{"user":"a","hashtags":["x"]},"b":2', '{"user":"a"},"value":{"user":"z"}', '{"user":"a",}', "{'user':'a'}", '{"user":"a\tb"}', '{"user":"a"} x', "[1]"],
+)
+def test_only_whole_json_objects_are_decoded(spark, text):
+    """Values that merely begin like a record (made up for this test) give nulls."""
+    df = spark.createDataFrame([(text,)], "t string")
+    row = df.select(M.decode_compact("t").alias("m"), M.is_object("t").alias("o"), M.undecodable_reason("t").alias("r")).first()
+    assert (row["m"] is None or row["m"]["user"] is None) and row["o"] is False
+    assert row["r"] == ("not_object" if text == "[1]" else "malformed")

@@ -61,3 +61,7 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
 def test_per_window_top_k_limits_before_the_shuffle(spark, sf_small):
     p = plan(T.top_hashtags_per_window(spark, sf_small))
     assert "WindowGroupLimit" in p and "Partial" in p
+
+
+def test_messages_are_parsed_once(spark, sf_small):
+    assert plan(T.top_hashtags(spark, sf_small)).count("from_json") == 1

@@ -22,32 +22,42 @@ def value_text(value) -> Column:
     return _col(value).cast("string")
 
 
-# A message is read inside a wrapper object.  The wrapper's last key is only
-# reached when the message is one complete JSON value with nothing after it.
+# A message is read inside a wrapper object.  It is one complete JSON value exactly when
+# the wrapper then has its own two keys and no others, and the last one can be read.
 _END = "end of message"
+OBJECT_START = r"^[ \t\r\n]*\{"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _wrapped(text: Column, value_schema: str | None = None) -> Column:
-    fields = (f"value {value_schema}, " if value_schema else "") + f"`{_END}` int"
-    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":1}}')), fields, _JSON_OPTIONS)
+def _wrapper(text: Column) -> Column:
+    return F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":1}}'))
+
+
+def _alone(text: Column) -> Column:
+    """True when nothing but one value fits between the wrapper's keys."""
+    own_keys = F.json_object_keys(_wrapper(text)) == F.array(F.lit("value"), F.lit(_END))
+    return F.is_valid_utf8(text) & own_keys
 
 
 def is_json(text) -> Column:
     """True when the text is valid UTF-8 holding exactly one JSON value."""
     text = _col(text)
-    return F.coalesce(F.is_valid_utf8(text) & (_wrapped(text)[_END] == 1), F.lit(False))
+    return F.coalesce(_alone(text) & (F.from_json(_wrapper(text), f"`{_END}` int", _JSON_OPTIONS)[_END] == 1), F.lit(False))
 
 
 def decode(text, schema, strict: bool = False) -> Column:
-    """Struct of ``schema``'s fields parsed from JSON text (all null when
-    undecodable).  With ``strict`` a malformed record fails the query instead."""
+    """Struct of ``schema``'s fields parsed from JSON text (null when undecodable).
+
+    The text is parsed once; select the struct first and its fields in a next
+    step, so that it stays once.  With ``strict`` a malformed record fails the query instead.
+    """
     text = _col(text)
     if strict:
         return F.from_json(text, schema, {"mode": "FAILFAST"})
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    parsed = _wrapped(text, fields.simpleString())
-    return F.when(F.is_valid_utf8(text) & (parsed[_END] == 1), parsed["value"])
+    parsed = F.from_json(_wrapper(text), f"value {fields.simpleString()}, `{_END}` int", _JSON_OPTIONS)
+    complete = F.filter(F.array(parsed), lambda p: p[_END] == 1)
+    return F.when(_alone(text), F.get(complete, F.lit(0))["value"])
 
 
 def decode_compact(text) -> Column:
@@ -68,7 +78,7 @@ def decode_rich(text) -> Column:
 def object_keys(text) -> Column:
     """Top-level keys of a JSON object, or null when the text is not an object."""
     text = _col(text)
-    return F.when(is_json(text), F.json_object_keys(text))
+    return F.when(is_object(text), F.json_object_keys(text))
 
 
 def has_keys(text, *keys: str) -> Column:
@@ -82,7 +92,8 @@ def has_keys(text, *keys: str) -> Column:
 
 def is_object(text) -> Column:
     """True when the text is valid UTF-8 holding one JSON object."""
-    return object_keys(text).isNotNull()
+    text = _col(text)
+    return text.rlike(OBJECT_START) & is_json(text)
 
 
 def undecodable_reason(value) -> Column:
@@ -98,7 +109,7 @@ def undecodable_reason(value) -> Column:
         F.when(_col(value).isNull(), F.lit("null"))
         .when(text.rlike(r"^[ \t\r\n]*$"), F.lit("empty"))
         .when(~is_json(text), F.lit("malformed"))
-        .when(F.json_object_keys(text).isNull(), F.lit("not_object"))
+        .when(~text.rlike(OBJECT_START), F.lit("not_object"))
     )
 
 

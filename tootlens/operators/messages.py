@@ -4,10 +4,12 @@ Topic frames carry ``offset`` (arrival order on a one-partition topic), ``key``
 and ``value`` bytes.  Decoding follows ``tootlens.functions.messages``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tootlens.functions import messages as M
+from tootlens.schemas import COMPACT, PROCESSED
 
 COMPACT_FIELDS = ["user", "content", "hashtags", "timestamp"]
 RICH_FIELDS = [
@@ -31,23 +33,36 @@ def message_id(df: DataFrame) -> list[str]:
     return ["partition", "offset"] if "partition" in df.columns else ["offset"]
 
 
-def decode_messages(topic: DataFrame, keep_partition: bool = False) -> DataFrame:
+def _once(value: Column) -> Column:
+    """``value`` as column ``_m`` that is computed once per row.
+
+    The optimizer copies an expression into every filter and column that uses
+    it; it does not copy what a generator puts out.
+    """
+    return F.explode_outer(F.array(value)).alias("_m")
+
+
+def _fields_of(message: str, fields) -> list:
+    return [F.col(f"{message}.{f}").alias(f) for f in fields]
+
+
+def decode_messages(topic: DataFrame, keep_partition: bool = False, fields=COMPACT_FIELDS) -> DataFrame:
     """Every message as a compact record (all null when undecodable).
 
     ``keep_partition`` also keeps the topic partition, for steps that must
-    tell apart messages of different partitions.
+    tell apart messages of different partitions; ``fields`` names the fields
+    to read, each message being parsed once for all of them.
     """
-    d = M.decode_compact(M.value_text("value"))
+    wanted = StructType([f for f in COMPACT.fields if f.name in fields])
     ids = message_id(topic) if keep_partition else ["offset"]
-    return topic.select(*ids, *[d[f].alias(f) for f in COMPACT_FIELDS])
+    return topic.select(*ids, _once(M.decode(M.value_text("value"), wanted))).select(*ids, *_fields_of("_m", fields))
 
 
 def decode_rich_messages(topic: DataFrame) -> DataFrame:
     """Every message as a rich record, with its key as text."""
-    d = M.decode_rich(M.value_text("value"))
-    return topic.select(
-        "offset", F.col("key").cast("string").alias("message_key"), *[d[f].alias(f) for f in RICH_FIELDS]
-    )
+    key = F.col("key").cast("string").alias("message_key")
+    parsed = topic.select("offset", key, _once(M.decode_rich(M.value_text("value"))))
+    return parsed.select("offset", "message_key", *_fields_of("_m", RICH_FIELDS))
 
 
 def undecodable_messages(topic: DataFrame) -> DataFrame:
@@ -70,9 +85,11 @@ def object_messages(topic: DataFrame) -> DataFrame:
 def rich_messages(topic: DataFrame) -> DataFrame:
     """Objects holding a ``content_text`` key, decoded as rich records (with
     the message id columns)."""
-    objs = object_messages(topic).where(F.array_contains(M.object_keys("text"), "content_text"))
-    d = M.decode_rich("text")
-    return objs.select(*message_id(topic), *[d[f].alias(f) for f in RICH_FIELDS])
+    ids = message_id(topic)
+    text = M.value_text("value")
+    has_text = F.array_contains(F.json_object_keys(text), "content_text")
+    parsed = topic.select(*ids, _once(F.when(has_text, M.decode_rich(text)))).where(F.col("_m").isNotNull())
+    return parsed.select(*ids, *_fields_of("_m", RICH_FIELDS))
 
 
 def tagged_rows(decoded: DataFrame, key: str = "offset", array_col: str = "hashtags") -> DataFrame:
@@ -82,13 +99,13 @@ def tagged_rows(decoded: DataFrame, key: str = "offset", array_col: str = "hasht
     array is kept so later steps can tell an element's first occurrence.
     """
     rest = [c for c in decoded.columns if c != key]
-    exploded = decoded.select(key, *rest, F.posexplode(array_col).alias("tag_pos", "hashtag"))
-    return exploded
+    return decoded.select(key, *rest, F.posexplode(array_col).alias("tag_pos", "hashtag"))
 
 
-def topic_tagged_rows(topic: DataFrame) -> DataFrame:
-    """Tagged rows of the raw topic: offset, tag_pos, the compact fields and hashtag."""
-    return tagged_rows(decode_messages(topic)).select("offset", "tag_pos", *COMPACT_FIELDS, "hashtag")
+def topic_tagged_rows(topic: DataFrame, fields=COMPACT_FIELDS) -> DataFrame:
+    """Tagged rows of the raw topic: offset, tag_pos, hashtag and the given compact fields
+    (``hashtags`` among them)."""
+    return tagged_rows(decode_messages(topic, fields=fields)).select("offset", "tag_pos", *fields, "hashtag")
 
 
 def encode_tagged(tagged: DataFrame) -> DataFrame:
@@ -98,17 +115,17 @@ def encode_tagged(tagged: DataFrame) -> DataFrame:
 
 def complete_rows(processed: DataFrame) -> DataFrame:
     """Processed messages holding every key the dashboard reads (null values pass)."""
-    text = M.value_text("value")
-    return processed.where(M.has_keys(text, *DASHBOARD_KEYS)).select(
-        "offset", F.size(M.object_keys(text)).alias("n_keys")
-    )
+    keys = processed.select("offset", _once(M.object_keys(M.value_text("value"))))
+    wanted = F.array(*map(F.lit, DASHBOARD_KEYS))
+    return keys.where(F.size(F.array_except(wanted, "_m")) == 0).select("offset", F.size("_m").alias("n_keys"))
 
 
 def dashboard_messages(processed: DataFrame) -> DataFrame:
     """Complete processed messages decoded: offset, user, content, hashtags, timestamp, hashtag
     (and ``tag_pos``, the order of messages that share an offset, where the input has it)."""
     text = M.value_text("value")
-    d = M.decode_processed(text)
-    return processed.where(M.has_keys(text, *DASHBOARD_KEYS)).select(
-        "offset", *[d[f].alias(f) for f in COMPACT_FIELDS + ["hashtag"]], *[c for c in processed.columns if c == "tag_pos"]
-    )
+    others = ["offset", *(c for c in processed.columns if c == "tag_pos")]
+    wanted = F.array(*map(F.lit, DASHBOARD_KEYS))
+    complete = F.size(F.array_except(wanted, F.json_object_keys(text))) == 0
+    parsed = processed.select(*others, _once(F.when(complete, M.decode_processed(text)))).where(F.col("_m").isNotNull())
+    return parsed.select("offset", *_fields_of("_m", PROCESSED.fieldNames()), *others[1:])

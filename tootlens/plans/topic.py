@@ -21,9 +21,9 @@ def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PROCESSED)
 
 
-def tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+def tagged(spark: SparkSession, data_dir: str, fields=MS.COMPACT_FIELDS) -> DataFrame:
     """Tagged rows of the raw topic (one per hashtag element)."""
-    return MS.topic_tagged_rows(_topic(spark, data_dir))
+    return MS.topic_tagged_rows(_topic(spark, data_dir), fields)
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,37 +58,37 @@ def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tagged rows per exact hashtag, with the offset and position of its first row."""
-    return HT.hashtag_counts(tagged(spark, data_dir))
+    return HT.hashtag_counts(tagged(spark, data_dir, ["hashtags"]))
 
 
 def top_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent exact hashtags; ties go to the one seen first."""
-    return HT.top_hashtags(tagged(spark, data_dir), k)
+    return HT.top_hashtags(tagged(spark, data_dir, ["hashtags"]), k)
 
 
 def top_hashtags_lower(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent lower-cased hashtags; ties go to the one seen first."""
-    return HT.top_hashtags_lower(tagged(spark, data_dir), k)
+    return HT.top_hashtags_lower(tagged(spark, data_dir, ["hashtags"]), k)
 
 
 def distinct_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct hashtags, exact and lower-cased."""
-    return HT.distinct_hashtags(tagged(spark, data_dir))
+    return HT.distinct_hashtags(tagged(spark, data_dir, ["hashtags"]))
 
 
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of posts that use each two different hashtags together."""
-    return HT.hashtag_pairs(decode_messages(spark, data_dir))
+    return HT.hashtag_pairs(MS.decode_messages(_topic(spark, data_dir), fields=["hashtags"]))
 
 
 def approx_distinct_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct exact hashtags."""
-    return HT.approx_distinct_hashtags(tagged(spark, data_dir))
+    return HT.approx_distinct_hashtags(tagged(spark, data_dir, ["hashtags"]))
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent exact hashtags estimated from a bounded frequent-items sketch."""
-    return HT.approx_top_hashtags(tagged(spark, data_dir), k)
+    return HT.approx_top_hashtags(tagged(spark, data_dir, ["hashtags"]), k)
 
 
 def latest_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -97,7 +97,7 @@ def latest_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def _timed_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tagged(spark, data_dir).where(F.col("hashtag").isNotNull()).withColumn(
+    return tagged(spark, data_dir, ["hashtags", "timestamp"]).where(F.col("hashtag").isNotNull()).withColumn(
         "event_time", R.parse_datetime("timestamp")
     )
 

@@ -221,7 +221,7 @@ def top_hashtags_stream(topic: DataFrame, out: str, checkpoint: str, k: int = 10
     ``k`` of the previous snapshot and the touched hashtags.  Each snapshot
     (``out/batch_id=N``) keeps the counts and first sightings it ranked by.
     """
-    rows = MS.topic_tagged_rows(topic).where(F.col("hashtag").isNotNull())
+    rows = MS.topic_tagged_rows(topic, ["hashtags"]).where(F.col("hashtag").isNotNull())
     counts = HT.counts_with_first_seen(rows, "hashtag", "offset", "tag_pos", "hashtags")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -374,7 +374,7 @@ def hashtag_trend_stream(
 ) -> StreamingQuery:
     """Tagged rows per window of post time and exact hashtag, with a watermark."""
     rows = (
-        MS.topic_tagged_rows(topic)
+        MS.topic_tagged_rows(topic, ["hashtags", "timestamp"])
         .where(F.col("hashtag").isNotNull())
         .select("hashtag", R.parse_datetime("timestamp").alias("event_time"))
         .where(F.col("event_time").isNotNull())
