@@ -1,5 +1,5 @@
-"""Physical plan checks: no Python evaluation, a broadcast lexicon, hash (not
-sort) aggregation, top-k without a global sort, and filters at the scan."""
+"""Physical plan checks: no Python evaluation but for scores, scoring without an
+exchange, hash (not sort) aggregation, top-k without a global sort, and filters at the scan."""
 
 import pytest
 
@@ -15,8 +15,6 @@ def plan(df) -> str:
 BATCH_QUERIES = [
     F.strip_tags, F.html_to_text, F.normalize_statuses, F.recent_posts_for_tag, F.post_trend,
     T.decode_messages, T.top_hashtags, T.hashtag_counts, T.top_hashtags_per_window, T.approx_top_hashtags,
-    S.polarity, S.valence_scores, S.sentiment_distribution, S.hashtag_polarity, S.tracked_sentiment_end_to_end,
-    S.dashboard_sentiment_distribution,
 ]
 
 
@@ -27,13 +25,17 @@ def test_no_python_evaluation(spark, sf_small, query):
         assert node not in p, node
 
 
-@pytest.mark.parametrize("query", [S.polarity, S.valence_scores, S.sentiment_distribution, S.hashtag_polarity])
-def test_scoring_is_one_pass(spark, sf_small, query):
+@pytest.mark.parametrize("query", [S.polarity, S.valence_scores, S.analyze_sentiment, S.valence_sentiment_report])
+def test_scoring_moves_no_rows(spark, sf_small, query):
     p = plan(query(spark, sf_small))
-    assert "BroadcastHashJoin" in p
-    assert "SortMergeJoin" not in p
-    assert "SortAggregate" not in p
-    assert "HashAggregate" in p
+    assert p.count("ArrowEvalPython") == 1
+    assert "Exchange" not in p and "Join" not in p
+
+
+@pytest.mark.parametrize("query", [S.sentiment_distribution, S.hashtag_polarity])
+def test_scores_are_summed_in_one_exchange(spark, sf_small, query):
+    p = plan(query(spark, sf_small))
+    assert p.count("Exchange ") == 1 and "SortAggregate" not in p
 
 
 @pytest.mark.parametrize("query", [T.top_hashtags, T.hashtag_counts, T.top_hashtags_lower, S.public_top_hashtags_end_to_end])

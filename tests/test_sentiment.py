@@ -327,3 +327,10 @@ def test_messages_of_different_partitions_are_scored_apart(spark, lexicon_df):
     topic = spark.createDataFrame([(o, p, t, k, v) for p, o, t, k, v in msgs], TOPIC_MESSAGE)
     rows = {r["hashtag"]: r["sentiment_polarity"] for r in V.scored_tagged_rows(topic, S.Lexicon(lexicon_df)).collect()}
     assert rows == {"x": 0.5, "y": -1.0}
+
+
+@pytest.mark.parametrize("scorer", [S.with_mean_scores, S.with_valence_scores])
+def test_a_large_lexicon_gives_the_same_scores(spark, lexicon_df, cases_df, scorer):
+    texts = cases_df.select("id", "text")
+    sent, joined = (spark_rows(scorer(texts, "id", "text", S.Lexicon(lexicon_df, limit))) for limit in (10_000, 1))
+    assert_close_rows(joined, sent, ["id"])

@@ -2,6 +2,7 @@
 
 import json
 import os
+import uuid
 
 import pytest
 from pyspark.sql.types import LongType, StructField, StructType
@@ -49,15 +50,16 @@ def test_strict_decoding_fails_on_bad_json(spark):
         df.select(M.decode("v", "user string", strict=True)["user"].alias("u")).collect()
 
 
-def test_python_scorer_hook(spark):
-    texts = ["good day", "", None, "awful"]
-    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+def test_own_scorer_is_loaded_once_per_worker(spark, scratch):
+    def load():
+        """A scorer made up for this test; every load leaves a file named after its process."""
+        with open(os.path.join(scratch, f"{os.getpid()}-{uuid.uuid4().hex}"), "w"):
+            pass
+        return lambda text: len(text) / 10
 
-    def toy_score(t):
-        # A made-up scorer for the test.
-        return len(t) / 10.0
-
-    got = {r["id"]: r["polarity"] for r in S.with_python_scores(df, "text", toy_score).collect()}
-    assert got == {0: 0.8, 1: 0.0, 2: 0.0, 3: 0.5}
-    plan = S.with_python_scores(df, "text", toy_score)._jdf.queryExecution().executedPlan().toString()
-    assert "ArrowEvalPython" in plan
+    df = spark.createDataFrame([(i, "x" * (i % 7) if i % 5 else None) for i in range(200)], "id int, text string").repartition(12)
+    scored = S.with_python_scores(df, "text", load)
+    for _ in range(2):
+        assert {r["id"]: r["polarity"] for r in scored.collect()} == {i: (i % 7) / 10 if i % 5 else 0.0 for i in range(200)}
+    loads = [name.split("-")[0] for name in os.listdir(scratch)]
+    assert loads and len(loads) == len(set(loads))

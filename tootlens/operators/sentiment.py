@@ -4,22 +4,16 @@ Text is split into tokens (maximal runs of Unicode letters, digits and
 apostrophes), looked up lower-cased in a lexicon table of ``term``,
 ``modifier`` and ``negator`` words.  A token ending in "n't" is a negator too.
 
-Physical shape, the same for both scorers, in a single scan of the posts:
+The lexicon is a dimension table.  As long as it is small (its rows are counted
+first), it is sent to every task as a dictionary and posts are scored in place
+(``tootlens.operators.scorers``), without any exchange.  A larger one is joined:
 
 1. every post's tokens are generated together with the one to three tokens
-   before each (array look-behind, no window and no sort), plus one sentinel
-   row per post so that posts without any term keep a row;
-2. a broadcast join with the lexicon keeps only term hits and the sentinels;
-3. left broadcast joins with the lexicon attach the kind and intensity of the
-   preceding tokens;
-4. per-post sums are hash-aggregated by the post key together with the
-   columns the caller wants to keep (they depend on the key, so the grouping
-   is still one group per post).  A post's rows sit next to each other in one
-   task, so partial aggregation leaves one row per post before the only
-   shuffle, and no join back to the posts is needed.
-
-The lexicon is a dimension table of fixed size; it is broadcast only after
-its row count has been checked, and joined with a shuffle otherwise.
+   before each, plus one sentinel row per post so that posts without any term keep a row;
+2. a join with the lexicon keeps only term hits and the sentinels;
+3. left joins attach the kind and intensity of the preceding tokens;
+4. per-post sums are aggregated by the post key together with the columns the
+   caller wants to keep (they depend on the key, so there is one group per post).
 
 Mean scorer: each term contributes its polarity ``p`` and subjectivity ``s``;
 a modifier just before multiplies both by its intensity (then clamped to
@@ -40,26 +34,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tootlens.functions.labels import label_banded
+from tootlens.operators import scorers
+from tootlens.operators.rules import (
+    AFTER_BUT,
+    BEFORE_BUT,
+    CAPS_BOOST,
+    COMPOUND_ALPHA,
+    EXCLAMATION_STEP,
+    MAX_EXCLAMATIONS,
+    MEAN_NEGATION_FACTOR,
+    MODIFIER_DISTANCE_WEIGHTS,
+    MODIFIER_STEP,
+    NEGATION_FACTOR,
+    NEGATION_SUFFIX,
+)
 
 TOKEN = r"[\p{L}\p{N}']+"
-NEGATION_SUFFIX = "n't"
 
-# Largest lexicon broadcast to every task; a larger one is joined by shuffle.
-MAX_BROADCAST_LEXICON_ROWS = 200_000
-
-# Valence rule constants.
-CAPS_BOOST = 0.733
-MODIFIER_STEP = 0.293
-MODIFIER_DISTANCE_WEIGHTS = (1.0, 0.95, 0.9)
-NEGATION_FACTOR = -0.74
-BEFORE_BUT = 0.5
-AFTER_BUT = 1.5
-EXCLAMATION_STEP = 0.292
-MAX_EXCLAMATIONS = 4
-COMPOUND_ALPHA = 15.0
-
-# Mean rule constants.
-MEAN_NEGATION_FACTOR = -0.5
+# Largest lexicon sent to every task; a larger one is joined.
+MAX_SENT_LEXICON_ROWS = 200_000
 
 
 def tokens(text) -> Column:
@@ -68,31 +61,18 @@ def tokens(text) -> Column:
     return F.regexp_extract_all(F.coalesce(t, F.lit("")), F.lit(TOKEN), 0)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_LEXICON_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counting stops after ``max_rows + 1`` rows, so the check is cheap even on
-    an unexpectedly large input.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 class Lexicon:
-    """Lookups into a lexicon DataFrame (word, kind, polarity, subjectivity,
-    intensity, valence).
+    """Lookups into a lexicon DataFrame (word, kind, polarity, subjectivity, intensity, valence).
 
-    Every lookup joins the same lower-cased table, broadcast to the tasks
-    (each join ships only the columns it reads; adaptive execution builds the
-    broadcasts in parallel).  The row count is checked once, first; a lexicon
-    above ``max_broadcast_rows`` is joined by shuffle instead.
+    ``words`` holds it as a dictionary where it has at most ``max_rows`` rows,
+    and is None otherwise.  Reading stops after ``max_rows + 1`` rows.
     """
 
-    def __init__(self, lexicon: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_LEXICON_ROWS):
-        lex = lexicon.select(
-            F.lower("word").alias("word"), "kind", "polarity", "subjectivity", "intensity", "valence"
-        ).where(F.col("word").isNotNull())
-        self.broadcast = fits_broadcast(lexicon, max_broadcast_rows)
-        self.table = F.broadcast(lex) if self.broadcast else lex
+    def __init__(self, lexicon: DataFrame, max_rows: int = MAX_SENT_LEXICON_ROWS):
+        fields = ["kind", "polarity", "subjectivity", "intensity", "valence"]
+        self.table = lexicon.select(F.lower("word").alias("word"), *fields).where(F.col("word").isNotNull())
+        rows = self.table.limit(max_rows + 1).collect()
+        self.words = {r["word"]: scorers.Entry(*(r[f] for f in fields)) for r in rows} if len(rows) <= max_rows else None
 
     def attach_terms(self, toks: DataFrame, value: str) -> DataFrame:
         """Term hits and sentinel rows of ``toks``, with the term's ``value``
@@ -169,6 +149,12 @@ def _split_columns(posts: DataFrame, key, carry):
     return key, list(carry)
 
 
+def _in_place(posts: DataFrame, kept: list, score, lexicon: "Lexicon", text: Column, first: str, second: str) -> DataFrame:
+    """The ``kept`` columns of ``posts`` and both scores of ``text``."""
+    scored = posts.select(*kept, scorers.score_pairs(score, lexicon.words, text).alias("_scores"))
+    return scored.select(*kept, F.col("_scores.first").alias(first), F.col("_scores.second").alias(second))
+
+
 def mean_scores(
     posts: DataFrame,
     key,
@@ -185,6 +171,8 @@ def mean_scores(
     """
     key, carry = _split_columns(posts, key, carry)
     text = F.col(text) if isinstance(text, str) else text
+    if lexicon.words is not None:
+        return _in_place(posts, key + carry, scorers.mean_score, lexicon, text, polarity_col, subjectivity_col)
     toks = _token_windows(posts, key, carry, text, 2)
     hits = lexicon.attach_terms(toks, "polarity")
     hits = lexicon.attach_context(lexicon.attach_context(hits, 1), 2)
@@ -231,6 +219,8 @@ def valence_scores(
     """
     key, carry = _split_columns(posts, key, carry)
     text = F.col(text) if isinstance(text, str) else text
+    if lexicon.words is not None:
+        return _in_place(posts, key + carry, scorers.valence_score, lexicon, text, compound_col, neu_col)
     orig = tokens(text)
     t = F.coalesce(text, F.lit(""))
     extra = [
@@ -314,23 +304,11 @@ def analyze_sentiment(posts: DataFrame, key, text, lexicon: "Lexicon", scorer: s
     )
 
 
-def python_scorer(score):
-    """Wrap a caller's scorer ``score(text) -> float`` as an Arrow-batched pandas UDF.
+def with_python_scores(posts: DataFrame, text, load, out: str = "polarity", empty_score: float = 0.0) -> DataFrame:
+    """``posts`` plus ``out``, a caller's own score of ``text``, with ``empty_score`` for null or '' text.
 
-    This is the extension point for an external sentiment library: the text
-    column travels to Python workers in Arrow batches and the scores come back
-    as doubles.  Null text is passed as None.
+    This is the extension point for an external sentiment library: ``load()`` returns the
+    function ``score(text) -> float`` and is called once in every Python worker.
     """
-    import pandas as pd
-
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: None if t is None else float(score(t))).astype("float64")
-
-    return scored
-
-
-def with_python_scores(posts: DataFrame, text, score, out: str = "polarity", empty_score: float = 0.0) -> DataFrame:
-    """``posts`` plus ``out`` = ``score(text)``, with ``empty_score`` for null or '' text."""
     t = F.col(text) if isinstance(text, str) else text
-    return posts.withColumn(out, F.when(t.isNull() | (t == ""), F.lit(empty_score)).otherwise(python_scorer(score)(t)))
+    return posts.withColumn(out, F.when(t.isNull() | (t == ""), F.lit(empty_score)).otherwise(scorers.shared_scorer(load)(t)))
