@@ -234,3 +234,25 @@ def test_only_whole_json_objects_are_decoded(spark, text):
     row = df.select(M.decode_compact("t").alias("m"), M.is_object("t").alias("o"), M.undecodable_reason("t").alias("r")).first()
     assert (row["m"] is None or row["m"]["user"] is None) and row["o"] is False
     assert row["r"] == ("not_object" if text == "[1]" else "malformed")
+
+
+def test_unclosed_markup_takes_linear_time(spark):
+    """Ten times the unclosed comments (made up for this test) take far less than a hundred times as long."""
+    import time
+
+    def seconds(n):
+        df = spark.createDataFrame([("<!-- a " * n + "b",)], "c string").select(H.html_to_text("c").alias("t"))
+        start = time.perf_counter()
+        assert df.first()["t"] == ("<!-- a " * n + "b")
+        return time.perf_counter() - start
+
+    seconds(10)
+    assert seconds(40_000) < 25 * max(seconds(4_000), 0.1)
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [("a<!-- x --> b <!-- c", "a b <!-- c"), ("a<!-- x --> b <!-- c <b>d</b>", "a b d"), ("a <b", "a <b"), ("<i>a</i> <b", "a <b"), ("<!--a--> > b", "> b")],
+)
+def test_unclosed_markup_is_text(spark, html, text):
+    assert spark.createDataFrame([(html,)], "c string").select(H.html_to_text("c")).first()[0] == text

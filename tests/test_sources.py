@@ -63,3 +63,18 @@ def test_own_scorer_is_loaded_once_per_worker(spark, scratch):
         assert {r["id"]: r["polarity"] for r in scored.collect()} == {i: (i % 7) / 10 if i % 5 else 0.0 for i in range(200)}
     loads = [name.split("-")[0] for name in os.listdir(scratch)]
     assert loads and len(loads) == len(set(loads))
+
+
+def test_broken_lines_are_set_aside(spark, scratch):
+    """Lines made up for this test, some of them cut short or not JSON at all."""
+    from tootlens.sources.feed import load_feed
+
+    whole = {"seq": 1, "received_at": "2026-03-05T10:22:31.123456Z", "event": "update", "status": {"id": "7", "content": 'a "b"\u2028\r\nc'}}
+    broken = ['{"seq": 2, "event": "update"', "", "[1]", '{"seq":3},"seq":4', "plain \u00e9 text"]
+    with open(os.path.join(scratch, "feed.jsonl"), "w", newline="") as file:
+        file.write("\n".join([json.dumps(whole), *broken, '{"seq": 5}']) + "\n")
+    events, bad = load_feed(spark, os.path.join(scratch, "feed.jsonl"), os.path.join(scratch, "out"))
+    got = {r["seq"]: r for r in events.collect()}
+    assert set(got) == {1, 5} and got[1]["status"]["content"] == whole["status"]["content"]
+    assert got[1]["received_at"].microsecond == 123456
+    assert {r["line"]: r["reason"] for r in bad.collect()} == dict(zip(broken, ["malformed", "empty", "not_object", "malformed", "malformed"]))

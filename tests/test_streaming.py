@@ -110,7 +110,7 @@ def test_hashtag_trend_stream_bounds(spark, sf_small, topic_parts, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     run_in_two_legs(spark, parts, live, lambda s: J.hashtag_trend_stream(s, out, ck, trigger=NOW))
     got = {(r["window_start"], r["hashtag"]): r["count"] for r in spark_rows(
-        J.newest_counts(W.read_batches(spark, out), ["window_start", "hashtag"], "count"))}
+        J.read_trend(spark, out))}
     batch = {(r["window_start"], r["hashtag"]): r["count"] for r in spark_rows(QT.hashtag_trend(spark, sf_small))}
     rows = sorted(
         (r for r in m.tagged_rows(m.load(sf_small, "topic_messages")) if r["hashtag"] is not None),
@@ -133,6 +133,26 @@ def test_hashtag_trend_stream_bounds(spark, sf_small, topic_parts, scratch):
         assert lo <= got.get(k, 0) <= c, k
 
 
+def _on_time_posts(sf_dir, names, folder):
+    """Posts per hour that no batch can find behind the watermark of the batches before it."""
+    from datetime import timedelta
+
+    import pyarrow.parquet as pq
+
+    found, newest = {}, None
+    for name in names:
+        times = []
+        for r in pq.read_table(os.path.join(folder, name)).to_pylist():
+            if r["event"] == "update" and r["status"] and (t := m.parse_instant(r["status"]["created_at"])):
+                times.append(t)
+        for t in times:
+            hour = t.replace(minute=0, second=0, microsecond=0)
+            if newest is None or hour + timedelta(hours=1) > newest - timedelta(minutes=10):
+                found[hour] = found.get(hour, 0) + 1
+        newest = max([*times, *([newest] if newest else [])], default=None)
+    return found
+
+
 def test_post_trend_stream_bounds(spark, sf_small, scratch):
     staging = os.path.join(scratch, "staging")
     os.makedirs(staging)
@@ -144,13 +164,19 @@ def test_post_trend_stream_bounds(spark, sf_small, scratch):
     q = J.post_trend_stream(read_table_stream(spark, live, FEED_EVENT, max_files_per_trigger=1), out, ck, trigger=NOW)
     q.awaitTermination()
     assert q.exception() is None
-    got = {r["window_start"]: r["posts"] for r in spark_rows(J.newest_counts(W.read_batches(spark, out), ["window_start"], "posts"))}
+    got = {r["window_start"]: r["posts"] for r in spark_rows(J.read_trend(spark, out))}
     from tootlens.plans import feed as QF
 
     batch = {r["window_start"]: r["posts"] for r in spark_rows(QF.post_trend(spark, sf_small))}
     assert set(got) <= set(batch)
-    assert all(got[k] <= batch[k] for k in got)
-    assert sum(got.values()) >= 0.5 * sum(batch.values())
+    on_time = _on_time_posts(sf_small, sorted(os.listdir(live)), live)
+    for k, n in batch.items():
+        assert on_time.get(k, 0) <= got.get(k, 0) <= n, k
+    # Closed windows are written once, and a read takes no other batch of open ones than the newest.
+    closed = spark_rows(W.read_batches(spark, os.path.join(out, "closed")))
+    assert closed and len({r["window_start"] for r in closed}) == len(closed)
+    still_open = spark_rows(W.latest_snapshot(spark, os.path.join(out, "open"), "window_start timestamp, posts long"))
+    assert len(closed) + len(still_open) == len(got)
 
 
 def test_feed_publishers(spark, sf_small, scratch):
@@ -235,7 +261,7 @@ def test_console_paths_run(spark, sf_small, scratch, capsys):
     q = J.rich_sentiment_reports(src, lexicon, out, ck, print_lines=True, trigger=NOW)
     q.awaitTermination()
     assert q.exception() is None
-    assert "Sentiment:" in capsys.readouterr().out
+    assert capsys.readouterr().out == ""
     q = J.print_lower_tags(read_table_stream(spark, table_path(sf_small, "topic_messages"), TOPIC_MESSAGE),
                            os.path.join(scratch, "ck2"), trigger=NOW)
     q.awaitTermination()
@@ -274,3 +300,45 @@ def test_stream_query_over_several_micro_batches(spark, sf_small, scratch):
     got = spark_rows(ST.stream_top_hashtags(spark, data, max_files_per_trigger=1))
     assert_same_rows(got, spark_rows(QT.top_hashtags(spark, data)))
     assert_same_rows(got, spark_rows(QT.top_hashtags(spark, sf_small)))
+
+
+def _first_copies(rows, horizon):
+    """Offsets that must be published, and those that must not."""
+    first, never = {}, set()
+    for r in sorted(rows, key=lambda r: r["offset"]):
+        if m.parse_object(r["value"]) is None:
+            never.add(r["offset"])
+        elif r["value"] not in first:
+            first[r["value"]] = r
+        elif r["timestamp"] - first[r["value"]]["timestamp"] <= horizon:
+            never.add(r["offset"])
+    return {r["offset"] for r in first.values()}, never
+
+
+@pytest.mark.parametrize("files", [None, 1])
+def test_posts_are_published_once(spark, sf_small, scratch, files, monkeypatch):
+    from datetime import timedelta
+
+    from tootlens.plans import streams as ST
+
+    monkeypatch.setattr(J, "COMPACTED", 2)
+    data = os.path.join(scratch, "data")
+    table = os.path.join(data, "topic_messages.parquet")
+    os.makedirs(table)
+    split_table(sf_small, "topic_messages", table, "offset", parts=5)
+    rows = m.load(sf_small, "topic_messages")
+    base = os.path.join(scratch, "base")
+    for _ in range(2):  # the second run finds nothing new
+        got = ST.publish_posts_once(spark, data, max_files_per_trigger=files, base=base).collect()
+        must, never = _first_copies(rows, timedelta(days=7))
+        offsets = [r["offset"] for r in got]
+        assert len(offsets) == len(set(offsets)) and must <= set(offsets) and not never & set(offsets)
+    by_offset = {r["offset"]: r for r in rows}
+    assert all((r["key"], r["value"]) == (by_offset[r["offset"]]["key"], by_offset[r["offset"]]["value"]) for r in got)
+
+
+def test_rows_are_printed_where_they_are(spark, scratch):
+    df = spark.range(20).selectExpr("id", "nullif(id, 3) AS n").repartition(4)
+    W.print_rows(df, lambda: open(os.path.join(scratch, "log"), "a"))
+    with open(os.path.join(scratch, "log")) as file:
+        assert sorted(file.read().splitlines()) == sorted(f'{{"id":{i},"n":{"null" if i == 3 else i}}}' for i in range(20))

@@ -3,7 +3,7 @@
     python -m tootlens topic.top_hashtags /data/landed [--out /data/out/top] [--param k=20]
 
 Queries are named ``<module>.<function>`` after ``tootlens.plans``
-(``feed``, ``topic``, ``sentiment``, ``streams``).  Without ``--out`` the
+(``feed``, ``topic``, ``posts``, ``sentiment``, ``streams``).  Without ``--out`` the
 result is printed; with it, the result is written as Parquet.
 """
 
@@ -13,7 +13,7 @@ import inspect
 
 from tootlens.session import build_session
 
-MODULES = ("feed", "topic", "sentiment", "streams")
+MODULES = ("feed", "topic", "posts", "sentiment", "streams")
 
 
 def resolve(name: str):

@@ -88,9 +88,31 @@ def decode_entities(text) -> Column:
     return F.when(F.instr(text, "&") > 0, F.array_join(glued, "")).otherwise(text)
 
 
+# Breaks up a comment that is never closed, so that its end is not looked for.
+UNCLOSED = "<!\ufdd0--"
+
+
+def _pieces(text: Column) -> Column:
+    """Text pieces between markup, in time that grows with the length of the text.
+
+    A pattern that finds no end searches the rest of the text, from every
+    place where it might begin.  No comment begins after the last "-->",
+    and no markup at all after the last ">", so neither is tried there.
+    """
+    after_comments = F.substring_index(text, "-->", -1)
+    before = F.left(text, F.length(text) - F.length(after_comments))
+    marked = F.when(
+        F.instr(text, "<!--") > 0, F.concat(before, F.replace(after_comments, F.lit("<!--"), F.lit(UNCLOSED)))
+    ).otherwise(text)
+    rest = F.substring_index(marked, ">", -1)
+    pieces = F.split(F.left(marked, F.length(marked) - F.length(rest)), MARKUP)
+    whole = F.concat(F.slice(pieces, 1, F.size(pieces) - 1), F.array(F.concat(F.element_at(pieces, -1), rest)))
+    return F.transform(whole, lambda p: F.replace(p, F.lit(UNCLOSED), F.lit("<!--")))
+
+
 def html_to_text(content) -> Column:
     """Readable text of an HTML fragment; null or empty input gives ''."""
-    pieces = F.split(F.coalesce(_col(content), F.lit("")), MARKUP)
+    pieces = _pieces(F.coalesce(_col(content), F.lit("")))
     cleaned = F.transform(pieces, lambda p: F.regexp_replace(decode_entities(p), EDGE_SPACE, ""))
     return F.array_join(F.filter(cleaned, lambda p: F.length(p) > 0), " ")
 

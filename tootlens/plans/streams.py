@@ -48,12 +48,11 @@ def explode_topic_to_processed(
 def explode_topic_lower_console(
     spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Lower-cased fan-out of the raw topic; deployed with ``print_lower_tags``
-    (console), run here into a folder so the rows can be returned."""
+    """Lower-cased fan-out of the raw topic, printed row by row (see ``writers.print_rows``) and returned."""
     out, ck = _dirs(spark, "explode_topic_lower")
     src = read_named_stream(spark, data_dir, TOPIC, max_files_per_trigger)
-    _run(J.lower_tags_to_folder(src, out, ck, AVAILABLE_NOW))
-    return spark.read.parquet(out)
+    _run(J.lower_tags_to_folder(src, out, ck, print_lines=True, trigger=AVAILABLE_NOW))
+    return W.read_batches(spark, out)
 
 
 def score_topic_to_processed(
@@ -76,7 +75,7 @@ def rich_sentiment_report(
     out, ck = _dirs(spark, "rich_sentiment_report")
     lexicon = read_table(spark, data_dir, LEXICON)
     src = read_named_stream(spark, data_dir, TOPIC, max_files_per_trigger)
-    _run(J.rich_sentiment_reports(src, lexicon, out, ck, trigger=AVAILABLE_NOW))
+    _run(J.rich_sentiment_reports(src, lexicon, out, ck, print_lines=True, trigger=AVAILABLE_NOW))
     return W.read_batches(spark, out).select(
         "offset", "account_acct", "content_text", "polarity", "subjectivity", "label", "report"
     )
@@ -139,8 +138,7 @@ def stream_post_trend(
     out, ck = _dirs(spark, "stream_post_trend")
     src = read_named_stream(spark, data_dir, FEED, max_files_per_trigger)
     _run(J.post_trend_stream(src, out, ck, trigger=AVAILABLE_NOW))
-    updates = W.read_batches(spark, out)
-    return J.newest_counts(updates, ["window_start", "window_end"], "posts")
+    return J.read_trend(spark, out)
 
 
 def stream_hashtag_trend(
@@ -150,10 +148,7 @@ def stream_hashtag_trend(
     out, ck = _dirs(spark, "stream_hashtag_trend")
     src = read_named_stream(spark, data_dir, TOPIC, max_files_per_trigger)
     _run(J.hashtag_trend_stream(src, out, ck, trigger=AVAILABLE_NOW))
-    updates = W.read_batches(spark, out)
-    return J.newest_counts(updates, ["window_start", "window_end", "hashtag"], "count").select(
-        "window_start", "window_end", "hashtag", F.col("count").cast("long").alias("count")
-    )
+    return J.read_trend(spark, out)
 
 
 def tracked_feed_to_rich_topic(
@@ -226,7 +221,7 @@ def public_top_hashtags_end_to_end(
 
 
 def tracked_sentiment_end_to_end(
-    spark: SparkSession, data_dir: str, tag: str = TRACKED_TAG, print_lines: bool = False,
+    spark: SparkSession, data_dir: str, tag: str = TRACKED_TAG, print_lines: bool = True,
     max_files_per_trigger: int | None = None, base: str | None = None,
 ) -> DataFrame:
     """Report lines of the tracked hashtag through chained streams: publish keyed
@@ -251,3 +246,17 @@ def tracked_sentiment_end_to_end(
     return W.read_batches(spark, reports).select(
         F.col("offset").alias("seq"), "account_acct", "content_text", "polarity", "subjectivity", "label", "report"
     )
+
+
+def publish_posts_once(
+    spark: SparkSession, data_dir: str, horizon: str = J.HORIZON, max_files_per_trigger: int | None = None, base: str | None = None
+) -> DataFrame:
+    """Messages of the clean topic: each post of the raw topic once.
+
+    Run again with the same ``base`` folder, the stream goes on from its checkpoint.
+    """
+    base = base or W.run_dir(spark, "publish_posts_once")
+    out = os.path.join(base, "out")
+    src = read_named_stream(spark, data_dir, TOPIC, max_files_per_trigger)
+    _run(J.publish_posts_once(src, out, os.path.join(base, "checkpoint"), horizon, AVAILABLE_NOW))
+    return W.read_batches(spark, os.path.join(out, "messages")).select("offset", "key", "value")

@@ -8,6 +8,7 @@ replaces its earlier output without a half-counted batch ever being read.
 """
 
 import os
+import sys
 import time
 import uuid
 
@@ -71,10 +72,24 @@ def write_kafka_batch(df: DataFrame, bootstrap_servers: str, topic: str, **produ
     w.save()
 
 
-def print_rows(df: DataFrame) -> None:
-    """Print every row as one line of JSON, fetching one partition at a time."""
-    for row in df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
-        print(row[0], flush=True)
+def worker_log():
+    """The standard error of a worker: on a cluster it goes to the executor's log."""
+    return sys.stderr
+
+
+def print_rows(df: DataFrame, channel=worker_log) -> None:
+    """Print every row as one line of JSON where it is.
+
+    Each task prints its rows to the text stream that ``channel()`` gives
+    there, so no row passes through the driver and standard output stays free.
+    """
+
+    def show(rows) -> None:
+        stream = channel()
+        for row in rows:
+            print(row[0], file=stream, flush=True)
+
+    df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).foreachPartition(show)
 
 
 def start_console_sink(df: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -121,7 +136,30 @@ def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
     the order they were written.
     """
     attempt = f"attempt={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(os.path.join(snapshot_path(root, batch_id), attempt))
+    path = os.path.join(snapshot_path(root, batch_id), attempt)
+    df.write.mode("errorifexists").parquet(path)
+    _point_to(df.sparkSession, root, f"batch_id={int(batch_id)}/{attempt}")
+
+
+#: File that names the newest snapshot, so that finding it takes one read however many there are.
+POINTER = "_current"
+
+
+def _point_to(spark: SparkSession, root: str, name: str) -> None:
+    jvm, p, fs = _fs(spark, os.path.join(root, POINTER))
+    out = fs.create(p, True)
+    out.write(bytearray(name.encode()))
+    out.close()
+
+
+def _pointed_to(spark: SparkSession, root: str) -> str | None:
+    jvm, p, fs = _fs(spark, os.path.join(root, POINTER))
+    if not fs.exists(p):
+        return None
+    source = fs.open(p)
+    name = bytes(source.readNBytes(1_000)).decode()
+    source.close()
+    return os.path.join(root, name) if name else None
 
 
 def snapshot_file(spark: SparkSession, root: str, batch_id: int) -> str | None:
@@ -154,9 +192,12 @@ def snapshot_ids(spark: SparkSession, root: str) -> list[int]:
 def latest_snapshot_file(spark: SparkSession, root: str) -> str | None:
     """Path of the newest completed snapshot, or None.
 
-    The folder is listed once and searched from the newest batch back, so the
-    batches looked into do not grow with the length of the history.
+    Its name is read from the pointer file.  Where that is missing or half
+    written, the folder is searched from the newest batch back.
     """
+    path = _pointed_to(spark, root)
+    if path is not None and _completed(spark, path):
+        return path
     found = (snapshot_file(spark, root, i) for i in reversed(_batch_ids(spark, root)))
     return next((path for path in found if path is not None), None)
 

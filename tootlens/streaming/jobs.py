@@ -143,10 +143,16 @@ def print_lower_tags(topic: DataFrame, checkpoint: str, trigger=None) -> Streami
     return W.start_console_sink(rows, checkpoint, trigger)
 
 
-def lower_tags_to_folder(topic: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Lower-cased tagged rows appended to a folder (the console job's rows, kept)."""
+def lower_tags_to_folder(topic: DataFrame, out: str, checkpoint: str, print_lines: bool = False, trigger=None) -> StreamingQuery:
+    """Lower-cased tagged rows written to a folder and, with ``print_lines``, printed from there."""
     rows = processed_rows(topic, lower=True).drop("value")
-    return W.start_folder_sink(rows, out, checkpoint, trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        W.write_snapshot(batch, out, batch_id)
+        if print_lines:
+            W.print_rows(W.read_snapshot(batch.sparkSession, out, batch_id, batch.schema))
+
+    return _start_batches(rows, handle, checkpoint, trigger)
 
 
 def score_topic_to_processed(
@@ -338,35 +344,66 @@ def latest_post_stream(topic: DataFrame, out: str, checkpoint: str, n: int = 200
     return _start_batches(topic, handle, checkpoint, trigger)
 
 
-def _windowed_updates(rows: DataFrame, ts_col: str, width: str, lateness: str, groups, count_col: str):
+def _trend(rows: DataFrame, out: str, checkpoint: str, width: str, lateness: str, groups, count_col: str, trigger):
+    """Count ``rows`` (with ``event_time``) per window and ``groups``, and keep the counts readable.
+
+    A window is open until no row can reach it any more.  Each micro-batch
+    writes the counts of all open windows to ``out/open`` and those that it closes,
+    which never change again, to ``out/closed``.
+    """
+    keys = ["window_start", "window_end", *groups]
     agg = (
-        rows.withWatermark(ts_col, lateness)
-        .groupBy(F.window(ts_col, width).alias("w"), *groups)
-        .agg(F.count(F.lit(1)).alias(count_col))
+        rows.withWatermark("event_time", lateness)
+        .groupBy(F.window("event_time", width).alias("w"), *groups)
+        .agg(F.count(F.lit(1)).alias(count_col), F.max("event_time").alias("latest"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *groups, count_col, "latest")
     )
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *groups, count_col)
-
 
-def _start_updates(agg: DataFrame, out: str, checkpoint: str, trigger) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        W.write_snapshot(batch, out, batch_id)
+        spark = batch.sparkSession
+        opened, closed = os.path.join(out, "open"), os.path.join(out, "closed")
+        past = F.lit(False)
+        if batch_id > 0:
+            before = W.read_snapshot(spark, opened, batch_id - 1, batch.schema)
+            # Rows are judged late by the times of the batches before the last one.
+            mark = before.agg(F.max("latest") - F.expr(f"INTERVAL {lateness}")).first()[0]
+            past = past if mark is None else F.col("window_end") <= F.lit(mark)
+            batch = batch.unionByName(before)
+        # Counts only rise, so the highest is the newest.
+        counts = batch.groupBy(*keys).agg(F.max(count_col).alias(count_col), F.max("latest").alias("latest"))
+        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            done = counts.where(past).drop("latest")
+            if not done.isEmpty():
+                W.write_snapshot(done, closed, batch_id)
+            W.write_snapshot(counts.where(~past), opened, batch_id)
+        finally:
+            counts.unpersist()
 
     return _start_batches(agg, handle, checkpoint, trigger, mode="update")
 
 
+def read_trend(spark, out: str) -> DataFrame:
+    """Counts of all windows that a trend job has written, each window once."""
+    current = W.latest_snapshot_file(spark, os.path.join(out, "open"))
+    if current is None:
+        raise FileNotFoundError(f"no trend under {out}")
+    rows = spark.read.parquet(current).drop("latest")
+    return rows.unionByName(W.read_batches(spark, os.path.join(out, "closed"), rows.schema))
+
+
 def post_trend_stream(
     feed: DataFrame, out: str, checkpoint: str, width: str = HOUR, lateness: str = ALLOWED_LATENESS, trigger=None
 ) -> StreamingQuery:
     """Posts per window of creation time with a watermark of ``lateness``.
 
     Rows behind the watermark are dropped and a window's state is released once
-    the watermark passes its end.  Updated counts of each micro-batch are
-    written to ``out/batch_id=N``; the newest count per window is the result.
+    the watermark passes its end; ``read_trend`` reads the counts.
     """
     posts = FD.statuses(feed).select(R.parse_instant("status.created_at").alias("event_time")).where(
         F.col("event_time").isNotNull()
     )
-    return _start_updates(_windowed_updates(posts, "event_time", width, lateness, (), "posts"), out, checkpoint, trigger)
+    return _trend(posts, out, checkpoint, width, lateness, (), "posts", trigger)
 
 
 def hashtag_trend_stream(
@@ -379,11 +416,45 @@ def hashtag_trend_stream(
         .select("hashtag", R.parse_datetime("timestamp").alias("event_time"))
         .where(F.col("event_time").isNotNull())
     )
-    agg = _windowed_updates(rows, "event_time", width, lateness, ("hashtag",), "count")
-    return _start_updates(agg, out, checkpoint, trigger)
+    return _trend(rows, out, checkpoint, width, lateness, ("hashtag",), "count", trigger)
+
+
+HORIZON = "7 days"
+#: Batches after which the known posts are written together again.
+COMPACTED = 50
+KNOWN = "digest string, timestamp timestamp"
 
 
-def newest_counts(updates: DataFrame, keys, count_col: str) -> DataFrame:
-    """Final counts from update-mode batch outputs (see ``writers.read_batches``):
-    the newest (largest) count per key."""
-    return updates.groupBy(*keys).agg(F.max(count_col).alias(count_col))
+def publish_posts_once(topic: DataFrame, out: str, checkpoint: str, horizon: str = HORIZON, trigger=None) -> StreamingQuery:
+    """Append each post of the raw topic once to ``out/messages``, however often it is delivered.
+
+    Messages with equal bytes are deliveries of one post; of those in a
+    micro-batch the one with the smallest offset counts.  Posts published within ``horizon`` are
+    known by a digest in ``out/known``: every micro-batch adds its own, and
+    one in COMPACTED writes all that are still within the horizon, so older ones
+    are forgotten and a batch reads at most COMPACTED folders.  A repeated batch sees what
+    it saw the first time and replaces its own output.
+    """
+    known_dir = os.path.join(out, "known")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ids = MS.message_id(batch)
+        posts = batch.where(M.is_object(M.value_text("value"))).select(*ids, "timestamp", F.sha2("value", 256).alias("digest"))
+        first = posts.groupBy("digest").agg(F.min(F.struct(*reversed(ids), "timestamp")).alias("first")).select("digest", "first.*")
+        span = F.expr(f"INTERVAL {horizon}")
+        start = (batch_id - 1) // COMPACTED * COMPACTED
+        known = spark.createDataFrame([], KNOWN)
+        for i in range(max(start, 0), batch_id):
+            known = known.unionByName(W.read_snapshot(spark, known_dir, i, KNOWN))
+        recent = known.select(F.col("digest").alias("d"), F.col("timestamp").alias("t"))
+        fresh = first.join(recent, (F.col("digest") == F.col("d")) & (F.col("timestamp") <= F.col("t") + span), "left_anti")
+        W.write_snapshot(batch.join(fresh.select(*ids), ids, "left_semi"), os.path.join(out, "messages"), batch_id)
+        told = fresh.select("digest", "timestamp")
+        if batch_id % COMPACTED == 0:
+            newest = batch.agg(F.max("timestamp")).first()[0]
+            told = told.unionByName(known)
+            told = told if newest is None else told.where(F.col("timestamp") >= F.lit(newest) - span)
+        W.write_snapshot(told, known_dir, batch_id)
+
+    return _start_batches(topic, handle, checkpoint, trigger, reuse=True)
