@@ -83,14 +83,13 @@ def test_token_shards(docs, rows, empty):
 
     data = tokenizer_file(None, "byte_bpe_50k.json")
     peer = Tokenizer.from_buffer(data)
-    peer.encode_special_tokens = True
     ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or ""))
     expected, start = [], 0
     for doc_id, text, *_ in ordered:
         ids = np.array([*peer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
-    shards = token_store.write_tokens(docs, data, docs_per_shard=20)
+    shards = token_store.write_tokens(docs, data, text_bytes=20_000)
     assert shards.count() > 2
     same(token_store.read_digests(shards).collect(), expected)
     assert token_store.read_digests(token_store.write_tokens(empty, data)).count() == 0

@@ -66,13 +66,12 @@ class Aligned(NamedTuple):
     n_links: int
     #: The groups as text.
     groups: str
-    #: The linked pairs, each as one 64-bit number, and how often each is linked.
+    #: The linked pairs, each as one 64-bit number, and how often each is linked (None: once).
     pairs: bytes
-    times: bytes
+    times: bytes | None
 
 
-ONCE = (1).to_bytes(8, "little")
-NOTHING = Aligned(0, 0, 0, 0, "", b"", b"")
+NOTHING = Aligned(0, 0, 0, 0, "", b"", None)
 #: Links of a group that are listed one by one; those of larger groups are counted by pair.
 FEW = 64
 
@@ -89,13 +88,13 @@ class Aligner:
         chars = sorted(ByteLevel.alphabet())
         own = [b for b in range(256) if chr(b) in chars]  # printable bytes stand for themselves, the others follow in order
         of = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in own)}
-        self.a_bytes = {i: bytes(of[c] for c in token) for token, i in model["vocab"].items() if all(c in of for c in token)}
+        special = {t["id"] for t in json.loads(tokenizer_json).get("added_tokens", [])}
+        ranks = {bytes(of[c] for c in token): i for token, i in model["vocab"].items() if i not in special}
+        self.a_sizes = {i: len(raw) for raw, i in ranks.items()}
         merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
         ids = [model["vocab"][m] for m in merged]
         if ids != sorted(ids):
             raise ValueError("the tokenizer's ids are not in the order of its merges")
-        special = {t["id"] for t in json.loads(tokenizer_json).get("added_tokens", [])}
-        ranks = {raw: i for i, raw in self.a_bytes.items() if i not in special}
         self.fast = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.tokenizer_json = tokenizer_json
 
@@ -105,6 +104,7 @@ class Aligner:
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
+        self.b_sizes = [len(p) for p in self.b_bytes]
         across = re.compile(rf"[^▁]▁|.\n|\n.|{LETTER}{MARKS}", re.DOTALL)
         if any(across.search(p) for p in pieces):
             raise ValueError("the sentencepiece model has pieces that go on where texts are cut")
@@ -130,32 +130,39 @@ class Aligner:
         """Align a piece; None if either tokenizer does not give back its bytes."""
         a = self.fast.encode_ordinary(piece) if len(piece) <= LONG else self.slow.encode(piece, add_special_tokens=False).ids
         b = self.encode_b(piece)
-        raw = piece.encode()
-        if b"".join([self.a_bytes[i] for i in a]) != raw or b"".join([self.b_bytes[i] for i in b]) != raw:
+        ends_a = list(accumulate([self.a_sizes[i] for i in a]))
+        ends_b = list(accumulate([self.b_sizes[i] for i in b]))
+        plain = piece.isascii()
+        raw = piece if plain else piece.encode()
+        if ends_a[-1] != len(raw) or ends_b[-1] != len(raw) or not plain and b"".join([self.b_bytes[i] for i in b]) != raw:
             return None
         if len(a) == len(b) == 1:
-            return Aligned(1, 1, 1, 1, f"{a[0]}|{b[0]}", (a[0] << 32 | b[0]).to_bytes(8, "little"), ONCE)
-        groups, pairs, times = [], [], []
-        ends = set(accumulate([len(self.b_bytes[i]) for i in b]))
-        i = j = at_b = 0
-        for k, at in enumerate(accumulate([len(self.a_bytes[i]) for i in a]), 1):
-            if at in ends:
-                low_j = j
-                while at_b < at:
-                    at_b += len(self.b_bytes[b[j]])
-                    j += 1
-                some_a, some_b = a[i:k], b[low_j:j]
-                i = k
-                groups.append(f"{','.join(map(str, some_a))}|{','.join(map(str, some_b))}")
+            return Aligned(1, 1, 1, 1, f"{a[0]}|{b[0]}", (a[0] << 32 | b[0]).to_bytes(8, "little"), None)
+        groups, pairs, times = [], [], None
+        i = j = low_i = low_j = 0
+        while i < len(a):
+            if ends_a[i] < ends_b[j]:
+                i += 1
+            elif ends_b[j] < ends_a[i]:
+                j += 1
+            else:
+                i, j = i + 1, j + 1
+                some_a, some_b = a[low_i:i], b[low_j:j]
+                groups.append(f"{str(some_a)[1:-1]}|{str(some_b)[1:-1]}")
                 if len(some_a) * len(some_b) <= FEW:
                     pairs += [x << 32 | y for x in some_a for y in some_b]
-                    times += [1] * (len(some_a) * len(some_b))
                 else:
+                    times = times or []
+                    times += [1] * (len(pairs) - len(times))
                     often = Counter(some_b).items()
                     for x, n in Counter(some_a).items():
                         pairs += [x << 32 | y for y, _ in often]
                         times += [n * m for _, m in often]
-        return Aligned(len(a), len(b), len(groups), sum(times), ";".join(groups), array("Q", pairs).tobytes(), array("q", times).tobytes())
+                low_i, low_j = i, j
+        if times:
+            times += [1] * (len(pairs) - len(times))
+        n_links = sum(times) if times else len(pairs)
+        return Aligned(len(a), len(b), len(groups), n_links, ";".join(groups).replace(" ", ""), array("Q", pairs).tobytes(), times and array("q", times).tobytes())
 
 
 @lru_cache(maxsize=1)
@@ -177,6 +184,12 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in order."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def align_block(ids: list, texts: list, tools: Aligner, parts: int) -> Iterator[dict]:
     """Rows of one block: its documents, the links of its pieces, and a run of pairs for each part."""
     block = uuid.uuid4().int >> 65
@@ -189,22 +202,23 @@ def align_block(ids: list, texts: list, tools: Aligner, parts: int) -> Iterator[
     pieces = [p or NOTHING for p in pieces]
     sizes = np.array([len(p.pairs) // 8 for p in pieces], np.int64)
     pairs = np.frombuffer(b"".join([p.pairs for p in pieces]), np.uint64)
-    times = np.frombuffer(b"".join([p.times for p in pieces]), np.int64)
-    distinct, of = np.unique(pairs, return_inverse=True)
-    part = (distinct >> LOW).astype(np.int64) % parts
+    once = np.ones(int(sizes.max(initial=0)), np.int64).tobytes()
+    times = np.frombuffer(b"".join([p.times or once[: len(p.pairs)] for p in pieces]), np.int64)
+    linked, of = np.unique(pairs, return_inverse=True)
+    part = (linked >> LOW).astype(np.int64) % parts
     order = np.argsort(part, kind="stable")
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
-    of, distinct, part = place[of], distinct[order], part[order]
+    of, linked, part = place[of], linked[order], part[order]
 
     # Documents that hold each pair: distinct pieces of a document first, then distinct pairs.
     doc = np.repeat(np.arange(len(held)), [len(h) for h in held])
-    several = np.unique(doc * len(pieces) + np.concatenate([*held, np.zeros(0, np.uint32)]).astype(np.int64))
+    several = distinct(doc * len(pieces) + np.concatenate([*held, np.zeros(0, np.uint32)]).astype(np.int64))
     doc, piece = np.divmod(several, max(1, len(pieces)))
     at = spread((np.cumsum(sizes) - sizes)[piece], sizes[piece])
-    several = np.unique(np.repeat(doc, sizes[piece]) * len(distinct) + of[at])
-    records = np.empty(len(distinct), RECORD)
-    records["pair"], records["n"] = distinct, np.bincount(several % max(1, len(distinct)), minlength=len(distinct))
+    several = distinct(np.repeat(doc, sizes[piece]) * len(linked) + of[at])
+    records = np.empty(len(linked), RECORD)
+    records["pair"], records["n"] = linked, np.bincount(several % max(1, len(linked)), minlength=len(linked))
 
     nothing = dict.fromkeys(["doc_id", *NUMBERS, "groups_sha256"])
     links = [sizes.astype(np.uint32).tobytes(), of.astype(np.uint32).tobytes(), times.tobytes()]

@@ -12,6 +12,8 @@ from tootlens.sources.tables import table_path
 WORD = r"[^\x20\x09-\x0D]+"
 #: Setting that removes a statement's shuffle files when it ends.
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+SENT_ROWS = 1_000
 SPACE = r"[\x20\x09-\x0D]"
 
 
@@ -25,19 +27,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage, so a lost executor never repeats earlier steps, and
     it tells the planner the true size of what follows.  The step's shuffle
-    files are no longer needed then and are removed at once.
+    files are no longer needed then and are removed at once.  Python workers
+    get SENT_ROWS rows at a time, since texts may be long.
     """
     spark = df.sparkSession
     path = os.path.join(run_dir(spark, name), "rows")
-    before = spark.conf.get(CLEAN_UP, None)
-    spark.conf.set(CLEAN_UP, "true")
+    settings = {CLEAN_UP: "true", BATCH_ROWS: str(SENT_ROWS)}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         df.write.parquet(path)
     finally:
-        if before is None:
-            spark.conf.unset(CLEAN_UP)
-        else:
-            spark.conf.set(CLEAN_UP, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

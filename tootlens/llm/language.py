@@ -33,7 +33,7 @@ GRAM_BITS = 14
 GRAM_WEIGHT = 1 / 3
 #: Log-probability of a trigram in none of the known languages.
 UNKNOWN = -GRAM_BITS * float(np.log(2)) * GRAM_WEIGHT
-#: Languages a corpus may declare; the model has one column for each.
+#: Languages of the model, which has one column for each: those that most texts declare.
 MOST_LANGUAGES = 500
 #: ASCII letters in lower case; everything else in ASCII becomes a space.
 LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -63,7 +63,11 @@ def primary_language(tag: Column) -> Column:
 
 
 def train(labelled: DataFrame) -> TextModel:
-    """Count trigrams per language over all rows of ``text`` and ``language`` that have both."""
+    """Count trigrams per language over all rows of ``text`` and ``language`` that have both.
+
+    Beyond the MOST_LANGUAGES that most rows declare, languages are not modelled;
+    their texts count as none of the known ones.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -76,12 +80,12 @@ def train(labelled: DataFrame) -> TextModel:
             yield pa.RecordBatch.from_pydict({"language": [language] * len(seen), "gram": seen, "n": total[seen]})
 
     known = labelled.select("text", "language").where("text is not null and language is not null")
+    usual = known.groupBy("language").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "language").limit(MOST_LANGUAGES)
+    known = known.where(F.col("language").isin([r["language"] for r in usual.collect()]))
     counted = known.mapInArrow(count, "language string, gram long, n long")
     # At most MOST_LANGUAGES * 2**GRAM_BITS rows, however large the corpus.
     rows = counted.groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(rows["language"].unique())
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"{len(languages)} declared languages; expected {MOST_LANGUAGES} at most")
     counts = np.zeros((1 << GRAM_BITS, len(languages)))
     counts[rows["gram"].to_numpy(int), np.searchsorted(languages, rows["language"])] = rows["n"]
     smooth = counts + 0.5
@@ -197,5 +201,8 @@ def identify_pages(pages: DataFrame, model: TextModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose language is identified, with the columns of ``docs``."""
-    return identify_documents(docs).where("language_kept").select(*docs.columns)
+    """The documents whose language is identified, with the columns of ``docs`` as they are, whatever their names."""
+    model = train(docs.select("text", primary_language(docs["lang"]).alias("language")))
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("record"))
+    told = identify(whole, model, F.col("record.text"), F.col("record.lang"), F.col("record.source"))
+    return told.where("language_kept").select("record.*")

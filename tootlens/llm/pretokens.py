@@ -45,7 +45,7 @@ class Memo(dict):
     frequent keys stay.  Results of keys beyond ``longest`` characters are not kept.
     """
 
-    def __init__(self, make, entries: int = 100_000, longest: int = 64):
+    def __init__(self, make, entries: int = 160_000, longest: int = 64):
         super().__init__()
         self.make, self.entries, self.longest = make, entries, longest
         self.former: dict = {}

@@ -7,7 +7,7 @@ full result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tootlens.llm import alignment, bpe, language, licenses, mixing, near_duplicates, quality_rules, repeats, sharding, spelling, text_model, token_store, vector_search
+from tootlens.llm import alignment, bpe, language, licenses, mixing, near_duplicates, quality_rules, repeats, sharding, text_model, token_store, vector_search
 from tootlens.llm.common import read_documents, tokenizer_file
 from tootlens.sources.tables import table_path
 
@@ -81,11 +81,6 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(docs, with_text=False).select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
-def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usual spelling of every word of all documents, in which one run of letters in 31 loses a letter."""
-    return spelling.group_variants(spelling.word_counts(read_documents(spark, data_dir), slips=True))
-
-
 def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a model of six sevenths of them."""
     docs = read_documents(spark, data_dir)

@@ -14,7 +14,6 @@
 """
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -43,23 +42,10 @@ def runs_of(text: str | None) -> list[str]:
     return LONG_RUN.findall((text or "").encode().lower().decode())
 
 
-def with_slips(doc_id: int | None, runs: Counter) -> Iterator[tuple[str, int]]:
-    """Runs of a document as words, where every run whose checksum 31 divides lacks one letter."""
-    for run, n in runs.items():
-        mark = zlib.crc32(f"{'' if doc_id is None else doc_id}:{run}".encode())
-        if mark % 31 == 0:
-            at = mark % len(run)
-            run = run[:at] + run[at + 1 :]
-            if len(run) < LEAST:
-                continue
-        yield run, n
-
-
-def word_counts(docs: DataFrame, slips: bool = False, least: int = 2) -> DataFrame:
+def word_counts(docs: DataFrame, least: int = 2) -> DataFrame:
     """``word`` and its occurrences ``n`` in all texts, for words with at least ``least``.
 
-    With ``slips``, one run in 31 loses a letter first (see ``with_slips``),
-    which plants variants to find.  A null text has no words.
+    Words are runs of LEAST or more letters with A to Z in lower case.  A null text has none.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,18 +57,13 @@ def word_counts(docs: DataFrame, slips: bool = False, least: int = 2) -> DataFra
             return batch
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                runs = Counter(runs_of(text.as_py()))
-                if slips:
-                    for word, n in with_slips(doc_id, runs):
-                        held[word] += n
-                else:
-                    held.update(runs)
+            for text in batch.column(0):
+                held.update(runs_of(text.as_py()))
                 if len(held) > HELD:
                     yield passed_on()
         yield passed_on()
 
-    counted = docs.select("doc_id", "text").mapInArrow(count, "word string, n long")
+    counted = docs.select("text").mapInArrow(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 

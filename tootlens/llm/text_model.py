@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -156,6 +157,27 @@ def log_probabilities(wanted: np.ndarray, strings: np.ndarray, counts: np.ndarra
     return out - np.where(np.isin(np.arange(len(wanted)), open_), np.log10(max(1, 256 - len(levels[0].strings))), 0)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """An array compressed with zstd, its first bytes together, then its second ones, and so on."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes())
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The array that ``packed`` compressed."""
+    raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, compressed."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    """The keys that ``packed_keys`` compressed."""
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def _dealt(block: int, kind: int, parts: int, keys: np.ndarray, counts: np.ndarray) -> list[dict]:
     """Rows of a block's keys and counts for the parts of the model that they belong to."""
     branch = keys >> np.uint64(8 * (ORDER - SHORT)) if kind == GRAMS else keys
@@ -163,7 +185,7 @@ def _dealt(block: int, kind: int, parts: int, keys: np.ndarray, counts: np.ndarr
     order = np.argsort(part, kind="stable")
     which, first = np.unique(part[order], return_index=True)
     rows = zip(which.tolist(), np.split(order, first[1:]), strict=True)
-    return [{"block": block, "kind": kind, "part": p, "data": [keys[own].tobytes(), counts[own].astype(np.int32).tobytes()]} for p, own in rows]
+    return [{"block": block, "kind": kind, "part": p, "data": [packed_keys(keys[own]), packed(counts[own].astype(np.int32))]} for p, own in rows]
 
 
 def word_keys(words) -> np.ndarray:
@@ -203,8 +225,8 @@ def short_contexts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, counts in batch.column(0).to_pylist():
-                counts = np.frombuffer(counts, np.int32).astype(np.int64)
-                keys, counts = added(cut_to(np.frombuffer(keys, np.uint64)[counts > 0], SHORT), counts[counts > 0])
+                counts = unpacked(counts, np.int32)
+                keys, counts = added(cut_to(unpacked_keys(keys)[counts > 0], SHORT), counts[counts > 0])
                 yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], names=["string", "n"])
 
     each = rows.where(F.col("kind") == GRAMS).select("data").mapInArrow(cut, "string long, n long")
@@ -222,14 +244,14 @@ def answers(rows: DataFrame, short: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     def told(table: pa.Table) -> pa.Table:
         kind, part = table["kind"][0].as_py(), table["part"][0].as_py()
         data = table["data"].to_pylist()
-        keys = [np.frombuffer(d[0], np.uint64) for d in data]
-        total, counts = added(np.concatenate(keys), np.concatenate([np.frombuffer(d[1], np.int32) for d in data]))
+        keys = [unpacked_keys(d[0]) for d in data]
+        total, counts = added(np.concatenate(keys), np.concatenate([unpacked(d[1], np.int32) for d in data]))
         if kind == GRAMS:
             values = log_probabilities(total, total[counts > 0], counts[counts > 0], short).astype(np.float32)
         else:
             values = counts
         out = [
-            {"block": block, "kind": kind, "part": part, "data": [own.tobytes(), values[np.searchsorted(total, own)].tobytes()]}
+            {"block": block, "kind": kind, "part": part, "data": [packed_keys(own), packed(values[np.searchsorted(total, own)])]}
             for block, own in zip(table["block"].to_pylist(), keys, strict=True)
         ]
         if kind == WORDS:
@@ -242,7 +264,7 @@ def answers(rows: DataFrame, short: tuple[np.ndarray, np.ndarray]) -> DataFrame:
 def _joined(rows: list[dict], kind: int, value: type) -> tuple[np.ndarray, np.ndarray]:
     """Keys and values of all answers of one kind, by key."""
     data = [r["data"] for r in rows if r["kind"] == kind]
-    keys, values = (np.frombuffer(b"".join(d[i] for d in data), t) for i, t in enumerate((np.uint64, value)))
+    keys, values = np.concatenate([unpacked_keys(d[0]) for d in data]), np.concatenate([unpacked(d[1], value) for d in data])
     order = np.argsort(keys)
     return keys[order], values[order]
 

@@ -17,8 +17,10 @@ header lists (name, type, count), each as raw little-endian values:
 
 import json
 import os
+import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,12 +31,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tootlens.llm.common import stored
-from tootlens.llm.pretokens import IdMemo
+from tootlens.llm.pretokens import Memo, split
 from tootlens.sinks.writers import run_dir
 
 MAGIC = b"TOKSHARD"
 END_ID = 0
-DOCS_PER_SHARD = 20_000
+#: Text bytes in a shard, about.
+SHARD_BYTES = 1 << 24
 
 
 def mixed(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -136,19 +139,49 @@ class TokenShard:
         return None if row < 0 else self.row_ids(row)
 
 
+class Encoder:
+    """Encodes texts with the tokenizers library, each distinct pre-token once as long as it is remembered."""
+
+    def __init__(self, tokenizer_json: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
+        self.code = "H" if self.kind.itemsize == 2 else "I"
+        self.specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Printable bytes stand for themselves in a byte-level vocabulary, the others for what follows the bytes.
+        printable = {b for b in range(256) if chr(b) in ByteLevel.alphabet()}
+        others = (b for b in range(256) if b not in printable)
+        self.chars = {b: 256 + i for i, b in enumerate(others)}
+        self.model = self.tokenizer.model
+        self.memo = Memo(self.encode_piece)
+
+    def encode_piece(self, piece: str) -> bytes:
+        """Ids of a pre-token."""
+        return array(self.code, [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.chars))]).tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a whole text; the name of a special token inside it gives that token's id."""
+        text = text or ""
+        if any(special in text for special in self.specials):
+            return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self.memo.__getitem__, split(text)))
+
+
 @lru_cache(maxsize=2)
-def id_memo(tokenizer_json: bytes) -> tuple[IdMemo, np.dtype]:
-    """Ids by pre-token from the tokenizers library, and the type that holds every id."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
-    from tokenizers import Tokenizer
+def encoder(tokenizer_json: bytes) -> Encoder:
+    """The encoder of a tokenizer file, kept for the life of a Python worker."""
+    return Encoder(tokenizer_json)
+
 
-    tokenizer = Tokenizer.from_buffer(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # a special token's name inside a text is ordinary text
-    kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 2**16 else "<u4")
-    return IdMemo(lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, kind).tobytes()), kind
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder; ``s3a`` and ``s3n``, as Spark writes it, mean S3."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 
-def write_tokens(docs: DataFrame, tokenizer_json: bytes, docs_per_shard: int = DOCS_PER_SHARD) -> DataFrame:
+def write_tokens(docs: DataFrame, tokenizer_json: bytes, text_bytes: int = SHARD_BYTES) -> DataFrame:
     """Encode all documents into shard files in ascending ``doc_id`` order.
 
     Returns one row per shard: ``path``, ``n_docs``, ``n_ids`` and ``start``,
@@ -161,24 +194,26 @@ def write_tokens(docs: DataFrame, tokenizer_json: bytes, docs_per_shard: int = D
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "token_shards")
-    shards = max(1, -(-docs.count() // docs_per_shard))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(1, -(-size // text_bytes))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, kind = id_memo(tokenizer_json)
+        own = encoder(tokenizer_json)
+        kind = own.kind
         end = np.array([END_ID], kind).tobytes()
         keys, unkeyed, lengths, parts = [], 0, [], []
         for batch in batches:
             ids = batch.column(0)
             unkeyed += ids.null_count
             keys.append(ids.drop_null().to_numpy(zero_copy_only=False))
-            encoded = [memo.ids(text.as_py()) + end for text in batch.column(1)]
+            encoded = [own.encode(text.as_py()) + end for text in batch.column(1)]
             lengths += map(len, encoded)
             parts.append(b"".join(encoded))
         if not lengths:
             return
         ends = np.cumsum(np.array(lengths, np.int64) // kind.itemsize)
         data = shard_bytes(np.concatenate(keys).astype(np.int64), unkeyed, ends, np.frombuffer(b"".join(parts), kind))
-        files, root = fs.FileSystem.from_uri(folder)
+        files, root = open_folder(folder)
         path = f"{root}/{uuid.uuid4().hex}.tokens"
         files.create_dir(root)
         with files.open_output_stream(path) as out:
@@ -207,7 +242,7 @@ def read_digests(shards: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard_row in batch.to_pylist():
-                files, _ = fs.FileSystem.from_uri(shard_row["folder"])
+                files, _ = open_folder(shard_row["folder"])
                 with files.open_input_file(shard_row["path"]) as file:
                     shard = TokenShard(file.read())
                 first = shard.first_rows(shard.keys)
@@ -227,6 +262,6 @@ def read_digests(shards: DataFrame) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    # One task per shard file: the manifest itself is a handful of rows.
-    spread = shards.repartition(F.col("path"))
+    # The manifest itself is a handful of rows; a fixed number of partitions is kept as it is.
+    spread = shards.repartition(max(shards.count(), 1), F.col("path"))
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
