@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tootlens.llm import bpe, language, licenses, mixing, near_duplicates, quality_rules, repeats, sharding, token_store, vector_search
+from tootlens.llm import alignment, bpe, language, licenses, mixing, near_duplicates, quality_rules, repeats, sharding, spelling, text_model, token_store, vector_search
 from tootlens.llm.common import tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -386,3 +386,137 @@ def test_texts_in_no_known_language(spark):
 def test_tokenizer_folder_is_a_parameter():
     folder = os.environ["TOKENIZER_DIR"]
     assert tokenizer_file(folder, "byte_bpe_50k.tiktoken") == tokenizer_file(None, "byte_bpe_50k.tiktoken")
+
+
+def test_alignment_matches_whole_texts(docs, rows, empty, monkeypatch):
+    import sentencepiece
+    from tokenizers import Tokenizer
+
+    files = tokenizer_file(None, "byte_bpe_50k.json"), tokenizer_file(None, "piece_bpe_32k.model")
+    tools = alignment.Aligner(*files)
+    a_bytes = {i: raw for raw, i in tools.fast._mergeable_ranks.items()}
+    first = Tokenizer.from_buffer(files[0])
+    first.encode_special_tokens = True
+    second = sentencepiece.SentencePieceProcessor()
+    second.LoadFromSerializedProto(files[1])
+    told, held = [], Counter()
+    for doc_id, text, *_ in rows:
+        groups, raw = [], (" " + (text or "")).encode()
+        if text:
+            a, b = first.encode(" " + text, add_special_tokens=False).ids, second.encode(text)
+            if b"".join(a_bytes[i] for i in a) == b"".join(tools.b_bytes[i] for i in b) == raw:
+                ends = [np.cumsum([0, *(len(of[i]) for i in ids)]).tolist() for of, ids in ((a_bytes, a), (tools.b_bytes, b))]
+                cuts = sorted(set(ends[0]) & set(ends[1]))
+                places = [{end: i for i, end in enumerate(e)} for e in ends]
+                groups = [(a[places[0][x] : places[0][y]], b[places[1][x] : places[1][y]]) for x, y in zip(cuts, cuts[1:], strict=False)]
+        links = Counter((x, y) for own, other in groups for x in own for y in other)
+        held.update(links.keys())
+        told.append((doc_id, groups, links))
+    highest = defaultdict(int)
+    for (x, _), n in held.items():
+        highest[x] = max(highest[x], n)
+    expected = []
+    for doc_id, groups, links in told:
+        text = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
+        best = sum(n for pair, n in links.items() if held[pair] == highest[pair[0]])
+        total = sum(n * held[pair] for pair, n in links.items())
+        sizes = [sum(len(g[i]) for g in groups) for i in (0, 1)]
+        expected.append((doc_id, *sizes, len(groups), links.total(), best, total, hashlib.sha256(text.encode()).hexdigest() if groups else ""))
+    monkeypatch.setattr(alignment, "BLOCK_CHARS", 5_000)
+    monkeypatch.setattr(alignment, "MOST_MERGED", 3)
+    same(alignment.align_documents(docs, *files).collect(), expected)
+    assert alignment.align_documents(empty, *files).count() == 0
+
+
+def test_spelling_variants_match_brute_force(spark, monkeypatch):
+    """Invented words, many of them one letter from another."""
+    rng = random.Random(5)
+    letters = "abcé"
+    words = {"".join(rng.choice(letters) for _ in range(rng.choice([7, 8, 9, 12]))) for _ in range(300)}
+    for word in sorted(words)[:150]:
+        at = rng.randrange(len(word))
+        words |= {w for w in (word[:at] + word[at + 1 :], word[:at] + "b" + word[at:], word[:at] + "c" + word[at + 1 :]) if len(w) >= 7}
+    words |= {"x" * 300, "x" * 301}
+    counts = {word: 2 * 10 ** rng.randrange(4) + rng.randrange(2) for word in sorted(words)}
+
+    def apart(a, b):
+        if abs(len(a) - len(b)) > 1 or a == b:
+            return False
+        start = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+        return a[start + (len(a) >= len(b)) :] == b[start + (len(b) >= len(a)) :]
+
+    near = {w: [v for v in counts if apart(w, v)] for w in counts}
+    best = {w: min(vs, key=lambda v: (-counts[v], v)) for w, vs in near.items() if vs}
+    form = {w: v for w, v in best.items() if counts[v] >= 10 * counts[w]}
+
+    def root(word):
+        return root(form[word]) if word in form else word
+
+    expected = [(w, form.get(w), root(w), n, len(near[w]), counts.get(form.get(w))) for w, n in counts.items()]
+    monkeypatch.setattr(spelling, "ASKED", 40)
+    monkeypatch.setattr(spelling, "INDEXED", 64)
+    table = spark.createDataFrame(list(counts.items()), "word string, n long")
+    same(spelling.group_variants(table).collect(), expected)
+    assert form and spelling.group_variants(table.limit(0)).count() == 0
+
+
+def test_word_counts(docs, rows, empty):
+    import re
+
+    expected = Counter(run for _, text, *_ in rows for run in re.findall("[a-z\u00c0-\u00ff]+", (text or "").encode().lower().decode()) if len(run) >= 7)
+    same(spelling.word_counts(docs).collect(), [(w, n) for w, n in expected.items() if n > 1])
+    assert spelling.word_counts(empty).count() == 0
+
+
+def test_text_model_matches_a_plain_trie(docs, rows, empty, monkeypatch):
+    from math import log10
+
+    monkeypatch.setattr(text_model, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(text_model, "PART_BYTES", 30_000)
+    monkeypatch.setattr(text_model, "SLICE", 1_000)
+    follow = defaultdict(Counter)
+    counts = Counter()
+
+    def stream(text):
+        return b" ".join((text or "").encode().lower().split()) + b"\n"
+
+    for doc_id, text, *_ in rows:
+        if doc_id is not None and doc_id % 3:
+            raw = b"\n" * 5 + stream(text)
+            counts.update([*stream(text).split(), b""])
+            for i in range(5, len(raw)):
+                for order in range(6):
+                    follow[raw[i - order : i]][raw[i]] += 1
+
+    def score(context, byte):
+        total, excluded = 0.0, set()
+        for order in range(5, -1, -1):
+            seen = {b: n for b, n in follow.get(context[5 - order :], {}).items() if b not in excluded}
+            if not seen:
+                continue
+            if byte in seen:
+                return total + log10((2 * seen[byte] - 1) / (2 * sum(seen.values())))
+            total += log10(len(seen) / (2 * sum(seen.values())))
+            excluded |= set(seen)
+        return total - log10(256 - len(excluded))
+
+    n, kinds = counts.total(), len(counts)
+    got = text_model.score_documents(docs, docs["doc_id"] % 3 != 0).collect()
+    key = lambda r: (r[0] is None, r[0], r[2])
+    expected = []
+    for doc_id, text, *_ in rows:
+        raw, own = b"\n" * 5 + stream(text), [*stream(text).split(), b""]
+        base = sum(log10((counts[w] + 1) / (n + kinds + 1)) for w in own)
+        total = sum(score(raw[i - 5 : i], raw[i]) for i in range(5, len(raw)))
+        expected.append((doc_id, bool(doc_id is not None and doc_id % 3), len(own), sum(w in counts for w in own), n, base, total))
+    for mine, other in zip(sorted(got, key=key), sorted(expected, key=key), strict=True):
+        assert tuple(mine)[:5] == other[:5] and np.allclose(tuple(mine)[5:], other[5:], rtol=1e-5)
+    assert abs(sum(10 ** score(b"\n" * 5, b) for b in range(256)) - 1) < 1e-9
+    assert text_model.score_documents(empty, empty["doc_id"] % 3 != 0).count() == 0
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, docs):
+    clashing = docs.selectExpr("*", "'x' AS language", "1 AS record", "2 AS language_kept")
+    kept = language.keep_identified(clashing)
+    assert kept.columns == clashing.columns
+    assert {tuple(r)[-3:] for r in kept.collect()} == {("x", 1, 2)}

@@ -115,6 +115,7 @@ def encode(text: Column, vocabulary: bytes) -> Column:
         bpe = codec(vocabulary)
         for texts in batches:
             yield texts.map(bpe.encode)
+        bpe.memo.clear()  # workers live on, and frequent pre-tokens are soon known again
 
     return ids(text)
 
