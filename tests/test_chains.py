@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import assert_close_rows, assert_same_rows, spark_rows
 from tootlens.plans import feed, sentiment, streams, topic
+from tootlens.sinks import writers
 
 PUBLISHERS = {
     "tracked_feed_to_rich_topic": feed.tracked_feed_to_rich_topic,
@@ -43,8 +44,11 @@ def test_public_chain_restarts(spark, sf_small, scratch):
     assert_same_rows(spark_rows(got), spark_rows(sentiment.public_top_hashtags_end_to_end(spark, sf_small)))
 
 
-def test_tracked_chain_restarts(spark, sf_small, scratch, capsys):
+def test_tracked_chain_restarts(spark, sf_small, scratch, monkeypatch):
+    log, show = os.path.join(scratch, "log"), writers.print_rows
+    monkeypatch.setattr(writers, "print_rows", lambda df: show(df, lambda: open(log, "a")))
     got = in_two_legs(sf_small, scratch, lambda d, base: streams.tracked_sentiment_end_to_end(spark, d, print_lines=True, max_files_per_trigger=1, base=base))
     expected = spark_rows(sentiment.tracked_sentiment_end_to_end(spark, sf_small))
     assert_close_rows(spark_rows(got), expected, ["seq"])
-    assert capsys.readouterr().out.count("Sentiment: ") >= len(expected) > 0
+    with open(log) as file:
+        assert file.read().count("Sentiment: ") >= len(expected) > 0

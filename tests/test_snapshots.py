@@ -15,6 +15,9 @@ def test_latest_snapshot_looks_only_at_the_newest_batches(spark, scratch, monkey
     look = W.snapshot_file
     monkeypatch.setattr(W, "snapshot_file", lambda s, r, i: seen.append(i) or look(s, r, i))
     assert [r["id"] for r in W.latest_snapshot(spark, root, "id long").collect()] == [11]
+    assert seen == []  # the pointer names it
+    os.remove(os.path.join(root, W.POINTER))
+    assert [r["id"] for r in W.latest_snapshot(spark, root, "id long").collect()] == [11]
     assert seen == [12, 11]
 
 
