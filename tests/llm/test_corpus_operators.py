@@ -220,12 +220,23 @@ def test_field_in_many_contexts(spark):
     assert got == {1: (156_000, 0), 2: (156_000, 156_000)}
 
 
+def level_targets(sizes):
+    """Words per source by halving: the level at which weight times level, at most twice the size, adds up to 150%."""
+    weights = [(5, 2, 1)[i % 3] for i in range(len(sizes))]
+    at = lambda level: [min(2 * size, weight * level) for size, weight in zip(sizes, weights, strict=True)]
+    low, high = 0.0, 2.0 * sum(sizes)
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (low, middle) if sum(at(middle)) > 1.5 * sum(sizes) else (middle, high)
+    return at(high)
+
+
 def test_mix(docs, rows, empty):
     sizes = Counter()
     for r in rows:
         sizes[r[3]] += len(words(r[1]))
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
-    targets = dict(zip(order, mixing.share_targets([sizes[s] for s in order]), strict=True))
+    targets = dict(zip(order, level_targets([sizes[s] for s in order]), strict=True))
     assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
     assert all(t <= 2 * sizes[s] + 1e-6 for s, t in targets.items())
     placed, pieces = mixing.mix(docs, block_words=100)
@@ -241,8 +252,17 @@ def test_mix(docs, rows, empty):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_mix_of_more_sources_than_documents_in_a_task(spark):
+    made = spark.range(100_001).selectExpr("id as doc_id", "concat('host', id % 100000, '.example') as source", "repeat('word ', int(id % 7) + if(id = 5, 90000, 0)) as text")
+    got = mixing.taken_words(*mixing.mix(made)).toPandas()
+    by_source = got.assign(source=[f"host{i % 100_000}.example" for i in got["doc_id"]]).groupby("source").agg({"size": "sum", "target": "first", "taken": "sum"}).sort_index()
+    assert len(got) == 100_001 and np.allclose(by_source["target"], level_targets(by_source["size"].tolist()), atol=1e-6)
+    assert (abs(by_source["taken"] - by_source["target"]) <= 1).all()
+
+
 def test_schedule_follows_weights(spark):
-    slots = mixing.schedule(spark, [600_000.0, 300_000.0, 100_000.0, 5.0], 1_000).orderBy("slot").collect()
+    sources = spark.createDataFrame(list(enumerate([600_000.0, 300_000.0, 100_000.0, 5.0])), "number long, target double")
+    slots = mixing.schedule(sources, 1_000).orderBy("slot").collect()
     for end in (100, 500, 1_000):
         seen = Counter(r["number"] for r in slots[:end])
         assert all(abs(seen[i] - end * share) <= 4 for i, share in enumerate((0.6, 0.3, 0.1)))

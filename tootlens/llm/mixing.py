@@ -7,7 +7,7 @@ shuffled and cut into blocks of equal size, and its k-th slot takes block k;
 a source that is taken more than once starts over.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tootlens.llm.common import WORD, stored
@@ -17,32 +17,40 @@ WEIGHTS = (5, 2, 1)
 BLOCK_WORDS = 4_096
 #: Rows that one task puts in order at a time.
 ROWS_PER_BUCKET = 5_000
-#: Sources are listed on the driver, where the words are shared out.
-MOST_SOURCES = 100_000
-#: Cells in which a point looks for its source.
-CELLS = 4_096
+#: Parts of a word in which stretches of the schedule are measured, as whole numbers add up alike in any order.
+PARTS = 1_024
 
 
-def share_targets(sizes: list[int], share: float = 1.5, most: float = 2.0, weights: tuple[int, ...] = WEIGHTS) -> list[float]:
-    """Words to take from each source, in source order.
+def number_sources(totals: DataFrame) -> DataFrame:
+    """Add ``number``: the place of each ``source`` by code point, from 0, null last.
+
+    Ranges of sources are put in order apart, so there may be any number of them.
+    """
+    order = F.col("source").asc_nulls_last()
+    ranges = stored(totals.repartitionByRange(order).select("*", F.spark_partition_id().alias("range"), F.lit(0).alias("all")), "source_ranges")
+    numbered = earlier_sum(ranges, "all", "range", [order], F.lit(1))
+    return stored(numbered.withColumnRenamed("before", "number").drop("all", "range"), "numbered_sources")
+
+
+def add_targets(sources: DataFrame, share: float = 1.5, most: float = 2.0, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """Add ``target``, the words to take from each source, to rows of ``number`` and ``size``.
 
     ``share`` times all words are shared by repeating ``weights``.  No source
     gives more than ``most`` times its size; what is over goes to the others by
     weight until none is above.
     """
-    weight = [weights[i % len(weights)] for i in range(len(sizes))]
-    targets, open_, left = [0.0] * len(sizes), set(range(len(sizes))), share * sum(sizes)
-    while open_:
-        unit = left / sum(weight[i] for i in open_)
-        over = {i for i in open_ if weight[i] * unit > most * sizes[i]}
-        for i in over or open_:
-            targets[i] = most * sizes[i] if over else weight[i] * unit
-        left -= sum(targets[i] for i in over)
-        open_ = open_ - over if over else set()
-    return targets
-
-
-def earlier_sum(rows: DataFrame, group: str, bucket: str, order: list[str], value: Column) -> Column | DataFrame:
+    weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("number") % len(weights) + 1).cast("int"))
+    unit, full = 0.0, -1  # words per weight, and sources that give all they can
+    while True:
+        over = weight * F.lit(unit) > most * F.col("size")
+        sums = [F.sum("size"), F.sum(F.when(over, F.col("size"))), F.sum(F.when(~over, weight)), F.count(F.when(over, 1))]
+        total, given, open_weight, now_full = (value or 0 for value in sources.agg(*sums).first())
+        if now_full == full or not open_weight:
+            return sources.withColumn("target", F.when(over, most * F.col("size")).otherwise(weight * F.lit(unit)).cast("double"))
+        unit, full = max(unit, (share * total - most * given) / open_weight), now_full
+
+
+def earlier_sum(rows: DataFrame, group: str, bucket: str, order: list, value: Column) -> DataFrame:
     """Add ``before``: the sum of ``value`` over all earlier rows of the group, by bucket and then ``order``.
 
     Sums run within buckets and across bucket totals, so a group that holds
@@ -57,26 +65,30 @@ def earlier_sum(rows: DataFrame, group: str, bucket: str, order: list[str], valu
     return joined.withColumn("before", F.col("_base") + inner).drop("_base", "_value")
 
 
-def schedule(spark: SparkSession, targets: list[float], block_words: int = BLOCK_WORDS) -> DataFrame:
+def schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The slots: ``slot``, ``number`` of the source and ``block``, which counts the source's slots from 0.
 
-    A source whose weight is too small for a slot gets one at the end.
+    ``sources`` has ``number`` and ``target``.  A source whose target is too
+    small for a slot gets one at the end.
     """
-    total = sum(targets)
-    slots = -(-int(total) // block_words)
-    ends, so_far = [], 0.0
-    for target in targets:
-        so_far += target / total if total else 0.0
-        ends.append(so_far)
-    last = max((i for i, t in enumerate(targets) if t > 0), default=-1)
-    stretches = [(i, 0.0 if i == 0 else ends[i - 1], 1.0 if i == last else ends[i]) for i, t in enumerate(targets) if t > 0]
-    sources = spark.createDataFrame(stretches, "number int, low double, high double")
-    cell = lambda x: F.least(F.floor(x * CELLS), F.lit(CELLS - 1)).cast("int")
-    # A source is listed in each cell that its stretch touches: at most CELLS rows more than there are sources.
-    lookup = sources.withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high")))))
-    points = spark.range(slots).select(F.col("id").alias("slot"), F.pmod((F.col("id") + 1) * F.lit(GOLDEN), F.lit(1.0)).alias("point"))
-    picked = points.withColumn("cell", cell(F.col("point"))).join(lookup, "cell").where("point >= low and point < high").select("slot", "number")
-    missing = sources.join(picked, "number", "left_anti").select((F.lit(slots) + F.col("number")).alias("slot"), "number")
+    spark = sources.sparkSession
+    stretches = sources.where("target > 0").select(
+        "number", F.round(F.col("target") * PARTS).cast("long").alias("width"), F.floor(F.col("number") / ROWS_PER_BUCKET).alias("bucket"), F.lit(0).alias("all")
+    )
+    total = stretches.agg(F.sum("width")).first()[0] or 0
+    slots = -(-(total // PARTS) // block_words)
+    starts = earlier_sum(stretches, "all", "bucket", ["number"], F.col("width")).select(F.col("before").alias("at"), "number", F.lit(None).cast("long").alias("slot"))
+    golden = F.pmod((F.col("id") + 1) * F.lit(GOLDEN), F.lit(1.0))
+    points = spark.range(slots).select(F.floor(golden * total).cast("long").alias("at"), F.lit(None).cast("long").alias("number"), F.col("id").alias("slot"))
+    # A point belongs to the last source that starts at or before it: in its own cell, or else in an earlier one.
+    # The points are even, so every cell has about ROWS_PER_BUCKET of them.
+    marks = starts.union(points).withColumn("cell", F.floor(F.col("at") / (PARTS * block_words * ROWS_PER_BUCKET)))
+    so_far = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = marks.groupBy("cell").agg(F.max("number").alias("last")).select("cell", F.max("last").over(so_far).alias("earlier"))
+    inner = Window.partitionBy("cell").orderBy("at", F.col("slot").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    found = marks.withColumn("own", F.max("number").over(inner)).where("slot is not null").join(cells, "cell")
+    picked = stored(found.select("slot", F.coalesce("own", "earlier").alias("number")), "slot_sources")
+    missing = stretches.join(picked.groupBy("number").count(), "number", "left_anti").select((F.lit(slots) + F.col("number")).alias("slot"), "number")
     all_slots = picked.union(missing).withColumn("bucket", F.floor(F.col("slot") / ROWS_PER_BUCKET))
     return earlier_sum(all_slots, "number", "bucket", ["slot"], F.lit(1)).select("slot", "number", F.col("before").alias("block"))
 
@@ -96,25 +108,20 @@ def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights: tuple[i
     have size 0 and are never taken; rows that repeat are separate documents.
     The same rows give the same schedule in every run.
     """
-    spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = stored(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("text_key")), "document_sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
-    found = totals.limit(MOST_SOURCES + 1).collect()
-    if len(found) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources")
-    found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
-    targets = share_targets([r["size"] for r in found], share, most, weights)
-    slots = stored(schedule(spark, targets, block_words), "mix_slots")
-    counts = {r["number"]: r["count"] for r in slots.groupBy("number").count().collect()}
-    facts = []
-    for i, (r, target) in enumerate(zip(found, targets, strict=True)):
-        words = min(round(target), int(most * r["size"]))
-        facts.append((r["source"], i, r["size"], target, words, max(1, -(-words // counts.get(i, 1)))))
-    sources = spark.createDataFrame(facts, "_source string, number int, source_size long, target double, words long, block_size long")
-    numbered = sized.join(F.broadcast(sources), sized["source"].eqNullSafe(F.col("_source"))).drop("_source", "source")
-
-    buckets = max(1, sum(r["n"] for r in found) // ROWS_PER_BUCKET)
+    sources = add_targets(number_sources(totals), share, most, weights)
+    slots = stored(schedule(sources, block_words), "mix_slots")
+    counted = sources.join(slots.groupBy("number").agg(F.count("*").alias("slots")), "number", "left")
+    words = F.least(F.rint("target"), F.floor(most * F.col("size"))).cast("long")
+    block_size = F.greatest(F.lit(1), F.ceil(words / F.coalesce("slots", F.lit(1)))).cast("long")
+    # Written first, so that the planner knows its size and sends it to all tasks only if it is small.
+    facts = counted.select(F.col("source").alias("_source"), "number", F.col("size").alias("source_size"), "target", words.alias("words"), block_size.alias("block_size"))
+    facts = stored(facts, "source_targets")
+    numbered = sized.join(facts, sized["source"].eqNullSafe(facts["_source"])).drop("_source", "source")
+
+    buckets = max(1, (sources.agg(F.sum("n")).first()[0] or 0) // ROWS_PER_BUCKET)
     shuffled = numbered.withColumn("order", F.xxhash64(F.lit(seed), "text_key"))
     shuffled = shuffled.withColumn("bucket", F.pmod(F.shiftright("order", 20), F.lit(buckets)))
     placed = earlier_sum(shuffled, "number", "bucket", ["order", "doc_id", "size"], F.col("size"))
@@ -150,7 +157,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The corpus after mixing: each document as often as the schedule takes it, never cut.
 
     A document is written once for each whole time its words are taken, and
-    once more when at least half of them are taken again.
+    once more when at least half of them are taken again.  Documents without a
+    word are never taken, so null and empty texts are left out.
     """
     shares = taken_words(*mix(docs, **options)).where("taken > 0").groupBy("text_key").agg(F.avg(F.col("taken") / F.col("size")).alias("_share"))
     copies = shares.select(F.col("text_key").alias("_key"), F.round("_share").cast("int").alias("_copies")).where("_copies > 0")
