@@ -144,8 +144,9 @@ def identify(
     total = F.aggregate(by_text, F.lit(0.0), lambda a, b: a + b)
     # What the text alone says, summed per host and declared language: one row for each pair.
     sums = [F.sum(F.element_at(by_text, i + 1) / total).alias(f"n{i}") for i in range(n)]
-    seen = records.select(*(c.alias(k) for k, c in evidence.items())).where("_scores is not null")
-    counts = stored(seen.groupBy("_host", "_declared").agg(*sums), "language_evidence")
+    # Records without scores drop out after the sums: a filter before them would have every text scored twice.
+    seen = records.select(*(c.alias(k) for k, c in evidence.items()))
+    counts = stored(seen.groupBy("_host", "_declared").agg(*sums).where("n0 is not null"), "language_evidence")
 
     again = [F.sum(f"n{i}").alias(f"n{i}") for i in range(n)]
     labels = F.split("_host", r"\.")

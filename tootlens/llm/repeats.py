@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tootlens.llm.common import stored
-from tootlens.llm.shingles import POWERS, _mix, grouped
+from tootlens.llm.shingles import GROUP_BYTES, POWERS, _mix
 from tootlens.llm.suffixes import equal_prefixes, suffix_order
 
 WINDOW = 50
@@ -91,26 +91,26 @@ class Block:
         self.texts = [texts[i] for i in self.order]
         self.ends = np.cumsum([len(t) for t in self.texts], dtype=np.int64)
         self.raw = np.frombuffer(b"".join(self.texts), np.uint8)
-        starts, counts, anchors, base = [], [], [], 0
-        for group in grouped(self.texts):
-            size = sum(map(len, group))
-            if size >= WINDOW:
-                found = lowest(gram_hashes(self.raw[base : base + size], GRAM), WINDOW - GRAM + 1)
-                at = np.arange(len(found))
-                ends = np.cumsum([len(t) for t in group])
-                doc = np.repeat(np.arange(len(group)), np.diff(ends, prepend=0))[: len(found)]
-                whole = at + WINDOW <= ends[doc]
-                at, found, doc = at[whole], found[whole], doc[whole]
-                new = np.ones(len(at), bool)
-                new[1:] = (found[1:] != found[:-1]) | (doc[1:] != doc[:-1])
-                first = np.flatnonzero(new)
-                # Long runs are cut into pieces.
-                new[np.arange(len(at)) - np.repeat(first, np.diff(first, append=len(at))) & (RUN - 1) == 0] = True
-                first = np.flatnonzero(new)
-                starts.append(at[first] + base)
-                counts.append(np.diff(first, append=len(at)))
-                anchors.append(found[first])
-            base += size
+        starts, counts, anchors = [], [], []
+        # Stretches that overlap by all but one byte of a window, so that long texts take no more memory than short ones.
+        for low in range(0, len(self.raw) - WINDOW + 1, GROUP_BYTES):
+            found = lowest(gram_hashes(self.raw[low : low + GROUP_BYTES + WINDOW - 1], GRAM), WINDOW - GRAM + 1)
+            high = low + len(found)
+            at = np.arange(low, high)
+            from_doc, to_doc = np.searchsorted(self.ends, [low, high - 1], side="right")
+            ends = self.ends[from_doc : to_doc + 1]
+            doc = np.repeat(np.arange(len(ends)), np.diff(np.minimum(ends, high), prepend=low))
+            whole = at + WINDOW <= ends[doc]
+            at, found, doc = at[whole], found[whole], doc[whole]
+            new = np.ones(len(at), bool)
+            new[1:] = (found[1:] != found[:-1]) | (doc[1:] != doc[:-1])
+            first = np.flatnonzero(new)
+            # Long runs are cut into pieces.
+            new[np.arange(len(at)) - np.repeat(first, np.diff(first, append=len(at))) & (RUN - 1) == 0] = True
+            first = np.flatnonzero(new)
+            starts.append(at[first])
+            counts.append(np.diff(first, append=len(at)))
+            anchors.append(found[first])
         self.starts = np.concatenate([*starts, np.zeros(0, np.int64)])
         self.counts = np.concatenate([*counts, np.zeros(0, np.int64)])
         self.anchors = np.concatenate([*anchors, np.zeros(0, np.uint64)])

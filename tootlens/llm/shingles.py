@@ -51,6 +51,26 @@ def grouped(texts: list[bytes]) -> list[list[bytes]]:
     return out
 
 
+def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word of ``raw``, without regard to the case of ASCII letters.
+
+    Words are taken some GROUP_BYTES at a time, so a long text needs little more memory than its words.
+    """
+    out = np.empty(len(starts), np.uint64)
+    low = 0
+    while low < len(starts):
+        base = starts[low]
+        high = max(low + 1, int(np.searchsorted(ends, base + GROUP_BYTES, side="right")))
+        own = raw[base : ends[high - 1]]
+        POWERS.need(len(own) + 1)
+        total = np.zeros(len(own) + 1, np.uint64)
+        np.cumsum((LOWER[own].astype(np.uint64) + np.uint64(1)) * POWERS.up[: len(own)], out=total[1:])
+        first, last = starts[low:high] - base, ends[low:high] - base
+        out[low:high] = _mix((total[last] - total[first]) * POWERS.down[first])
+        low = high
+    return out
+
+
 def shingle_sets(texts: list[bytes], length: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes of each text's shingles of ``length`` words, sorted, one text after the other, and where each text ends.
 
@@ -60,10 +80,7 @@ def shingle_sets(texts: list[bytes], length: int = 5) -> tuple[np.ndarray, np.nd
     space = IS_SPACE[raw]
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    POWERS.need(len(raw) + 1)
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((LOWER[raw].astype(np.uint64) + np.uint64(1)) * POWERS.up[: len(raw)], out=total[1:])
-    words = _mix((total[ends] - total[starts]) * POWERS.down[starts])
+    words = word_hashes(raw, starts, ends)
     bounds = np.cumsum([len(text) + 1 for text in texts])
     of = np.searchsorted(bounds, starts, side="left")
     counts = np.bincount(of, minlength=len(texts))
