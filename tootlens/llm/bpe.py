@@ -19,6 +19,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tootlens.llm.memory import release_memory
 from tootlens.llm.pretokens import IdMemo
 
 #: Byte b is written as the character FIRST_CHAR + b: letters that no normaliser treats as space.
@@ -116,6 +117,7 @@ def encode(text: Column, vocabulary: bytes) -> Column:
         for texts in batches:
             yield texts.map(bpe.encode)
         bpe.memo.clear()  # workers live on, and frequent pre-tokens are soon known again
+        release_memory()
 
     return ids(text)
 

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tootlens.llm.common import stored
+from tootlens.llm.memory import release_memory
 
 GRAM_BITS = 14
 #: Overlapping trigrams repeat each byte three times, so each one counts a third.
@@ -78,6 +79,7 @@ def train(labelled: DataFrame) -> TextModel:
         for language, total in counts.items():
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"language": [language] * len(seen), "gram": seen, "n": total[seen]})
+        release_memory()
 
     known = labelled.select("text", "language").where("text is not null and language is not null")
     usual = known.groupBy("language").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "language").limit(MOST_LANGUAGES)
@@ -107,6 +109,7 @@ def text_scores(text: Column, model: TextModel) -> Column:
 
         for texts in batches:
             yield texts.map(one)
+        release_memory()
 
     return score(text)
 

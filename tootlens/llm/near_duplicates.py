@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tootlens.llm.common import stored
 from tootlens.llm.components import components
+from tootlens.llm.memory import release_memory
 from tootlens.llm.shingles import grouped, shingle_sets
 
 #: Two texts at the threshold share one of BANDS bands of ROWS hashes but for 7 pairs in a million.
@@ -104,6 +105,7 @@ def sign(docs: DataFrame, length: int) -> DataFrame:
                 columns += [pa.array(node, pa.int64()), pa.array(marks, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "n_shingles", "node", "signature", "bands"])
                 done += len(group)
+        release_memory()
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(rows, schema)
 
@@ -153,6 +155,7 @@ def shingles_of(nodes: DataFrame, docs: DataFrame, holders: DataFrame, length: i
                 sets = [part.tobytes() for part in np.split(hashes, ends[:-1])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(group)), pa.array(sets, pa.binary())], names=["node", "shingles"])
                 done += len(group)
+        release_memory()
 
     return stored(texts.mapInArrow(shingled, "node long, shingles binary"), "compared_sets")
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tootlens.llm.common import stored
+from tootlens.llm.memory import release_memory
 from tootlens.llm.shingles import GROUP_BYTES, POWERS, _mix
 from tootlens.llm.suffixes import equal_prefixes, suffix_order
 
@@ -150,6 +151,8 @@ def _messages(block: int, kind: int, parts: np.ndarray, arrays: list[np.ndarray]
 
 
 def _table(rows: list[dict]) -> pa.Table:
+    """Messages as a table, the last thing that a step makes of its group."""
+    release_memory()
     kinds = pa.schema([("block", pa.int32()), ("kind", pa.int32()), ("part", pa.int32()), ("data", pa.list_(pa.binary()))])
     return pa.Table.from_pylist(rows, kinds)
 
@@ -318,6 +321,8 @@ def cut(blocks: DataFrame, messages: DataFrame, with_text: bool) -> DataFrame:
             spans = int(own[0]) + int(np.count_nonzero(own[1:] & ~own[:-1])) if removed else 0
             out.append((len(text), removed, spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore") if with_text else None))
         source = table.take(pa.array(block.order))
+        del gone, edge, block, rows, answers
+        release_memory()
         columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()), strict=True)]
         return pa.Table.from_arrays([source["rest"], source["id"], *columns], names=["rest", "id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
