@@ -480,6 +480,16 @@ def test_spelling_variants_match_brute_force(spark, monkeypatch):
     assert form and spelling.group_variants(table.limit(0)).count() == 0
 
 
+def test_words_with_common_beginnings_and_endings_meet_few_others(spark):
+    """Invented words that all share four letters in front and three at the end."""
+    rng = random.Random(8)
+    words = sorted({"over" + "".join(rng.choice("abcdefghijklmnop") for _ in range(5)) + "ing" for _ in range(3000)})
+    table = spark.createDataFrame([(word.encode(), 2) for word in words], "word binary, n long")
+    groups = Counter(bytes(row.hole) for row in spelling.opened(table).collect())
+    assert groups.total() == 6 * len(words)
+    assert sum(n * n for n in groups.values()) < 100 * groups.total()
+
+
 def test_word_counts(docs, rows, empty):
     import re
 

@@ -1,15 +1,16 @@
 """Group spelling variants: words that differ by one letter, by a bit-sliced position index.
 
 1. Every text's words are counted (``word_counts``).
-2. Words within one inserted, deleted or replaced letter of each other share
-   their first PREFIX or their last SUFFIX letters, since they have LEAST letters or
-   more.  They meet in a group for each of the two.
-3. A group's words are numbered, the most frequent first, and every position and
-   letter gets the bitset of the words that have it there.  A word is looked up letter
-   by letter: one set follows the words without an error so far, three more
+2. Two words that differ by one inserted, deleted or replaced letter agree in all but one
+   of PARTS parts.  So every word is noted once for each part, under its letters with
+   that part left open (``spe***ng``), and such words meet in a group.  A group has few
+   words however many there are in all, for most of their letters are given.
+3. A group's words are numbered, the most frequent first, and every position of the
+   open part and every letter gets the bitset of the words that have it there.  A word is looked up
+   letter by letter: one set follows the words without an error so far, others
    those with one replaced, one added or one missing letter, the latter two one position
    ahead or behind.  64 words are compared in one operation, and the lowest bit of
-   the result is the most frequent variant.
+   the result is the most frequent variant.  Small groups share an index.
 4. Links to a far more frequent variant are followed to their end.
 """
 
@@ -19,18 +20,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tootlens.llm.common import stored
 
-LEAST, PREFIX, SUFFIX = 7, 4, 3
+LEAST, PARTS = 7, 3
 #: A run of letters that is long enough, in a text whose A to Z are in lower case.
 LONG_RUN = re.compile(f"[a-zÀ-ÿ]{{{LEAST},}}")
 #: Words counted in a task before their counts are passed on.
 HELD = 300_000
 #: Words of a group that one task looks up; a larger group is looked up in several.
 ASKED = 20_000
+#: Rows that are looked up together, in groups that stay whole.
+DEALT = 100_000
 #: Words in one index and words looked up at a time.
 INDEXED, AT_ONCE = 1 << 16, 512
 
@@ -78,48 +82,68 @@ def packed(flags: np.ndarray) -> np.ndarray:
 class PositionIndex:
     """Bitsets of words by position and letter; bit i stands for the i-th word.
 
-    ``letters`` has one row for each word, padded with 0, and ``sizes`` their lengths.
+    ``letters`` has one row for the open part of each word, padded with 0,
+    ``sizes`` their lengths and ``groups`` the groups of the words.
     """
 
-    def __init__(self, letters: np.ndarray, sizes: np.ndarray):
-        self.letters, self.sizes = letters, sizes
+    def __init__(self, letters: np.ndarray, sizes: np.ndarray, groups: np.ndarray):
+        self.letters, self.sizes, self.groups = letters, sizes, groups
         self.number = np.zeros(256, np.int64)
-        used = np.unique(letters)
+        used = np.flatnonzero(np.bincount(letters.ravel(), minlength=256))
         used = used[used > 0]
         self.number[used] = np.arange(1, len(used) + 1)
-        self.used = used
-        self.all = packed(np.ones((1, len(sizes)), bool))[0]
+        self.used = used.astype(np.uint8)
         self.slices: dict[int, np.ndarray] = {}
 
     def at(self, position: int) -> np.ndarray:
         """Bitsets of the words with each letter at a position; row 0, for unknown letters, is empty."""
         if position not in self.slices:
-            self.slices.pop(position - 4, None)
-            if 0 <= position < self.letters.shape[1]:
-                column = self.letters[:, position]
-                self.slices[position] = packed(np.concatenate([np.zeros((1, len(column)), bool), self.used[:, None] == column[None, :]]))
-            else:
-                self.slices[position] = np.zeros((len(self.used) + 1, len(self.all)), np.uint64)
+            self.slices.pop(position - 16, None)
+            column = self.letters[:, position] if 0 <= position < self.letters.shape[1] else np.zeros(len(self.letters), np.uint8)
+            self.slices[position] = packed(np.concatenate([np.zeros((1, len(column)), bool), self.used[:, None] == column[None, :]]))
         return self.slices[position]
 
     def of_size(self, size: int) -> np.ndarray:
         """Bitset of the words of one length."""
         return packed((self.sizes == size)[None, :])[0]
 
-    def near(self, queries: np.ndarray) -> np.ndarray:
-        """Bitsets of the words at exactly one error from each query; all queries have one length."""
-        self.slices.clear()
-        rows, size = queries.shape
-        exact = np.broadcast_to(self.all, (rows, len(self.all)))
-        replaced, added, missing = (np.zeros((rows, len(self.all)), np.uint64) for _ in range(3))
+    def of_groups(self, groups: np.ndarray) -> np.ndarray:
+        """Bitsets of the words of each group."""
+        known, row = np.unique(groups, return_inverse=True)
+        return packed(known[:, None] == self.groups[None, :])[row]
+
+    def near(self, queries: np.ndarray, groups: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Bitsets of the words of each query's group that have one letter replaced or one more.
+
+        All queries have one length.  An additional letter in front of the open part
+        could as well stand at the end of the part before, whose group has the two words too,
+        so it counts only where the open part is the ``first``.
+        """
+        size = queries.shape[1]
+        exact = self.of_groups(groups)
+        in_front = exact * ~first[:, None]
+        replaced, added = np.zeros_like(exact), np.zeros_like(exact)
         for i in range(size):
             letter = self.number[queries[:, i]]
-            here = self.at(i)[letter]
+            here, ahead = self.at(i)[letter], self.at(i + 1)[letter]
             replaced = (replaced & here) | (exact & ~here)
-            added = (added | exact) & self.at(i + 1)[letter]
-            missing = (missing & self.at(i - 1)[letter]) | exact
+            added = (added | exact) & ahead
+            in_front &= ahead
             exact = exact & here
-        return (replaced & self.of_size(size)) | ((added | exact) & self.of_size(size + 1)) | (missing & self.of_size(size - 1))
+        return (replaced & self.of_size(size)) | ((added | exact) & ~in_front & self.of_size(size + 1))
+
+    def near_shorter(self, queries: np.ndarray, groups: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Bitsets of the words of each query's group that lack one of its letters, by the same rule."""
+        size = queries.shape[1]
+        exact = self.of_groups(groups)
+        in_front = exact * ~first[:, None]
+        missing = exact
+        for i in range(1, size):
+            exact = exact & self.at(i - 1)[self.number[queries[:, i - 1]]]
+            behind = self.at(i - 1)[self.number[queries[:, i]]]
+            missing = (missing & behind) | exact
+            in_front &= behind
+        return missing & ~in_front & self.of_size(size - 1)
 
 
 def lowest_bit(sets: np.ndarray) -> np.ndarray:
@@ -136,76 +160,83 @@ def as_letters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(words, f"S{width}").view(np.uint8).reshape(len(words), width), sizes
 
 
-def variants(words: list[bytes], counts: np.ndarray, asked: np.ndarray, same_start: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Look up the ``asked`` words of a group: the words that have variants, how many, and the most frequent one.
+def variants(parts: list[bytes], longer: np.ndarray, groups: np.ndarray, first: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Look up the ``asked`` words: how many variants each has in its group, and the most frequent one.
 
-    Words are compared with those of similar length only.  In a group by last
-    letters (``same_start`` is false), variants that share the first PREFIX
-    letters too are left to the other group.
+    ``parts`` are the letters of the open parts, which all have one length, or
+    one more where ``longer``.  Words are sorted by group, then the most frequent first.
+    Two longer words are left to the groups where both are short.
     """
-    letters, sizes = as_letters(words)
-    order = np.lexsort((*letters.T[::-1], -counts)) if letters.shape[1] <= 64 else np.array(sorted(range(len(words)), key=lambda i: (-counts[i], words[i])))
-    letters, sizes, asked = letters[order], sizes[order], asked[order]
-    n_near, best = np.zeros(len(words), np.int64), np.full(len(words), len(words))
-    for size in np.unique(sizes[asked]).tolist():
-        queries = np.flatnonzero(asked & (sizes == size))
-        members = np.flatnonzero(np.abs(sizes - size) <= 1)
-        if len(members) < 2:
-            continue
-        for low in range(0, len(members), INDEXED):
-            part = members[low : low + INDEXED]
-            index = PositionIndex(letters[part, : size + 1], sizes[part])
-            for start in range(0, len(queries), AT_ONCE):
-                rows = queries[start : start + AT_ONCE]
-                near = index.near(letters[rows, :size])
-                if not same_start:
-                    alike = index.all[None, :]
-                    for i in range(PREFIX):
-                        alike = alike & index.at(i)[index.number[letters[rows, i]]]
-                    near &= ~alike
-                found = near.any(axis=1)
-                rows, near = rows[found], near[found]
-                n_near[rows] += np.bitwise_count(near).sum(axis=1, dtype=np.int64)
-                best[rows] = np.minimum(best[rows], part[lowest_bit(near)] if len(rows) else 0)
-    has = np.flatnonzero(n_near)
-    return order[has], n_near[has], order[best[has]]
+    letters, sizes = as_letters(parts)
+    size = int(sizes[0] - longer[0])
+    n_near, best = np.zeros(len(parts), np.int64), np.full(len(parts), len(parts))
+    queries = np.flatnonzero(asked)
+    for start in range(0, len(queries), AT_ONCE):
+        rows = queries[start : start + AT_ONCE]
+        begin, end = np.searchsorted(groups, groups[rows[0]]), np.searchsorted(groups, groups[rows[-1]], "right")
+        for low in range(begin, end, INDEXED):
+            part = slice(low, min(low + INDEXED, end))
+            index = PositionIndex(letters[part], sizes[part], groups[part])
+            for look_up, some, width in ((index.near, rows[~longer[rows]], size), (index.near_shorter, rows[longer[rows]], size + 1)):
+                if len(some):
+                    near = look_up(letters[some, :width], groups[some], first[some])
+                    found = near.any(axis=1)
+                    some, near = some[found], near[found]
+                    n_near[some] += np.bitwise_count(near).sum(axis=1, dtype=np.int64)
+                    best[some] = np.minimum(best[some], low + lowest_bit(near))
+    return n_near, best
+
+
+def opened(words: DataFrame) -> DataFrame:
+    """Every ``word`` in its groups: its letters with one part left open (``hole``), and the letters of that ``part``.
+
+    It is there for words of its length and, a letter longer than the hole, for shorter ones.
+    """
+    places = F.array(*(F.struct(F.lit(more).alias("more"), F.lit(i).alias("i")) for more in (0, 1) for i in range(PARTS)))
+    placed = words.select("word", "n", F.inline(places)).withColumn("size", F.octet_length("word") - F.col("more")).where(F.col("size") >= LEAST)
+    placed = placed.withColumn("start", F.expr(f"int(size * i div {PARTS})")).withColumn("end", F.expr(f"int(size * (i + 1) div {PARTS})"))
+    hole = "concat(substring(word, 1, start), binary(repeat('*', end - start)), substring(word, end + more + 1, size))"
+    return placed.select("word", "n", F.expr(hole).alias("hole"), F.expr("substring(word, start + 1, end - start + more)").alias("part"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """For every word with variants: ``word``, their number ``n_near``, and the most frequent one's
     ``best_n`` and ``best``, ties going to the smallest."""
+    bins = max(1, -(-2 * PARTS * words.count() // DEALT))
     words = words.select(F.encode("word", "ISO-8859-1").alias("word"), "n")
-    ends = F.array(
-        F.struct(F.lit(True).alias("start"), F.substring("word", 1, PREFIX).alias("end")),
-        F.struct(F.lit(False).alias("start"), F.substring("word", -SUFFIX, SUFFIX).alias("end")),
-    )
-    keyed = words.select("word", "n", F.inline(ends))
-    sizes = keyed.groupBy("start", "end").agg(F.count("*").alias("size")).where("size > 1")
-    keyed = keyed.join(sizes, ["start", "end"])
+    keyed = opened(words).withColumn("mark", F.xxhash64("hole"))
     # A group that is asked for much is repeated, and each copy answers for some of its words.
-    copies = F.ceil(F.col("size") / ASKED)
-    own = F.pmod(F.xxhash64("word"), copies)
-    dealt = keyed.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1))).withColumn("asked", F.col("copy") == own)
-    bins = max(1, -(-2 * words.count() // ASKED))
-    dealt = dealt.withColumn("bin", F.pmod(F.xxhash64("start", "end", "copy"), F.lit(bins)))
+    # There is at most one such group for every ASKED rows.
+    large = keyed.groupBy("mark").agg(F.count("*").alias("size")).where(F.col("size") > ASKED)
+    copies = F.coalesce(F.ceil(F.col("size") / ASKED), F.lit(1))
+    dealt = keyed.join(F.broadcast(large), "mark", "left").withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
+    dealt = dealt.withColumn("asked", F.col("copy") == F.pmod(F.xxhash64("word"), copies)).withColumn("bin", F.pmod(F.xxhash64("mark", "copy"), F.lit(bins)))
 
     def look_up(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("start", "ascending"), ("end", "ascending"), ("copy", "ascending")])
-        word, n = table["word"].to_pylist(), table["n"].to_numpy()
-        asked = table["asked"].to_numpy(zero_copy_only=False)
-        keys = list(zip(table["start"].to_pylist(), table["end"].to_pylist(), table["copy"].to_pylist(), strict=True))
-        cuts = [0, *(i for i in range(1, len(keys)) if keys[i] != keys[i - 1]), len(keys)]
-        of, near, best = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        hole, copy = table["hole"].combine_chunks(), table["copy"].to_numpy()
+        longer = pc.not_equal(pc.binary_length(table["word"]), pc.binary_length(hole)).to_numpy()
+        group = hole.dictionary_encode().indices.to_numpy() * (copy.max() + 1) + copy
+        _, group, size = np.unique(group, return_inverse=True, return_counts=True)
+        # Variants need company, and one of the two is short.
+        kept = (size > 1) & (np.bincount(group, ~longer) > 0)
+        table = table.append_column("group", pa.array(group)).append_column("longer", pa.array(longer))
+        table = table.append_column("size", pc.subtract(pc.binary_length(table["part"]), pa.array(longer.astype(np.int32))))
+        table = table.filter(pa.array(kept[group])).sort_by([("size", "ascending"), ("group", "ascending"), ("n", "descending"), ("word", "ascending")])
+        first = pc.starts_with(table["hole"], "*").to_numpy()
+        part, size = table["part"].to_pylist(), table["size"].to_numpy()
+        group, longer, asked = (table[c].to_numpy() for c in ("group", "longer", "asked"))
+        n_near, best = np.zeros(len(part), np.int64), np.zeros(len(part), np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(part)]
         for low, high in zip(cuts, cuts[1:], strict=False):
-            found = variants(word[low:high], n[low:high], asked[low:high], keys[low][0])
-            of.append(found[0] + low)
-            near.append(found[1])
-            best.append(found[2] + low)
-        best = np.concatenate(best)
-        columns = [table["word"].take(pa.array(np.concatenate(of))), pa.array(np.concatenate(near)), pa.array(n[best]), table["word"].take(pa.array(best))]
+            if low < high:
+                n_near[low:high], best[low:high] = variants(part[low:high], longer[low:high], group[low:high], first[low:high], asked[low:high])
+                best[low:high] += low
+        has = np.flatnonzero(n_near)
+        best = pa.array(best[has])
+        columns = [table["word"].take(pa.array(has)), pa.array(n_near[has]), table["n"].take(best), table["word"].take(best)]
         return pa.Table.from_arrays(columns, names=["word", "n_near", "best_n", "best"])
 
-    found = dealt.select("bin", "start", "end", "copy", "asked", "word", "n").groupBy("bin").applyInArrow(look_up, "word binary, n_near long, best_n long, best binary")
+    found = dealt.select("bin", "hole", "part", "copy", "asked", "word", "n").groupBy("bin").applyInArrow(look_up, "word binary, n_near long, best_n long, best binary")
     first = F.min(F.struct((-F.col("best_n")).alias("n"), "best")).alias("first")
     found = found.groupBy("word").agg(F.sum("n_near").alias("n_near"), first)
     text = lambda c: F.decode(c, "ISO-8859-1")
